@@ -1,0 +1,45 @@
+"""Session set-up for the command line, and running independent Spark actions side by side."""
+
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
+
+Item = TypeVar("Item")
+Result = TypeVar("Result")
+
+CONCURRENT_ACTIONS = 6
+
+# Applied only where spark-submit or spark-defaults.conf says nothing.
+DEFAULT_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+}
+
+
+def start_session() -> SparkSession:
+    """The active session, left as it is, or else a new one with the library's defaults."""
+    spark = SparkSession.getActiveSession()
+    if spark is None:
+        builder = SparkSession.builder.appName("registrum").config("spark.ui.enabled", "false")
+        spark = builder.getOrCreate()
+        for key, value in DEFAULT_SETTINGS.items():
+            if not spark.sparkContext.getConf().contains(key):
+                spark.conf.set(key, value)
+    return spark
+
+
+def concurrently(
+    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
+) -> list[Result]:
+    """Run ``action`` for each item at the same time, so that narrow stages leave no cores idle.
+
+    The actions join the caller's job group. All of them have ended when a failure is raised.
+    """
+    with ThreadPoolExecutor(CONCURRENT_ACTIONS) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+    return [future.result() for future in running]

@@ -1,0 +1,55 @@
+"""Tables that a stream writes once per micro-batch, so that a replayed batch does no harm."""
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from registrum import filesystem
+from registrum.sinks.layouts import PARQUET
+from registrum.sources.delimited import no_rows
+
+
+@dataclass(frozen=True)
+class BatchTable:
+    """One Parquet folder per micro-batch. Folders of unfinished writes are not read."""
+
+    spark: SparkSession
+    folder: str
+    schema: StructType
+
+    def write(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Store a batch's rows in place of any earlier attempt, and return them."""
+        return PARQUET.publish(rows.select(self.schema.names), self._folder_of(batch_id))
+
+    def history(self, before: int | None = None) -> DataFrame:
+        """The rows of all finished batches, or of those before a given one."""
+        return self._read(self._finished(before))
+
+    def latest(self, before: int | None = None) -> DataFrame:
+        """The rows of the last finished batch, or of the last before a given one."""
+        return self._read(self._finished(before)[-1:])
+
+    def _finished(self, before: int | None) -> list[int]:
+        markers = filesystem.matching(self.spark, f"{self._folder_of('*')}/_SUCCESS")
+        numbers = sorted(int(marker.split("/")[-2].removeprefix("batch-")) for marker in markers)
+        return [number for number in numbers if before is None or number < before]
+
+    def _read(self, batch_ids: list[int]) -> DataFrame:
+        if not batch_ids:
+            return no_rows(self.spark, self.schema)
+        return self.spark.read.schema(self.schema).parquet(*map(self._folder_of, batch_ids))
+
+    def _folder_of(self, batch_id: int | str) -> str:
+        return f"{self.folder}/batch-{batch_id}"
+
+
+def add_to_totals(totals: BatchTable, increments: DataFrame, batch_id: int) -> None:
+    """Store the previous batch's totals plus ``increments`` as this batch's totals.
+
+    The last column is the count and the others are its key. Keys that reach zero are dropped.
+    """
+    *keys, count = totals.schema.names
+    both = totals.latest(before=batch_id).unionByName(increments)
+    totals.write(both.groupBy(keys).agg(F.sum(count).alias(count)).where(F.col(count) != 0), batch_id)

@@ -1,0 +1,140 @@
+"""Live counts over the change feed, which resends some changes and publishes others late."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import BooleanType, DateType, LongType, StringType, StructType
+
+from registrum.datasets import (
+    CHANGE_ID,
+    CHANGED_AT,
+    DELETE,
+    ESTABLISHMENT_KEY,
+    OPERATION,
+    PUBLISHED_AT,
+    STATE,
+    STATUS,
+)
+from registrum.functions.conversions import utc_day
+from registrum.plans.changes.feed import latest_changes
+from registrum.sinks.versions import BatchTable, add_to_totals
+from registrum.sources.register import CHANGE_SCHEMA, Register
+from registrum.streaming.running import catch_up, for_each_batch
+from registrum.workspace import output_folder, store
+
+LATE_AFTER_MICROSECONDS = 24 * 3600 * 10**6
+
+DAILY_SCHEMA = (
+    StructType()
+    .add("change_day", DateType())
+    .add(OPERATION, StringType())
+    .add("is_late", BooleanType())
+    .add("changes", LongType())
+)
+STATUS_SCHEMA = StructType(
+    [CHANGE_SCHEMA[name] for name in (*ESTABLISHMENT_KEY, CHANGED_AT, CHANGE_ID, OPERATION, STATE, STATUS)]
+)
+STATUS_COUNT_SCHEMA = (
+    StructType().add(STATE, StringType()).add(STATUS, StringType()).add("establishments", LongType())
+)
+
+
+def keep_daily_counts(changes: DataFrame, folder: str) -> DataStreamWriter:
+    """Count each change once, on the UTC day it happened, however late or often it arrives.
+
+    A resend may come at any time, so the state store keeps every change number and there is no
+    watermark. The state is an aggregate rather than ``dropDuplicates``, which lets copies merge
+    before the shuffle: a change is new if its first and last micro-batch are the same.
+    """
+    delay = F.unix_micros(PUBLISHED_AT) - F.unix_micros(CHANGED_AT)
+    sightings = (
+        changes.withColumn("batch_time", F.current_timestamp())
+        .groupBy(
+            CHANGE_ID,
+            utc_day(CHANGED_AT).alias("change_day"),
+            OPERATION,
+            (delay > LATE_AFTER_MICROSECONDS).alias("is_late"),
+        )
+        .agg(F.min("batch_time").alias("first_seen"), F.max("batch_time").alias("last_seen"))
+    )
+
+    def add_batch(batch: DataFrame, batch_id: int) -> None:
+        new = batch.where(F.col("first_seen") == F.col("last_seen"))
+        increments = new.groupBy(DAILY_SCHEMA.names[:-1]).agg(F.count("*").alias("changes"))
+        add_to_totals(_daily_totals(batch.sparkSession, folder), increments, batch_id)
+
+    return for_each_batch(sightings, folder, add_batch)
+
+
+def daily_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``changes`` per day and operation, and how many were published over 24 hours late."""
+    late = F.when(F.col("is_late"), F.col("changes")).otherwise(0)
+    per_day = _daily_totals(spark, folder).latest().groupBy("change_day", OPERATION)
+    return per_day.agg(F.sum("changes").alias("changes"), F.sum(late).alias("late_changes"))
+
+
+def keep_current_statuses(changes: DataFrame, folder: str) -> DataStreamWriter:
+    """Store each changed establishment's latest status, and count them by state and status.
+
+    A micro-batch writes only the establishments that it touches. Each of them leaves the group
+    it was counted in and enters the one it is in now; for a stale change these are the same.
+    """
+
+    def move_batch(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        statuses = _status_log(spark, folder)
+        arrived = store(latest_changes(batch), "arrived")
+        touched = statuses.history(before=batch_id).join(arrived.frame, list(ESTABLISHMENT_KEY), "left_semi")
+        before = store(latest_changes(touched), "before")
+        after = statuses.write(latest_changes(before.frame.unionByName(arrived.frame)), batch_id)
+        moves = _memberships(before.frame, -1).union(_memberships(after, 1))
+        add_to_totals(_status_totals(spark, folder), moves, batch_id)
+        arrived.discard()
+        before.discard()
+
+    return for_each_batch(changes.select(STATUS_SCHEMA.names), folder, move_batch)
+
+
+def current_statuses(spark: SparkSession, folder: str) -> DataFrame:
+    """The state and status of each changed establishment that still exists."""
+    return latest_changes(_status_log(spark, folder).history()).where(F.col(OPERATION) != DELETE)
+
+
+def status_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """The number of changed ``establishments`` by state and current status."""
+    return _status_totals(spark, folder).latest()
+
+
+def stream_daily_changes(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
+    """Count register changes per day from a feed that resends some and publishes others late."""
+    folder = output_folder(spark, output_dir, "daily-changes")
+    catch_up(keep_daily_counts(Register(spark, data_dir).change_stream(), folder))
+    return daily_counts(spark, folder)
+
+
+def stream_current_status(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
+    """Keep a live count of changed establishments by state and current status."""
+    folder = output_folder(spark, output_dir, "current-status")
+    catch_up(keep_current_statuses(Register(spark, data_dir).change_stream(), folder))
+    return status_counts(spark, folder)
+
+
+def _memberships(statuses: DataFrame, weight: int) -> DataFrame:
+    existing = statuses.where(F.col(OPERATION) != DELETE)
+    return existing.select(STATE, STATUS, F.lit(weight).alias("establishments"))
+
+
+def _daily_totals(spark: SparkSession, folder: str) -> BatchTable:
+    return BatchTable(spark, f"{folder}/counts", DAILY_SCHEMA)
+
+
+def _status_log(spark: SparkSession, folder: str) -> BatchTable:
+    return BatchTable(spark, f"{folder}/statuses", STATUS_SCHEMA)
+
+
+def _status_totals(spark: SparkSession, folder: str) -> BatchTable:
+    return BatchTable(spark, f"{folder}/counts", STATUS_COUNT_SCHEMA)
