@@ -8,13 +8,13 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import Model, PipelineModel
-from pyspark.ml.classification import LogisticRegression, NaiveBayes
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel, NaiveBayes
 from pyspark.ml.feature import CountVectorizerModel, FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from registrum.workspace import store
+from registrum.workspace import scratch_folder, store
 
 HASHED_FEATURES = 2**12
 VOCABULARY_SIZE = 2**15
@@ -57,7 +57,11 @@ def fit_on_categories(
         regression = LogisticRegression(
             weightCol="count", regParam=2 / example_count, standardization=False, tol=1e-4
         )
-        return PipelineModel([hasher, regression.fit(hasher.transform(counted))])
+        # Saved and loaded again, the model sheds its training summary, which holds the session
+        # and so cannot always be sent to executors.
+        folder = scratch_folder(counted.sparkSession, "model")
+        regression.fit(hasher.transform(counted)).save(folder)
+        return PipelineModel([hasher, LogisticRegressionModel.load(folder)])
 
     return _fit(examples.select(*predictors, label), label, fit, fallback)
 
