@@ -5,8 +5,9 @@ import inspect
 import logging
 from collections.abc import Sequence
 
+from pyspark.sql import SparkSession
+
 from registrum.catalog import Job, all_jobs
-from registrum.session import start_session
 from registrum.workspace import clear_scratch
 
 
@@ -14,17 +15,19 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Entry point of ``python -m registrum``."""
     jobs = all_jobs()
     options = vars(_parser(jobs).parse_args(arguments))
-    job, rows_to_show, result_dir = jobs[options.pop("job")], options.pop("show"), options.pop("save")
+    name, settings, rows_to_show, result_dir = map(options.pop, ("job", "conf", "show", "save"))
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("registrum").setLevel(logging.INFO)
 
-    spark = start_session()
-    result = job(spark, **options)
-    if result_dir:
-        result.write.parquet(result_dir)
-        result = spark.read.parquet(result_dir)
-    result.show(rows_to_show, truncate=False)
-    clear_scratch(spark)
+    spark = SparkSession.builder.appName(name).config(map=dict(settings)).getOrCreate()
+    try:
+        result = jobs[name](spark, **options)
+        if result_dir:
+            result.write.parquet(result_dir)
+            result = spark.read.parquet(result_dir)
+        result.show(rows_to_show, truncate=False)
+    finally:
+        clear_scratch(spark)
 
 
 def _parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
@@ -34,18 +37,39 @@ def _parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
-        command.add_argument("data_dir", help="folder of the register's tables and deliveries")
-        command.add_argument("--save", metavar="FOLDER", help="new folder for the result as Parquet")
-        command.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print")
+        _add_common_options(command)
         for option, default in (job.__kwdefaults__ or {}).items():
             _add_job_option(command, option, default)
     return parser
 
 
+def _add_common_options(command: argparse.ArgumentParser) -> None:
+    command.add_argument("data_dir", help="folder of the register's tables and deliveries")
+    command.add_argument("--save", metavar="FOLDER", help="new folder for the result as Parquet")
+    command.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print")
+    command.add_argument(
+        "--conf",
+        type=_setting,
+        action="append",
+        default=[],
+        metavar="KEY=VALUE",
+        help="a Spark setting; may be repeated",
+    )
+
+
 def _add_job_option(command: argparse.ArgumentParser, name: str, default: object) -> None:
     flag = "--" + name.replace("_", "-")
-    if isinstance(default, bool):
+    if name == "output_dir":
+        # Without it the job would publish to scratch space, which is cleared at the end.
+        command.add_argument(flag, required=True, metavar="FOLDER", help="where to publish")
+    elif isinstance(default, bool):
         command.add_argument(flag, default=default, action=argparse.BooleanOptionalAction)
     else:
-        kind = str if default is None else type(default)
-        command.add_argument(flag, default=default, type=kind, help="default: %(default)s")
+        command.add_argument(flag, default=default, type=type(default), help="default: %(default)s")
+
+
+def _setting(text: str) -> tuple[str, str]:
+    key, equals, value = text.partition("=")
+    if not equals:
+        raise argparse.ArgumentTypeError(f"expected KEY=VALUE, not {text!r}")
+    return key, value

@@ -106,6 +106,7 @@ DATASETS = (COMPANIES, ESTABLISHMENTS, PARTNERS)
 COMPANY = "cnpj_basico"
 BRANCH = "cnpj_ordem"
 ESTABLISHMENT_KEY = (COMPANY, BRANCH)
+CHECK_DIGITS = "cnpj_dv"
 COMPANY_NAME = "razao_social_nome_empresarial"
 LEGAL_FORM = "natureza_juridica"
 CAPITAL = "capital_social_da_empresa"
@@ -116,11 +117,15 @@ STATUS = "situacao_cadastral"
 STATUS_DATE = "data_situacao_cadastral"
 START_DATE = "data_de_inicio_atividade"
 MAIN_ACTIVITY = "cnae_fiscal_principal"
+OTHER_ACTIVITIES = "cnae_fiscal_secundaria"
+POSTAL_CODE = "cep"
 STATE = "uf"
 MUNICIPALITY = "municipio"
+EMAIL = "correio_eletronico"
 PARTNER_KIND = "identificador_de_socio"
 PARTNER_NAME = "nome_do_socio_ou_razao_social"
 PARTNER_DOCUMENT = "cnpj_ou_cpf_do_socio"
+PARTNER_ROLE = "qualificacao_do_socio"
 ENTRY_DATE = "data_de_entrada_sociedade"
 AGE_BAND = "faixa_etaria"
 

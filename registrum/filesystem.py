@@ -1,4 +1,4 @@
-"""Folder listing on any file system that the Spark session can reach."""
+"""File operations on any file system that the Spark session can reach."""
 
 from pyspark.sql import SparkSession
 
@@ -16,6 +16,20 @@ def exists(spark: SparkSession, pattern: str) -> bool:
 
 
 def matching(spark: SparkSession, pattern: str) -> list[str]:
-    """The full paths that match a glob pattern."""
+    """The names, without their folders, of what matches a glob pattern."""
     filesystem, location = hadoop_path(spark, pattern)
-    return [status.getPath().toString() for status in filesystem.globStatus(location) or ()]
+    return [status.getPath().getName() for status in filesystem.globStatus(location) or ()]
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty file, and its folder, unless it exists."""
+    filesystem, location = hadoop_path(spark, path)
+    filesystem.createNewFile(location)
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder an unused path on the same file system."""
+    filesystem, old = hadoop_path(spark, source)
+    _, new = hadoop_path(spark, target)
+    if filesystem.exists(new) or not filesystem.rename(old, new):
+        raise OSError(f"Could not move {source} to {target}.")

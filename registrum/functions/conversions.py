@@ -8,25 +8,17 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from registrum.functions.text import as_column, if_matching, matches
+from registrum.functions.text import as_column, matches
 
-INTEGER = r"[+-]?[0-9]++"
-NUMBER = r"[+-]?(?:[0-9]++(?:\.[0-9]*+)?|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
 
+def to_amount(value: Column | str) -> Column:
+    """An amount with a decimal comma as a double: ``1000,50`` is 1000.5, ``1.000,50`` is null.
 
-def commas_to_points(text: Column | str) -> Column:
-    """The text with a decimal point in place of every comma."""
-    return F.replace(as_column(text).cast("string"), F.lit(","), F.lit("."))
-
-
-def to_number(text: Column | str) -> Column:
-    """Decimal text as a double. ``NaN`` or ``1d``, which a bare cast lets through, give null."""
-    return if_matching(text, f" *+{NUMBER} *+").try_cast("double")
-
-
-def to_amount(text: Column | str) -> Column:
-    """An amount with a decimal comma as a double: ``1000,50`` is 1000.5, ``1.000,50`` is null."""
-    return to_number(commas_to_points(text))
+    Words that a bare cast lets through, such as ``NaN`` or ``1d``, give null too.
+    """
+    text = as_column(value).cast("string")
+    with_points = F.replace(text, F.lit(","), F.lit("."))
+    return F.when(~text.rlike("[^0-9,.eE +-]"), with_points.try_cast("double"))
 
 
 def to_day(value: Column | str) -> Column:

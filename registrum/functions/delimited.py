@@ -3,6 +3,8 @@
 The patterns use possessive quantifiers, so they take linear time and constant stack on any line.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -12,20 +14,24 @@ from registrum.functions.text import matches
 # Semicolons between fields, double quotes around them, and a doubled quote for a literal one.
 DIALECT = {"sep": ";", "quote": '"', "escape": '"'}
 
-_QUOTED_TEXT = '(?:[^"]++|"")*+'
-_STRICT_FIELD = f'(?:"{_QUOTED_TEXT}"|[^";]*+)'
-_LENIENT_FIELD = f'(?:"{_QUOTED_TEXT}"|(?!"))[^;]*+'
-_ENDS_OPEN = f'(?:{_LENIENT_FIELD};)*+"{_QUOTED_TEXT}'
+_FIELD = '(?:"[^"]*+(?:""[^"]*+)*+"|[^";]*+)'
+
+
+class QuoteEffect(NamedTuple):
+    """What a line does to being inside quotes: first it may close them, then it may toggle them."""
+
+    closes: Column
+    toggles: Column
 
 
 def is_well_quoted(line: Column | str) -> Column:
     """Whether each field is free of quotes, or enclosed in them with the inner ones doubled."""
-    return matches(line, f"{_STRICT_FIELD}(?:;{_STRICT_FIELD})*+")
+    return matches(line, f"{_FIELD}(?:;{_FIELD})*+")
 
 
 def has_fields(line: Column | str, count: int) -> Column:
     """Whether the line is well quoted and has exactly ``count`` fields."""
-    return matches(line, f"{_STRICT_FIELD}(?:;{_STRICT_FIELD}){{{count - 1}}}+")
+    return matches(line, f"{_FIELD}(?:;{_FIELD}){{{count - 1}}}+")
 
 
 def field_count(line: Column | str) -> Column:
@@ -39,11 +45,18 @@ def lacks_first_field(line: Column | str) -> Column:
     return F.regexp_like(line, F.lit(r'\A(?:"")?(?:;|\z)'))
 
 
-def ends_inside_quotes(line: Column | str, *, starts_inside: bool) -> Column:
-    """Whether a quoted field is still open at the end of the line."""
-    if starts_inside:
-        return matches(line, f'{_QUOTED_TEXT}(?:"[^;]*+;{_ENDS_OPEN})?')
-    return matches(line, _ENDS_OPEN)
+def quote_effect(line: Column | str) -> QuoteEffect:
+    """The line's effect on an open quoted field, found without knowing whether one is open.
+
+    A doubled quote changes nothing. A single one at the start or after a semicolon opens a field
+    or closes the open one, so it toggles. After any other single quote no field is open.
+    """
+    single_quotes = F.replace(line, F.lit('""'))
+    after_last_close = F.regexp_replace(single_quotes, r'(?s)\A.*[^;]"', "")
+    return QuoteEffect(
+        closes=after_last_close != single_quotes,
+        toggles=F.regexp_count(after_last_close, F.lit('"')) % 2 == 1,
+    )
 
 
 def parse_record(text: Column | str, schema: StructType) -> Column:

@@ -5,6 +5,9 @@ from pyspark.sql import functions as F
 
 from registrum.functions.text import as_column, if_matching
 
+# This many digits always fit a 64-bit integer.
+_INTEGER_DIGITS = 18
+
 
 def formatted_number(company: Column | str, branch: Column | str, check: Column | str) -> Column:
     """The full registration number as ``12345678/0001-95``; null if a part is missing."""
@@ -24,13 +27,20 @@ def check_digits(digits: Column | str) -> Column:
         digit = F.ascii(F.substring(backwards, place + 1, 1)) - ord("0")
         return F.array(sums[0] + digit * _weight(place), sums[1] + digit * _weight(place + 1))
 
-    def finish(sums: Column) -> Column:
-        first = _check_digit(sums[0])
-        second = _check_digit(sums[1] + first * _weight(F.lit(0)))
-        return F.concat(first.cast("string"), second.cast("string"))
-
     places = F.sequence(F.lit(0), F.length(digits) - 1)
-    return F.aggregate(places, F.array(F.lit(0), F.lit(0)), add_digit, finish)
+    return F.aggregate(places, F.lit([0, 0]), add_digit, lambda sums: _from_sums(sums[0], sums[1]))
+
+
+def short_check_digits(digits: Column | str) -> Column:
+    """``check_digits`` for up to 18 digits, else null. Having no loop, it compiles to fast code."""
+    number = F.when(F.length(digits) <= _INTEGER_DIGITS, as_column(digits)).try_cast("bigint")
+    by_place = [
+        F.call_function("div", number, F.lit(10**place)) % 10 for place in range(_INTEGER_DIGITS)
+    ]
+    return _from_sums(
+        sum(digit * _weight(place) for place, digit in enumerate(by_place)),
+        sum(digit * _weight(place + 1) for place, digit in enumerate(by_place)),
+    )
 
 
 def activity_code(text: Column | str) -> Column:
@@ -40,14 +50,21 @@ def activity_code(text: Column | str) -> Column:
 
 def division(activity: Column | str) -> Column:
     """The economic division, which is the first two digits of a valid activity code."""
-    return activity_code(as_column(activity)).substr(1, 2)
+    return activity_code(activity).substr(1, 2)
 
 
-def _weight(place: Column) -> Column:
+def _weight(place: Column | int) -> Column | int:
     """Weights run 2 to 9 from the right and then start again."""
     return place % 8 + 2
 
 
+def _from_sums(weighted: Column, weighted_one_place_up: Column) -> Column:
+    """The second check digit is that of the number with the first one appended."""
+    first = _check_digit(weighted)
+    second = _check_digit(weighted_one_place_up + first * _weight(0))
+    return F.concat(first.cast("string"), second.cast("string"))
+
+
 def _check_digit(weighted_sum: Column) -> Column:
     """0 for a remainder below 2, else 11 minus the remainder."""
     return (11 - weighted_sum % 11) % 11 % 10

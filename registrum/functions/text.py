@@ -43,8 +43,10 @@ def tidy_name(name: Column | str) -> Column:
 
 def letters_only(name: Column | str) -> Column:
     """The letters A to Z of a name, whatever their case and accents."""
-    accented, plain = _accented_letters()
-    return F.regexp_replace(F.translate(F.upper(name), accented, plain), "[^A-Z]+", "")
+    capitals = F.upper(name)
+    is_ascii = F.length(name) == F.octet_length(name)
+    unaccented = F.when(is_ascii, capitals).otherwise(F.translate(capitals, *_accented_letters()))
+    return F.regexp_replace(unaccented, "[^A-Z]+", "")
 
 
 def postal_code(text: Column | str) -> Column:
@@ -69,7 +71,7 @@ def usable_email(text: Column | str) -> Column:
 
 @cache
 def _accented_letters() -> tuple[str, str]:
-    """Every character that Unicode decomposes into a capital A to Z plus marks, and that capital."""
+    """The characters that Unicode decomposes into a capital A to Z plus marks, and the capitals."""
     characters = map(chr, range(0x80, _LAST_ACCENTED_LETTER + 1))
     bases = {character: unicodedata.normalize("NFD", character)[0] for character in characters}
     letters = {accented: base for accented, base in bases.items() if base in string.ascii_uppercase}

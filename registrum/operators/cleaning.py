@@ -1,6 +1,7 @@
-"""Give a delivered dataset its types."""
+"""Give a delivered dataset its types, and derive columns from it."""
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from registrum.datasets import Dataset
 from registrum.functions.conversions import to_amount, to_day
@@ -15,3 +16,11 @@ def conversions(dataset: Dataset) -> dict[str, Column]:
 def clean(rows: DataFrame, dataset: Dataset) -> DataFrame:
     """Convert amounts and dates in place. Bad values become null; no row is dropped."""
     return rows.withColumns(conversions(dataset))
+
+
+def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Like ``withColumn``, but ``value`` is computed once per row even if it is filtered on.
+
+    The optimizer copies a column's expression into each later filter, except across an explode.
+    """
+    return rows.withColumn(name, value).withColumn(name, F.explode(F.array(name)))

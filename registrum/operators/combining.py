@@ -3,12 +3,19 @@
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 TOTAL_LABEL = "Total"
 
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty table with the given schema."""
+    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
+    return spark.range(1).limit(0).select(nulls)
+
+
 def stacked(tables: Iterable[DataFrame]) -> DataFrame:
     """All rows of the tables, repeats kept. Columns match by name; missing ones are null."""
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), tables)
@@ -19,21 +26,27 @@ def labelled(column: str, tables: Mapping[str, DataFrame]) -> DataFrame:
     return stacked(rows.select(F.lit(label).alias(column), "*") for label, rows in tables.items())
 
 
+def with_placeholder(rows: DataFrame, **values: object) -> DataFrame:
+    """Add a row that is null but for ``values``, so that its group exists even without data."""
+    literals = [F.lit(value).alias(name) for name, value in values.items()]
+    return stacked([rows, rows.sparkSession.range(1, numPartitions=1).select(literals)])
+
+
 def with_grand_total(report: DataFrame, key: str, measure: str) -> DataFrame:
     """The report in order of ``key``, which becomes text, followed by a ``Total`` row.
 
     The total is there even for an empty report, with a null measure; a rollup would have no row.
     """
-    is_total = F.col("_is_total")
+    is_total = F.col("is_total")
+    label = F.when(is_total, TOTAL_LABEL).otherwise(F.col(key).cast("string"))
     # Feeding each row to both levels reads the report once, whatever produced it.
-    levels = report.select(key, measure, F.explode(F.lit([False, True])).alias("_is_total"))
-    placeholder = report.sparkSession.range(1, numPartitions=1).select(F.lit(True).alias("_is_total"))
+    levels = report.select(key, measure, F.explode(F.lit([False, True])).alias("is_total"))
     return (
-        levels.unionByName(placeholder, allowMissingColumns=True)
+        with_placeholder(levels, is_total=True)
         .groupBy(is_total, F.when(~is_total, F.col(key)).alias(key))
         .agg(F.sum(measure).alias(measure))
         .orderBy(is_total, key)
-        .select(F.when(is_total, TOTAL_LABEL).otherwise(F.col(key).cast("string")).alias(key), measure)
+        .select(label.alias(key), measure)
     )
 
 
@@ -46,6 +59,12 @@ def greatest_per_key(
     it keeps one row per key and task before the shuffle, however many copies there are.
     """
     others = [name for name in rows.columns if name not in keys]
-    ranked = F.struct(F.struct(*order).alias("rank"), F.struct(*others).alias("row"))
+    ranked = F.struct(F.struct(*order).alias("_rank"), *others)
     winners = rows.groupBy(*keys).agg(F.max(ranked).alias("_winner"))
-    return winners.select(*keys, "_winner.row.*").select(rows.columns)
+    return winners.select(*keys, "_winner.*").select(rows.columns)
+
+
+def commonest(value: str, count: str) -> Column:
+    """Aggregate over counted values: the non-null one counted most, ties going to the least."""
+    ranked = F.struct((-F.col(count)).alias("_negated_count"), value)
+    return F.min(F.when(F.col(value).isNotNull(), ranked))[value]

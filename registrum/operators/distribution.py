@@ -6,8 +6,9 @@ Equal values are counted first, so only distinct values are ever sorted.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from registrum.operators.joins import lookup_join, salted_join
+from registrum.operators.joins import lookup_join
 from registrum.operators.ordering import OrderedGroups
+from registrum.workspace import store
 
 
 def ranked(rows: DataFrame, group: str, value: str) -> DataFrame:
@@ -15,22 +16,17 @@ def ranked(rows: DataFrame, group: str, value: str) -> DataFrame:
 
     Rows without a value are left out; a null group is a group.
     """
-    rows = rows.where(F.col(value).isNotNull())
-    at_or_below = F.col("below") + F.col("count")
-    ranks = _levels(rows, group, value).select(
-        group,
-        value,
-        (F.col("size") - at_or_below + 1).alias("rank"),
-        (at_or_below / F.col("size")).alias("share_at_or_below"),
+    above, size = F.col("above"), F.col("size")
+    ranks = _levels(rows.where(F.col(value).isNotNull()), group, value).select(
+        group, value, (above + 1).alias("rank"), ((size - above) / size).alias("share_at_or_below")
     )
-    joined = salted_join(rows, ranks, [group, value], nulls_match=True)
+    joined = lookup_join(rows, store(ranks, "ranks"), [group, value], nulls_match=True)
     return joined.select(*rows.columns, "rank", "share_at_or_below")
 
 
 def concentration(rows: DataFrame, group: str, value: str) -> DataFrame:
     """``size``, ``total``, ``median`` and ``gini`` of each group's positive values."""
-    amount, count, below, size = F.col(value), F.col("count"), F.col("below"), F.col("size")
-    above = size - below - count
+    amount, count, below, above, size = map(F.col, (value, "count", "below", "above", "size"))
     total = F.sum(amount * count)
     holds_a_middle_row = (2 * below <= size) & (2 * above <= size)
     return (
@@ -47,8 +43,11 @@ def concentration(rows: DataFrame, group: str, value: str) -> DataFrame:
 
 
 def _levels(rows: DataFrame, group: str, value: str) -> DataFrame:
-    """Each distinct value with its ``count``, the rows ``below`` it and its group's ``size``."""
-    levels = OrderedGroups.of(rows.groupBy(group, value).count(), [group], value)
-    sizes = levels.rows.groupBy(group).agg(F.sum("count").alias("size"))
-    placed = levels.sum_before("below", F.col("count")).rows
-    return lookup_join(placed, sizes, [group], "inner", nulls_match=True)
+    """Each distinct value's ``count``, the rows ``below`` and ``above``, and the group's ``size``."""
+    count = F.col("count")
+    return (
+        OrderedGroups.of(rows.groupBy(group, value).count(), [group], value)
+        .sum_before("below", count)
+        .sum_after("above", count)
+        .rows.withColumn("size", F.col("below") + count + F.col("above"))
+    )

@@ -1,4 +1,4 @@
-"""Graph algorithms over a table of distinct edges with the text columns ``src`` and ``dst``.
+"""Graph algorithms over distinct edges with the non-null text columns ``src`` and ``dst``.
 
 They run until they converge, write each step to shared storage and salt the edges of hubs.
 """

@@ -1,18 +1,27 @@
 """Connected components by random contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
 
+from collections.abc import Iterator
+from itertools import islice
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from registrum.operators.joins import find_hot_keys, salted_join
+from registrum.operators.graph.edges import with_end_values
+from registrum.operators.joins import lookup_join
 from registrum.workspace import Stored, store
 
+# A task connects this many Arrow batches of edges at a time: a million edges by default.
+BATCHES_AT_ONCE = 100
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each ``node`` that has a neighbour, with the ``smallest`` node and ``size`` of its component.
 
-    Direction is ignored. In each step every node merges into the first of itself and its
-    neighbours in a random order. A constant share of the nodes goes each time, so even a long
-    chain takes a logarithmic number of steps, each on less data than the last.
+    Direction is ignored. In each step every node merges into the first, in a random order, of
+    the nodes that some task sees it connected to. A constant share of the nodes goes each time,
+    so even a long chain takes a logarithmic number of steps, each on less data than the last.
     """
     remaining = store(_undirected(edges), "edges")
     merges = []
@@ -22,29 +31,18 @@ def connected_components(edges: DataFrame) -> DataFrame:
         remaining.discard()
         remaining = contracted
 
-    groups = merges.pop().frame
+    groups = merges.pop()
     for earlier in reversed(merges):
-        followed = salted_join(earlier, groups.toDF("group", "later"), ["group"], "left")
-        groups = followed.select("node", F.coalesce("later", "group").alias("group"))
+        followed = lookup_join(earlier, groups.renamed("group", "later"), ["group"], "left")
+        groups = store(followed.select("node", F.nvl("later", "group").alias("group")), "groups")
     return describe_groups(groups)
 
 
-def describe_groups(members: DataFrame) -> DataFrame:
-    """Replace each ``node``'s arbitrary ``group`` label by the ``smallest`` node and the ``size``."""
-    stored = store(members, "groups")
-    groups = stored.frame.groupBy("group").agg(
-        F.min("node").alias("smallest"), F.count("*").alias("size")
-    )
-    return salted_join(stored, groups, ["group"]).select("node", "smallest", "size")
-
-
-def with_end_values(edges: Stored, values: DataFrame) -> DataFrame:
-    """The edges with ``src_value`` and ``dst_value`` from a table of (node, value)."""
-    joined = edges.frame
-    for end in ("src", "dst"):
-        hubs = find_hot_keys(edges, [end])
-        joined = salted_join(joined, values.toDF(end, f"{end}_value"), [end], hot=hubs)
-    return joined
+def describe_groups(members: Stored) -> DataFrame:
+    """Replace each ``node``'s arbitrary ``group`` by the ``smallest`` node and the ``size``."""
+    measures = (F.min("node").alias("smallest"), F.count("*").alias("size"))
+    groups = members.frame.groupBy("group").agg(*measures)
+    return lookup_join(members, groups, ["group"]).select("node", "smallest", "size")
 
 
 def _undirected(edges: DataFrame) -> DataFrame:
@@ -53,16 +51,43 @@ def _undirected(edges: DataFrame) -> DataFrame:
 
 
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    def ranked(end: str):
-        return F.struct(F.xxhash64(F.lit(seed), end).alias("lot"), F.col(end).alias("name"))
+    lots = {f"{end}_lot": F.xxhash64(F.lit(seed), end) for end in ("src", "dst")}
+    offers = _first_connected_in_task(edges.withColumns(lots), BATCHES_AT_ONCE)
+    leader = F.min_by("group", F.xxhash64(F.lit(seed), "group"))
+    return offers.groupBy("node").agg(leader.alias("group"))
+
+
+def _first_connected_in_task(edges: DataFrame, batches_at_once: int) -> DataFrame:
+    """A map-side combiner: offer each ``node`` the lowest lot that a stretch of edges joins it to.
+
+    The functions are local so that they are sent by value and executors need not import them.
+    """
 
-    offers = edges.select(
-        F.least(ranked("src"), ranked("dst")).alias("offer"),
-        F.explode(F.array("src", "dst")).alias("node"),
-    )
-    return offers.groupBy("node").agg(F.min("offer")["name"].alias("group"))
+    def lowest_connected(src: np.ndarray, dst: np.ndarray, node_count: int) -> np.ndarray:
+        root = np.arange(node_count)
+        while (root[src] != root[dst]).any():
+            roots = root[src], root[dst]
+            np.minimum.at(root, np.maximum(*roots), np.minimum(*roots))
+            while (root[root] != root).any():
+                root = root[root]
+        return root
+
+    def connect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        while stretch := list(islice(batches, batches_at_once)):
+            ends = [(batch, end) for end in ("src", "dst") for batch in stretch]
+            by_lot = np.argsort(np.concatenate([batch[f"{end}_lot"] for batch, end in ends]))
+            names = pa.concat_arrays([batch[end] for batch, end in ends])
+            # Codes are given out in order of appearance, so they rise with the lot.
+            coded = names.take(by_lot).dictionary_encode()
+            codes = np.empty_like(by_lot)
+            codes[by_lot] = coded.indices
+            nodes = coded.dictionary
+            leaders = nodes.take(lowest_connected(*np.split(codes, 2), len(nodes)))
+            yield pa.record_batch({"node": nodes, "group": leaders})
+
+    return edges.mapInArrow(connect, "node string, group string")
 
 
 def _contract(edges: Stored, leaders: Stored) -> DataFrame:
-    merged = with_end_values(edges, leaders.frame).select("src_value", "dst_value")
+    merged = with_end_values(edges, leaders).select("src_value", "dst_value")
     return _undirected(merged.toDF("src", "dst"))

@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from registrum.operators.combining import stacked
-from registrum.operators.joins import find_hot_keys, salted_join
-from registrum.workspace import store
+from registrum.operators.graph.edges import nodes_of
+from registrum.operators.joins import fits_in_broadcast, lookup_join
+from registrum.workspace import Stored, store
 
-STEPS_PER_WRITE = 4
+STEPS_PER_WRITE = 5
 
 
 def pagerank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
@@ -37,26 +38,35 @@ def pagerank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
 def _walk(edges: DataFrame, steps: int, damping: float) -> DataFrame:
     """The ``amount`` at each ``node`` after each ``step``, starting from one unit everywhere."""
     stored = store(edges, "edges")
-    shares = stored.frame.groupBy("src").agg((damping / F.count("*")).alias("share"))
-    weighted = store(salted_join(stored, shares, ["src"]), "shares")
-    hubs = find_hot_keys(weighted, ["src"])
+    fractions = stored.frame.groupBy("src").agg((damping / F.count("*")).alias("share"))
+    shares = store(lookup_join(stored, fractions, ["src"]), "shares")
 
-    nodes = stored.frame.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
-    current = nodes.withColumns({"amount": F.lit(1.0), "step": F.lit(0)})
+    current = nodes_of(stored.frame).withColumns({"amount": F.lit(1.0), "step": F.lit(0)})
     written, pending = [current], []
     for step in range(1, steps + 1):
-        leaving = current.select(F.col("node").alias("src"), "amount")
-        current = (
-            salted_join(weighted, leaving, ["src"], hot=hubs)
-            .groupBy(F.col("dst").alias("node"))
-            .agg(F.sum(F.col("amount") * F.col("share")).alias("amount"), F.lit(step).alias("step"))
-        )
+        current = _step(current, shares).withColumn("step", F.lit(step))
         pending.append(current)
-        if len(pending) == STEPS_PER_WRITE or step == steps:
-            is_latest = F.col("step") == step
-            batch = store(stacked(pending), "walks", walking=F.count_if(is_latest))
-            written.append(batch.frame)
-            if not batch.metrics["walking"]:
-                break
-            current, pending = batch.frame.where(is_latest), []
+        if len(pending) < STEPS_PER_WRITE and step < steps:
+            continue
+        is_latest = F.col("step") == step
+        batch = store(stacked(pending), "walks", walking=F.count_if(is_latest))
+        written.append(batch.frame)
+        if step == steps or not batch.metrics["walking"]:
+            break
+        current, pending = batch.frame.where(is_latest), []
+        if not fits_in_broadcast(shares):
+            # Longer walks only end where shorter ones do, so the other edges have served.
+            walking = current.select(F.col("node").alias("src"))
+            shares = store(lookup_join(shares, walking, ["src"], "left_semi"), "shares")
     return stacked(written)
+
+
+def _step(amounts: DataFrame, shares: Stored) -> DataFrame:
+    # The next step's join implies this filter. Stating it lets both uses share one shuffle.
+    shares = shares.where(F.col("dst").isNotNull())
+    leaving = amounts.select(F.col("node").alias("src"), "amount")
+    return (
+        lookup_join(shares, leaving, ["src"])
+        .groupBy(F.col("dst").alias("node"))
+        .agg(F.sum(F.col("amount") * F.col("share")).alias("amount"))
+    )

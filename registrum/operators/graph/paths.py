@@ -5,35 +5,27 @@ a node with one predecessor is made to leave that predecessor instead. Chains, t
 need a logarithmic number of steps, and the edge table never grows, not even around a hub.
 """
 
-from collections.abc import Callable
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from registrum.operators.combining import stacked
-from registrum.operators.graph.components import describe_groups, with_end_values
-from registrum.operators.joins import salted_join, tiled_join
+from registrum.operators.graph.components import describe_groups
+from registrum.operators.graph.edges import nodes_of, with_end_values
+from registrum.operators.joins import lookup_join, tiled_join
+from registrum.concurrency import side_by_side
 from registrum.workspace import Stored, store
 
 # Prefixes for the two copies of a node when a graph and its reverse are walked together.
 _FORWARD, _BACKWARD = ">", "<"
 
 
-def distances(edges: DataFrame, seeds: DataFrame) -> Stored:
+def distances(edges: DataFrame, seeds: DataFrame) -> DataFrame:
     """For each ``node`` and ``label``, the least ``distance`` from a seed node with that label.
 
     ``seeds`` has the columns ``node`` and ``label``. Labels may be of any type, and null.
     """
-
-    def extend(known: Stored, jumps: Stored) -> Stored:
-        reached = tiled_join(known.select(F.col("node").alias("src"), "label", "distance"), jumps, ["src"])
-        offers = reached.select(
-            F.col("dst").alias("node"), "label", (F.col("distance") + F.col("length")).alias("distance")
-        )
-        return _keep_least(known, offers, ["node", "label"], "distance")
-
     start = seeds.select("node", "label").distinct().withColumn("distance", F.lit(0).cast("long"))
-    return _relax(store(start, "seeds"), edges, extend).select("node", "label", "distance")
+    return _spread(start, edges, passed_on=F.col("distance") + F.col("length"))
 
 
 def rings(edges: DataFrame) -> DataFrame:
@@ -45,34 +37,70 @@ def rings(edges: DataFrame) -> DataFrame:
     """
     edges = store(edges, "edges").frame
     is_loop = F.col("src") == F.col("dst")
-    remaining = store(edges.where(~is_loop), "edges")
-    found = []
-    while remaining.row_count or not found:
+    is_complete = F.col("first.ancestor") == F.col("first.descendant")
+    remaining, found = edges.where(~is_loop), []
+    while True:
         core = _without_dead_ends(remaining)
-        ends = _first_ancestor_and_descendant(core.frame, seed=len(found))
-        is_complete = F.col("ancestor") == F.col("descendant")
-        found.append(ends.where(is_complete).select("node", F.col("ancestor").alias("group")))
-        undecided = ends.where(~is_complete).select("node", F.struct("ancestor", "descendant"))
-        agreeing = with_end_values(core, undecided).where(F.col("src_value") == F.col("dst_value"))
-        remaining = store(agreeing.select("src", "dst"), "edges")
-
-    large = describe_groups(stacked(found)).where(F.col("size") > 1)
+        firsts = _first_ancestor_and_descendant(core.frame, seed=len(found))
+        nodes = store(firsts, "firsts", undecided=F.count_if(~is_complete))
+        found.append(nodes.frame.where(is_complete).select("node", "first.ancestor"))
+        if not nodes.metrics["undecided"]:
+            break
+        undecided = with_end_values(core, nodes.where(~is_complete))
+        agreeing = undecided.where(F.col("src_value") == F.col("dst_value"))
+        remaining = store(agreeing.select("src", "dst"), "edges").frame
+
+    members = store(stacked(found).toDF("node", "group"), "rings")
+    large = describe_groups(members).where(F.col("size") > 1)
     loops = edges.where(is_loop).select("src", "dst", F.lit(1).cast("long")).toDF(*large.columns)
     return large.union(loops.join(large, "node", "left_anti"))
 
 
-def _relax(known: Stored, edges: DataFrame, extend: Callable[[Stored, Stored], Stored]) -> Stored:
-    """Apply ``extend`` over ever longer jumps until no value improves."""
-    jumps = _first_jumps(edges)
-    longest_path = jumps.row_count
-    while jumps.row_count:
-        known = _replacing(known, extend(known, jumps))
-        if not known.metrics["improved"]:
-            break
-        # Jumps that go around a ring improve nothing, and their lengths would double without end.
-        useful = (F.col("src") != F.col("dst")) & (F.col("length") <= longest_path)
-        jumps = _replacing(jumps, store(_shortcut(jumps).where(useful), "jumps"))
-    return known
+def _spread(start: DataFrame, edges: DataFrame, passed_on: Column) -> DataFrame:
+    """Pass values along ever longer jumps until no least value improves.
+
+    ``start`` has a ``node``, any further keys, and the value last. ``passed_on`` is what a jump
+    of some ``length`` makes of the value. Rows are set aside once no jump touches their node.
+    """
+    spark = start.sparkSession
+    known, jumps = side_by_side(spark, lambda: store(start, "known"), lambda: _first_jumps(edges))
+    # Jumps that go around a ring improve nothing, and their lengths would double without end.
+    is_useful = (F.col("src") != F.col("dst")) & (F.col("length") <= jumps.row_count)
+
+    def step(known: Stored, jumps: Stored) -> list[Stored]:
+        return side_by_side(
+            spark,
+            lambda: _pass_on(known.select(*start.columns), jumps, passed_on),
+            lambda: store(_shortcut(jumps).where(is_useful), "jumps"),
+        )
+
+    settled, improving = [], True
+    while improving and jumps.row_count:
+        least, longer = step(known, jumps)
+        jumps.discard()
+        settled.append(least.frame.where(~F.col("touched")))
+        known, jumps, improving = least.where("touched"), longer, least.metrics["improved"] > 0
+    return stacked([*settled, known.frame]).select(start.columns)
+
+
+def _pass_on(known: Stored, jumps: Stored, passed_on: Column) -> Stored:
+    """The least of each key's known and arriving values, counting how many ``improved``."""
+    *keys, value = known.frame.columns
+    touched = nodes_of(jumps.frame).withColumn("touched", F.lit(True))
+    held = lookup_join(known, touched, ["node"], "left").withColumn("before", F.col(value))
+    arriving = tiled_join(known.renamed("src", *keys[1:], value), jumps, ["src"]).select(
+        F.col("dst").alias("node"), *keys[1:], passed_on.alias(value), F.lit(True).alias("touched")
+    )
+    least = (
+        stacked([held, arriving])
+        .groupBy(keys)
+        .agg(
+            F.min(value).alias(value),
+            (F.count("touched") > 0).alias("touched"),
+            (~F.min(value).eqNullSafe(F.min("before"))).alias("improved"),
+        )
+    )
+    return store(least, "known", improved=F.count_if("improved"))
 
 
 def _first_jumps(edges: DataFrame) -> Stored:
@@ -84,54 +112,39 @@ def _shortcut(jumps: Stored) -> DataFrame:
 
     A node without predecessor will have nothing new; one with a single predecessor is skipped.
     """
-    arrivals = jumps.frame.groupBy(F.col("dst").alias("node")).agg(
-        F.count("*").alias("arrivals"), F.min("src").alias("origin"), F.min("length").alias("extra")
+    has_one_predecessor = F.min("src") == F.max("src")
+    arrivals = jumps.frame.groupBy("dst").agg(
+        F.when(has_one_predecessor, F.min("src")).otherwise(F.col("dst")),
+        F.when(has_one_predecessor, F.min("length")).otherwise(0),
     )
-    skips = F.col("arrivals") == 1
-    return (
-        salted_join(jumps, arrivals.withColumnRenamed("node", "src"), ["src"])
-        .groupBy(F.when(skips, F.col("origin")).otherwise(F.col("src")).alias("src"), "dst")
-        .agg(F.min(F.col("length") + F.when(skips, F.col("extra")).otherwise(0)).alias("length"))
-    )
-
-
-def _keep_least(known: Stored, offers: DataFrame, keys: list[str], value: str) -> Stored:
-    """The least of each key's known and offered values, counting how many ``improved``."""
-    held = known.frame.select(*keys, value, F.col(value).alias("before"))
-    least = (
-        held.unionByName(offers, allowMissingColumns=True)
-        .groupBy(keys)
-        .agg(F.min(value).alias(value), (~F.min(value).eqNullSafe(F.min("before"))).alias("improved"))
+    return lookup_join(jumps, arrivals.toDF("src", "origin", "extra"), ["src"]).select(
+        F.col("origin").alias("src"), "dst", (F.col("length") + F.col("extra")).alias("length")
     )
-    return store(least, value, improved=F.count_if("improved"))
 
 
-def _without_dead_ends(edges: Stored) -> Stored:
+def _without_dead_ends(edges: DataFrame) -> Stored:
     """Drop nodes that no ring leads to, or that lead to none; only they run out of jumps."""
-    jumps = _first_jumps(_both_ways(edges.frame))
+    jumps = _first_jumps(_both_ways(edges))
     shrinking = True
     while shrinking and jumps.row_count:
         longer = store(_shortcut(jumps).withColumn("length", F.lit(0)), "jumps")
-        shrinking = longer.row_count < jumps.row_count
-        jumps = _replacing(jumps, longer)
+        jumps.discard()
+        jumps, shrinking = longer, longer.row_count < jumps.row_count
     arrivals = jumps.frame.select(F.col("dst").alias("node"), F.lit(True).alias("value"))
-    alive = _by_direction(arrivals).dropna().select("node", F.lit(True))
-    return store(with_end_values(edges, alive).select("src", "dst"), "edges")
+    alive = store(_by_direction(arrivals).dropna().select("node"), "alive")
+    leaving = lookup_join(edges, alive.renamed("src"), ["src"], "left_semi")
+    core = lookup_join(leaving, alive.renamed("dst"), ["dst"], "left_semi", skew_of=edges)
+    return store(core.select("src", "dst"), "edges")
 
 
 def _first_ancestor_and_descendant(edges: DataFrame, seed: int) -> DataFrame:
-    """Each ``node``'s first ``ancestor`` and ``descendant``, itself included, in a random order."""
-
-    def extend(known: Stored, jumps: Stored) -> Stored:
-        reached = salted_join(jumps, known.select(F.col("node").alias("src"), "first"), ["src"])
-        return _keep_least(known, reached.select(F.col("dst").alias("node"), "first"), ["node"], "first")
-
+    """Each ``node``'s ``first`` ancestor and descendant, itself included, in a random order."""
     doubled = _both_ways(edges)
     name = F.substr("node", F.lit(2))
     itself = F.struct(F.xxhash64(F.lit(seed), name).alias("lot"), name.alias("name"))
-    nodes = doubled.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
-    firsts = _relax(store(nodes.withColumn("first", itself), "nodes"), doubled, extend)
-    return _by_direction(firsts.frame.select("node", F.col("first.name").alias("value")))
+    firsts = _spread(nodes_of(doubled).withColumn("first", itself), doubled, F.col("first"))
+    both = _by_direction(firsts.select("node", F.col("first.name").alias("value")))
+    return both.select("node", F.struct("ancestor", "descendant").alias("first"))
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:
@@ -148,8 +161,3 @@ def _by_direction(values: DataFrame) -> DataFrame:
         F.min(F.when(node.startswith(_FORWARD), F.col("value"))).alias("ancestor"),
         F.min(F.when(node.startswith(_BACKWARD), F.col("value"))).alias("descendant"),
     )
-
-
-def _replacing(old: Stored, new: Stored) -> Stored:
-    old.discard()
-    return new

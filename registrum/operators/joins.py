@@ -12,7 +12,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from registrum.workspace import Stored
+from registrum.concurrency import concurrently
+from registrum.workspace import Stored, store
 
 # Rows of one key that a task takes when each finds one match, and when each finds many.
 SLICE_ROWS = 50_000
@@ -26,7 +27,7 @@ MAX_HOT_KEYS = 10_000
 
 BROADCAST_BYTES = 32 * 1024**2
 
-_KEY_HASH, _SLICES = "_key_hash", "_slices"
+_KEY_HASH, _GROUP_HASH, _SLICES = "_key_hash", "_group_hash", "_slices"
 _LEFT_SLICE, _RIGHT_SLICE = "_left_slice", "_right_slice"
 
 Table = DataFrame | Stored
@@ -57,8 +58,9 @@ class HotKeys:
         return self._add(rows, name, F.explode(F.sequence(F.lit(0), self._slice_count() - 1)))
 
     def _add(self, rows: DataFrame, name: str, value: Column) -> DataFrame:
-        sized = rows.join(F.broadcast(self.slices), F.xxhash64(*self.on) == F.col(_KEY_HASH), "left")
-        return sized.select(*rows.columns, value.alias(name))
+        is_listed = F.xxhash64(*self.on) == F.col(_KEY_HASH)
+        sized = rows.join(F.broadcast(self.slices), is_listed, "left")
+        return sized.withColumn(name, value).drop(_KEY_HASH, _SLICES)
 
     @staticmethod
     def _slice_count() -> Column:
@@ -86,25 +88,28 @@ def find_hot_keys(rows: Table, on: Sequence[str], slice_rows: int | None = None)
     return HotKeys(on, frame.sparkSession.createDataFrame(found) if found.num_rows else None)
 
 
-def salted_join(
-    left: Table,
-    right: Table,
+def lookup_join(
+    rows: Table,
+    table: Table,
     on: Sequence[str],
     how: str = "inner",
     *,
     nulls_match: bool = False,
-    hot: HotKeys | None = None,
+    skew_of: Table | None = None,
 ) -> DataFrame:
-    """Join a table with hot keys to one with few rows per key.
+    """Join ``rows``, which may have hot keys, to a ``table`` with few rows per key.
 
-    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. Pass ``hot`` when the hot keys
-    of ``left`` are known already or are cheaper to find in the table that it is derived from.
+    The table is broadcast if it is stored and was measured small; otherwise hot keys are salted.
+    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. If ``rows`` are costly to
+    compute, ``skew_of`` names a table with the same hot keys, which is sampled in their place.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
-        raise ValueError(f"A salted join cannot keep unmatched right rows, as '{how}' would.")
-    hot = find_hot_keys(left, on) if hot is None else hot
-    left, right = _frames_with_equal_key_types(left, right, on)
+        raise ValueError(f"A lookup join cannot keep unmatched right rows, as '{how}' would.")
+    left, right = _frames_with_equal_key_types(rows, table, on)
     join = null_safe_join if nulls_match else DataFrame.join
+    if fits_in_broadcast(table):
+        return join(left, F.broadcast(right), list(on), how)
+    hot = find_hot_keys(rows if skew_of is None else skew_of, on)
     if not hot:
         return join(left, right, list(on), how)
     left, right = hot.scatter(left, _LEFT_SLICE, None), hot.replicate(right, _LEFT_SLICE)
@@ -114,13 +119,16 @@ def salted_join(
 def tiled_join(
     left: Table, right: Table, on: Sequence[str], *, spread_by: Sequence[str] | None = None
 ) -> DataFrame:
-    """Inner join in which a key may be hot on both sides; its pairs are cut into tiles.
+    """Inner join in which a key may be hot on both sides; its matches are cut into tiles.
 
     ``spread_by`` names the columns that tell a hot key's rows apart. The default is all of them,
     which keeps the optimizer from pruning any.
     """
-    hot_left, hot_right = find_hot_keys(left, on, TILE_ROWS), find_hot_keys(right, on, TILE_ROWS)
-    left, right = (side.dropna(subset=list(on)) for side in _frames_with_equal_key_types(left, right, on))
+    frames = _frames_with_equal_key_types(left, right, on)
+    hot_left, hot_right = concurrently(
+        frames[0].sparkSession, lambda side: find_hot_keys(side, on, TILE_ROWS), (left, right)
+    )
+    left, right = (side.dropna(subset=list(on)) for side in frames)
     slices = []
     if hot_left:
         left = hot_left.scatter(left, _LEFT_SLICE, spread_by)
@@ -130,24 +138,31 @@ def tiled_join(
         right = hot_right.scatter(right, _RIGHT_SLICE, spread_by)
         left = hot_right.replicate(left, _RIGHT_SLICE)
         slices.append(_RIGHT_SLICE)
+    if hot_left and hot_right:
+        # Small inputs can make a large result, which a broadcast would leave in a few tasks.
+        right = right.hint("merge")
     return left.join(right, [*on, *slices]).drop(*slices)
 
 
-def lookup_join(
-    rows: Table, table: Table, on: Sequence[str], how: str = "left", *, nulls_match: bool = False
-) -> DataFrame:
-    """Join a table that is expected to be small: broadcast if measured so, else salted."""
-    if not fits_in_broadcast(_frame(table)):
-        return salted_join(rows, table, on, how, nulls_match=nulls_match)
-    join = null_safe_join if nulls_match else DataFrame.join
-    return join(_frame(rows), F.broadcast(_frame(table)), list(on), how)
-
+def candidate_groups(rows: DataFrame, keys: Sequence[str], having: Column) -> DataFrame:
+    """Narrow ``rows`` down to the groups for which an aggregate condition may hold.
 
-def fits_in_broadcast(table: DataFrame) -> bool:
-    """Measure the uncompressed table, allowing 16 bytes of overhead for each value."""
-    lengths = (F.octet_length(F.col(name).cast("string")) for name in table.columns)
-    row_bytes = sum(F.coalesce(length, F.lit(0)) + 16 for length in lengths)
-    return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= BROADCAST_BYTES
+    The condition is tested on groups of equal hash, which spares later steps from shuffling the
+    many wide rows that are alone. It must stay true when rows are added to a group, as
+    ``count > 1`` does. Then no qualifying row is lost; very rarely another group slips through.
+    """
+    hashed = rows.withColumn(_GROUP_HASH, F.xxhash64(*keys))
+    tested = hashed.groupBy(_GROUP_HASH).agg(having.alias("qualifies"))
+    wanted = store(tested.where("qualifies").select(_GROUP_HASH), "group-hashes")
+    return lookup_join(hashed, wanted, [_GROUP_HASH], "left_semi").drop(_GROUP_HASH)
+
+
+def fits_in_broadcast(table: Table) -> bool:
+    """Whether the table has been measured, is small, and the session allows broadcasts."""
+    if not isinstance(table, Stored) or table.uncompressed_bytes > BROADCAST_BYTES:
+        return False
+    threshold = table.frame.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    return not threshold.startswith("-")
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -> DataFrame:

@@ -9,18 +9,15 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from registrum.operators.joins import null_safe_join
+from registrum.operators.joins import lookup_join, null_safe_join
 from registrum.workspace import store
 
 _CHUNK, _PLACE, _CARRIED, _TIE_BREAK = "_chunk", "_place", "_carried", "_tie_break"
 
-# monotonically_increasing_id counts the rows of a partition in its lower 33 bits.
-_PLACE_MASK = 2**33 - 1
+Direction = Callable[[str], Column]
 
 
 def numbered(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
@@ -28,23 +25,28 @@ def numbered(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataF
 
     It takes one shuffle, in which tied rows and exact copies spread over several chunks.
     """
-    chunks = store(
+    in_order = (
         rows.withColumn(_TIE_BREAK, F.xxhash64(F.spark_partition_id(), *rows.columns))
         .repartitionByRange(*order, _TIE_BREAK)
         .sortWithinPartitions(*order)
-        .select(
-            *rows.columns,
-            F.spark_partition_id().alias(_CHUNK),
-            F.monotonically_increasing_id().bitwiseAND(_PLACE_MASK).alias(_PLACE),
-        ),
-        "numbered",
-    ).frame
-    # One row per shuffle partition.
-    sizes = chunks.groupBy(_CHUNK).count().toArrow().sort_by(_CHUNK)
-    counts = sizes["count"].to_numpy()
-    offsets = pa.table({_CHUNK: sizes[_CHUNK], _CARRIED: np.cumsum(counts) - counts})
-    placed = chunks.join(F.broadcast(rows.sparkSession.createDataFrame(offsets)), _CHUNK)
-    return placed.select((F.col(_CARRIED) + F.col(_PLACE) + 1).alias(name), *rows.columns)
+        .select(*rows.columns, F.spark_partition_id().alias(_CHUNK))
+    )
+    return numbered_by_chunk(in_order, _CHUNK, name)
+
+
+def numbered_by_chunk(rows: DataFrame, chunk: str, name: str) -> DataFrame:
+    """Like ``numbered``, without a shuffle, for rows that are in order within each ``chunk``.
+
+    A chunk is an unbroken run of rows in one partition, such as a split of a file; its column is
+    dropped. Only the sizes of the chunks meet in one task.
+    """
+    place, size = F.col(_PLACE), F.col("size")
+    chunks = store(rows.withColumn(_PLACE, F.monotonically_increasing_id()), "numbered")
+    sizes = chunks.frame.groupBy(chunk).agg(F.count("*").alias("size"), F.min(place).alias(_PLACE))
+    rows_before = F.sum(size).over(Window.orderBy(chunk)) - size
+    offsets = store(sizes.select(chunk, (rows_before + 1 - place).alias(_CARRIED)), "offsets")
+    number = (F.col(_CARRIED) + place).alias(name)
+    return lookup_join(chunks, offsets, [chunk]).select(number, *rows.columns).drop(chunk)
 
 
 @dataclass(frozen=True)
@@ -77,11 +79,11 @@ class OrderedGroups:
 
     def sum_before(self, name: str, value: Column) -> "OrderedGroups":
         """Add the sum of ``value`` over the group's earlier rows, 0 if there are none."""
+        return self._sum(name, value, F.asc)
 
-        def add(*parts: Column) -> Column:
-            return sum(F.coalesce(part, F.lit(0)) for part in parts)
-
-        return self._scan(name, value, F.asc, fold=F.sum, summary=F.sum(value), merge=add)
+    def sum_after(self, name: str, value: Column) -> "OrderedGroups":
+        """Add the sum of ``value`` over the group's later rows, 0 if there are none."""
+        return self._sum(name, value, F.desc)
 
     def last_before(self, name: str, value: Column) -> "OrderedGroups":
         """Add the nearest non-null ``value`` among the group's earlier rows."""
@@ -91,8 +93,14 @@ class OrderedGroups:
         """Add the nearest non-null ``value`` among the group's later rows."""
         return self._nearest(name, value, F.desc, F.min_by)
 
+    def _sum(self, name: str, value: Column, direction: Direction) -> "OrderedGroups":
+        def add(*parts: Column) -> Column:
+            return sum(F.coalesce(part, F.lit(0)) for part in parts)
+
+        return self._scan(name, value, direction, fold=F.sum, summary=F.sum(value), merge=add)
+
     def _nearest(
-        self, name: str, value: Column, direction: Callable, pick: Callable
+        self, name: str, value: Column, direction: Direction, pick: Callable[..., Column]
     ) -> "OrderedGroups":
         summary = pick(value, F.when(value.isNotNull(), F.col(self.order)))
         fold = partial(F.last, ignorenulls=True)
@@ -102,7 +110,7 @@ class OrderedGroups:
         self,
         name: str,
         value: Column,
-        direction: Callable[[str], Column],
+        direction: Direction,
         *,
         fold: Callable[[Column], Column],
         summary: Column,
@@ -113,11 +121,12 @@ class OrderedGroups:
             passed = fold(value).over(_passed(self.keys, direction(self.order)))
             return replace(self, _chunks=self._chunks.withColumn(name, merge(passed)))
         pieces = [_CHUNK, *self.keys]
+        earlier_chunks = _passed(self.keys, direction(_CHUNK))
         # Only one group can cross each border, so fewer rows are carried than there are chunks.
         carried = (
             self._chunks.groupBy(*pieces)
             .agg(summary.alias(_CARRIED))
-            .withColumn(_CARRIED, fold(F.col(_CARRIED)).over(_passed(self.keys, direction(_CHUNK))))
+            .withColumn(_CARRIED, fold(F.col(_CARRIED)).over(earlier_chunks))
             .dropna(subset=[_CARRIED])
         )
         passed = fold(value).over(_passed(pieces, direction(self.order)))

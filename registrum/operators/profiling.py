@@ -1,11 +1,14 @@
 """Describe the columns of any table, each description in one scan."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField
 
-from registrum.functions.conversions import INTEGER, NUMBER
-from registrum.functions.text import is_blank, matches
+from registrum.functions.text import if_matching, is_blank, matches
+from registrum.operators.combining import commonest
+from registrum.operators.sketches import for_sketching
 
 # A quartile is off by at most one position in this many.
 QUARTILE_ACCURACY = 20_000
@@ -13,6 +16,9 @@ QUARTILE_ACCURACY = 20_000
 # Each type holds every value of those before it.
 TYPE_LADDER = ("int", "bigint", "double", "string")
 
+_INTEGER = r"[+-]?[0-9]++"
+_NUMBER = r"[+-]?(?:[0-9]++(?:\.[0-9]*+)?|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
+
 _INDEX = "column_index"
 
 
@@ -39,15 +45,14 @@ def numeric_summary(rows: DataFrame, column: str) -> DataFrame:
         "75%": quartiles[2],
         "max": F.max(column),
     }
-    wide = rows.select([value.cast("double").alias(name) for name, value in statistics.items()])
-    return wide.unpivot([], list(statistics), "summary", column)
+    numbers = [value.cast("double").alias(name) for name, value in statistics.items()]
+    return for_sketching(rows).select(numbers).unpivot([], list(statistics), "summary", column)
 
 
 def text_profile(rows: DataFrame) -> DataFrame:
     """For each text column: null, blank and distinct values, greatest length, commonest value."""
     value, count = F.col("value"), F.col("count")
     frequencies = _cells(rows).groupBy(_INDEX, value).count()
-    commonest = F.min(F.when(value.isNotNull(), F.struct((-count).alias("negated"), value)))
 
     def rows_where(condition: Column) -> Column:
         return F.coalesce(F.sum(F.when(condition, count)), F.lit(0))
@@ -60,25 +65,62 @@ def text_profile(rows: DataFrame) -> DataFrame:
         rows_where(is_blank(value)).alias("blank_count"),
         F.count(value).alias("distinct_count"),
         F.max(F.length(value)).alias("max_length"),
-        commonest["value"].alias("top_value"),
-        (-commonest["negated"]).alias("top_count"),
+        commonest("value", "count").alias("top_value"),
+        F.max(F.when(value.isNotNull(), count)).alias("top_count"),
     )
 
 
 def inferred_types(rows: DataFrame) -> DataFrame:
     """For each text column: the narrowest type for its values, and how many start with a zero."""
     value = F.col("value")
-    whole = F.when(matches(value, INTEGER), value.try_cast("bigint"))
-    rung = F.coalesce(
-        (~whole.between(-(2**31), 2**31 - 1)).cast("int"),
-        F.when(matches(value, NUMBER), TYPE_LADDER.index("double")),
-        F.when(value.isNotNull(), TYPE_LADDER.index("string")),
-    )
+    widest = F.lit(list(TYPE_LADDER))[F.max(_type_rung(value))]
+    has_leading_zero = value.startswith("0") & matches(value, "[0-9]{2,}+")
     return _per_column(
         _cells(rows).where(value != ""),
         rows.columns,
-        F.coalesce(F.lit(list(TYPE_LADDER))[F.max(rung)], F.lit("string")).alias("inferred_type"),
-        F.count_if(value.startswith("0") & matches(value, "[0-9]{2,}+")).alias("leading_zero_values"),
+        F.coalesce(widest, F.lit("string")).alias("inferred_type"),
+        F.count_if(has_leading_zero).alias("leading_zero_values"),
+    )
+
+
+def with_inferred_types(rows: DataFrame) -> DataFrame:
+    """Cast each text column to its inferred type, which costs a scan and any leading zeros."""
+    # One row per column.
+    types = inferred_types(rows).select("column_name", "inferred_type").collect()
+    return rows.withColumns({name: F.col(name).try_cast(kind) for name, kind in types})
+
+
+def column_differences(before: DataFrame, after: DataFrame, key: Sequence[str]) -> DataFrame:
+    """For each text column: the rows in which it was ``filled``, ``cleared`` or ``altered``.
+
+    Both tables have one row per ``key``; those found in both are ``compared``.
+    """
+    names = [name for name in before.columns if name not in key]
+    versions = before.select(*key, F.array(names).alias("old")).join(
+        after.select(*key, F.array(names).alias("new")), list(key)
+    )
+    old, new = F.col("cell.old"), F.col("cell.new")
+    return _per_column(
+        versions.select(F.posexplode(F.arrays_zip("old", "new")).alias(_INDEX, "cell")),
+        names,
+        F.count("cell").alias("compared"),
+        F.count_if(old.isNull() & new.isNotNull()).alias("filled"),
+        F.count_if(old.isNotNull() & new.isNull()).alias("cleared"),
+        F.count_if(old != new).alias("altered"),
+    ).drop(_INDEX)
+
+
+def _type_rung(value: Column) -> Column:
+    """The place in ``TYPE_LADDER`` of the narrowest type for a value, the common cases first."""
+    rung = TYPE_LADDER.index
+    whole = if_matching(value, _INTEGER).try_cast("bigint")
+    sorts_after_every_number = value >= ":"
+    return (
+        F.when(sorts_after_every_number, rung("string"))
+        .when(matches(value, "[0-9]{1,9}+") | whole.between(-(2**31), 2**31 - 1), rung("int"))
+        .when(whole.isNotNull(), rung("bigint"))
+        .when(matches(value, _NUMBER), rung("double"))
+        .when(value.isNotNull(), rung("string"))
     )
 
 

@@ -34,7 +34,7 @@ def stratified_sample(
         .where(left.between(1, count))
         .select(stratum, bucket.alias("_cut"), left, (size / quota).alias("weight"))
     )
-    lots = lookup_join(lots, store(cuts, "sample-cuts"), [stratum], "inner", nulls_match=True)
+    lots = lookup_join(lots, store(cuts, "sample-cuts"), [stratum], nulls_match=True)
 
     at_the_cut = (
         lots.where(bucket == F.col("_cut"))

@@ -1,4 +1,4 @@
-"""Exact similarity joins that never compare everything within a large group."""
+"""An exact edit-distance join that never compares everything within a large block."""
 
 from itertools import combinations
 
@@ -6,13 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from registrum.operators.combining import stacked
-from registrum.operators.joins import lookup_join, salted_join, tiled_join
+from registrum.operators.joins import lookup_join, tiled_join
 from registrum.workspace import Stored, store
 
 MAX_EDITS = 2
 SEGMENTS = 4
 
-# A bucket is compared directly once one of its sides has at most this many entries.
+# A block, or a bucket on its smaller side, with at most this many texts is compared directly.
 DIRECT_COMPARISONS = 64
 
 
@@ -21,19 +21,53 @@ def texts_within_two_edits(rows: DataFrame, block: str, key: str, text: str) ->
 
     Returns ``key_a`` < ``key_b`` and their least ``distance``.
 
-    Each text is filed in a bucket by block and length, and probes the buckets of its own and the
-    two next shorter lengths. Crowded buckets are split without losing a match: two edits touch
-    at most two of four segments, so the other two must be equal. What is left of the texts is
-    split again until no bucket is crowded, so a word that all names share does no harm.
+    In a large block each text is filed in a bucket by length, and probes the buckets of its own
+    and the two next shorter lengths. Crowded buckets are split without losing a match: two edits
+    touch at most two of four segments, so the other two must be equal. What is left of the texts
+    is split again until no bucket is crowded, so a word that all names share does no harm.
     """
     texts = store(rows.select(block, key, text).toDF("block", "key", "text").dropna(), "texts")
-    entries = _first_buckets(texts.frame)
+    sizes = texts.frame.groupBy("block").count()
+    large = store(sizes.where(F.col("count") > DIRECT_COMPARISONS).select("block"), "large-blocks")
+    candidates = _candidates_in_small_blocks(lookup_join(texts, large, ["block"], "left_anti"))
+    if large.row_count:
+        in_large_blocks = lookup_join(texts, large, ["block"], "left_semi")
+        candidates = candidates.unionByName(_candidates_in_buckets(in_large_blocks))
+
+    key_a, key_b = F.least("key", "other_key"), F.greatest("key", "other_key")
+    distance = F.levenshtein("text", "other_text", MAX_EDITS)
+    return (
+        candidates.where(distance >= 0)
+        .groupBy(key_a.alias("key_a"), key_b.alias("key_b"))
+        .agg(F.min(distance).alias("distance"))
+    )
+
+
+def _candidates_in_small_blocks(texts: DataFrame) -> DataFrame:
+    others = texts.withColumnsRenamed({"key": "other_key", "text": "other_text"})
+    return texts.join(others, "block").where(F.col("key") < F.col("other_key")).drop("block")
+
+
+def _candidates_in_buckets(texts: DataFrame) -> DataFrame:
+    entries = _uncrowded(store(_first_buckets(texts), "buckets"))
+    probes = entries.where("probes").select("bucket", "block", "key", "text", "excess")
+    filed = entries.where(~F.col("probes")).select(
+        "bucket", "block", F.col("key").alias("other_key"), F.col("text").alias("other_text")
+    )
+    key, other = F.col("key"), F.col("other_key")
+    # Texts of equal length probe each other; one direction is enough.
+    is_wanted = (key < other) | ((key > other) & (F.col("excess") > 0))
+    met = tiled_join(probes, filed, ["bucket", "block"])
+    return met.where(is_wanted).drop("bucket", "block", "excess")
+
+
+def _uncrowded(entries: Stored) -> DataFrame:
     settled = []
-    while (crowded := _crowded_buckets(entries)).row_count:
+    while (crowded := _crowded_buckets(entries.frame)).row_count:
         settled.append(lookup_join(entries, crowded, ["bucket"], "left_anti"))
         finer = _split_buckets(lookup_join(entries, crowded, ["bucket"], "left_semi"))
-        entries = store(finer, "buckets").frame
-    return _compare_in_buckets(stacked([*settled, entries]))
+        entries = store(finer, "buckets")
+    return stacked([*settled, entries.frame])
 
 
 def _first_buckets(texts: DataFrame) -> DataFrame:
@@ -50,9 +84,9 @@ def _first_buckets(texts: DataFrame) -> DataFrame:
 
 
 def _crowded_buckets(entries: DataFrame) -> Stored:
-    """Buckets worth splitting. Within ``MAX_EDITS`` characters of the end nothing can be ruled out."""
-    smaller_side = F.least(F.count_if("probes"), F.count_if(~F.col("probes")))
-    sizes = entries.where(F.col("span") > MAX_EDITS).groupBy("bucket").agg(smaller_side.alias("size"))
+    """The buckets worth splitting. In a span of ``MAX_EDITS`` characters, anything may match."""
+    smaller_side = F.least(F.count_if("probes"), F.count_if(~F.col("probes"))).alias("size")
+    sizes = entries.where(F.col("span") > MAX_EDITS).groupBy("bucket").agg(smaller_side)
     return store(sizes.where(F.col("size") > DIRECT_COMPARISONS).select("bucket"), "crowded")
 
 
@@ -94,78 +128,7 @@ def _split_buckets(entries: DataFrame) -> DataFrame:
     return guessed.withColumns(moved).select(entries.columns)
 
 
-def _compare_in_buckets(entries: DataFrame) -> DataFrame:
-    filed = entries.where(~F.col("probes")).select(
-        "bucket", "block", F.col("key").alias("other_key"), F.col("text").alias("other_text")
-    )
-    probes = entries.where("probes").select("bucket", "block", "key", "text", "excess")
-    key, other = F.col("key"), F.col("other_key")
-    # Texts of equal length probe each other; one direction is enough.
-    wanted = (key < other) | ((key > other) & (F.col("excess") > 0))
-    distance = F.levenshtein("text", "other_text", MAX_EDITS)
-    return (
-        tiled_join(probes, filed, ["bucket", "block"])
-        .where(wanted & (distance >= 0))
-        .groupBy(F.least(key, other).alias("key_a"), F.greatest(key, other).alias("key_b"))
-        .agg(F.min(distance).alias("distance"))
-    )
-
-
 def _literal_rows(rows: list[dict]) -> Column:
     return F.array(
         *(F.struct(*(F.lit(value).alias(name) for name, value in row.items())) for row in rows)
     )
-
-
-def sets_sharing_two_members(rows: DataFrame, key: str, member: str) -> DataFrame:
-    """Every two keys with at least two members in common.
-
-    Returns ``key_a`` < ``key_b``, the members ``shared`` and their share of the union, ``overlap``.
-
-    Each set's most widespread member, its anchor, makes no candidates. Two sets that share two
-    members share one that anchors neither, so no pair is lost, and a member found in a third of
-    all sets pairs none of them by itself. Anchors are checked afterwards, pair by pair.
-    """
-    members = store(rows.select(key, member).toDF("key", "member").dropna().distinct(), "members")
-    others = _members_beside_anchor(members)
-
-    def side(suffix: str) -> Stored:
-        return others.select("member", *(F.col(name).alias(name + suffix) for name in _SET_COLUMNS))
-
-    candidates = (
-        tiled_join(side("_a"), side("_b"), ["member"])
-        .where(F.col("key_a") < F.col("key_b"))
-        .groupBy([name + suffix for suffix in ("_a", "_b") for name in _SET_COLUMNS])
-        .count()
-    )
-    # Of two different anchors, only the lesser can belong to the other set too.
-    a_is_lesser = F.col("anchor_a") < F.col("anchor_b")
-    to_check = {
-        "key": F.when(a_is_lesser, F.col("key_b")).otherwise(F.col("key_a")),
-        "member": F.least("anchor_a", "anchor_b")["member"],
-    }
-    checked = salted_join(
-        store(candidates.withColumns(to_check), "candidates"),
-        others.select("key", "member", F.lit(True).alias("found")),
-        ["key", "member"],
-        "left",
-    )
-    shares_anchor = (F.col("anchor_a") == F.col("anchor_b")) | F.col("found").isNotNull()
-    shared = F.col("count") + shares_anchor.cast("int")
-    overlap = shared / (F.col("size_a") + F.col("size_b") - shared)
-    return checked.where(shared >= 2).select(
-        "key_a", "key_b", shared.alias("shared"), overlap.alias("overlap")
-    )
-
-
-_SET_COLUMNS = ("key", "size", "anchor")
-
-
-def _members_beside_anchor(members: Stored) -> Stored:
-    """The members that recur in other sets and are not the anchor, with their set's figures."""
-    reach = members.frame.groupBy("member").agg(F.count("*").alias("reach")).where("reach > 1")
-    recurring = store(salted_join(members, reach, ["member"]), "recurring")
-    anchors = recurring.frame.groupBy("key").agg(F.max(F.struct("reach", "member")).alias("anchor"))
-    sizes = members.frame.groupBy("key").agg(F.count("*").alias("size"))
-    anchored = salted_join(recurring, anchors.join(sizes, "key"), ["key"])
-    return store(anchored.where(F.col("member") != F.col("anchor.member")), "beside-anchor")

@@ -1,34 +1,59 @@
-"""Merge and compare a later CSV delivery with the stored snapshot."""
+"""Merge and compare a later CSV delivery with the stored snapshot.
+
+Only well-formed lines that name a company count. A merge sets the others aside in the folder
+``rejected-<dataset>`` and stores its result in ``merged-<dataset>``.
+"""
+
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from registrum.datasets import COMPANIES, COMPANY, PARTNERS, PERSON
+from registrum.concurrency import side_by_side
+from registrum.datasets import (
+    COMPANIES,
+    COMPANY,
+    ESTABLISHMENT_KEY,
+    ESTABLISHMENTS,
+    PARTNER_ROLE,
+    PARTNERS,
+    PERSON,
+)
 from registrum.operators.cleaning import clean
 from registrum.operators.combining import greatest_per_key, labelled
-from registrum.operators.joins import lookup_join
+from registrum.operators.joins import lookup_join, null_safe_join
 from registrum.sinks.layouts import PARQUET
+from registrum.sources.delivery import Delivery
 from registrum.sources.lines import LINE_ID
 from registrum.sources.records import validate
 from registrum.sources.register import Register
 from registrum.workspace import output_folder, store
 
-ROLE = "qualificacao_do_socio"
+
+def upsert(stored: DataFrame, delivered: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The ``stored`` rows with those of every delivered key replaced by its last line.
+
+    ``origin`` says whether a row was ``kept``, ``updated`` or ``inserted``. Merging the same
+    delivery into the result changes no other value.
+    """
+    winners = store(greatest_per_key(delivered, key, [LINE_ID]).drop(LINE_ID), "delivered")
+    stored = stored.select(winners.frame.columns)
+    kept = lookup_join(stored, winners.select(*key), key, "left_anti", nulls_match=True)
+    known = stored.select(*key).distinct().withColumn("origin", F.lit("updated"))
+    merged = null_safe_join(winners.frame, known, key, "left").fillna({"origin": "inserted"})
+    return kept.select(*stored.columns, F.lit("kept").alias("origin")).unionByName(merged)
 
 
-def upsert_companies(stored: DataFrame, delivered: DataFrame) -> DataFrame:
-    """The cleaned ``stored`` companies with every delivered key replaced or added.
+def replace_partner_lists(stored: DataFrame, delivered: DataFrame) -> DataFrame:
+    """The ``stored`` partners with the whole list of every delivered company replaced.
 
-    ``delivered`` holds raw rows with their line number; a key's last line wins. ``origin`` says
-    whether a row was ``kept``, ``updated`` or ``inserted``. Merging twice changes no value.
+    ``origin`` says whether a row was ``kept`` or ``delivered``.
     """
-    columns = list(COMPANIES.columns)
-    last_lines = greatest_per_key(delivered, [COMPANY], [LINE_ID]).select(columns)
-    winners = store(clean(last_lines, COMPANIES), "delivered").frame
-    kept = lookup_join(stored.select(columns), winners.select(COMPANY), [COMPANY], "left_anti")
-    known = stored.select(COMPANY, F.lit("updated").alias("origin")).distinct()
-    merged = winners.join(known, COMPANY, "left").fillna({"origin": "inserted"})
-    return kept.withColumn("origin", F.lit("kept")).unionByName(merged)
+    new = store(delivered.select(*PARTNERS.columns), "delivered").frame
+    covered = store(new.select(COMPANY).distinct(), "covered")
+    kept = lookup_join(stored.select(new.columns), covered, [COMPANY], "left_anti")
+    return labelled("origin", {"kept": kept, "delivered": new}).select(*new.columns, "origin")
 
 
 def seat_changes(stored: DataFrame, delivered: DataFrame) -> DataFrame:
@@ -38,13 +63,13 @@ def seat_changes(stored: DataFrame, delivered: DataFrame) -> DataFrame:
     A partner with several roles is taken to have the smallest.
     """
     seat = [COMPANY, *PERSON]
-    new = store(delivered.select(*seat, ROLE), "delivered").frame
+    new = store(delivered.select(*seat, PARTNER_ROLE), "delivered").frame
     covered = store(new.select(COMPANY).distinct(), "covered")
-    old = lookup_join(stored.select(*seat, ROLE), covered, [COMPANY], "left_semi")
+    old = lookup_join(stored.select(new.columns), covered, [COMPANY], "left_semi")
 
-    is_new = F.col("version") == "new"
-    old_role, new_role = F.min(F.when(~is_new, F.col(ROLE))), F.min(F.when(is_new, F.col(ROLE)))
-    change_type = (
+    is_new, role = F.col("version") == "new", F.col(PARTNER_ROLE)
+    old_role, new_role = F.min(F.when(~is_new, role)), F.min(F.when(is_new, role))
+    change = (
         F.when(F.bool_and(is_new), "joined")
         .when(~F.bool_or(is_new), "left")
         .when(~old_role.eqNullSafe(new_role), "new_role")
@@ -52,7 +77,7 @@ def seat_changes(stored: DataFrame, delivered: DataFrame) -> DataFrame:
     return (
         labelled("version", {"old": old, "new": new})
         .groupBy(seat)
-        .agg(change_type.alias("change_type"), old_role.alias("old_role"), new_role.alias("new_role"))
+        .agg(change.alias("change_type"), old_role.alias("old_role"), new_role.alias("new_role"))
         .dropna(subset=["change_type"])
     )
 
@@ -60,19 +85,48 @@ def seat_changes(stored: DataFrame, delivered: DataFrame) -> DataFrame:
 def companies_delivery_upsert(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
-    """Merge a later CSV delivery into the company table and store the result.
+    """Merge a later CSV delivery into the company table and store the result."""
+    delivery = Delivery(spark, data_dir, COMPANIES)
+    return _merge_and_store(delivery, partial(upsert, key=[COMPANY]), output_dir)
+
+
+def establishments_delivery_upsert(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
+    """Merge a later CSV delivery into the establishment table and store the result.
 
-    Malformed lines and lines without a key are set aside in ``rejected-companies``.
+    A delivery may reissue only part of a chain, so rows are replaced branch by branch.
     """
-    register = Register(spark, data_dir)
-    delivery = validate(register.delivery_lines(COMPANIES), COMPANIES, require_key=True)
-    PARQUET.write(delivery.rejected, output_folder(spark, output_dir, "rejected-companies"))
-    merged = upsert_companies(register.companies, delivery.accepted)
-    return PARQUET.publish(merged, output_folder(spark, output_dir, "merged-companies"))
+    delivery = Delivery(spark, data_dir, ESTABLISHMENTS)
+    return _merge_and_store(delivery, partial(upsert, key=ESTABLISHMENT_KEY), output_dir)
+
+
+def partners_delivery_merge(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
+    """Give the companies that a later delivery covers their new partners, and store the result."""
+    return _merge_and_store(Delivery(spark, data_dir, PARTNERS), replace_partner_lists, output_dir)
 
 
 def partners_delivery_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report who joined, left or changed role in the companies that a later delivery covers."""
-    register = Register(spark, data_dir)
-    delivery = validate(register.delivery_lines(PARTNERS), PARTNERS, require_key=True)
-    return seat_changes(register.partners, delivery.accepted)
+    checked = validate(Delivery(spark, data_dir, PARTNERS).lines(), PARTNERS, require_key=True)
+    return seat_changes(Register(spark, data_dir).partners, checked.accepted)
+
+
+def _merge_and_store(
+    delivery: Delivery, merge: Callable[[DataFrame, DataFrame], DataFrame], output_dir: str | None
+) -> DataFrame:
+    spark, dataset = delivery.spark, delivery.dataset
+    stored = clean(Register(spark, delivery.data_dir).raw(dataset), dataset)
+    checked = validate(delivery.lines(), dataset, require_key=True)
+
+    def publish(rows: DataFrame, prefix: str) -> DataFrame:
+        return PARQUET.publish(rows, output_folder(spark, output_dir, f"{prefix}-{dataset.name}"))
+
+    merged, _ = side_by_side(
+        spark,
+        lambda: publish(merge(stored, clean(checked.accepted, dataset)), "merged"),
+        lambda: publish(checked.rejected, "rejected"),
+    )
+    return merged

@@ -1,13 +1,15 @@
-"""Apply the feed of establishment changes, and turn it into a history.
+"""Apply the feed of establishment changes.
 
 Changes may be resent and may arrive late. Every result here depends only on which changes
 exist: an establishment's changes are ordered by when they happened, then by their number.
 """
 
 from collections.abc import Iterable
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from registrum.datasets import (
     CHANGE_ID,
@@ -17,79 +19,63 @@ from registrum.datasets import (
     ESTABLISHMENTS,
     OPERATION,
     PUBLISHED_AT,
-    STATUS,
 )
 from registrum.operators.cleaning import clean
-from registrum.operators.combining import greatest_per_key
-from registrum.operators.joins import find_hot_keys, lookup_join
-from registrum.operators.ordering import OrderedGroups
+from registrum.operators.combining import greatest_per_key, stacked
+from registrum.operators.joins import lookup_join
+from registrum.sinks.batched import BatchedTable
 from registrum.sinks.layouts import PARQUET
 from registrum.sources.register import CHANGE_SCHEMA, Register
 from registrum.workspace import output_folder, store
 
+BATCHES_PER_SNAPSHOT = 16
+
 
 def latest_changes(changes: DataFrame) -> DataFrame:
     """The last change of each establishment, deletes included."""
     return greatest_per_key(changes, ESTABLISHMENT_KEY, [CHANGED_AT, CHANGE_ID])
 
 
+def change_log(spark: SparkSession, folder: str, schema: StructType) -> BatchedTable:
+    """The stored ``latest_changes`` of all batches so far.
+
+    It remembers deletes, so a late older change revives nothing.
+    """
+    return BatchedTable(spark, folder, schema, latest_changes, BATCHES_PER_SNAPSHOT)
+
+
 def apply_changes(snapshot: DataFrame, changes: DataFrame) -> DataFrame:
     """The cleaned ``snapshot`` after ``changes``, with each changed row's ``last_change_id``."""
-    latest = store(latest_changes(changes), "latest-changes").frame
-    untouched = lookup_join(snapshot, latest.select(*ESTABLISHMENT_KEY), ESTABLISHMENT_KEY, "left_anti")
-    changed = clean(latest.where(F.col(OPERATION) != DELETE), ESTABLISHMENTS).select(
-        *ESTABLISHMENTS.columns, F.col(CHANGE_ID).alias("last_change_id")
-    )
-    return untouched.unionByName(changed, allowMissingColumns=True)
+    keys = store(changes.select(*ESTABLISHMENT_KEY).distinct(), "changed-keys")
+    untouched = lookup_join(snapshot, keys, ESTABLISHMENT_KEY, "left_anti")
+    surviving = latest_changes(changes).where(F.col(OPERATION) != DELETE)
+    changed = surviving.select(*ESTABLISHMENTS.columns, F.col(CHANGE_ID).alias("last_change_id"))
+    return stacked([untouched, clean(changed, ESTABLISHMENTS)])
 
 
 def update_table(snapshot: DataFrame, batches: Iterable[DataFrame], folder: str) -> DataFrame:
-    """Take in one or more batches of the feed and store the up-to-date table in ``folder``.
+    """Take in batches of the feed and store the up-to-date table in ``<folder>/table``.
 
-    Each batch is reduced to its latest changes and appended to a log that stays in the folder
-    from call to call. The log remembers deletes, so a late older change revives nothing, and a
-    batch that is appended twice, or in part before a stop, does no harm. The large table is
-    rewritten once per call, not once per batch.
+    Each batch goes into a ``change_log`` that stays in the folder from call to call, so taking
+    a batch again after a stop changes nothing. The large table is rewritten once per call.
     """
-    log_folder = f"{folder}/change-log"
+    log = change_log(snapshot.sparkSession, f"{folder}/change-log", CHANGE_SCHEMA)
     for batch in batches:
-        latest_changes(batch).write.mode("append").parquet(log_folder)
-    logged = snapshot.sparkSession.read.schema(CHANGE_SCHEMA).parquet(log_folder)
+        log.add(batch, log.next_batch_id())
+    logged = log.entries(before=log.next_batch_id())
     return PARQUET.publish(apply_changes(snapshot, logged), f"{folder}/table")
 
 
 def publication_batches(changes: DataFrame, count: int) -> list[DataFrame]:
     """The feed cut into ``count`` equally long, successive periods of publication."""
-    published = F.unix_micros(PUBLISHED_AT)
-    first, last = changes.agg(F.min(published), F.max(published)).first()
+    published = F.col(PUBLISHED_AT)
+    micros = F.unix_micros(published)
+    first, last = changes.agg(F.min(micros), F.max(micros)).first()
     if first is None:
-        return [changes]
-    starts = [first + (last + 1 - first) * index // count for index in range(count + 1)]
-    borders = [F.timestamp_micros(F.lit(start)) for start in starts]
-    return [
-        changes.where((F.col(PUBLISHED_AT) >= start) & (F.col(PUBLISHED_AT) < end))
-        for start, end in zip(borders, borders[1:])
-    ]
-
-
-def status_periods(changes: DataFrame) -> DataFrame:
-    """The periods in which each establishment kept one status; the last has no ``valid_to``.
-
-    Of changes at the same instant only the last counts. A delete is the status ``deleted``.
-    """
-    status = F.when(F.col(OPERATION) == DELETE, "deleted").otherwise(F.col(STATUS))
-    # Inside a struct, a null status is a value like any other.
-    instants = changes.groupBy(*ESTABLISHMENT_KEY, F.col(CHANGED_AT).alias("valid_from")).agg(
-        F.max_by(F.struct(status.alias("status")), CHANGE_ID).alias("state")
-    )
-    has_long_history = bool(find_hot_keys(changes, ESTABLISHMENT_KEY))
-    return (
-        OrderedGroups.of(instants, ESTABLISHMENT_KEY, "valid_from", split=has_long_history)
-        .last_before("previous", F.col("state"))
-        .where(~F.col("state").eqNullSafe(F.col("previous")))
-        .first_after("valid_to", F.col("valid_from"))
-        .rows.select(*ESTABLISHMENT_KEY, "valid_from", "valid_to", "state.status")
-    )
+        return []
+    starts = (first + (last + 1 - first) * index // count for index in range(count + 1))
+    periods = pairwise(F.timestamp_micros(F.lit(start)) for start in starts)
+    return [changes.where((published >= start) & (published < end)) for start, end in periods]
 
 
 def establishments_apply_changes(
@@ -97,10 +83,6 @@ def establishments_apply_changes(
 ) -> DataFrame:
     """Bring the stored establishment table up to date from the feed, batch by batch."""
     register = Register(spark, data_dir)
+    feed = publication_batches(register.changes, batches)
     folder = output_folder(spark, output_dir, "current-establishments")
-    return update_table(register.establishments, publication_batches(register.changes, batches), folder)
-
-
-def establishment_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn the change feed into periods during which each establishment kept one status."""
-    return status_periods(Register(spark, data_dir).changes)
+    return update_table(register.establishments, feed, folder)

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from registrum.datasets import (
     ACTIVE,
-    CAPITAL,
     CLOSED,
     COMPANY,
     COMPANY_NAME,
@@ -23,6 +22,7 @@ from registrum.datasets import (
     PARTNER_KIND,
     PARTNER_NAME,
     PERSON,
+    POSTAL_CODE,
     START_DATE,
     STATUS,
     STATUS_DATE,
@@ -30,7 +30,8 @@ from registrum.datasets import (
 from registrum.functions.identifiers import company_of_number
 from registrum.functions.text import postal_code
 
-ADDRESS = ("cep", "logradouro", "numero")
+STREET_ADDRESS = ("logradouro", "numero")
+ADDRESS = (POSTAL_CODE, *STREET_ADDRESS)
 
 
 def is_active() -> Column:
@@ -54,6 +55,11 @@ def days_until_closing() -> Column:
     return F.when(days >= 0, days)
 
 
+def has_several_companies() -> Column:
+    """Aggregate: whether a group's rows name more than one company."""
+    return F.min(COMPANY) != F.max(COMPANY)
+
+
 def keyed(rows: DataFrame) -> DataFrame:
     """The rows that name their company."""
     return rows.where(F.col(COMPANY).isNotNull())
@@ -61,13 +67,13 @@ def keyed(rows: DataFrame) -> DataFrame:
 
 def at_valid_address(establishments: DataFrame) -> DataFrame:
     """The keyed establishments with a complete ``ADDRESS``, put into a comparable form."""
-    cleaned = {
-        "cep": postal_code("cep"),
-        "logradouro": F.upper(F.trim("logradouro")),
-        "numero": F.upper(F.trim("numero")),
-    }
-    complete = keyed(establishments).dropna(subset=list(ADDRESS))
-    return complete.withColumns(cleaned).where(F.col("cep").isNotNull())
+    return (
+        keyed(establishments)
+        .dropna(subset=list(STREET_ADDRESS))
+        .withColumns({name: F.upper(F.trim(name)) for name in STREET_ADDRESS})
+        .withColumn(POSTAL_CODE, postal_code(POSTAL_CODE))
+        .dropna(subset=[POSTAL_CODE])
+    )
 
 
 def company_names(companies: DataFrame) -> DataFrame:
@@ -75,11 +81,6 @@ def company_names(companies: DataFrame) -> DataFrame:
     return keyed(companies).groupBy(COMPANY).agg(F.min(COMPANY_NAME).alias("company_name"))
 
 
-def company_capitals(companies: DataFrame) -> DataFrame:
-    """One ``capital`` per company: the largest on record."""
-    return keyed(companies).groupBy(COMPANY).agg(F.max(CAPITAL).alias("capital"))
-
-
 def individuals(partners: DataFrame) -> DataFrame:
     """The partner rows of people who have both a name and a document."""
     return partners.where(F.col(PARTNER_KIND) == INDIVIDUAL_PARTNER).dropna(subset=list(PERSON))
@@ -90,7 +91,7 @@ def seats(partners: DataFrame) -> DataFrame:
 
     ``person`` is one text for name and document; its length prefix keeps it unambiguous.
     """
-    person = F.concat_ws(":", F.length(PARTNER_DOCUMENT), PARTNER_DOCUMENT, PARTNER_NAME)
+    person = F.concat_ws(":", F.length(PARTNER_NAME), *PERSON)
     return keyed(individuals(partners)).select(COMPANY, person.alias("person"))
 
 
@@ -102,17 +103,17 @@ def ownership_links(partners: DataFrame) -> DataFrame:
 
 
 def count_pairs(
-    establishments: DataFrame,
+    rows: DataFrame,
     companies: DataFrame,
-    by_establishment: Sequence[Column | str],
+    by_row: Sequence[Column | str],
     by_company: Sequence[Column | str] = (),
 ) -> DataFrame:
-    """The join of establishments and companies, reduced to some columns and a number of ``pairs``.
+    """The join of ``rows`` with their company records, as a number of ``pairs`` by some columns.
 
     Both sides are counted first and the counts multiplied. A chain of a million branches thus
     joins as a handful of rows, and repeated keys on both sides never fan out.
     """
-    units = keyed(establishments).groupBy(COMPANY, *by_establishment).agg(F.count("*").alias("units"))
-    records = keyed(companies).groupBy(COMPANY, *by_company).agg(F.count("*").alias("records"))
-    pairs = units.join(records, COMPANY).withColumn("pairs", F.col("units") * F.col("records"))
-    return pairs.drop("units", "records")
+    left = keyed(rows).groupBy(COMPANY, *by_row).agg(F.count("*").alias("left"))
+    right = keyed(companies).groupBy(COMPANY, *by_company).agg(F.count("*").alias("right"))
+    pairs = left.join(right, COMPANY).withColumn("pairs", F.col("left") * F.col("right"))
+    return pairs.drop("left", "right")

@@ -6,31 +6,25 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from registrum.concurrency import concurrently
 from registrum.datasets import DATASETS, Dataset
-from registrum.functions.conversions import thousands_text
 from registrum.operators.combining import stacked
 from registrum.operators.profiling import null_counts
-from registrum.plans.exports.loading import Export, export, load_delivery, standard_layouts
+from registrum.plans.exports.loading import Export, export_delivery
 from registrum.plans.reports import companies as company_reports
 from registrum.plans.reports import partners as partner_reports
 from registrum.plans.reports import views
 from registrum.plans.reports.establishments import start_months
-from registrum.plans.reports.openings import add_total, yearly_openings
-from registrum.session import concurrently
+from registrum.plans.reports.openings import OPENING_YEAR, add_total, yearly_openings
 from registrum.sinks.layouts import PARQUET
-from registrum.sources.register import Register
-from registrum.workspace import scratch_folder
+from registrum.sources.delivery import Delivery
+from registrum.workspace import scratch_folder, store
 
 log = logging.getLogger(__name__)
 
 
 def register_batch_run(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    output_dir: str | None = None,
-    single_files: bool = True,
-    encoding: str = "UTF-8",
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, single_files: bool = True
 ) -> DataFrame:
     """Load and clean the three CSV folders, write thirteen outputs and produce every report.
 
@@ -38,13 +32,10 @@ def register_batch_run(
     replacing those of an earlier run. Returns, for each export, the number of rows found on
     reading it back beside the number that was loaded.
     """
-    register = Register(spark, data_dir)
     output_dir = output_dir or scratch_folder(spark, "batch")
 
     def publish(dataset: Dataset) -> Export:
-        rows = load_delivery(register, dataset, encoding=encoding)
-        layouts = standard_layouts(dataset, single_files=single_files)
-        return export(rows, dataset, f"{output_dir}/{dataset.name}", layouts)
+        return export_delivery(Delivery(spark, data_dir, dataset), output_dir, single_files)
 
     exports = concurrently(spark, publish, DATASETS)
     reports = standard_reports(*(published.read() for published in exports))
@@ -57,15 +48,19 @@ def register_batch_run(
 def standard_reports(
     companies: DataFrame, establishments: DataFrame, partners: DataFrame
 ) -> dict[str, DataFrame]:
-    """Every standard report on the cleaned datasets, by name. The SQL views are published too."""
+    """Every standard report on the cleaned datasets, by name. The SQL views are published too.
+
+    The join runs once, here; the four reports on openings all read its stored yearly counts.
+    """
     spark = companies.sparkSession
     views.publish_company_view(companies)
-    views.publish_opening_views(establishments, companies)
-    openings = yearly_openings(establishments, companies)
+    views.publish_joined_view(establishments, companies)
+    openings = store(yearly_openings(establishments, companies), "openings").frame
+    views.publish_openings_view(openings)
     return {
-        "openings_per_year": openings,
+        "openings_per_year": openings.orderBy(OPENING_YEAR),
         "openings_with_total": add_total(openings),
-        "sql_openings_per_year": spark.sql(views.YEARLY_OPENINGS),
+        "sql_openings_per_year": spark.table(views.OPENINGS_VIEW),
         "sql_openings_with_total": spark.sql(views.OPENINGS_WITH_TOTAL),
         "companies_capital_listing": company_reports.capital_listing(companies),
         "companies_capital_equal_50": company_reports.with_capital(companies),
@@ -90,7 +85,7 @@ def _reconciliation(exports: Sequence[Export]) -> DataFrame:
             F.lit(published.dataset.name).alias("dataset"),
             F.lit(layout).alias("layout"),
             F.count("*").alias("row_count"),
-            thousands_text(F.lit(published.loaded)).alias("loaded_text"),
+            F.lit(published.loaded_text).alias("loaded_text"),
         )
         for published in exports
         for layout in published.layouts

@@ -6,8 +6,10 @@ from pyspark.sql import functions as F
 from registrum.datasets import (
     BRANCH,
     CAPITAL,
+    CHECK_DIGITS,
     COMPANY,
     COMPANY_NAME,
+    EMAIL,
     ENTRY_DATE,
     MAIN_ACTIVITY,
     MUNICIPALITY,
@@ -17,37 +19,56 @@ from registrum.datasets import (
 )
 from registrum.functions.identifiers import formatted_number
 from registrum.functions.text import state_code, usable_email
-from registrum.operators.joins import lookup_join, salted_join
+from registrum.operators.joins import lookup_join
 from registrum.plans.entities import company_names, is_active, keyed
 from registrum.sinks.layouts import PARQUET, Layout
 from registrum.sources.register import Register
-from registrum.workspace import output_folder
+from registrum.workspace import output_folder, store
 
 
-def company_profile(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
-) -> DataFrame:
-    """Publish one summary row per company from its record, its establishments and its partners.
+def profiles(companies: DataFrame, establishments: DataFrame, partners: DataFrame) -> DataFrame:
+    """One summary row per company of ``companies``; repeated rows change nothing.
 
     Each table is reduced to one row per company first, so the joins need no further shuffle.
+    Branches and states are counted apart, as one aggregate would copy each row for each count.
     """
-    register = Register(spark, data_dir)
-    records = keyed(register.companies).groupBy(COMPANY).agg(
-        F.min(COMPANY_NAME).alias("company_name"), F.max(CAPITAL).alias("capital")
+    records = (
+        keyed(companies)
+        .groupBy(COMPANY)
+        .agg(F.min(COMPANY_NAME).alias("company_name"), F.max(CAPITAL).alias("capital"))
     )
-    units = keyed(register.establishments).groupBy(COMPANY).agg(
-        F.count_distinct(BRANCH).alias("establishments"),
-        F.count_distinct(F.when(is_active(), F.col(BRANCH))).alias("active_establishments"),
-        F.count_distinct(STATE).alias("states"),
-        F.min(START_DATE).alias("first_start"),
+    branches = (
+        establishments.groupBy(COMPANY, BRANCH)
+        .agg(F.bool_or(is_active()).alias("is_active"), F.min(START_DATE).alias(START_DATE))
+        .groupBy(COMPANY)
+        .agg(
+            F.count(BRANCH).alias("establishments"),
+            F.count(F.when(F.col("is_active"), F.col(BRANCH))).alias("active_establishments"),
+            F.min(START_DATE).alias("first_start"),
+        )
     )
-    partners = keyed(register.partners).groupBy(COMPANY).agg(
+    reach = establishments.groupBy(COMPANY).agg(F.count_distinct(STATE).alias("states"))
+    owners = partners.groupBy(COMPANY).agg(
         F.count_distinct(PARTNER_NAME).alias("partner_names"),
         F.max(ENTRY_DATE).alias("last_partner_entry"),
     )
-    counts = ["establishments", "active_establishments", "states", "partner_names"]
-    profiles = records.join(units, COMPANY, "left").join(partners, COMPANY, "left").fillna(0, counts)
-    return PARQUET.publish(profiles, output_folder(spark, output_dir, "company-profiles"))
+    counts = ["establishments", "active_establishments", "states"]
+    return (
+        records.join(branches, COMPANY, "left")
+        .join(reach, COMPANY, "left")
+        .join(owners, COMPANY, "left")
+        .fillna(0, [*counts, "partner_names"])
+        .select(*records.columns, *counts, "first_start", "partner_names", "last_partner_entry")
+    )
+
+
+def company_profile(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
+    """Publish one summary row per company from its record, its establishments and its partners."""
+    register = Register(spark, data_dir)
+    rows = profiles(register.companies, register.establishments, register.partners)
+    return PARQUET.publish(rows, output_folder(spark, output_dir, "company-profiles"))
 
 
 def active_directory_export(
@@ -62,14 +83,15 @@ def active_directory_export(
         COMPANY,
         MUNICIPALITY,
         MAIN_ACTIVITY,
-        formatted_number(COMPANY, BRANCH, "cnpj_dv").alias("cnpj"),
+        formatted_number(COMPANY, BRANCH, CHECK_DIGITS).alias("cnpj"),
         state_code(STATE).alias(STATE),
-        usable_email("correio_eletronico").alias("email"),
-    )
-    named = salted_join(active, company_names(register.companies), [COMPANY], "left")
-    placed = lookup_join(named, register.municipalities, [MUNICIPALITY])
-    directory = lookup_join(placed, register.activities, [MAIN_ACTIVITY]).select(
-        "cnpj", "company_name", STATE, "nome_do_municipio", F.col("descricao").alias("activity"), "email"
+        usable_email(EMAIL).alias("email"),
     )
+    rows = lookup_join(active, company_names(register.companies), [COMPANY], "left")
+    code_lists = {MUNICIPALITY: register.municipalities, MAIN_ACTIVITY: register.activities}
+    for code, code_list in code_lists.items():
+        rows = lookup_join(rows, store(code_list, "codes"), [code], "left", skew_of=active)
+    activity = F.col("descricao").alias("activity")
+    directory = rows.select("cnpj", "company_name", STATE, "nome_do_municipio", activity, "email")
     by_state = Layout("parquet", partition_by=STATE)
     return by_state.publish(directory, output_folder(spark, output_dir, "active-directory"))

@@ -7,16 +7,17 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from registrum.datasets import COMPANIES, ESTABLISHMENTS, PARTNERS, SIZE_CLASS, Dataset
+from registrum.concurrency import concurrently
+from registrum.datasets import COMPANIES, DATASETS, ESTABLISHMENTS, PARTNERS, SIZE_CLASS, Dataset
 from registrum.operators.cleaning import clean
+from registrum.operators.profiling import with_inferred_types
+from registrum.plans.quality.columns import register_row_counts
 from registrum.plans.reports.establishments import log_joined_schema
 from registrum.plans.reports.openings import add_total, yearly_openings
-from registrum.session import concurrently
 from registrum.sinks.layouts import PARQUET, Layout
-from registrum.sources.delimited import read_folder
+from registrum.sources.delivery import Delivery
 from registrum.sources.records import multiline_records
-from registrum.sources.register import Register
-from registrum.workspace import output_folder
+from registrum.workspace import output_folder, scratch_folder
 
 log = logging.getLogger(__name__)
 
@@ -50,91 +51,108 @@ class Export:
 
 def standard_layouts(dataset: Dataset, *, single_files: bool = True) -> dict[str, Layout]:
     """A dataset's outputs by folder name. Leave out the single files when the data is large."""
-    layouts = {
-        CSV_PARTS: Layout("csv"),
-        CSV_SINGLE: Layout("csv", single_file=True),
-        PARQUET_PARTS: PARQUET,
-        PARQUET_SINGLE: Layout("parquet", single_file=True),
-    }
+    layouts = {CSV_PARTS: Layout("csv"), PARQUET_PARTS: PARQUET}
+    if single_files:
+        layouts[CSV_SINGLE] = Layout("csv", single_file=True)
+        layouts[PARQUET_SINGLE] = Layout("parquet", single_file=True)
     if dataset == COMPANIES:
         layouts[PARQUET_BY_SIZE_CLASS] = Layout("parquet", partition_by=SIZE_CLASS)
-    return {name: each for name, each in layouts.items() if single_files or not each.single_file}
+    return layouts
 
 
-def export(
-    rows: DataFrame, dataset: Dataset, folder: str, layouts: Mapping[str, Layout] | None = None
-) -> Export:
+def export(rows: DataFrame, dataset: Dataset, folder: str, layouts: Mapping[str, Layout]) -> Export:
     """Publish cleaned rows, replacing each output whole, so a stopped run can simply be repeated.
 
     The rows are computed and counted once, on their way to ``PARQUET_PARTS``, which is always
     written. The other layouts are then copied from there side by side.
     """
     spark = rows.sparkSession
-    layouts = {**(standard_layouts(dataset) if layouts is None else layouts), PARQUET_PARTS: PARQUET}
     observation = Observation()
-    PARQUET.write(rows.observe(observation, F.count("*").alias("rows")), f"{folder}/{PARQUET_PARTS}")
+    counted = rows.observe(observation, F.count("*").alias("rows"))
+    landed = PARQUET.publish(counted, f"{folder}/{PARQUET_PARTS}")
+    layouts = {**layouts, PARQUET_PARTS: PARQUET}
     result = Export(spark, dataset, folder, layouts, observation.get["rows"])
     log.info("Loaded %s rows of %s", result.loaded_text, dataset.name)
 
-    landed = result.read()
     copies = [name for name in layouts if name != PARQUET_PARTS]
     concurrently(spark, lambda name: layouts[name].write(landed, f"{folder}/{name}"), copies)
     return result
 
 
-def load_delivery(register: Register, dataset: Dataset, *, encoding: str = "UTF-8") -> DataFrame:
-    """The cleaned rows of every ``*.csv`` file in the dataset's delivery."""
-    folder = register.delivery_folder(dataset)
-    return clean(read_folder(register.spark, folder, dataset, encoding=encoding), dataset)
+def export_delivery(delivery: Delivery, output_dir: str | None, single_files: bool) -> Export:
+    """Load and clean a delivery, and publish its standard layouts in ``<output_dir>/<dataset>``."""
+    dataset = delivery.dataset
+    folder = output_folder(delivery.spark, output_dir, dataset.name)
+    layouts = standard_layouts(dataset, single_files=single_files)
+    return export(delivery.cleaned(), dataset, folder, layouts)
 
 
 def companies_load_and_export(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, single_files: bool = True
 ) -> DataFrame:
     """Load the company files, repair the share capital and publish five file layouts.
 
     Returns the rows read back from the output with one folder per size class.
     """
-    published = _load_and_export(Register(spark, data_dir), COMPANIES, output_dir)
-    return published.read(PARQUET_BY_SIZE_CLASS)
+    delivery = Delivery(spark, data_dir, COMPANIES)
+    return export_delivery(delivery, output_dir, single_files).read(PARQUET_BY_SIZE_CLASS)
 
 
 def establishments_load_and_export(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, single_files: bool = True
 ) -> DataFrame:
     """Load the establishment files, convert their three dates and publish four file layouts.
 
     Returns the rows read back from the many-file Parquet output.
     """
-    return _load_and_export(Register(spark, data_dir), ESTABLISHMENTS, output_dir).read(PARQUET_PARTS)
+    delivery = Delivery(spark, data_dir, ESTABLISHMENTS)
+    return export_delivery(delivery, output_dir, single_files).read(PARQUET_PARTS)
 
 
 def partners_load_and_export(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, single_files: bool = True
 ) -> DataFrame:
     """Load the partner files, convert the entry date and publish four file layouts.
 
-    Returns the rows read back from the single CSV file.
+    Returns the rows read back from CSV: from the single file if one was written.
     """
-    return _load_and_export(Register(spark, data_dir), PARTNERS, output_dir).read(CSV_SINGLE)
+    published = export_delivery(Delivery(spark, data_dir, PARTNERS), output_dir, single_files)
+    return published.read(CSV_SINGLE if single_files else CSV_PARTS)
 
 
 def establishments_load_multiline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load establishment files whose quoted fields hold line breaks, keeping such records whole."""
-    lines = Register(spark, data_dir).delivery_lines(ESTABLISHMENTS)
+    lines = Delivery(spark, data_dir, ESTABLISHMENTS).lines()
     return clean(multiline_records(lines, ESTABLISHMENTS), ESTABLISHMENTS)
 
 
+def companies_load_inferring_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the company files with column types worked out from their values.
+
+    This is for consumers who expect numeric codes: ``00000123`` becomes the number 123.
+    """
+    return clean(with_inferred_types(Delivery(spark, data_dir, COMPANIES).raw()), COMPANIES)
+
+
+def register_initial_load(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
+    """Turn the three CSV folders into the stored register that reports and audits read.
+
+    Fields are kept as they were delivered. Returns the number of rows in each new table.
+    """
+    folder = output_dir or scratch_folder(spark, "register")
+
+    def load(dataset: Dataset) -> None:
+        PARQUET.write(Delivery(spark, data_dir, dataset).raw(), f"{folder}/{dataset.name}.parquet")
+
+    concurrently(spark, load, DATASETS)
+    return register_row_counts(spark, folder)
+
+
 def openings_report_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Go from the raw CSV folders to the yearly openings since 2010 with their total."""
-    register = Register(spark, data_dir)
-    establishments, companies = concurrently(
-        spark, lambda dataset: load_delivery(register, dataset), (ESTABLISHMENTS, COMPANIES)
-    )
+    deliveries = [Delivery(spark, data_dir, dataset) for dataset in (ESTABLISHMENTS, COMPANIES)]
+    establishments, companies = concurrently(spark, Delivery.cleaned, deliveries)
     log_joined_schema(establishments, companies)
     return add_total(yearly_openings(establishments, companies))
-
-
-def _load_and_export(register: Register, dataset: Dataset, output_dir: str | None) -> Export:
-    folder = output_folder(register.spark, output_dir, dataset.name)
-    return export(load_delivery(register, dataset), dataset, folder)

@@ -1,66 +1,17 @@
 """Companies that are linked by the people behind them."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from registrum.datasets import COMPANY, START_DATE
-from registrum.operators.joins import salted_join, tiled_join
-from registrum.operators.similarity import sets_sharing_two_members
-from registrum.plans.entities import ADDRESS, at_valid_address, closing_date, is_head_office, seats
+from registrum.datasets import COMPANY
+from registrum.operators.similar_sets import sets_sharing_two_members
+from registrum.plans.entities import seats
 from registrum.sources.register import Register
-from registrum.workspace import Stored, store
 
 
 def companies_sharing_partners(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find pairs of companies that have two or more individual partners in common."""
-    pairs = sets_sharing_two_members(seats(Register(spark, data_dir).partners), COMPANY, "person")
-    return pairs.toDF("cnpj_a", "cnpj_b", "shared_partners", "overlap")
-
+    """Find pairs of companies that have two or more individual partners in common.
 
-def successor_companies(spark: SparkSession, data_dir: str, *, max_gap_days: int = 365) -> DataFrame:
-    """Spot closed companies that reopen under a new number at the same address.
-
-    A successor shares a person with the closed company and opens its head office there within a
-    year. Address, person and period are all part of the join key, so neither an office tower nor
-    a professional partner brings unrelated companies together.
+    ``overlap`` is their share of all the people in either company.
     """
-    register = Register(spark, data_dir)
-    offices = at_valid_address(register.establishments.where(is_head_office())).select(
-        COMPANY,
-        *ADDRESS,
-        F.unix_date(START_DATE).alias("opened"),
-        F.unix_date(closing_date()).alias("closed"),
-    )
-    shared_offices = _shared_between_companies(offices, list(ADDRESS))
-    shared_seats = _shared_between_companies(seats(register.partners), ["person"])
-    presence = store(tiled_join(shared_offices, shared_seats, [COMPANY]), "presence").frame
-
-    # An opening that follows in time lies in the closure's period or in the next.
-    def period(day: str):
-        return F.floor(F.col(day) / (max_gap_days + 1))
-
-    where = [*ADDRESS, "person"]
-    closures = presence.dropna(subset=["closed"]).select(
-        *where,
-        F.col(COMPANY).alias("closed_cnpj"),
-        "closed",
-        F.explode(F.array(period("closed"), period("closed") + 1)).alias("period"),
-    )
-    openings = presence.select(
-        *where, F.col(COMPANY).alias("successor_cnpj"), "opened", period("opened").alias("period")
-    )
-    gap = F.col("opened") - F.col("closed")
-    return (
-        tiled_join(closures, openings, [*where, "period"])
-        .where(gap.between(0, max_gap_days) & (F.col("closed_cnpj") != F.col("successor_cnpj")))
-        .groupBy("closed_cnpj", "successor_cnpj")
-        .agg(F.min(gap).alias("gap_days"))
-    )
-
-
-def _shared_between_companies(rows: DataFrame, trait: list[str]) -> Stored:
-    """The distinct rows whose ``trait`` also occurs with another company."""
-    distinct = store(rows.distinct(), "traits")
-    spread = distinct.frame.groupBy(trait).agg(F.count_distinct(COMPANY).alias("companies"))
-    shared = spread.where(F.col("companies") > 1).select(trait)
-    return store(salted_join(distinct, shared, trait, "left_semi"), "shared-traits")
+    pairs = sets_sharing_two_members(seats(Register(spark, data_dir).partners), COMPANY, "person")
+    return pairs.toDF("cnpj_a", "cnpj_b", "shared_partners", "overlap")

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from registrum.datasets import COMPANY
+from registrum.datasets import COMPANY, EMAIL
 from registrum.functions.text import tidy_email
+from registrum.operators.sketches import frequent_items
 from registrum.plans.entities import ADDRESS, at_valid_address, is_active
 from registrum.sources.register import Register
 
@@ -24,23 +25,10 @@ def shared_addresses(spark: SparkSession, data_dir: str, *, min_companies: int =
 def frequent_contacts(spark: SparkSession, data_dir: str, *, one_in: int = 500) -> DataFrame:
     """Find e-mail addresses and phone numbers so common that they are agents' or placeholders.
 
-    A contact is reported, with its exact count, if it makes up at least one in 500 of its kind.
+    Every contact that makes up one in 500 of its kind is reported, with an estimate of its rows.
     """
-    contacts = (
-        Register(spark, data_dir)
-        .establishments.select(
-            tidy_email("correio_eletronico").alias("email"),
-            F.concat("ddd_1", F.lit(" "), "telefone_1").alias("phone"),
-        )
-        .unpivot([], None, "kind", "contact")
-        .dropna()
-    )
-    # One row per kind, so two at most.
-    totals = F.broadcast(contacts.groupBy("kind").agg(F.count("*").alias("total")))
-    return (
-        contacts.groupBy("kind", "contact")
-        .agg(F.count("*").alias("estimated_rows"))
-        .join(totals, "kind")
-        .where(F.col("estimated_rows") * one_in >= F.col("total"))
-        .drop("total")
+    contacts = Register(spark, data_dir).establishments.select(
+        tidy_email(EMAIL).alias("email"), F.concat("ddd_1", F.lit(" "), "telefone_1").alias("phone")
     )
+    by_kind = contacts.unpivot([], None, "kind", "contact")
+    return frequent_items(by_kind, ["kind"], "contact", one_in)

@@ -3,10 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from registrum.datasets import COMPANY, COMPANY_NAME, PARTNER_DOCUMENT, PARTNER_NAME, PERSON
+from registrum.concurrency import side_by_side
+from registrum.datasets import (
+    COMPANY,
+    COMPANY_NAME,
+    PARTNER_DOCUMENT,
+    PARTNER_NAME,
+    PERSON,
+    POSTAL_CODE,
+)
 from registrum.functions.text import letters_only, postal_code, tidy_name
+from registrum.operators.combining import commonest
 from registrum.operators.joins import tiled_join
-from registrum.operators.similarity import texts_within_two_edits
+from registrum.operators.similar_texts import texts_within_two_edits
 from registrum.plans.entities import individuals, is_head_office
 from registrum.sources.register import Register
 from registrum.workspace import store
@@ -20,10 +29,13 @@ def similar_company_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     register = Register(spark, data_dir)
     head_offices = register.establishments.where(is_head_office())
-    places = head_offices.select(COMPANY, postal_code("cep").alias("cep")).distinct().dropna()
-    names = register.companies.select(COMPANY, tidy_name(COMPANY_NAME).alias("name")).distinct()
-    located = tiled_join(store(places, "places"), store(names, "names"), [COMPANY])
-    pairs = texts_within_two_edits(located, block="cep", key=COMPANY, text="name")
+    places = head_offices.select(COMPANY, postal_code(POSTAL_CODE).alias("place")).dropna()
+    names = register.companies.select(COMPANY, tidy_name(COMPANY_NAME).alias("name"))
+    distinct = side_by_side(
+        spark, lambda: store(places.distinct(), "places"), lambda: store(names.distinct(), "names")
+    )
+    located = tiled_join(*distinct, [COMPANY])
+    pairs = texts_within_two_edits(located, block="place", key=COMPANY, text="name")
     return pairs.toDF("cnpj_a", "cnpj_b", "distance")
 
 
@@ -34,13 +46,12 @@ def partner_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     spaces and punctuation.
     """
     spellings = individuals(Register(spark, data_dir).partners).groupBy(*PERSON).count()
-    commonest = F.min(F.struct((-F.col("count")).alias("negated"), PARTNER_NAME))[PARTNER_NAME]
     return (
         spellings.groupBy(PARTNER_DOCUMENT, letters_only(PARTNER_NAME).alias("name_key"))
         .agg(
             F.count("*").alias("spellings"),
             F.sum("count").alias("row_count"),
-            commonest.alias("preferred_name"),
+            commonest(PARTNER_NAME, "count").alias("preferred_name"),
         )
         .where((F.col("spellings") > 1) & (F.col("name_key") != ""))
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from registrum.datasets import MAIN_ACTIVITY, MUNICIPALITY
 from registrum.functions.identifiers import division
-from registrum.session import concurrently
+from registrum.concurrency import concurrently
 from registrum.sources.register import Register
 from registrum.workspace import store
 

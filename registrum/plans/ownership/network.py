@@ -1,41 +1,18 @@
-"""Groups, rings, ultimate owners and influence in the ownership network, to any depth."""
+"""Rings, ultimate owners and influence in the ownership network, to any depth."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from registrum.datasets import COMPANY, FOREIGN_PARTNER, PARTNER_KIND, PERSON
-from registrum.operators.graph.components import connected_components
+from registrum.operators.graph.edges import nodes_of
 from registrum.operators.graph.pagerank import pagerank
 from registrum.operators.graph.paths import distances, rings
-from registrum.operators.joins import salted_join
-from registrum.plans.entities import individuals, keyed, ownership_links, seats
+from registrum.operators.joins import lookup_join
+from registrum.plans.entities import individuals, keyed, ownership_links
 from registrum.sources.register import Register
 from registrum.workspace import store
 
 
-def economic_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group companies that are tied together, at any distance, by common partners or ownership.
-
-    A group is named after its smallest company number; an untied company is a group of one.
-    """
-    partners = Register(spark, data_dir).partners
-    holdings = seats(partners)
-    # Tying each of a person's companies to one of them connects them all, without forming pairs.
-    hubs = (
-        holdings.groupBy("person")
-        .agg(F.min(COMPANY).alias("hub"), F.count("*").alias("seats"))
-        .where(F.col("seats") > 1)
-    )
-    personal_ties = salted_join(holdings, hubs, ["person"]).select("hub", COMPANY)
-    tied = connected_components(_downwards(partners).union(personal_ties))
-    companies = keyed(partners).select(F.col(COMPANY).alias("node")).distinct()
-    return companies.join(tied, "node", "full").select(
-        F.col("node").alias(COMPANY),
-        F.coalesce("smallest", "node").alias("group_id"),
-        F.coalesce("size", F.lit(1)).alias("group_size"),
-    )
-
-
 def ultimate_owners(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trace the people behind each owned company through any number of holding companies.
 
@@ -43,13 +20,10 @@ def ultimate_owners(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     partners = Register(spark, data_dir).partners
     links = store(_downwards(partners), "links").frame
-    people = keyed(individuals(partners)).select(
-        F.col(COMPANY).alias("node"), F.struct(*PERSON).alias("label")
-    )
-    linked = links.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
-    reached = distances(links, salted_join(people, linked, ["node"], "left_semi"))
-    owned = links.select(F.col("dst").alias("node")).distinct()
-    return salted_join(reached, owned, ["node"], "left_semi").select(
+    people = keyed(individuals(partners)).select(COMPANY, F.struct(*PERSON)).toDF("node", "label")
+    seeds = lookup_join(people, store(nodes_of(links), "linked"), ["node"], "left_semi")
+    owned = store(links.select(F.col("dst").alias("node")).distinct(), "owned")
+    return lookup_join(distances(links, seeds), owned, ["node"], "left_semi").select(
         F.col("node").alias(COMPANY), "label.*", F.col("distance").cast("int").alias("depth")
     )
 
@@ -59,12 +33,16 @@ def foreign_ownership_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     partners = Register(spark, data_dir).partners
     foreign = keyed(partners).where(F.col(PARTNER_KIND) == FOREIGN_PARTNER)
     reached = distances(_downwards(partners), foreign.select(COMPANY, "pais").toDF("node", "label"))
-    return reached.frame.select("node", "label", F.col("distance").cast("int")).toDF(COMPANY, "pais", "layers")
+    return reached.toDF(COMPANY, "pais", "layers").withColumn("layers", F.col("layers").cast("int"))
 
 
 def ownership_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find companies that, directly or through others, own themselves."""
-    return rings(_downwards(Register(spark, data_dir).partners)).toDF(COMPANY, "ring_id", "ring_size")
+    """Find companies that, directly or through others, own themselves.
+
+    A ring is named after its smallest company number.
+    """
+    partners = Register(spark, data_dir).partners
+    return rings(_downwards(partners)).toDF(COMPANY, "ring_id", "ring_size")
 
 
 def holding_influence_rank(
@@ -72,8 +50,8 @@ def holding_influence_rank(
 ) -> DataFrame:
     """Score companies by how much of the ownership network leads up to them (PageRank)."""
     links = ownership_links(Register(spark, data_dir).partners)
-    upwards = links.where(F.col("owner") != F.col("owned")).select("owned", "owner").toDF("src", "dst")
-    return pagerank(upwards, iterations, damping).toDF(COMPANY, "score")
+    upwards = links.where(F.col("owner") != F.col("owned")).select("owned", "owner")
+    return pagerank(upwards.toDF("src", "dst"), iterations, damping).toDF(COMPANY, "score")
 
 
 def _downwards(partners: DataFrame) -> DataFrame:

@@ -5,8 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from registrum.concurrency import side_by_side
 from registrum.datasets import (
     BRANCH,
+    CHECK_DIGITS,
     COMPANIES,
     COMPANY,
     ESTABLISHMENT_KEY,
@@ -15,14 +17,14 @@ from registrum.datasets import (
     STATUS_DATE,
 )
 from registrum.functions.conversions import to_day
-from registrum.functions.identifiers import check_digits
+from registrum.functions.identifiers import check_digits, short_check_digits
 from registrum.functions.text import matches
-from registrum.operators.cleaning import clean
-from registrum.operators.combining import greatest_per_key, labelled
-from registrum.operators.joins import lookup_join
+from registrum.operators.cleaning import clean, with_costly_column
+from registrum.operators.combining import greatest_per_key, labelled, stacked
+from registrum.operators.joins import candidate_groups
 from registrum.sinks.layouts import PARQUET
 from registrum.sources.register import Register
-from registrum.workspace import output_folder, store
+from registrum.workspace import output_folder
 
 _ROW_COUNTS = {
     COMPANIES: "company_rows",
@@ -31,70 +33,86 @@ _ROW_COUNTS = {
 }
 
 
-def repeated_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find keys that occur more than once, telling plain copies from conflicting records."""
-    register = Register(spark, data_dir)
-    findings = {
-        ESTABLISHMENTS.name: repeated_keys(register.raw(ESTABLISHMENTS), ESTABLISHMENT_KEY),
-        COMPANIES.name: repeated_keys(register.raw(COMPANIES), [COMPANY]),
-    }
-    return labelled("dataset", findings)
-
-
 def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """Each complete key with several rows: their ``row_count`` and ``version_count``.
 
     The keys are counted alone first, so that only repeated rows are compared in full.
     """
-    counts = rows.select(*key).dropna().groupBy(*key).count()
-    repeated = store(counts.where(F.col("count") > 1).select(*key), "repeated-keys")
-    versions = lookup_join(rows, repeated, key, "left_semi").groupBy(rows.columns).count()
-    return versions.groupBy(*key).agg(
-        F.sum("count").alias("row_count"), F.count("*").alias("version_count")
+    return (
+        candidate_groups(rows.dropna(subset=list(key)), key, F.count("*") > 1)
+        .groupBy(rows.columns)
+        .count()
+        .groupBy(*key)
+        .agg(F.sum("count").alias("row_count"), F.count("*").alias("version_count"))
+        .where(F.col("row_count") > 1)
     )
 
 
+def current_records(establishments: DataFrame) -> DataFrame:
+    """One raw row per complete key: the latest status date wins, then the greater text."""
+    complete = establishments.dropna(subset=list(ESTABLISHMENT_KEY))
+    return greatest_per_key(complete, ESTABLISHMENT_KEY, [to_day(STATUS_DATE)])
+
+
+def repeated_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find keys that occur more than once, telling plain copies from conflicting records."""
+    register = Register(spark, data_dir)
+    establishments, companies = side_by_side(
+        spark,
+        lambda: repeated_keys(register.raw(ESTABLISHMENTS), ESTABLISHMENT_KEY),
+        lambda: repeated_keys(register.raw(COMPANIES), [COMPANY]),
+    )
+    return labelled("dataset", {ESTABLISHMENTS.name: establishments, COMPANIES.name: companies})
+
+
 def join_coverage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how company keys overlap across the datasets, and what a join loses or multiplies.
 
     Rows without a key are reported with all three flags false, so each table's rows add up.
     """
     register = Register(spark, data_dir)
-    keys = labelled("dataset", {each.name: register.raw(each).select(COMPANY) for each in _ROW_COUNTS})
-    per_key = keys.groupBy(COMPANY).agg(
-        *(F.count_if(F.col("dataset") == each.name).alias(rows) for each, rows in _ROW_COUNTS.items())
+    sightings = stacked(
+        register.raw(dataset).select(COMPANY, F.lit(1).alias(rows))
+        for dataset, rows in _ROW_COUNTS.items()
     )
+    row_counts = [F.sum(rows).alias(rows) for rows in _ROW_COUNTS.values()]
     has_key = F.col(COMPANY).isNotNull()
-    flags = [(has_key & (F.col(rows) > 0)).alias(f"in_{each.name}") for each, rows in _ROW_COUNTS.items()]
+    flags = [
+        (has_key & (F.col(rows) > 0)).alias(f"in_{dataset.name}")
+        for dataset, rows in _ROW_COUNTS.items()
+    ]
     joined = F.when(has_key, F.col("company_rows") * F.col("establishment_rows")).otherwise(0)
-    return per_key.groupBy(flags).agg(
-        F.count(COMPANY).alias("key_count"),
-        *(F.sum(rows).alias(rows) for rows in _ROW_COUNTS.values()),
-        F.sum(joined).alias("joined_rows"),
+    return (
+        sightings.fillna(0)
+        .groupBy(COMPANY)
+        .agg(*row_counts)
+        .groupBy(flags)
+        .agg(F.count(COMPANY).alias("key_count"), *row_counts, F.sum(joined).alias("joined_rows"))
     )
 
 
 def cnpj_check_digit_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the establishments whose registration number is malformed or fails its check digits."""
-    numbers = Register(spark, data_dir).raw(ESTABLISHMENTS).select(*ESTABLISHMENT_KEY, "cnpj_dv")
     is_well_formed = (
-        matches(COMPANY, "[0-9]{8}") & matches(BRANCH, "[0-9]{4,}+") & matches("cnpj_dv", "[0-9]{2}")
+        matches(COMPANY, "[0-9]{8}")
+        & matches(BRANCH, "[0-9]{4,}+")
+        & matches(CHECK_DIGITS, "[0-9]{2}")
     )
+    digits = F.when(is_well_formed, F.concat(COMPANY, BRANCH)).alias("digits")
+    rows = Register(spark, data_dir).establishments.select(*ESTABLISHMENT_KEY, CHECK_DIGITS, digits)
     expected = F.col("expected_dv")
     return (
-        numbers.withColumn("expected_dv", F.when(is_well_formed, check_digits(F.concat(COMPANY, BRANCH))))
-        .where(F.coalesce(expected != F.col("cnpj_dv"), F.lit(True)))
+        with_costly_column(rows, "expected_dv", short_check_digits("digits"))
+        .withColumn("expected_dv", F.coalesce(expected, check_digits("digits")))
+        .where(F.coalesce(expected != F.col(CHECK_DIGITS), F.lit(True)))
         .withColumn("reason", F.when(expected.isNull(), "malformed").otherwise("wrong_digits"))
+        .drop("digits")
     )
 
 
 def establishments_deduplicate(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
-    """Publish one current record per establishment, chosen repeatably among copies and versions.
-
-    The latest status date wins, and then the greater raw text in column order.
-    """
-    rows = Register(spark, data_dir).raw(ESTABLISHMENTS).dropna(subset=list(ESTABLISHMENT_KEY))
-    current = clean(greatest_per_key(rows, ESTABLISHMENT_KEY, [to_day(STATUS_DATE)]), ESTABLISHMENTS)
+    """Publish one current record per establishment, chosen repeatably among copies and versions."""
+    current = clean(current_records(Register(spark, data_dir).raw(ESTABLISHMENTS)), ESTABLISHMENTS)
     return PARQUET.publish(current, output_folder(spark, output_dir, "unique-establishments"))

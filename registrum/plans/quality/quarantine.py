@@ -2,13 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from registrum.concurrency import concurrently
 from registrum.datasets import DATASETS, Dataset
 from registrum.operators.cleaning import clean
 from registrum.operators.combining import labelled
-from registrum.session import concurrently
 from registrum.sinks.layouts import PARQUET
+from registrum.sources.delivery import Delivery
 from registrum.sources.records import validate
-from registrum.sources.register import Register
 from registrum.workspace import output_folder
 
 
@@ -20,12 +20,11 @@ def csv_line_quarantine(
     Writes ``accepted/<dataset>`` with the cleaned good rows and ``quarantine/<dataset>`` with the
     bad lines, their file and the reason. Returns the quarantined lines of all datasets.
     """
-    register = Register(spark, data_dir)
     accepted_folder = output_folder(spark, output_dir, "accepted")
     quarantine_folder = output_folder(spark, output_dir, "quarantine")
 
     def separate(dataset: Dataset) -> tuple[str, DataFrame]:
-        result = validate(register.delivery_lines(dataset), dataset)
+        result = validate(Delivery(spark, data_dir, dataset).lines(), dataset)
         accepted = clean(result.accepted.select(*dataset.columns), dataset)
         PARQUET.write(accepted, f"{accepted_folder}/{dataset.name}")
         return dataset.name, PARQUET.publish(result.rejected, f"{quarantine_folder}/{dataset.name}")

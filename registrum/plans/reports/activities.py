@@ -3,10 +3,10 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from registrum.datasets import COMPANY, COMPANY_NAME, MAIN_ACTIVITY, MUNICIPALITY
+from registrum.datasets import COMPANY, COMPANY_NAME, MAIN_ACTIVITY, MUNICIPALITY, OTHER_ACTIVITIES
 from registrum.functions.identifiers import activity_code
 from registrum.functions.text import contains_word
-from registrum.operators.joins import lookup_join, salted_join
+from registrum.operators.joins import lookup_join
 from registrum.plans.entities import is_active, keyed
 from registrum.plans.reports.companies import WORD_SOUGHT
 from registrum.sources.register import Register
@@ -16,23 +16,24 @@ from registrum.workspace import store
 _LISTED_CODE = r"(?:\A|,) *+([0-9]{7}) *+(?=,|\z)"
 
 
-def top_activities_per_municipality(spark: SparkSession, data_dir: str, *, top: int = 3) -> DataFrame:
+def top_activities_per_municipality(
+    spark: SparkSession, data_dir: str, *, top: int = 3
+) -> DataFrame:
     """Name the three commonest main activities of each municipality's active establishments."""
     register = Register(spark, data_dir)
     active = register.establishments.where(is_active()).select(MUNICIPALITY, MAIN_ACTIVITY).dropna()
     rows = F.col("active_rows")
-    # The windows hold one row per activity code, however large the municipality.
-    local = Window.partitionBy(MUNICIPALITY)
-    leaders = (
-        active.groupBy(MUNICIPALITY, MAIN_ACTIVITY)
-        .agg(F.count("*").alias("active_rows"))
-        .withColumn("place", F.row_number().over(local.orderBy(rows.desc(), MAIN_ACTIVITY)))
-        .withColumn("local_share", rows / F.sum(rows).over(local))
+    counts = active.groupBy(active.columns).agg(F.count("*").alias("active_rows"))
+    totals = counts.groupBy(MUNICIPALITY).agg(F.sum(rows).alias("total"))
+    commonest_first = Window.partitionBy(MUNICIPALITY).orderBy(rows.desc(), MAIN_ACTIVITY)
+    share = (rows / F.col("total")).alias("local_share")
+    return (
+        counts.withColumn("place", F.row_number().over(commonest_first))
         .where(F.col("place") <= top)
-    )
-    named = lookup_join(leaders, register.municipalities, [MUNICIPALITY])
-    return lookup_join(named, register.activities, [MAIN_ACTIVITY]).select(
-        MUNICIPALITY, "place", "nome_do_municipio", MAIN_ACTIVITY, "descricao", rows, "local_share"
+        .join(totals, MUNICIPALITY)
+        .join(register.municipalities, MUNICIPALITY, "left")
+        .join(register.activities, MAIN_ACTIVITY, "left")
+        .select(MUNICIPALITY, "place", "nome_do_municipio", MAIN_ACTIVITY, "descricao", rows, share)
     )
 
 
@@ -45,7 +46,7 @@ def restaurants_by_municipality(
     restaurants = found.select(COMPANY).distinct().withColumn("restaurant", F.col(COMPANY))
     active = register.establishments.where(is_active()).select(COMPANY, MUNICIPALITY)
     counts = (
-        salted_join(active, restaurants, [COMPANY], "left")
+        lookup_join(active, store(restaurants, "restaurants"), [COMPANY], "left")
         .groupBy(MUNICIPALITY)
         .agg(
             F.count("restaurant").alias("restaurant_rows"),
@@ -54,7 +55,7 @@ def restaurants_by_municipality(
         )
         .where(F.col("restaurant_rows") > 0)
     )
-    named = lookup_join(counts, register.municipalities, [MUNICIPALITY])
+    named = counts.join(register.municipalities, MUNICIPALITY, "left")
     return named.select(MUNICIPALITY, "nome_do_municipio", *counts.columns[1:])
 
 
@@ -93,6 +94,6 @@ def activity_pairs(spark: SparkSession, data_dir: str, *, min_together: int = 5)
 
 def _activity_list() -> Column:
     """The distinct valid main and secondary codes of a row, as rising integers."""
-    listing = F.concat_ws(",", activity_code(F.trim(MAIN_ACTIVITY)), "cnae_fiscal_secundaria")
+    listing = F.concat_ws(",", activity_code(F.trim(MAIN_ACTIVITY)), OTHER_ACTIVITIES)
     codes = F.regexp_extract_all(listing, F.lit(_LISTED_CODE)).cast("array<int>")
     return F.sort_array(F.array_distinct(codes))

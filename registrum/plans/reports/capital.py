@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from registrum.datasets import CAPITAL, COMPANY, LEGAL_FORM, MAIN_ACTIVITY, SIZE_CLASS
 from registrum.functions.identifiers import division
 from registrum.operators.distribution import concentration, ranked
-from registrum.plans.entities import company_capitals, is_head_office, keyed
+from registrum.operators.sketches import for_sketching
+from registrum.plans.entities import is_head_office, keyed
 from registrum.sources.register import Register
 
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
@@ -36,8 +37,8 @@ def capital_concentration_by_division(spark: SparkSession, data_dir: str) -> Dat
         .agg(F.min(division(MAIN_ACTIVITY).cast("int")).alias("division"))
         .dropna()
     )
-    companies = company_capitals(register.companies).join(divisions, COMPANY)
-    return concentration(companies, "division", "capital").select(
+    capitals = register.companies.groupBy(COMPANY).agg(F.max(CAPITAL).alias("capital"))
+    return concentration(capitals.join(divisions, COMPANY), "division", "capital").select(
         F.format_string("%02d", "division").alias("division"),
         F.col("size").alias("companies"),
         F.col("total").alias("total_capital"),
@@ -51,8 +52,8 @@ def approx_capital_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     estimates = F.percentile_approx(CAPITAL, list(QUANTILES.values()), QUANTILE_ACCURACY)
     quantiles = [estimates[index].alias(name) for index, name in enumerate(QUANTILES)]
     return (
-        Register(spark, data_dir)
-        .companies.groupBy(LEGAL_FORM, SIZE_CLASS)
+        for_sketching(Register(spark, data_dir).companies)
+        .groupBy(LEGAL_FORM, SIZE_CLASS)
         .agg(F.count(CAPITAL).alias("capital_count"), *quantiles)
         .where(F.col("capital_count") > 0)
     )

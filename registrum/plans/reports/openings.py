@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from registrum.datasets import SIZE_CLASS, START_DATE, STATE
 from registrum.functions.conversions import in_or_after_year
-from registrum.operators.combining import with_grand_total
+from registrum.operators.combining import with_grand_total, with_placeholder
 from registrum.plans.entities import closing_date, count_pairs, days_until_closing
 from registrum.sources.register import Register
 
@@ -21,11 +21,16 @@ SURVIVAL_HORIZONS = (1, 3, 5)
 DAYS_PER_YEAR = 365
 
 
+def opened_since(establishments: DataFrame, first_year: int = FIRST_YEAR) -> DataFrame:
+    """The establishments with a valid opening date in or after a year, future ones included."""
+    return establishments.where(in_or_after_year(START_DATE, first_year))
+
+
 def yearly_openings(
     establishments: DataFrame, companies: DataFrame, first_year: int = FIRST_YEAR
 ) -> DataFrame:
     """The number of openings per year from ``first_year`` on, in order."""
-    recent = establishments.where(in_or_after_year(START_DATE, first_year))
+    recent = opened_since(establishments, first_year)
     pairs = count_pairs(recent, companies, [F.year(START_DATE).alias(OPENING_YEAR)])
     return pairs.groupBy(OPENING_YEAR).agg(F.sum("pairs").alias(OPENINGS)).orderBy(OPENING_YEAR)
 
@@ -54,17 +59,14 @@ def openings_by_state_and_size_with_totals(
     ``level`` tells a subtotal from a group whose code is null.
     """
     register = Register(spark, data_dir)
-    recent = register.establishments.where(in_or_after_year(START_DATE, first_year))
+    recent = opened_since(register.establishments, first_year)
     start_year = F.year(START_DATE).alias("start_year")
     pairs = count_pairs(recent, register.companies, [start_year, STATE], [SIZE_CLASS])
     dimensions = ["start_year", STATE, SIZE_CLASS]
     cells = pairs.groupBy(dimensions).agg(F.sum("pairs").alias("openings"))
-
-    # A rollup of nothing has no rows. An all-null cell makes sure that the grand total appears.
-    blank = spark.range(1, numPartitions=1).select()
     level = F.lit(["size", "state", "year", "total"])[F.bit_count(F.grouping_id())]
     return (
-        cells.unionByName(blank, allowMissingColumns=True)
+        with_placeholder(cells)
         .rollup(dimensions)
         .agg(level.alias("level"), F.sum("openings").alias("openings"))
         .where(F.col("openings").isNotNull() | (F.col("level") == "total"))
@@ -73,15 +75,16 @@ def openings_by_state_and_size_with_totals(
 
 
 def monthly_openings_closures_stock(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Track openings, closures and the running number of unclosed establishments by state and month.
+    """Track openings, closures and the number of unclosed establishments by state and month.
 
     A closure dated before its opening is not believed, so the stock is never negative.
     """
     opened, closed, day = F.col(START_DATE), F.col("closed"), F.col("day")
+    days = F.array(opened, F.when(closed >= opened, closed))
     events = (
         Register(spark, data_dir)
         .establishments.select(STATE, opened, closing_date().alias("closed"))
-        .select(STATE, F.posexplode(F.array(opened, F.when(closed >= opened, closed))).alias("closes", "day"))
+        .select(STATE, F.posexplode(days).alias("closes", "day"))
         .where(day.isNotNull())
     )
     months = events.groupBy(STATE, (F.year(day) * 100 + F.month(day)).alias("year_month")).agg(
@@ -100,7 +103,7 @@ def cohort_survival(
     A horizon is reported only if the whole cohort has reached it by the end of ``last_year``.
     """
     register = Register(spark, data_dir)
-    recent = register.establishments.where(in_or_after_year(START_DATE, first_year))
+    recent = opened_since(register.establishments, first_year)
     closing_year = F.ceil(days_until_closing() / DAYS_PER_YEAR).alias("closing_year")
     by_establishment = [F.year(START_DATE).alias("start_year"), closing_year]
     horizon, pairs = F.col("horizon_years"), F.col("pairs")

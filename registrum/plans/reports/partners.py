@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from registrum.datasets import (
     AGE_BAND,
+    CAPITAL,
     COMPANY,
     ENTRY_DATE,
     INDIVIDUAL_PARTNER,
@@ -15,13 +16,15 @@ from registrum.datasets import (
     STATE,
 )
 from registrum.functions.conversions import in_or_after_year
-from registrum.operators.combining import stacked
-from registrum.operators.joins import find_hot_keys, salted_join
+from registrum.operators.combining import stacked, with_placeholder
+from registrum.operators.joins import candidate_groups, lookup_join
 from registrum.operators.ordering import numbered
 from registrum.operators.profiling import null_counts
-from registrum.plans.entities import company_capitals, individuals, is_active, keyed, seats
+from registrum.operators.sketches import for_sketching
+from registrum.plans.entities import count_pairs, individuals, is_active, keyed, seats
 from registrum.plans.reports.openings import FIRST_YEAR
 from registrum.sources.register import Register
+from registrum.workspace import store
 
 ENTRY_YEAR = "ano_de_entrada"
 AGE_BANDS = tuple("123456789")
@@ -95,32 +98,32 @@ def partner_age_by_size_class(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     register = Register(spark, data_dir)
     band = F.when(F.col(AGE_BAND).isin(*AGE_BANDS), F.col(AGE_BAND)).otherwise("other")
-    people = keyed(register.partners).where(F.col(PARTNER_KIND) == INDIVIDUAL_PARTNER)
-    banded = people.groupBy(COMPANY, band.alias("band")).agg(F.count("*").alias("partners"))
-    records = keyed(register.companies).groupBy(COMPANY, SIZE_CLASS).count()
-    pairs = F.col("partners") * F.col("count")
+    people = register.partners.where(F.col(PARTNER_KIND) == INDIVIDUAL_PARTNER)
+    pairs = count_pairs(people, register.companies, [band.alias("band")], [SIZE_CLASS])
     cells = [
-        F.sum(F.when(F.col("band") == code, pairs).otherwise(0)).alias(f"band_{code}")
+        F.sum(F.when(F.col("band") == code, F.col("pairs")).otherwise(0)).alias(f"band_{code}")
         for code in (*AGE_BANDS, "other")
     ]
-    return banded.join(records, COMPANY).groupBy(SIZE_CLASS).agg(*cells, F.sum(pairs).alias("total"))
+    return pairs.groupBy(SIZE_CLASS).agg(*cells, F.sum("pairs").alias("total"))
 
 
 def partner_portfolios(spark: SparkSession, data_dir: str, *, min_companies: int = 3) -> DataFrame:
     """List the people who are partners in three or more companies, with what those add up to."""
     register = Register(spark, data_dir)
     holdings = keyed(individuals(register.partners)).select(*PERSON, COMPANY)
-    active = keyed(register.establishments).where(is_active()).select(COMPANY).distinct()
-    facts = company_capitals(register.companies).join(
-        active.withColumn("is_active", F.lit(True)), COMPANY, "full"
+    portfolios = candidate_groups(holdings, PERSON, F.count("*") >= min_companies).distinct()
+    active = register.establishments.where(is_active()).select(COMPANY, F.lit(True).alias("active"))
+    facts = (
+        stacked([register.companies.select(COMPANY, CAPITAL), active])
+        .groupBy(COMPANY)
+        .agg(F.max(CAPITAL).alias("capital"), F.max("active").alias("active"))
     )
-    crowded = find_hot_keys(holdings, [COMPANY])
     return (
-        salted_join(holdings.distinct(), facts, [COMPANY], "left", hot=crowded)
+        lookup_join(store(portfolios, "portfolios"), facts, [COMPANY], "left")
         .groupBy(*PERSON)
         .agg(
             F.count("*").alias("companies"),
-            F.count("is_active").alias("active_companies"),
+            F.count("active").alias("active_companies"),
             F.sum("capital").alias("total_capital"),
         )
         .where(F.col("companies") >= min_companies)
@@ -136,15 +139,13 @@ def approx_distinct_partners_by_state(spark: SparkSession, data_dir: str) -> Dat
     presence = register.establishments.select(COMPANY, STATE).dropna().distinct()
     people = seats(register.partners).withColumn("person", F.xxhash64("person"))
     sketches = (
-        salted_join(people, presence, [COMPANY])
+        for_sketching(lookup_join(people, presence, [COMPANY]))
         .groupBy(STATE)
         .agg(F.hll_sketch_agg("person", SKETCH_BITS).alias("sketch"))
         .withColumn("level", F.explode(F.lit(["state", "total"])))
     )
-    # Keeps the total row even if nobody is present anywhere.
-    nobody = spark.range(1, numPartitions=1).select(F.lit("total").alias("level"))
     return (
-        stacked([sketches, nobody])
+        with_placeholder(sketches, level="total")
         .groupBy("level", F.when(F.col("level") == "state", F.col(STATE)).alias(STATE))
         .agg(F.hll_sketch_estimate(F.hll_union_agg("sketch", True)).alias("persons"))
     )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from registrum.plans.reports.companies import CAPITAL_SOUGHT
 from registrum.plans.reports.establishments import with_companies
-from registrum.plans.reports.openings import FIRST_YEAR
+from registrum.plans.reports.openings import FIRST_YEAR, OPENING_YEAR
 from registrum.sources.register import Register
 
 # The view names that users' SQL relies on.
@@ -50,10 +50,15 @@ def publish_company_view(companies: DataFrame) -> None:
     companies.createOrReplaceTempView(COMPANIES_VIEW)
 
 
-def publish_opening_views(establishments: DataFrame, companies: DataFrame) -> None:
-    """Offer the joined table as ``JOINED_VIEW`` and its yearly counts as ``OPENINGS_VIEW``."""
+def publish_joined_view(establishments: DataFrame, companies: DataFrame) -> None:
+    """Offer each establishment with each record of its company as ``JOINED_VIEW``."""
     with_companies(establishments, companies).createOrReplaceTempView(JOINED_VIEW)
-    companies.sparkSession.sql(YEARLY_OPENINGS).createOrReplaceTempView(OPENINGS_VIEW)
+
+
+def publish_openings_view(yearly_counts: DataFrame) -> None:
+    """Offer a table of (year, openings), in rising order, as ``OPENINGS_VIEW``."""
+    view = yearly_counts.toDF(OPENING_YEAR, "count").orderBy(OPENING_YEAR)
+    view.createOrReplaceTempView(OPENINGS_VIEW)
 
 
 def sql_companies_preview(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,5 +92,6 @@ def _ask_about_companies(register: Register, question: str) -> DataFrame:
 
 
 def _ask_about_openings(register: Register, question: str) -> DataFrame:
-    publish_opening_views(register.establishments, register.companies)
+    publish_joined_view(register.establishments, register.companies)
+    publish_openings_view(register.spark.sql(YEARLY_OPENINGS))
     return register.spark.sql(question)

@@ -13,6 +13,7 @@ _FORMAT_OPTIONS = {
     "csv": {
         **DIALECT,
         "header": True,
+        "lineSep": "\n",
         "ignoreLeadingWhiteSpace": False,
         "ignoreTrailingWhiteSpace": False,
     },

@@ -1,17 +1,17 @@
-"""Read a folder of headerless, semicolon-separated ``*.csv`` files as one table."""
+"""Read a folder of headerless, semicolon-separated ``*.csv`` files as one table.
+
+``options`` are those of Spark's CSV source, such as ``encoding``.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from registrum import filesystem
 from registrum.datasets import Dataset
 from registrum.functions.delimited import DIALECT
+from registrum.operators.combining import no_rows
 
 
-def read_folder(
-    spark: SparkSession, folder: str, dataset: Dataset, *, encoding: str = "UTF-8"
-) -> DataFrame:
+def read_folder(spark: SparkSession, folder: str, dataset: Dataset, **options: str) -> DataFrame:
     """One text row per line that is not blank, in a single splittable scan.
 
     The load is lenient: extra fields are dropped, missing or empty ones are null, and a quote
@@ -19,21 +19,10 @@ def read_folder(
     """
     if not has_csv_files(spark, folder):
         return no_rows(spark, dataset.raw_schema)
-    reader = spark.read.schema(dataset.raw_schema).options(encoding=encoding, **DIALECT)
+    reader = spark.read.schema(dataset.raw_schema).options(**DIALECT, **options)
     return reader.csv(csv_files(folder))
 
 
-def read_folder_inferring_types(
-    spark: SparkSession, folder: str, dataset: Dataset, *, encoding: str = "UTF-8"
-) -> DataFrame:
-    """Like ``read_folder``, with types guessed from the values.
-
-    This costs one more scan, and codes that look like numbers lose their leading zeros.
-    """
-    reader = spark.read.options(inferSchema=True, encoding=encoding, **DIALECT)
-    return name_columns(reader.csv(csv_files(folder)), dataset)
-
-
 def watch_folder(
     spark: SparkSession, folder: str, dataset: Dataset, **options: str | int
 ) -> DataFrame:
@@ -42,14 +31,6 @@ def watch_folder(
     return reader.csv(csv_files(folder))
 
 
-def name_columns(rows: DataFrame, dataset: Dataset) -> DataFrame:
-    """Give columns the dataset's names by position, refusing a table of another width."""
-    found, expected = len(rows.columns), len(dataset.columns)
-    if found != expected:
-        raise ValueError(f"{dataset.name} has {expected} columns, but the input has {found}.")
-    return rows.toDF(*dataset.columns)
-
-
 def csv_files(folder: str) -> str:
     """The pattern of a delivery's data files; unfinished uploads and notes do not match."""
     return f"{folder}/*.csv"
@@ -60,9 +41,3 @@ def has_csv_files(spark: SparkSession, folder: str) -> bool:
     if not filesystem.exists(spark, folder):
         raise FileNotFoundError(f"No such input folder: {folder}")
     return filesystem.exists(spark, csv_files(folder))
-
-
-def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
-    """An empty table with the given schema."""
-    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-    return spark.range(0).select(nulls)

@@ -5,29 +5,41 @@ name) and ``texto`` (the line without its line break). It is the form in which d
 archived and in which single lines are validated.
 """
 
+from urllib.parse import unquote
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructType
 
-from registrum.operators.ordering import numbered
-from registrum.sources.delimited import csv_files, has_csv_files, no_rows
+from registrum import filesystem
+from registrum.operators.combining import no_rows
+from registrum.operators.ordering import numbered_by_chunk
+from registrum.sources.delimited import csv_files, has_csv_files
+from registrum.workspace import unique_name
 
 LINE_ID, FILE, TEXT = "linha_id", "arquivo", "texto"
 LINE_SCHEMA = StructType().add(LINE_ID, LongType()).add(FILE, StringType()).add(TEXT, StringType())
 
+# How to read what ``unpack_lines`` writes.
+UNPACKED_OPTIONS = {"encoding": "UTF-8", "lineSep": "\n"}
+
+_FOLDER_PREFIX = f"{FILE}="
+
 
-def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The line table of a folder's UTF-8 ``*.csv`` files. Large files are read in parallel."""
+def read_lines(spark: SparkSession, folder: str, encoding: str = "UTF-8") -> DataFrame:
+    """The line table of a folder's ``*.csv`` files. Large files are read in parallel."""
     if not has_csv_files(spark, folder):
         return no_rows(spark, LINE_SCHEMA)
+    if encoding.upper() == "UTF-8":
+        text = F.make_valid_utf8("value")
+    else:
+        text = F.decode(F.col("value").cast("binary"), encoding)
     lines = spark.read.text(csv_files(folder)).select(
-        F.col("_metadata.file_path").alias("path"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("place_in_block"),
+        F.struct("_metadata.file_path", "_metadata.file_block_start").alias("split"),
         source_file_name().alias(FILE),
-        F.col("value").alias(TEXT),
+        text.alias(TEXT),
     )
-    return numbered(lines, ["path", "block", "place_in_block"], LINE_ID).select(LINE_SCHEMA.names)
+    return numbered_by_chunk(lines, "split", LINE_ID)
 
 
 def unpack_lines(lines: DataFrame, folder: str) -> None:
@@ -39,18 +51,29 @@ def unpack_lines(lines: DataFrame, folder: str) -> None:
     lines.select(FILE, TEXT).write.partitionBy(FILE).text(folder)
 
 
+def unpack_new_files(lines: DataFrame, inbox: str) -> None:
+    """Unpack into a watched folder the files that it lacks; each is moved in once it is whole."""
+    spark = lines.sparkSession
+    present = filesystem.matching(spark, f"{inbox}/{_FOLDER_PREFIX}*")
+    names = [unquote(folder.removeprefix(_FOLDER_PREFIX)) for folder in present]
+    staging = f"{inbox}/{unique_name('_staging')}"
+    unpack_lines(lines.where(~F.col(FILE).isin(names)), staging)
+    for folder in filesystem.matching(spark, f"{staging}/{_FOLDER_PREFIX}*"):
+        filesystem.move(spark, f"{staging}/{folder}", f"{inbox}/{folder}")
+
+
 def source_file_name() -> Column:
     """The name of the delivered file that a row is read from, be it plain or unpacked."""
-    path = _percent_decoded(F.col("_metadata.file_path"))
-    parent = F.split_part(path, F.lit("/"), F.lit(-2))
-    unpacked = _percent_decoded(F.substr(parent, F.lit(len(f"{FILE}=") + 1)))
+    path = _percent_decoded(F.substring_index("_metadata.file_path", "/", -2))
+    parent = F.substring_index(path, "/", 1)
+    unpacked = _percent_decoded(F.substr(parent, F.lit(len(_FOLDER_PREFIX) + 1)))
     plain = F.substring_index(path, "/", -1)
-    return F.when(parent.startswith(f"{FILE}="), unpacked).otherwise(plain)
+    return F.when(parent.startswith(_FOLDER_PREFIX), unpacked).otherwise(plain)
 
 
-def csv_lines(lines: DataFrame) -> DataFrame:
-    """The lines of the delivery's data files."""
-    return lines.where(F.col(FILE).endswith(".csv"))
+def is_csv_line() -> Column:
+    """Whether a line belongs to one of the delivery's data files."""
+    return F.col(FILE).endswith(".csv")
 
 
 def _percent_decoded(text: Column) -> Column:

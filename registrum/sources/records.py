@@ -2,22 +2,22 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from registrum.datasets import Dataset
 from registrum.functions.delimited import (
-    ends_inside_quotes,
     field_count,
     has_fields,
     lacks_first_field,
     parse_record,
+    quote_effect,
 )
 from registrum.functions.text import is_blank
-from registrum.operators.joins import find_hot_keys
+from registrum.operators.joins import find_hot_keys, lookup_join
 from registrum.operators.ordering import OrderedGroups
-from registrum.sources.lines import FILE, LINE_ID, TEXT, csv_lines
-from registrum.workspace import store
+from registrum.sources.lines import FILE, LINE_ID, TEXT, is_csv_line
+from registrum.workspace import Stored, store
 
 
 @dataclass(frozen=True)
@@ -33,7 +33,7 @@ def validate(lines: DataFrame, dataset: Dataset, *, require_key: bool = False) -
 
     Every line of a ``*.csv`` file is accepted, rejected or, if blank, skipped.
     """
-    lines = csv_lines(lines).where(~is_blank(TEXT))
+    lines = lines.where(is_csv_line() & ~is_blank(TEXT))
     expected = len(dataset.columns)
     is_good = has_fields(TEXT, expected)
     if require_key:
@@ -57,46 +57,48 @@ def multiline_records(lines: DataFrame, dataset: Dataset) -> DataFrame:
     """The raw rows of a delivery whose quoted fields may run over several lines.
 
     Spark's ``multiLine`` option reads each file in one task and makes rows of all-space lines.
-    Here a file of any size is handled in parallel, and only the lines of broken records are
-    brought together.
+    Here a file of any size is handled in parallel, and only the lines of one broken record are
+    ever brought together.
     """
-    lines = csv_lines(lines)
-    pieces = store(_pieces_of_broken_records(lines), "record-pieces").frame
-    unbroken = lines.join(pieces, LINE_ID, "left_anti").where(~is_blank(TEXT))
+    lines = lines.where(is_csv_line())
+    closes, toggles = quote_effect(TEXT)
+    effects = store(
+        lines.select(FILE, LINE_ID, closes.alias("closes"), toggles.alias("toggles")),
+        "quote-effects",
+        toggling=F.count_if("toggles"),
+    )
+    if not effects.metrics["toggling"]:
+        return _parsed(lines.where(~is_blank(TEXT)), dataset)
+
+    pieces = store(_pieces_of_broken_records(effects), "record-pieces")
+    unbroken = lookup_join(lines, pieces, [LINE_ID], "left_anti").where(~is_blank(TEXT))
     in_order = F.sort_array(F.collect_list(F.struct(LINE_ID, TEXT)))[TEXT]
-    mended = lines.join(pieces, LINE_ID).groupBy("record").agg(F.array_join(in_order, "\n").alias(TEXT))
+    mended = (
+        lookup_join(lines, pieces, [LINE_ID])
+        .groupBy("record")
+        .agg(F.array_join(in_order, "\n").alias(TEXT))
+    )
     return _parsed(unbroken.select(TEXT).union(mended.select(TEXT)), dataset)
 
 
-def _pieces_of_broken_records(lines: DataFrame) -> DataFrame:
+def _pieces_of_broken_records(effects: Stored) -> DataFrame:
     """The lines that start or end inside quotes, each with the first line of its ``record``.
 
-    Whether a line ends inside quotes is either the same however it starts (it settles the
-    state), the opposite of how it starts (it flips the state), or unchanged. So a line starts in
-    the state that the last settling line left, flipped as often as has happened since.
+    A line starts inside quotes if they were toggled an odd number of times since they last closed.
     """
-    opens, stays_open = F.col("opens"), F.col("stays_open")
-    effects = lines.select(
-        FILE,
-        LINE_ID,
-        ends_inside_quotes(TEXT, starts_inside=False).alias("opens"),
-        ends_inside_quotes(TEXT, starts_inside=True).alias("stays_open"),
-    )
-    files = OrderedGroups.of(effects, [FILE], LINE_ID, split=bool(find_hot_keys(lines, [FILE])))
-    flips = F.col("flips")
-    starts_inside = (F.coalesce("settled", F.lit(0)) + flips) % 2 == 1
+    has_large_file = bool(find_hot_keys(effects, [FILE]))
+    files = OrderedGroups.of(effects.frame, [FILE], LINE_ID, split=has_large_file)
+    toggles, toggled = F.col("toggles"), F.col("toggled")
+    starts_inside = (toggled - F.coalesce("toggled_at_close", F.lit(0))) % 2 == 1
+    first_line = F.when(starts_inside, F.col("last_start")).otherwise(F.col(LINE_ID))
     return (
-        files.sum_before("flips", (opens & ~stays_open).cast("int"))
-        .last_before("settled", F.when(opens == stays_open, opens.cast("int") - flips))
-        .where(starts_inside | opens)
-        .last_before("record", F.when(~starts_inside, F.col(LINE_ID)))
-        .rows.select(LINE_ID, _first_line(starts_inside).alias("record"))
+        files.sum_before("toggled", toggles.cast("int"))
+        .last_before("toggled_at_close", F.when(F.col("closes"), toggled))
+        .where(starts_inside | toggles)
+        .last_before("last_start", F.when(~starts_inside, F.col(LINE_ID)))
+        .rows.select(LINE_ID, first_line.alias("record"))
     )
 
 
-def _first_line(starts_inside: Column) -> Column:
-    return F.when(starts_inside, F.col("record")).otherwise(F.col(LINE_ID))
-
-
 def _parsed(records: DataFrame, dataset: Dataset, *kept: str) -> DataFrame:
     return records.withColumn("row", parse_record(TEXT, dataset.raw_schema)).select("row.*", *kept)

@@ -5,7 +5,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
-from registrum import filesystem
 from registrum.datasets import (
     CHANGE_ID,
     CHANGED_AT,
@@ -18,8 +17,6 @@ from registrum.datasets import (
     Dataset,
 )
 from registrum.operators.cleaning import clean
-from registrum.sources.lines import LINE_SCHEMA, read_lines, unpack_lines
-from registrum.workspace import scratch_folder
 
 CHANGE_FEED = "alteracoes"
 CHANGE_SCHEMA = StructType(
@@ -32,8 +29,14 @@ CHANGE_SCHEMA = StructType(
     ]
 )
 
-# A backlog is worked off in micro-batches of at most this much input.
-BYTES_PER_BATCH = 64 * 1024**3
+# The session setting that says how many bytes of input a stream takes in one micro-batch.
+BATCH_BYTES_SETTING = "spark.registrum.bytesPerBatch"
+DEFAULT_BATCH_BYTES = 64 * 1024**3
+
+
+def batch_limit(spark: SparkSession) -> dict[str, str]:
+    """The file stream option that has a backlog worked off in micro-batches of bounded size."""
+    return {"maxBytesPerTrigger": spark.conf.get(BATCH_BYTES_SETTING, str(DEFAULT_BATCH_BYTES))}
 
 
 @dataclass(frozen=True)
@@ -89,30 +92,10 @@ class Register:
         """``changes`` as a stream that picks up files added to the feed."""
         return self._watch(CHANGE_FEED, CHANGE_SCHEMA)
 
-    def delivery_lines(self, dataset: Dataset) -> DataFrame:
-        """The pending delivery as a line table.
-
-        A delivery is either archived as ``<dataset>_csv.parquet`` or lies in ``<dataset>/*.csv``.
-        """
-        if self._is_archived(dataset):
-            return self._read(f"{dataset.name}_csv", LINE_SCHEMA)
-        return read_lines(self.spark, f"{self.folder}/{dataset.name}")
-
-    def delivery_folder(self, dataset: Dataset) -> str:
-        """The pending delivery as a folder of ``*.csv``; an archived one is unpacked first."""
-        if not self._is_archived(dataset):
-            return f"{self.folder}/{dataset.name}"
-        folder = scratch_folder(self.spark, dataset.name)
-        unpack_lines(self.delivery_lines(dataset), folder)
-        return folder
-
-    def _is_archived(self, dataset: Dataset) -> bool:
-        return filesystem.exists(self.spark, f"{self.folder}/{dataset.name}_csv.parquet")
-
     def _read(self, name: str, schema: StructType | str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(f"{self.folder}/{name}.parquet")
 
     def _watch(self, name: str, schema: StructType) -> DataFrame:
-        reader = self.spark.readStream.schema(schema).option("maxBytesPerTrigger", BYTES_PER_BATCH)
+        reader = self.spark.readStream.schema(schema).options(**batch_limit(self.spark))
         # A file stream takes a folder or a pattern; the braces let a one-file table through.
         return reader.parquet(f"{self.folder}/{{{name}.parquet}}")

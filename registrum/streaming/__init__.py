@@ -1,6 +1,6 @@
 """Structured Streaming jobs.
 
-Each ``keep_*`` function returns a configured writer, to be started with any trigger. The jobs of
-``(spark, data_dir)`` work off whatever has arrived and then stop; run again with the same
-``output_dir``, they resume from their checkpoint.
+Each ``keep_*`` function returns a configured writer, to be given a trigger and passed to
+``running.start``. The jobs of ``(spark, data_dir)`` work off whatever has arrived and then stop;
+run again with the same ``output_dir``, they resume from their checkpoint.
 """

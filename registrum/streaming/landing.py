@@ -2,38 +2,31 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import StringType
 
-from registrum.datasets import PARTNERS, Dataset
-from registrum.operators.cleaning import clean
-from registrum.sources.delimited import watch_folder
-from registrum.sources.lines import FILE, source_file_name
-from registrum.sources.register import BYTES_PER_BATCH, Register
+from registrum.datasets import PARTNERS
+from registrum.sources.delivery import Delivery
 from registrum.streaming.running import catch_up
 from registrum.workspace import output_folder
 
 
-def keep_landing(spark: SparkSession, inbox: str, dataset: Dataset, folder: str) -> DataStreamWriter:
-    """Append the cleaned rows of each new ``*.csv`` in ``inbox``, with its name, to a table.
+def keep_landing(rows: DataFrame, folder: str) -> DataStreamWriter:
+    """Append a file stream's rows to the Parquet table ``<folder>/table``.
 
     The checkpoint remembers the files read and the table's own log the files written, so each
     input file lands exactly once, whatever stops in between.
     """
-    rows = watch_folder(spark, inbox, dataset, maxBytesPerTrigger=BYTES_PER_BATCH)
-    writer = clean(rows.withColumn(FILE, source_file_name()), dataset).writeStream.format("parquet")
+    writer = rows.writeStream.format("parquet")
     return writer.options(path=f"{folder}/table", checkpointLocation=f"{folder}/checkpoint")
 
 
-def landed_rows(spark: SparkSession, dataset: Dataset, folder: str) -> DataFrame:
-    """The table that ``keep_landing`` maintains."""
-    return spark.read.schema(dataset.schema.add(FILE, StringType())).parquet(f"{folder}/table")
-
-
 def stream_partner_files_landing(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
-    """Load partner CSV files as they arrive and append each one's cleaned rows exactly once."""
-    inbox = Register(spark, data_dir).delivery_folder(PARTNERS)
+    """Load partner CSV files as they arrive and append each one's cleaned rows exactly once.
+
+    Returns the landed table, in which ``arquivo`` names the file that a row came from.
+    """
     folder = output_folder(spark, output_dir, "landed-partners")
-    catch_up(keep_landing(spark, inbox, PARTNERS, folder))
-    return landed_rows(spark, PARTNERS, folder)
+    arrivals = Delivery(spark, data_dir, PARTNERS).stream(inbox=f"{folder}/inbox")
+    catch_up(spark, keep_landing(arrivals, folder))
+    return spark.read.schema(arrivals.schema).parquet(f"{folder}/table")

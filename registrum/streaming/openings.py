@@ -1,33 +1,43 @@
 """The yearly openings report, kept current."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import IntegerType, LongType, StructType
 
-from registrum.plans.reports.openings import OPENING_YEAR, OPENINGS, yearly_openings
-from registrum.sinks.versions import BatchTable, add_to_totals
+from registrum.datasets import COMPANY, START_DATE
+from registrum.operators.joins import lookup_join
+from registrum.plans.reports.openings import OPENING_YEAR, OPENINGS, opened_since
+from registrum.sinks.batched import BatchedTable, running_totals
 from registrum.sources.register import Register
 from registrum.streaming.running import catch_up, for_each_batch
-from registrum.workspace import output_folder
+from registrum.workspace import output_folder, store
 
 REPORT_SCHEMA = StructType().add(OPENING_YEAR, IntegerType()).add(OPENINGS, LongType())
 
 
-def openings_report(spark: SparkSession, folder: str) -> BatchTable:
+def openings_report(spark: SparkSession, folder: str) -> BatchedTable:
     """The report that ``keep_openings_report`` maintains."""
-    return BatchTable(spark, f"{folder}/report", REPORT_SCHEMA)
+    return running_totals(spark, f"{folder}/report", REPORT_SCHEMA)
 
 
 def keep_openings_report(
     establishments: DataFrame, companies: DataFrame, folder: str
 ) -> DataStreamWriter:
-    """Add the openings of each micro-batch to the stored report. No row is ever too late."""
+    """Add the openings of each micro-batch to the stored report. No row is ever too late.
+
+    A batch is counted and measured first, so a small one meets the companies without a shuffle.
+    """
 
     def add_batch(batch: DataFrame, batch_id: int) -> None:
-        report = openings_report(batch.sparkSession, folder)
-        add_to_totals(report, yearly_openings(batch, companies), batch_id)
+        counted = batch.groupBy(COMPANY, OPENING_YEAR).agg(F.count("*").alias(OPENINGS))
+        arrived = store(counted, "arrived")
+        known = lookup_join(companies.select(COMPANY), arrived, [COMPANY])
+        openings_report(batch.sparkSession, folder).add(known, batch_id)
+        arrived.discard()
 
-    return for_each_batch(establishments, folder, add_batch)
+    openings = opened_since(establishments).select(COMPANY, F.year(START_DATE).alias(OPENING_YEAR))
+    return for_each_batch(openings, folder, add_batch)
 
 
 def stream_openings_per_year(
@@ -36,5 +46,6 @@ def stream_openings_per_year(
     """Keep the yearly openings report current as establishment records stream in."""
     register = Register(spark, data_dir)
     folder = output_folder(spark, output_dir, "live-openings")
-    catch_up(keep_openings_report(register.establishment_stream(), register.companies, folder))
-    return openings_report(spark, folder).latest().orderBy(OPENING_YEAR)
+    writer = keep_openings_report(register.establishment_stream(), register.companies, folder)
+    catch_up(spark, writer)
+    return openings_report(spark, folder).read().orderBy(OPENING_YEAR)

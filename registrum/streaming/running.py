@@ -2,21 +2,44 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+
+# Keep state on the executors' disks rather than their heaps, and upload only what changed.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def for_each_batch(
     stream: DataFrame, folder: str, handle: Callable[[DataFrame, int], None]
 ) -> DataStreamWriter:
-    """A writer that hands new and updated rows to ``handle`` and keeps its progress in ``folder``."""
+    """A writer that hands new and updated rows to ``handle``, noting its progress in ``folder``."""
     writer = stream.writeStream.outputMode("update").foreachBatch(handle)
     return writer.option("checkpointLocation", f"{folder}/checkpoint")
 
 
-def catch_up(writer: DataStreamWriter) -> None:
+def start(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
+    """Start a stream with those ``STATE_SETTINGS`` on which the session says nothing.
+
+    A stream copies the settings as it starts, so the session is left as it was.
+    """
+    unset = [key for key in STATE_SETTINGS if spark.conf.get(key, None) is None]
+    try:
+        for key in unset:
+            spark.conf.set(key, STATE_SETTINGS[key])
+        return writer.start()
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
+
+
+def catch_up(spark: SparkSession, writer: DataStreamWriter) -> None:
     """Process everything that has arrived since the last run, then stop."""
-    query = writer.trigger(availableNow=True).start()
+    query = start(spark, writer.trigger(availableNow=True))
     try:
         query.awaitTermination()
     finally:

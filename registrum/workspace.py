@@ -1,7 +1,7 @@
 """Intermediate tables on shared storage.
 
 Jobs cut their lineage by writing Parquet below the folder named in ``spark.checkpoint.dir``.
-Such a table outlives any executor, and the planner sees its true size when choosing joins.
+Such a table outlives any executor, and its measured size decides how it is joined.
 """
 
 import atexit
@@ -12,9 +12,14 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DateType, NumericType, StructType, TimestampType
 
 from registrum.filesystem import hadoop_path
 
+# What a value takes in memory beside its text: its slot, padding and share of a hash table.
+_BYTES_PER_VALUE = 16
+_FIXED_WIDTH_TYPES = (BooleanType, DateType, NumericType, TimestampType)
+
 _RUN_FOLDER = f"registrum-{uuid.uuid4().hex}"
 
 
@@ -24,12 +29,28 @@ class Stored:
 
     frame: DataFrame
     row_count: int
+    column_bytes: tuple[int, ...]
     metrics: dict
     _folder_name: str
 
-    def select(self, *columns: Column | str) -> "Stored":
-        """The same rows with other columns."""
-        return replace(self, frame=self.frame.select(*columns))
+    @property
+    def uncompressed_bytes(self) -> int:
+        """About what the table takes in memory."""
+        return sum(self.column_bytes)
+
+    def select(self, *names: str) -> "Stored":
+        """A view of some columns."""
+        sizes = dict(zip(self.frame.columns, self.column_bytes))
+        column_bytes = tuple(sizes[name] for name in names)
+        return replace(self, frame=self.frame.select(*names), column_bytes=column_bytes)
+
+    def where(self, condition: Column | str) -> "Stored":
+        """A view of some rows, for which the figures are upper bounds."""
+        return replace(self, frame=self.frame.where(condition))
+
+    def renamed(self, *names: str) -> "Stored":
+        """A view with the columns named by position."""
+        return replace(self, frame=self.frame.toDF(*names))
 
     def discard(self) -> None:
         """Remove the table's files once nothing will read them again."""
@@ -39,19 +60,22 @@ class Stored:
 def store(rows: DataFrame, label: str, **metrics: Column) -> Stored:
     """Write ``rows`` to a new scratch table; ``metrics`` are aggregates taken on the way."""
     spark = rows.sparkSession
-    name = _unique(label)
+    name = unique_name(label)
     folder = f"{_run_folder(spark)}/{name}"
+    measures = {"row_count": F.count("*"), "text_bytes": _text_bytes(rows.schema), **metrics}
     observation = Observation()
-    measures = [column.alias(key) for key, column in {"row_count": F.count("*"), **metrics}.items()]
-    rows.observe(observation, *measures).write.parquet(folder)
-    measured = observation.get
-    frame = spark.read.schema(rows.schema).parquet(folder)
-    return Stored(frame, measured.pop("row_count"), measured, name)
+    observed = rows.observe(observation, *(column.alias(key) for key, column in measures.items()))
+    observed.write.parquet(folder)
+
+    measured = dict(observation.get)
+    row_count = measured.pop("row_count")
+    sizes = tuple((text or 0) + row_count * _BYTES_PER_VALUE for text in measured.pop("text_bytes"))
+    return Stored(spark.read.schema(rows.schema).parquet(folder), row_count, sizes, measured, name)
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """An unused path in this run's scratch space."""
-    return f"{_run_folder(spark)}/{_unique(label)}"
+    return f"{_run_folder(spark)}/{unique_name(label)}"
 
 
 def output_folder(spark: SparkSession, output_dir: str | None, name: str) -> str:
@@ -64,10 +88,22 @@ def clear_scratch(spark: SparkSession) -> None:
     _remove_own(spark, "")
 
 
-def _unique(label: str) -> str:
+def unique_name(label: str) -> str:
+    """A folder name that starts with ``label`` and that no other call returns."""
     return f"{label}-{uuid.uuid4().hex[:12]}"
 
 
+def _text_bytes(schema: StructType) -> Column:
+    """Aggregate: for each column, the total length of its values unless their width is fixed."""
+    totals = (
+        "0"
+        if isinstance(field.dataType, _FIXED_WIDTH_TYPES)
+        else f"sum(octet_length(cast(`{field.name}` AS string)))"
+        for field in schema
+    )
+    return F.expr(f"array({', '.join(totals)})")
+
+
 def _remove_own(spark: SparkSession, name: str) -> None:
     filesystem, location = hadoop_path(spark, f"{_run_folder(spark)}/{name}")
     filesystem.delete(location, True)
