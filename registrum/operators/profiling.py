@@ -73,12 +73,12 @@ def text_profile(rows: DataFrame) -> DataFrame:
 def inferred_types(rows: DataFrame) -> DataFrame:
     """For each text column: the narrowest type for its values, and how many start with a zero."""
     value = F.col("value")
-    widest = F.lit(list(TYPE_LADDER))[F.max(_type_rung(value))]
+    widest = F.coalesce(F.max(_type_rung(value)), F.lit(TYPE_LADDER.index("string")))
     has_leading_zero = value.startswith("0") & matches(value, "[0-9]{2,}+")
     return _per_column(
         _cells(rows).where(value != ""),
         rows.columns,
-        F.coalesce(widest, F.lit("string")).alias("inferred_type"),
+        F.lit(list(TYPE_LADDER))[widest].alias("inferred_type"),
         F.count_if(has_leading_zero).alias("leading_zero_values"),
     )
 

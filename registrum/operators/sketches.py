@@ -1,10 +1,11 @@
-"""Estimates from mergeable sketches of bounded size: one scan, and no shuffle of the rows."""
-
-from collections.abc import Sequence
+"""Summaries built on mergeable sketches of bounded size, so that no rows are shuffled."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from registrum.operators.joins import lookup_join
+from registrum.workspace import store
+
 MAX_SKETCHES = 8_192
 
 # A frequent-items sketch with m counters is off by at most 3.5 / m of the rows.
@@ -20,20 +21,26 @@ def for_sketching(rows: DataFrame) -> DataFrame:
     return rows.coalesce(MAX_SKETCHES)
 
 
-def frequent_items(rows: DataFrame, groups: Sequence[str], item: str, one_in: int) -> DataFrame:
-    """The values of ``item`` found in one of every ``one_in`` rows of a group or more.
+def frequent_items(rows: DataFrame, group: str, item: str, one_in: int) -> DataFrame:
+    """The values of ``item`` in at least one of every ``one_in`` rows of a group, with ``count``.
 
-    None of those is missed, and none that is less than half as frequent is reported.
-    ``estimated_rows`` is off by less than a fifth of the threshold.
+    A sketch names a bounded number of candidates, among which are all such values. A second scan
+    counts only the candidates, so the result is exact although no rare value is ever shuffled.
     """
+    rows = rows.dropna(subset=[group, item])
     top = F.call_function(
         "approx_top_k", F.col(item), F.lit(2 * one_in), F.lit(COUNTERS_PER_ITEM * one_in)
     )
-    return (
-        for_sketching(rows.dropna(subset=[item]))
-        .groupBy(*groups)
+    candidates = (
+        for_sketching(rows)
+        .groupBy(group)
         .agg(F.count("*").alias("total"), top.alias("top"))
-        .select(*groups, "total", F.inline("top").alias(item, "estimated_rows"))
-        .where(F.col("estimated_rows") * one_in >= 0.8 * F.col("total"))
+        .select(group, F.explode("top.item").alias(item), "total")
+    )
+    return (
+        lookup_join(rows, store(candidates, "candidates"), [group, item])
+        .groupBy(group, item, "total")
+        .count()
+        .where(F.col("count") * one_in >= F.col("total"))
         .drop("total")
     )

@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from registrum.datasets import COMPANY
 from registrum.plans.reports.companies import CAPITAL_SOUGHT
-from registrum.plans.reports.establishments import with_companies
+from registrum.plans.reports.establishments import log_joined_schema
 from registrum.plans.reports.openings import FIRST_YEAR, OPENING_YEAR
 from registrum.sources.register import Register
 
@@ -51,8 +52,13 @@ def publish_company_view(companies: DataFrame) -> None:
 
 
 def publish_joined_view(establishments: DataFrame, companies: DataFrame) -> None:
-    """Offer each establishment with each record of its company as ``JOINED_VIEW``."""
-    with_companies(establishments, companies).createOrReplaceTempView(JOINED_VIEW)
+    """Offer each establishment with each record of its company as ``JOINED_VIEW``.
+
+    The view is a plain join: publishing it reads nothing, a user's filters and column choices
+    reach the scans, and adaptive execution splits the partition of a large chain.
+    """
+    log_joined_schema(establishments, companies)
+    establishments.join(companies, COMPANY).createOrReplaceTempView(JOINED_VIEW)
 
 
 def publish_openings_view(yearly_counts: DataFrame) -> None:

@@ -31,6 +31,14 @@ def watch_folder(
     return reader.csv(csv_files(folder))
 
 
+def name_columns(rows: DataFrame, dataset: Dataset) -> DataFrame:
+    """Name by position the columns of a headerless table that was read some other way."""
+    if len(rows.columns) != len(dataset.columns):
+        expected, found = len(dataset.columns), len(rows.columns)
+        raise ValueError(f"{dataset.name} has {expected} columns, not {found}.")
+    return rows.toDF(*dataset.columns)
+
+
 def csv_files(folder: str) -> str:
     """The pattern of a delivery's data files; unfinished uploads and notes do not match."""
     return f"{folder}/*.csv"

@@ -6,7 +6,7 @@ from contextlib import ExitStack, contextmanager
 import pytest
 from pyspark.sql import SparkSession
 
-from registrum.operators import joins, similarity
+from registrum.operators import joins, similar_texts
 from tests.registers import write_awkward_register, write_register
 
 
@@ -76,7 +76,7 @@ def as_if_large(monkeypatch, configure):
     monkeypatch.setattr(joins, "TILE_ROWS", 12)
     monkeypatch.setattr(joins, "SAMPLE_FRACTION", 1.0)
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
-    monkeypatch.setattr(similarity, "DIRECT_COMPARISONS", 6)
+    monkeypatch.setattr(similar_texts, "DIRECT_COMPARISONS", 6)
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     configure("spark.sql.shuffle.partitions", "5")

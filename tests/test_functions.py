@@ -95,8 +95,7 @@ def test_field_count(check):
 
 
 def test_line_patterns_cope_with_very_long_lines(spark):
-    line = F.concat(F.lit('"'), F.repeat(F.lit('x""'), 200_000), F.lit('"'), F.repeat(F.lit(";y"), 200_000))
-    judged = spark.range(1).select(
-        delimited.field_count(line), delimited.ends_inside_quotes(line, starts_inside=False)
-    )
-    assert tuple(judged.first()) == (200_001, False)
+    quoted = F.concat(F.lit('"'), F.repeat(F.lit('x""'), 200_000), F.lit('"'))
+    line = F.concat(quoted, F.repeat(F.lit(";y"), 200_000))
+    judged = spark.range(1).select(delimited.field_count(line), *delimited.quote_effect(line))
+    assert tuple(judged.first()) == (200_001, True, False)

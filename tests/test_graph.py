@@ -93,7 +93,7 @@ def test_distances(spark, edges):
     seeds = [(node, label) for label, nodes in starts.items() for node in nodes]
     found = distances(frame(spark, edges), spark.createDataFrame(seeds * 2, "node string, label string"))
     expected = [(node, label, far) for label in starts for node, far in reach(edges, starts[label]).items()]
-    assert_same_rows(found.frame, expected)
+    assert_same_rows(found, expected)
 
 
 def test_long_chains_take_few_steps_and_hubs_add_no_edges(spark, monkeypatch):
@@ -102,7 +102,7 @@ def test_long_chains_take_few_steps_and_hubs_add_no_edges(spark, monkeypatch):
     monkeypatch.setattr(paths, "_shortcut", lambda jumps: sizes.append(jumps.row_count) or shortcut(jumps))
     edges = [*hub(200), ("below0", "c000"), *chain("c", 500)]
     seeds = spark.createDataFrame([("above0", "x")], "node string, label string")
-    found = distances(frame(spark, edges), seeds).frame.drop("label")
+    found = distances(frame(spark, edges), seeds).drop("label")
     assert_same_rows(found, reach(edges, ["above0"]).items())
     assert len(sizes) <= 12 and max(sizes) <= len(edges)
 

@@ -1,12 +1,14 @@
 """Salted and tiled joins give the plain join's rows and spread hot keys."""
 
 import random
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
 
 from registrum.operators import joins
-from registrum.operators.joins import find_hot_keys, lookup_join, salted_join, tiled_join
+from registrum.operators.joins import find_hot_keys, lookup_join, tiled_join
+from registrum.workspace import store
 from tests.crosscheck import assert_same_rows, rows_of
 from tests.plans import executed_plan
 
@@ -32,17 +34,18 @@ def shuffled_joins(configure):
 
 @pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_salted_join_equals_plain_join(spark, how):
+def test_salted_lookup_equals_plain_join(spark, how):
     left, right = skewed(spark, "x", 300, seed=1), skewed(spark, "y", 25, seed=2)
     assert find_hot_keys(left, ["key"])
-    assert_same_rows(salted_join(left, right, ["key"], how), rows_of(left.join(right, "key", how)))
+    assert_same_rows(lookup_join(left, right, ["key"], how), rows_of(left.join(right, "key", how)))
 
 
 @pytest.mark.usefixtures("as_if_large")
 def test_nulls_match_on_request(spark):
     left, right = skewed(spark, "x", 300, seed=1), skewed(spark, "y", 25, seed=2)
-    pairs = [(key, x, y) for key, x in rows_of(left) for other, y in rows_of(right) if key == other]
-    assert_same_rows(salted_join(left, right, ["key"], nulls_match=True), pairs)
+    everything = product(rows_of(left), rows_of(right))
+    pairs = [(key, x, y) for (key, x), (other, y) in everything if key == other]
+    assert_same_rows(lookup_join(left, right, ["key"], nulls_match=True), pairs)
 
 
 @pytest.mark.usefixtures("as_if_large")
@@ -55,7 +58,7 @@ def test_tiled_join_equals_plain_join(spark):
 def test_both_zeros_of_a_hot_floating_key_meet(spark):
     left = spark.createDataFrame([(0.0, n) for n in range(50)] + [(-0.0, n) for n in range(50)], "key double, x int")
     right = spark.createDataFrame([(0.0, "zero")], "key double, y string")
-    assert salted_join(left, right, ["key"]).count() == 100
+    assert lookup_join(left, right, ["key"]).count() == 100
 
 
 @pytest.mark.usefixtures("shuffled_joins")
@@ -64,13 +67,14 @@ def test_a_key_with_a_third_of_the_rows_is_spread(spark, value):
     left = spark.range(1_500_000, numPartitions=24).selectExpr("if(id % 3 = 0, 0, id % 999) key", f"{value} x")
     right = spark.range(999).withColumnRenamed("id", "key")
     assert largest_task_share(left.join(right, "key")) > 1 / 3
-    assert largest_task_share(salted_join(left, right, ["key"])) < 1 / 6
+    assert largest_task_share(lookup_join(left, right, ["key"])) < 1 / 6
 
 
-@pytest.mark.usefixtures("shuffled_joins")
-def test_lookup_broadcasts_only_what_was_measured_small(spark, monkeypatch):
-    rows, table = skewed(spark, "x", 50, seed=1), skewed(spark, "y", 20, seed=2)
+def test_lookup_broadcasts_only_what_was_measured_small(spark, monkeypatch, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "1")
+    rows, table = skewed(spark, "x", 50, seed=1), store(skewed(spark, "y", 20, seed=2), "table")
     assert "BroadcastHashJoin" in executed_plan(lookup_join(rows, table, ["key"]))
+    assert "BroadcastHashJoin" not in executed_plan(lookup_join(rows, table.frame, ["key"]))
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 100)
     assert "BroadcastHashJoin" not in executed_plan(lookup_join(rows, table, ["key"]))
 
@@ -78,6 +82,6 @@ def test_lookup_broadcasts_only_what_was_measured_small(spark, monkeypatch):
 def test_joins_that_salting_would_falsify_are_refused(spark):
     numbers = spark.range(3)
     with pytest.raises(ValueError, match="unmatched right rows"):
-        salted_join(numbers, numbers, ["id"], "full")
+        lookup_join(numbers, numbers, ["id"], "full")
     with pytest.raises(TypeError, match="same type"):
-        salted_join(numbers, numbers.select(F.col("id").cast("int")), ["id"])
+        lookup_join(numbers, numbers.select(F.col("id").cast("int")), ["id"])

@@ -8,7 +8,8 @@ import pytest
 
 from registrum.datasets import COMPANIES, Dataset
 from registrum.operators.cleaning import clean
-from registrum.sources.delimited import name_columns, read_folder, read_folder_inferring_types
+from registrum.operators.profiling import with_inferred_types
+from registrum.sources.delimited import name_columns, read_folder
 from registrum.sources.lines import LINE_SCHEMA, read_lines, unpack_lines
 from registrum.sources.records import multiline_records, validate
 from tests.crosscheck import assert_same_rows
@@ -82,7 +83,7 @@ def test_missing_folder_is_an_error_but_an_empty_one_is_not(spark, tmp_path):
 
 def test_inferred_types_lose_leading_zeros_and_can_still_be_cleaned(spark, tmp_path):
     folder = write_files(tmp_path, {"a.csv": ["00000123;ACME;2062;49;1000,50;01;"]})
-    rows = clean(read_folder_inferring_types(spark, folder, COMPANIES), COMPANIES)
+    rows = clean(with_inferred_types(read_folder(spark, folder, COMPANIES)), COMPANIES)
     assert rows.columns == list(COMPANIES.columns)
     assert_same_rows(rows, [(123, "ACME", 2062, 49, 1000.5, 1, None)])
 
