@@ -21,6 +21,16 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().getName() for status in filesystem.globStatus(location) or ()]
 
 
+def is_same(spark: SparkSession, one: str, other: str) -> bool:
+    """Whether two paths name the same place once scheme and working folder are filled in."""
+
+    def qualified(path: str) -> str:
+        filesystem, location = hadoop_path(spark, path)
+        return filesystem.makeQualified(location).toString()
+
+    return qualified(one) == qualified(other)
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file, and its folder, unless it exists."""
     filesystem, location = hadoop_path(spark, path)

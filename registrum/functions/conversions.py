@@ -21,6 +21,19 @@ def to_amount(value: Column | str) -> Column:
     return F.when(~text.rlike("[^0-9,.eE +-]"), with_points.try_cast("double"))
 
 
+def to_exact_amount(value: Column | str) -> Column:
+    """An amount to the cent, also with points between thousands or a leading ``R$``.
+
+    Unlike ``to_amount`` it reads ``1.000,50``, and takes ``1.000`` for a thousand. A point before
+    the last one or two digits is a decimal point. Finer amounts are null rather than rounded.
+    """
+    text = F.regexp_replace(F.trim(value), r"\AR\$ *", "")
+    is_plain = matches(text, r"-?[0-9]++(?:[,.][0-9]{1,2})?")
+    is_grouped = matches(text, r"-?[1-9][0-9]{0,2}(?:\.[0-9]{3})++(?:,[0-9]{1,2})?")
+    digits = F.when(is_plain, text).when(is_grouped, F.replace(text, F.lit(".")))
+    return F.replace(digits, F.lit(","), F.lit(".")).try_cast("decimal(18, 2)")
+
+
 def to_day(value: Column | str) -> Column:
     """``yyyyMMdd`` text or integer as a date; null unless it is eight digits naming a real day.
 

@@ -1,5 +1,8 @@
 """Give a delivered dataset its types, and derive columns from it."""
 
+from collections.abc import Mapping
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -7,7 +10,8 @@ from registrum.datasets import Dataset
 from registrum.functions.conversions import to_amount, to_day
 
 
-def conversions(dataset: Dataset) -> dict[str, Column]:
+@cache
+def conversions(dataset: Dataset) -> Mapping[str, Column]:
     """The typed value of each of the dataset's amount and date columns."""
     amounts = {name: to_amount(name) for name in dataset.amounts}
     return amounts | {name: to_day(name) for name in dataset.dates}
@@ -15,7 +19,7 @@ def conversions(dataset: Dataset) -> dict[str, Column]:
 
 def clean(rows: DataFrame, dataset: Dataset) -> DataFrame:
     """Convert amounts and dates in place. Bad values become null; no row is dropped."""
-    return rows.withColumns(conversions(dataset))
+    return rows.withColumns(dict(conversions(dataset)))
 
 
 def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:

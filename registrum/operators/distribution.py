@@ -43,7 +43,7 @@ def concentration(rows: DataFrame, group: str, value: str) -> DataFrame:
 
 
 def _levels(rows: DataFrame, group: str, value: str) -> DataFrame:
-    """Each distinct value's ``count``, the rows ``below`` and ``above``, and the group's ``size``."""
+    """Each distinct value's ``count``, the rows ``below`` and ``above``, and the group ``size``."""
     count = F.col("count")
     return (
         OrderedGroups.of(rows.groupBy(group, value).count(), [group], value)

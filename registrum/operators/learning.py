@@ -52,7 +52,9 @@ def fit_on_categories(
     """
 
     def fit(counted: DataFrame, example_count: int) -> Model:
-        hasher = FeatureHasher(inputCols=list(predictors), outputCol="features", numFeatures=HASHED_FEATURES)
+        hasher = FeatureHasher(
+            inputCols=list(predictors), outputCol="features", numFeatures=HASHED_FEATURES
+        )
         # The penalty is worth a couple of examples, so it only tames categories that are rare.
         regression = LogisticRegression(
             weightCol="count", regParam=2 / example_count, standardization=False, tol=1e-4
@@ -84,7 +86,8 @@ def fit_on_words(examples: DataFrame, words: str, label: str, *, fallback: objec
             .to_pylist()
         )
         counter = CountVectorizerModel.from_vocabulary(vocabulary or [""], words, "features")
-        return PipelineModel([counter, NaiveBayes(weightCol="count").fit(counter.transform(counted))])
+        bayes = NaiveBayes(weightCol="count").fit(counter.transform(counted))
+        return PipelineModel([counter, bayes])
 
     return _fit(examples.select(words, label), label, fit, fallback)
 
@@ -102,4 +105,5 @@ def _fit(
     if len(labels) == 1:
         return Classifier(labels, None)
     index = F.array_position(F.lit(labels), F.col(label)) - 1
-    return Classifier(labels, fit(counted.frame.withColumn("label", index), counted.metrics["examples"]))
+    model = fit(counted.frame.withColumn("label", index), counted.metrics["examples"])
+    return Classifier(labels, model)

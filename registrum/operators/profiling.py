@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField
 
 from registrum.functions.text import if_matching, is_blank, matches
-from registrum.operators.combining import commonest
+from registrum.operators.combining import commonest, stacked
 from registrum.operators.sketches import for_sketching
 
 # A quartile is off by at most one position in this many.
@@ -19,6 +19,9 @@ TYPE_LADDER = ("int", "bigint", "double", "string")
 _INTEGER = r"[+-]?[0-9]++"
 _NUMBER = r"[+-]?(?:[0-9]++(?:\.[0-9]*+)?|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
 
+# Every number sorts before this character, so most words are ruled out without a pattern.
+_AFTER_NUMBERS = ":"
+
 _INDEX = "column_index"
 
 
@@ -72,11 +75,12 @@ def text_profile(rows: DataFrame) -> DataFrame:
 
 def inferred_types(rows: DataFrame) -> DataFrame:
     """For each text column: the narrowest type for its values, and how many start with a zero."""
-    value = F.col("value")
-    widest = F.coalesce(F.max(_type_rung(value)), F.lit(TYPE_LADDER.index("string")))
-    has_leading_zero = value.startswith("0") & matches(value, "[0-9]{2,}+")
+    value, is_digits = F.col("value"), F.col("is_digits")
+    widest = F.coalesce(F.max(_type_rung(value, is_digits)), F.lit(TYPE_LADDER.index("string")))
+    has_leading_zero = is_digits & value.startswith("0") & (value != "0")
+    cells = _cells(rows).where(value != "")
     return _per_column(
-        _cells(rows).where(value != ""),
+        cells.withColumn("is_digits", (value < _AFTER_NUMBERS) & matches(value, "[0-9]++")),
         rows.columns,
         F.lit(list(TYPE_LADDER))[widest].alias("inferred_type"),
         F.count_if(has_leading_zero).alias("leading_zero_values"),
@@ -110,14 +114,14 @@ def column_differences(before: DataFrame, after: DataFrame, key: Sequence[str])
     ).drop(_INDEX)
 
 
-def _type_rung(value: Column) -> Column:
+def _type_rung(value: Column, is_digits: Column) -> Column:
     """The place in ``TYPE_LADDER`` of the narrowest type for a value, the common cases first."""
     rung = TYPE_LADDER.index
     whole = if_matching(value, _INTEGER).try_cast("bigint")
-    sorts_after_every_number = value >= ":"
     return (
-        F.when(sorts_after_every_number, rung("string"))
-        .when(matches(value, "[0-9]{1,9}+") | whole.between(-(2**31), 2**31 - 1), rung("int"))
+        F.when(is_digits & (F.octet_length(value) <= 9), rung("int"))
+        .when((value >= _AFTER_NUMBERS) | value.contains(","), rung("string"))
+        .when(whole.between(-(2**31), 2**31 - 1), rung("int"))
         .when(whole.isNotNull(), rung("bigint"))
         .when(matches(value, _NUMBER), rung("double"))
         .when(value.isNotNull(), rung("string"))
@@ -132,6 +136,6 @@ def _per_column(cells: DataFrame, names: list[str], *measures: Column) -> DataFr
     """Aggregate by column. A placeholder cell gives a row to columns that have no cells."""
     placeholders = cells.sparkSession.range(len(names), numPartitions=1)
     placeholders = placeholders.select(F.col("id").cast("int").alias(_INDEX))
-    result = cells.unionByName(placeholders, allowMissingColumns=True).groupBy(_INDEX).agg(*measures)
+    result = stacked([cells, placeholders]).groupBy(_INDEX).agg(*measures)
     name = F.lit(names)[F.col(_INDEX)].alias("column_name")
     return result.select(_INDEX, name, *result.columns[1:])

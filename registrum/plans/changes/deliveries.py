@@ -1,7 +1,7 @@
 """Merge and compare a later CSV delivery with the stored snapshot.
 
 Only well-formed lines that name a company count. A merge sets the others aside in the folder
-``rejected-<dataset>`` and stores its result in ``merged-<dataset>``.
+``rejected-<dataset>`` and stores its result as a new version of the register's table.
 """
 
 from collections.abc import Callable, Sequence
@@ -20,10 +20,10 @@ from registrum.datasets import (
     PARTNERS,
     PERSON,
 )
-from registrum.operators.cleaning import clean
 from registrum.operators.combining import greatest_per_key, labelled
 from registrum.operators.joins import lookup_join, null_safe_join
 from registrum.sinks.layouts import PARQUET
+from registrum.sinks.register import publish_version
 from registrum.sources.delivery import Delivery
 from registrum.sources.lines import LINE_ID
 from registrum.sources.records import validate
@@ -118,15 +118,16 @@ def _merge_and_store(
     delivery: Delivery, merge: Callable[[DataFrame, DataFrame], DataFrame], output_dir: str | None
 ) -> DataFrame:
     spark, dataset = delivery.spark, delivery.dataset
-    stored = clean(Register(spark, delivery.data_dir).raw(dataset), dataset)
+    register = Register(spark, delivery.data_dir)
     checked = validate(delivery.lines(), dataset, require_key=True)
 
-    def publish(rows: DataFrame, prefix: str) -> DataFrame:
-        return PARQUET.publish(rows, output_folder(spark, output_dir, f"{prefix}-{dataset.name}"))
+    def store_merged() -> DataFrame:
+        rows = merge(register.raw(dataset), checked.accepted)
+        return publish_version(rows, dataset, register, output_dir)
 
-    merged, _ = side_by_side(
-        spark,
-        lambda: publish(merge(stored, clean(checked.accepted, dataset)), "merged"),
-        lambda: publish(checked.rejected, "rejected"),
-    )
+    def set_aside() -> None:
+        folder = output_folder(spark, output_dir, f"rejected-{dataset.name}")
+        PARQUET.write(checked.rejected, folder)
+
+    merged, _ = side_by_side(spark, store_merged, set_aside)
     return merged

@@ -4,7 +4,6 @@ Changes may be resent and may arrive late. Every result here depends only on whi
 exist: an establishment's changes are ordered by when they happened, then by their number.
 """
 
-from collections.abc import Iterable
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,11 +19,10 @@ from registrum.datasets import (
     OPERATION,
     PUBLISHED_AT,
 )
-from registrum.operators.cleaning import clean
 from registrum.operators.combining import greatest_per_key, stacked
 from registrum.operators.joins import lookup_join
 from registrum.sinks.batched import BatchedTable
-from registrum.sinks.layouts import PARQUET
+from registrum.sinks.register import publish_version
 from registrum.sources.register import CHANGE_SCHEMA, Register
 from registrum.workspace import output_folder, store
 
@@ -45,25 +43,12 @@ def change_log(spark: SparkSession, folder: str, schema: StructType) -> BatchedT
 
 
 def apply_changes(snapshot: DataFrame, changes: DataFrame) -> DataFrame:
-    """The cleaned ``snapshot`` after ``changes``, with each changed row's ``last_change_id``."""
+    """The raw ``snapshot`` after ``changes``, with each changed row's ``last_change_id``."""
     keys = store(changes.select(*ESTABLISHMENT_KEY).distinct(), "changed-keys")
     untouched = lookup_join(snapshot, keys, ESTABLISHMENT_KEY, "left_anti")
     surviving = latest_changes(changes).where(F.col(OPERATION) != DELETE)
     changed = surviving.select(*ESTABLISHMENTS.columns, F.col(CHANGE_ID).alias("last_change_id"))
-    return stacked([untouched, clean(changed, ESTABLISHMENTS)])
-
-
-def update_table(snapshot: DataFrame, batches: Iterable[DataFrame], folder: str) -> DataFrame:
-    """Take in batches of the feed and store the up-to-date table in ``<folder>/table``.
-
-    Each batch goes into a ``change_log`` that stays in the folder from call to call, so taking
-    a batch again after a stop changes nothing. The large table is rewritten once per call.
-    """
-    log = change_log(snapshot.sparkSession, f"{folder}/change-log", CHANGE_SCHEMA)
-    for batch in batches:
-        log.add(batch, log.next_batch_id())
-    logged = log.entries(before=log.next_batch_id())
-    return PARQUET.publish(apply_changes(snapshot, logged), f"{folder}/table")
+    return stacked([untouched, changed])
 
 
 def publication_batches(changes: DataFrame, count: int) -> list[DataFrame]:
@@ -81,8 +66,14 @@ def publication_batches(changes: DataFrame, count: int) -> list[DataFrame]:
 def establishments_apply_changes(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, batches: int = 3
 ) -> DataFrame:
-    """Bring the stored establishment table up to date from the feed, batch by batch."""
+    """Bring the stored establishment table up to date from the feed, batch by batch.
+
+    Each batch goes into the folder ``change-log``, which stays from run to run, so taking a batch
+    again after a stop changes nothing. The large table is written once per run, as a new version.
+    """
     register = Register(spark, data_dir)
-    feed = publication_batches(register.changes, batches)
-    folder = output_folder(spark, output_dir, "current-establishments")
-    return update_table(register.establishments, feed, folder)
+    log = change_log(spark, output_folder(spark, output_dir, "change-log"), CHANGE_SCHEMA)
+    for batch in publication_batches(register.changes, batches):
+        log.add(batch, log.next_batch_id())
+    current = apply_changes(register.raw(ESTABLISHMENTS), log.entries(log.next_batch_id()))
+    return publish_version(current, ESTABLISHMENTS, register, output_dir)

@@ -20,25 +20,16 @@ from registrum.plans.quality.keys import current_records
 from registrum.sources.register import Register
 from registrum.workspace import store
 
+MICROSECONDS_PER_DAY = 24 * 3600 * 10**6
+
 
 def status_periods(changes: DataFrame) -> DataFrame:
     """The periods in which each establishment kept one status; the last has no ``valid_to``.
 
     Of changes at the same instant only the last counts. A delete is the status ``deleted``.
     """
-    status = F.when(F.col(OPERATION) == DELETE, "deleted").otherwise(F.col(STATUS))
-    # Inside a struct, a null status is a value like any other.
-    instants = changes.groupBy(*ESTABLISHMENT_KEY, F.col(CHANGED_AT).alias("valid_from")).agg(
-        F.max_by(F.struct(status.alias("status")), CHANGE_ID).alias("state")
-    )
-    has_long_history = bool(find_hot_keys(changes, ESTABLISHMENT_KEY))
-    return (
-        OrderedGroups.of(instants, ESTABLISHMENT_KEY, "valid_from", split=has_long_history)
-        .last_before("previous", F.col("state"))
-        .where(~F.col("state").eqNullSafe(F.col("previous")))
-        .first_after("valid_to", F.col("valid_from"))
-        .rows.select(*ESTABLISHMENT_KEY, "valid_from", "valid_to", "state.status")
-    )
+    periods = _period_starts(changes).first_after("valid_to", F.col("valid_from")).rows
+    return periods.select(*ESTABLISHMENT_KEY, "valid_from", "valid_to", "state.status")
 
 
 def establishment_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,8 +37,24 @@ def establishment_status_history(spark: SparkSession, data_dir: str) -> DataFram
     return status_periods(Register(spark, data_dir).changes)
 
 
+def establishment_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the moves from each status to each other one in the change feed.
+
+    ``mean_days`` is how long the feed had shown the earlier status before the move.
+    """
+    starts = _period_starts(Register(spark, data_dir).changes)
+    days = (F.unix_micros("valid_from") - F.unix_micros("since")) / MICROSECONDS_PER_DAY
+    move = (F.col("previous.status").alias("from_status"), F.col("state.status").alias("to_status"))
+    return (
+        starts.last_before("since", F.col("valid_from"))
+        .rows.dropna(subset=["since"])
+        .groupBy(*move)
+        .agg(F.count("*").alias("transitions"), F.avg(days).alias("mean_days"))
+    )
+
+
 def establishment_field_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count, for each field, the stored establishments in which the feed fills, clears or alters it.
+    """Count, for each field, the establishments in which the feed fills, clears or alters it.
 
     Run before the feed is applied, it shows a faulty export that would wipe a column. Each
     establishment's current record is compared, as raw text, with its last change unless that
@@ -59,3 +66,18 @@ def establishment_field_changes(spark: SparkSession, data_dir: str) -> DataFrame
     keys = after.select(*ESTABLISHMENT_KEY)
     before = lookup_join(register.raw(ESTABLISHMENTS), keys, ESTABLISHMENT_KEY, "left_semi")
     return column_differences(current_records(before), after.frame, ESTABLISHMENT_KEY)
+
+
+def _period_starts(changes: DataFrame) -> OrderedGroups:
+    """Each instant ``valid_from`` at which a ``state`` began, with the ``previous`` one."""
+    status = F.when(F.col(OPERATION) == DELETE, "deleted").otherwise(F.col(STATUS))
+    # Inside a struct, a null status is a value like any other.
+    instants = changes.groupBy(*ESTABLISHMENT_KEY, F.col(CHANGED_AT).alias("valid_from")).agg(
+        F.max_by(F.struct(status.alias("status")), CHANGE_ID).alias("state")
+    )
+    has_long_history = bool(find_hot_keys(changes, ESTABLISHMENT_KEY))
+    return (
+        OrderedGroups.of(instants, ESTABLISHMENT_KEY, "valid_from", split=has_long_history)
+        .last_before("previous", F.col("state"))
+        .where(~F.col("state").eqNullSafe(F.col("previous")))
+    )

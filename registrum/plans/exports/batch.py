@@ -24,13 +24,18 @@ log = logging.getLogger(__name__)
 
 
 def register_batch_run(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, single_files: bool = True
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    single_files: bool = True,
+    preview_rows: int = 0,
 ) -> DataFrame:
     """Load and clean the three CSV folders, write thirteen outputs and produce every report.
 
     Exports go to ``<output_dir>/<dataset>/<layout>`` and reports to ``<output_dir>/reports``,
-    replacing those of an earlier run. Returns, for each export, the number of rows found on
-    reading it back beside the number that was loaded.
+    replacing those of an earlier run; ``preview_rows`` of each report are printed. Returns, for
+    each export, the number of rows found on reading it back beside the number that was loaded.
     """
     output_dir = output_dir or scratch_folder(spark, "batch")
 
@@ -42,6 +47,10 @@ def register_batch_run(
     folder = f"{output_dir}/reports"
     concurrently(spark, lambda name: PARQUET.write(reports[name], f"{folder}/{name}"), reports)
     log.info("Wrote %d reports to %s", len(reports), folder)
+    if preview_rows:
+        for name, report in reports.items():
+            print(name)
+            report.show(preview_rows, truncate=False)
     return _reconciliation(exports)
 
 

@@ -17,6 +17,7 @@ from registrum.plans.reports.openings import add_total, yearly_openings
 from registrum.sinks.layouts import PARQUET, Layout
 from registrum.sources.delivery import Delivery
 from registrum.sources.records import multiline_records
+from registrum.sources.register import table_file
 from registrum.workspace import output_folder, scratch_folder
 
 log = logging.getLogger(__name__)
@@ -144,7 +145,8 @@ def register_initial_load(
     folder = output_dir or scratch_folder(spark, "register")
 
     def load(dataset: Dataset) -> None:
-        PARQUET.write(Delivery(spark, data_dir, dataset).raw(), f"{folder}/{dataset.name}.parquet")
+        rows = Delivery(spark, data_dir, dataset).raw()
+        PARQUET.write(rows, f"{folder}/{table_file(dataset.name)}")
 
     concurrently(spark, load, DATASETS)
     return register_row_counts(spark, folder)

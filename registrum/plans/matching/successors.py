@@ -69,23 +69,24 @@ def _sprawling_companies(offices: DataFrame, people: DataFrame) -> Stored:
 def _reopenings_involving(
     companies: Stored, offices: Stored, people: Stored, max_gap_days: int
 ) -> DataFrame:
-    """Match some companies by address and by person separately, and keep the pairs that do both."""
-    own_offices = lookup_join(offices, companies, [COMPANY], "left_semi")
-    as_closed = _reopenings(own_offices, offices.frame, ADDRESS, max_gap_days)
-    as_successor = _reopenings(offices.frame, own_offices, ADDRESS, max_gap_days)
-    nearby = as_closed.union(as_successor).groupBy(_PAIR).agg(F.min("gap_days").alias("gap_days"))
+    """Match each of some companies within its circle, the companies that share a person with it.
 
+    The circle takes the person's place in the join key, so offices and people never multiply.
+    """
     own_people = lookup_join(people, companies, [COMPANY], "left_semi")
-    met = tiled_join(own_people.withColumnRenamed(COMPANY, "own"), people, ["person"])
-    related = met.select("own", COMPANY).distinct()
-    either_way = related.union(related.select(COMPANY, "own")).toDF(*_PAIR)
-    return nearby.join(either_way, _PAIR, "left_semi")
+    met = tiled_join(own_people.withColumnRenamed(COMPANY, "circle"), people, ["person"])
+    circles = store(met.select("circle", COMPANY).distinct(), "circles")
+    members = store(tiled_join(offices, circles, [COMPANY]), "circle-offices").frame
+    centres = members.where(F.col("circle") == F.col(COMPANY))
+    on = ["circle", *ADDRESS]
+    as_closed = _reopenings(centres, members, on, max_gap_days)
+    return as_closed.union(_reopenings(members, centres, on, max_gap_days))
 
 
 def _reopenings(
     earlier: DataFrame, later: DataFrame, on: Sequence[str], max_gap_days: int
 ) -> DataFrame:
-    """Closures in ``earlier`` with the openings of other companies in ``later`` that soon follow."""
+    """Closures in ``earlier`` with other companies' openings in ``later`` that soon follow."""
 
     def period(day: str) -> Column:
         return F.floor(F.col(day) / (max_gap_days + 1))

@@ -41,18 +41,19 @@ def predict_early_closure(
     known at opening: legal form, size class, order of magnitude of the capital, and division.
     """
     register = Register(spark, data_dir)
-    offices = register.establishments.where(is_head_office() & ~in_or_after_year(START_DATE, opened_before))
-    outcomes = offices.select(
+    is_old_enough = ~in_or_after_year(START_DATE, opened_before)
+    outcomes = register.establishments.where(is_head_office() & is_old_enough).select(
         COMPANY,
         BRANCH,
         division(MAIN_ACTIVITY).alias("division"),
         F.coalesce(days_until_closing() <= EARLY_CLOSURE_DAYS, F.lit(False)).alias("closed_early"),
     )
-    traits = register.companies.select(COMPANY, LEGAL_FORM, SIZE_CLASS, _capital_band(1).alias("band"))
+    band = _capital_band(1).alias("band")
+    traits = register.companies.select(COMPANY, LEGAL_FORM, SIZE_CLASS, band)
     examples = store(tiled_join(outcomes, traits, [COMPANY]), "closure-examples").frame
 
-    predictors = [LEGAL_FORM, SIZE_CLASS, "band", "division"]
-    model = fit_on_categories(examples.where(~is_held_out()), predictors, "closed_early", fallback=False)
+    training, predictors = examples.where(~is_held_out()), [*traits.columns[1:], "division"]
+    model = fit_on_categories(training, predictors, "closed_early", fallback=False)
     probability = F.coalesce(F.try_element_at("chances", F.lit(True)), F.lit(0.0))
     scored = model.predict(examples.where(is_held_out()))
     return scored.select(COMPANY, BRANCH, "closed_early", probability.alias("probability"))
@@ -94,7 +95,8 @@ def classify_division_from_name(spark: SparkSession, data_dir: str) -> DataFrame
     )
     model = fit_on_words(examples.where(~is_held_out()), "words", "division", fallback="00")
     scored = model.predict(examples.where(is_held_out()))
-    return scored.select(COMPANY, TRADE_NAME, "division", F.col("predicted").alias("predicted_division"))
+    predicted = F.col("predicted").alias("predicted_division")
+    return scored.select(COMPANY, TRADE_NAME, "division", predicted)
 
 
 def _capital_band(bands_per_decade: int) -> Column:

@@ -5,9 +5,9 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from registrum.concurrency import concurrently
 from registrum.datasets import MAIN_ACTIVITY, MUNICIPALITY
 from registrum.functions.identifiers import division
-from registrum.concurrency import concurrently
 from registrum.sources.register import Register
 from registrum.workspace import store
 
@@ -43,9 +43,8 @@ def cluster_municipalities(
 
 def activity_profiles(establishments: DataFrame) -> DataFrame:
     """Each municipality's ``row_count`` and ``profile``, the share of its rows in each division."""
-    rows = establishments.select(MUNICIPALITY, division(MAIN_ACTIVITY).cast("int").alias("division"))
     counts = (
-        rows.groupBy(rows.columns)
+        establishments.groupBy(MUNICIPALITY, division(MAIN_ACTIVITY).cast("int").alias("division"))
         .count()
         .dropna()
         .groupBy(MUNICIPALITY)
@@ -64,13 +63,23 @@ def activity_profiles(establishments: DataFrame) -> DataFrame:
 def _best_model(points: DataFrame, kinds: int, seed: int) -> KMeansModel:
     """Of several starts, the one that uses the most clusters and then has the tightest.
 
-    Equal profiles enter once with a weight, so that a very common one is not drawn for every start.
+    Equal profiles enter once, with a weight, so that a common one is not drawn for every centre.
     """
     distinct = points.groupBy("profile").count().withColumn("features", array_to_vector("profile"))
 
     def fit(attempt: int) -> KMeansModel:
-        settings = {"k": kinds, "seed": seed + attempt, "maxIter": MAX_ITERATIONS, "tol": 1e-9}
-        return KMeans(weightCol="count", predictionCol="cluster_id", **settings).fit(distinct)
+        return KMeans(
+            k=kinds,
+            seed=seed + attempt,
+            # Among few points, each step is sure to find only one new centre.
+            initSteps=kinds - 1,
+            # The block solver fails if there are fewer points than centres.
+            solver="row",
+            maxIter=MAX_ITERATIONS,
+            tol=1e-9,
+            weightCol="count",
+            predictionCol="cluster_id",
+        ).fit(distinct)
 
     def shortcomings(model: KMeansModel) -> tuple[int, float]:
         return model.summary.clusterSizes.count(0), model.summary.trainingCost

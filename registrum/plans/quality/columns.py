@@ -16,9 +16,8 @@ from registrum.sources.register import Register
 def register_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the rows of each dataset, as a number and with points between thousands."""
     counts = _per_dataset(Register(spark, data_dir), lambda rows, _: rows.groupBy().count())
-    return counts.select(
-        "dataset", F.col("count").alias("row_count"), thousands_text("count").alias("row_count_text")
-    )
+    text = thousands_text("count").alias("row_count_text")
+    return counts.select("dataset", F.col("count").alias("row_count"), text)
 
 
 def infer_column_types(spark: SparkSession, data_dir: str) -> DataFrame:

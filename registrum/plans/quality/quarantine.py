@@ -1,13 +1,17 @@
 """Strict validation of a CSV delivery."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from registrum.concurrency import concurrently
 from registrum.datasets import DATASETS, Dataset
+from registrum.functions.delimited import has_fields
+from registrum.functions.text import is_blank
 from registrum.operators.cleaning import clean
 from registrum.operators.combining import labelled
 from registrum.sinks.layouts import PARQUET
 from registrum.sources.delivery import Delivery
+from registrum.sources.lines import FILE, TEXT, is_csv_line
 from registrum.sources.records import validate
 from registrum.workspace import output_folder
 
@@ -30,3 +34,23 @@ def csv_line_quarantine(
         return dataset.name, PARQUET.publish(result.rejected, f"{quarantine_folder}/{dataset.name}")
 
     return labelled("dataset", dict(concurrently(spark, separate, DATASETS)))
+
+
+def delivery_file_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Account for the lines of every delivered file: blank, accepted or rejected.
+
+    One damaged file stands out here, and can be asked for again before anything is loaded.
+    """
+
+    def manifest(dataset: Dataset) -> tuple[str, DataFrame]:
+        lines = Delivery(spark, data_dir, dataset).lines().where(is_csv_line())
+        blank = F.count_if(is_blank(TEXT))
+        accepted = F.count_if(has_fields(TEXT, len(dataset.columns)))
+        return dataset.name, lines.groupBy(FILE).agg(
+            F.count("*").alias("lines"),
+            blank.alias("blank_lines"),
+            accepted.alias("accepted_lines"),
+            (F.count("*") - blank - accepted).alias("rejected_lines"),
+        )
+
+    return labelled("dataset", dict(concurrently(spark, manifest, DATASETS)))

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from registrum.datasets import CAPITAL, COMPANY, LEGAL_FORM, MAIN_ACTIVITY, SIZE_CLASS
+from registrum.datasets import CAPITAL, COMPANIES, COMPANY, LEGAL_FORM, MAIN_ACTIVITY, SIZE_CLASS
+from registrum.functions.conversions import to_amount, to_exact_amount
 from registrum.functions.identifiers import division
 from registrum.operators.distribution import concentration, ranked
 from registrum.operators.sketches import for_sketching
@@ -57,3 +58,24 @@ def approx_capital_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.count(CAPITAL).alias("capital_count"), *quantiles)
         .where(F.col("capital_count") > 0)
     )
+
+
+def exact_capital_by_size_class(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add up each size class's share capital to the cent, with the amounts that cleaning loses.
+
+    ``recovered`` are capitals such as ``1.000,50``, which the other reports treat as missing.
+    """
+    capital = F.col("capital")
+    recovered = F.when(to_amount(CAPITAL).isNull(), capital)
+    return (
+        Register(spark, data_dir)
+        .raw(COMPANIES)
+        .withColumn("capital", to_exact_amount(CAPITAL))
+        .groupBy(SIZE_CLASS)
+        .agg(
+            F.count(capital).alias("capital_count"),
+            F.sum(capital).alias("total_capital"),
+            F.count(recovered).alias("recovered_count"),
+            F.sum(recovered).alias("recovered_capital"),
+        )
+    )

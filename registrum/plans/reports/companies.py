@@ -50,14 +50,18 @@ def companies_capital_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     return capital_listing(Register(spark, data_dir).companies)
 
 
-def companies_capital_equal_50(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the companies whose share capital is exactly 50."""
-    return with_capital(Register(spark, data_dir).companies)
+def companies_capital_equal_50(
+    spark: SparkSession, data_dir: str, *, amount: float = CAPITAL_SOUGHT
+) -> DataFrame:
+    """Find the companies whose share capital is exactly 50, or another given amount."""
+    return with_capital(Register(spark, data_dir).companies, amount)
 
 
-def companies_named_restaurant(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the companies with RESTAURANTE in their name."""
-    return named_with(Register(spark, data_dir).companies)
+def companies_named_restaurant(
+    spark: SparkSession, data_dir: str, *, word: str = WORD_SOUGHT
+) -> DataFrame:
+    """Find the companies with RESTAURANTE, or another given word, in their name."""
+    return named_with(Register(spark, data_dir).companies, word)
 
 
 def capital_by_size_class(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,5 +82,5 @@ def stratified_company_sample(
     A company on record with several classes belongs to the smallest.
     """
     companies = keyed(Register(spark, data_dir).companies)
-    population = companies.groupBy(COMPANY).agg(F.min(SIZE_CLASS).alias(SIZE_CLASS))
-    return stratified_sample(store(population, "population").frame, COMPANY, SIZE_CLASS, share, seed)
+    classes = companies.groupBy(COMPANY).agg(F.min(SIZE_CLASS).alias(SIZE_CLASS))
+    return stratified_sample(store(classes, "population").frame, COMPANY, SIZE_CLASS, share, seed)

@@ -29,10 +29,10 @@ def opened_since(establishments: DataFrame, first_year: int = FIRST_YEAR) -> Dat
 def yearly_openings(
     establishments: DataFrame, companies: DataFrame, first_year: int = FIRST_YEAR
 ) -> DataFrame:
-    """The number of openings per year from ``first_year`` on, in order."""
+    """The number of openings per year from ``first_year`` on."""
     recent = opened_since(establishments, first_year)
     pairs = count_pairs(recent, companies, [F.year(START_DATE).alias(OPENING_YEAR)])
-    return pairs.groupBy(OPENING_YEAR).agg(F.sum("pairs").alias(OPENINGS)).orderBy(OPENING_YEAR)
+    return pairs.groupBy(OPENING_YEAR).agg(F.sum("pairs").alias(OPENINGS))
 
 
 def add_total(openings: DataFrame) -> DataFrame:
@@ -40,15 +40,21 @@ def add_total(openings: DataFrame) -> DataFrame:
     return with_grand_total(openings, OPENING_YEAR, OPENINGS)
 
 
-def openings_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
+def openings_per_year(
+    spark: SparkSession, data_dir: str, *, first_year: int = FIRST_YEAR
+) -> DataFrame:
     """Count the establishments of known companies opened in each year since 2010."""
     register = Register(spark, data_dir)
-    return yearly_openings(register.establishments, register.companies)
+    openings = yearly_openings(register.establishments, register.companies, first_year)
+    return openings.orderBy(OPENING_YEAR)
 
 
-def openings_with_total(spark: SparkSession, data_dir: str) -> DataFrame:
+def openings_with_total(
+    spark: SparkSession, data_dir: str, *, first_year: int = FIRST_YEAR
+) -> DataFrame:
     """Report the yearly openings since 2010 with a total row."""
-    return add_total(openings_per_year(spark, data_dir))
+    register = Register(spark, data_dir)
+    return add_total(yearly_openings(register.establishments, register.companies, first_year))
 
 
 def openings_by_state_and_size_with_totals(

@@ -81,14 +81,18 @@ def partners_sorted_by_entry(spark: SparkSession, data_dir: str) -> DataFrame:
     return numbered(listing, _latest_first(), "list_position")
 
 
-def partners_name_prefix_suffix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the partners whose name starts with LORENA and ends with DIAS."""
-    return named_between(Register(spark, data_dir).partners)
+def partners_name_prefix_suffix(
+    spark: SparkSession, data_dir: str, *, prefix: str = PREFIX_SOUGHT, suffix: str = SUFFIX_SOUGHT
+) -> DataFrame:
+    """Find partners by how their name starts and ends, LORENA and DIAS by default."""
+    return named_between(Register(spark, data_dir).partners, prefix, suffix)
 
 
-def partners_per_entry_year(spark: SparkSession, data_dir: str) -> DataFrame:
+def partners_per_entry_year(
+    spark: SparkSession, data_dir: str, *, first_year: int = FIRST_YEAR
+) -> DataFrame:
     """Count the partners who joined a company in each year since 2010."""
-    return entries_per_year(Register(spark, data_dir).partners)
+    return entries_per_year(Register(spark, data_dir).partners, first_year)
 
 
 def partner_age_by_size_class(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,8 @@ def read_folder(spark: SparkSession, folder: str, dataset: Dataset, **options: s
     """One text row per line that is not blank, in a single splittable scan.
 
     The load is lenient: extra fields are dropped, missing or empty ones are null, and a quote
-    that is never closed ends with its line.
+    that is never closed ends with its line. Quotes that text follows, as in ``"O" BOM``, and a lone
+    one in a line's last field are kept as text.
     """
     if not has_csv_files(spark, folder):
         return no_rows(spark, dataset.raw_schema)

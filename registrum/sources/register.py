@@ -34,6 +34,11 @@ BATCH_BYTES_SETTING = "spark.registrum.bytesPerBatch"
 DEFAULT_BATCH_BYTES = 64 * 1024**3
 
 
+def table_file(name: str) -> str:
+    """What a table's file, or folder of files, is called within a register."""
+    return f"{name}.parquet"
+
+
 def batch_limit(spark: SparkSession) -> dict[str, str]:
     """The file stream option that has a backlog worked off in micro-batches of bounded size."""
     return {"maxBytesPerTrigger": spark.conf.get(BATCH_BYTES_SETTING, str(DEFAULT_BATCH_BYTES))}
@@ -93,9 +98,9 @@ class Register:
         return self._watch(CHANGE_FEED, CHANGE_SCHEMA)
 
     def _read(self, name: str, schema: StructType | str) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(f"{self.folder}/{name}.parquet")
+        return self.spark.read.schema(schema).parquet(f"{self.folder}/{table_file(name)}")
 
     def _watch(self, name: str, schema: StructType) -> DataFrame:
         reader = self.spark.readStream.schema(schema).options(**batch_limit(self.spark))
         # A file stream takes a folder or a pattern; the braces let a one-file table through.
-        return reader.parquet(f"{self.folder}/{{{name}.parquet}}")
+        return reader.parquet(f"{self.folder}/{{{table_file(name)}}}")
