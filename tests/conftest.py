@@ -19,6 +19,8 @@ def spark(tmp_path_factory):
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.sql.artifact.isolation.enabled", "false")
+        .config("spark.driver.memory", "4g")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         .getOrCreate()
@@ -80,3 +82,13 @@ def as_if_large(monkeypatch, configure):
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     configure("spark.sql.shuffle.partitions", "5")
+
+
+@pytest.fixture(params=["sample", "awkward", "empty"])
+def any_register(request, sample):
+    """Each kind of register in turn; the awkward one is treated as if it were large."""
+    if request.param == "sample":
+        return sample("sf0.01")
+    if request.param == "awkward":
+        request.getfixturevalue("as_if_large")
+    return request.getfixturevalue(f"{request.param}_dir")

@@ -8,6 +8,8 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
+from registrum.catalog import Job, cross_check_sql
+
 
 def run_sql(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows of DuckDB SQL over the Parquet tables in a folder."""
@@ -49,6 +51,11 @@ def assert_matches_sql(actual: DataFrame, data_dir: str, sql: str) -> None:
     assert_same_rows(actual, expected)
 
 
+def assert_matches_job_sql(actual: DataFrame, data_dir: str, job: Job) -> None:
+    """The result is what the job's cross-check SQL gives."""
+    assert_matches_sql(actual, data_dir, cross_check_sql(job))
+
+
 def _same(got, wanted) -> bool:
     if isinstance(got, float) and isinstance(wanted, float):
         return math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-12)

@@ -1,6 +1,7 @@
 """Build small registers. All names, documents, contacts and damaged text here are made up."""
 
 import random
+from collections import defaultdict
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
@@ -48,6 +49,25 @@ def write_register(folder: Path, **tables: list[dict]) -> str:
     return str(folder)
 
 
+def write_files(folder: Path, files: dict[str, list[str]], encoding: str = "utf-8") -> str:
+    """Write a delivery given as the lines of each file."""
+    folder.mkdir(parents=True, exist_ok=True)
+    for name, lines in files.items():
+        (folder / name).write_bytes("".join(f"{line}\n" for line in lines).encode(encoding))
+    return str(folder)
+
+
+def write_delivered_files(register: str, folder: Path) -> str:
+    """Write a register's archived deliveries as the folders of files that they stand for."""
+    for dataset in DATASETS:
+        files = defaultdict(list)
+        archive = pq.read_table(f"{register}/{dataset.name}_csv.parquet")
+        for line in archive.sort_by("linha_id").to_pylist():
+            files[line["arquivo"]].append(line["texto"])
+        write_files(folder / dataset.name, files)
+    return str(folder)
+
+
 def line_table(files: dict[str, list[str]]) -> list[dict]:
     """The archived form of a delivery given as the lines of each file."""
     lines = [(name, text) for name, texts in files.items() for text in texts]
@@ -78,7 +98,9 @@ def link(owner: int, owned: int) -> dict:
     }
 
 
-def change(change_id: int, operation: str, company: int, hour: float, delay: float = 0, **row) -> dict:
+def change(
+    change_id: int, operation: str, company: int, hour: float, delay: float = 0, **row
+) -> dict:
     """A change made ``hour`` hours into the feed and published ``delay`` hours later."""
     changed_at = FEED_START + timedelta(hours=hour)
     return {
@@ -110,7 +132,7 @@ _VALUES = {
     "natureza_juridica": ["2062", "2135", None],
     "capital_social_da_empresa": [
         *("0,00", "50", " 50,00 ", "000050,00", "50,01", "1000,00", "2500.75", "-100,00", "1e3"),
-        *("1.000,50", "N/D", "", None),
+        *("1.000,50", "R$ 500,00", "N/D", "", None),
     ],
     "porte_da_empresa": ["01", "01", "03", "05", "00", None],
     "cnpj_ordem": ["0001", "0001", "0002", "0003", "12345", "0123456789012345678", "1", None],
@@ -118,7 +140,10 @@ _VALUES = {
     "identificador_matriz_filial": ["1", "2", "2", None],
     "situacao_cadastral": ["02", "02", "08", "08", "04", "2", None],
     "cnae_fiscal_principal": _ACTIVITIES,
-    "cnae_fiscal_secundaria": [None, "", "4711301", "5611201, 0111301,,5611201", "x,47113011,4711302 ,"],
+    "cnae_fiscal_secundaria": [
+        *("4711301", "5611201, 0111301,,5611201"),
+        *("x,47113011,4711302 ,", "", None),
+    ],
     "logradouro": ["DAS FLORES", " das flores ", "DAS FLORES", "", None],
     "numero": ["1", "1 ", "s/n", None],
     "complemento": [None, None, None, "SALA 2\nFUNDOS", 'A"\n\n  \n";B', "\n"],
@@ -128,10 +153,14 @@ _VALUES = {
     "ddd_1": ["11", "", None],
     "telefone_1": ["00000000", "99999999999", None],
     "fax": ["99999999999999999999", "-1", None],
-    "correio_eletronico": [" A@B.example ", "a@b.example", "a b@c.example", "a.b@c", "a@@b.c", " ", None],
+    "correio_eletronico": [
+        *(" A@B.example ", "a@b.example"),
+        *("a b@c.example", "a.b@c", "a@@b.c", " ", None),
+    ],
     "pais": ["105", "249", None],
     "nome_do_socio_ou_razao_social": [
-        *("LORENA DIAS", "LORENA DIAS", "LORENA DIAS", "Lorena Días", "LORENA DIAS ", "LORENAMIDIAS"),
+        *("LORENA DIAS", "LORENA DIAS", "LORENA DIAS"),
+        *("Lorena Días", "LORENA DIAS ", "LORENAMIDIAS"),
         *("JOÃO", "JOÃO", "ANA", "BIA", "CAIO", "???", "!!", "", None),
     ],
     "cnpj_ou_cpf_do_socio": ["***111111**", "***111111**", "***222222**", "0", None],

@@ -4,6 +4,7 @@ import random
 import re
 import unicodedata
 from datetime import date
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -30,6 +31,14 @@ def test_amounts(check, configure, ansi):
     check(conversions.to_amount, good | dict.fromkeys(bad))
 
 
+def test_exact_amounts(check):
+    good = {"1.000,50": "1000.5", "1.000": "1000", "2500.75": "2500.75", " R$ -5,1 ": "-5.1"}
+    good["9.007.199.254.740.993,01"] = "9007199254740993.01"
+    bad = ["1.00,50", "0.500", "1,234", "1e3", "9" * 17, "R$", "N/D", "", None]
+    exact = {raw: Decimal(amount) for raw, amount in good.items()}
+    check(conversions.to_exact_amount, exact | dict.fromkeys(bad))
+
+
 @pytest.mark.parametrize("policy", ["CORRECTED", "EXCEPTION", "LEGACY"])
 def test_dates(check, configure, policy):
     configure("spark.sql.legacy.timeParserPolicy", policy)
@@ -61,8 +70,11 @@ def test_check_digits_of_any_length(check):
 
     chance = random.Random(1)
     numbers = ["".join(chance.choices("0123456789", k=chance.randint(1, 40))) for _ in range(900)]
-    cases = {each: digit(each) + digit(each + digit(each)) for each in [*numbers, "9" * 18, "9" * 19]}
+    numbers += ["9" * 18, "9" * 19]
+    cases = {each: digit(each) + digit(each + digit(each)) for each in numbers}
     check(identifiers.check_digits, cases | {"112223330001": "81", None: None})
+    short = {each: digits if len(each) <= 18 else None for each, digits in cases.items()}
+    check(identifiers.short_check_digits, short)
 
 
 def test_company_of_a_registration_number(check):
@@ -74,8 +86,8 @@ def test_letters_only_agrees_with_unicode_decomposition(check):
     characters = (chr(code) for code in range(0x20, 0x30000))
     assigned = "".join(each for each in characters if unicodedata.category(each)[0] != "C")
     names = [assigned[start : start + 500] for start in range(0, len(assigned), 500)]
-    cases = {name: re.sub("[^A-Z]", "", unicodedata.normalize("NFD", name.upper())) for name in names}
-    check(text.letters_only, cases)
+    decomposed = {name: unicodedata.normalize("NFD", name.upper()) for name in names}
+    check(text.letters_only, {name: re.sub("[^A-Z]", "", decomposed[name]) for name in names})
 
 
 def test_tidy_name_touches_only_plain_spaces_and_case(check):

@@ -22,20 +22,29 @@ def chain(name, length, closed=False):
 
 def tangle(name, nodes, edges):
     chance = random.Random(name)
-    return sorted({(f"{name}{chance.randrange(nodes)}", f"{name}{chance.randrange(nodes)}") for _ in range(edges)})
+    ends = [f"{name}{chance.randrange(nodes)}" for _ in range(2 * edges)]
+    return sorted(set(zip(ends[::2], ends[1::2])))
 
 
 def hub(spokes):
-    return [(f"above{n}", "hub") for n in range(spokes)] + [("hub", f"below{n}") for n in range(spokes)]
+    inwards = [(f"above{index}", "hub") for index in range(spokes)]
+    return inwards + [("hub", f"below{index}") for index in range(spokes)]
 
 
 RINGS_IN_A_ROW = [
     *chain("p", 3, closed=True),
     *chain("q", 4, closed=True),
     *chain("s", 2, closed=True),
-    *[("p001", "between"), ("between", "q002"), ("q000", "s001"), ("s000", "s000"), ("self", "self")],
+    *[("p001", "between"), ("between", "q002"), ("q000", "s001")],
+    *[("s000", "s000"), ("self", "self")],
+]
+MIXED = [
+    *chain("c", 70),
+    *chain("r", 33, closed=True),
+    *RINGS_IN_A_ROW,
+    *tangle("t", 80, 95),
+    *tangle("u", 25, 60),
 ]
-MIXED = [*chain("c", 70), *chain("r", 33, closed=True), *RINGS_IN_A_ROW, *tangle("t", 80, 95), *tangle("u", 25, 60)]
 WITH_HUB = [*hub(30), ("below3", "above4"), ("below5", "end")]
 
 
@@ -83,23 +92,35 @@ def test_components(spark, edges):
 
 def test_rings(spark, edges):
     below = {node: reach(edges, [dst for src, dst in edges if src == node]) for node, _ in edges}
-    mutual = {node: [other for other in found if node in below.get(other, ())] for node, found in below.items()}
+    mutual = {
+        node: [other for other in found if node in below.get(other, ())]
+        for node, found in below.items()
+    }
     expected = [(node, min(ring), len(ring)) for node, ring in mutual.items() if ring]
     assert_same_rows(rings(frame(spark, edges)), expected)
 
 
 def test_distances(spark, edges):
-    starts = {"x": ["c000", "c040", "r005", "above1", "alone"], None: [src for src, _ in edges[::9]]}
+    starts = {
+        "x": ["c000", "c040", "r005", "above1", "alone"],
+        None: [src for src, _ in edges[::9]],
+    }
     seeds = [(node, label) for label, nodes in starts.items() for node in nodes]
-    found = distances(frame(spark, edges), spark.createDataFrame(seeds * 2, "node string, label string"))
-    expected = [(node, label, far) for label in starts for node, far in reach(edges, starts[label]).items()]
-    assert_same_rows(found, expected)
+    repeated_seeds = spark.createDataFrame(seeds * 2, "node string, label string")
+    expected = [
+        (node, label, far) for label in starts for node, far in reach(edges, starts[label]).items()
+    ]
+    assert_same_rows(distances(frame(spark, edges), repeated_seeds), expected)
 
 
 def test_long_chains_take_few_steps_and_hubs_add_no_edges(spark, monkeypatch):
-    sizes = []
-    shortcut = paths._shortcut
-    monkeypatch.setattr(paths, "_shortcut", lambda jumps: sizes.append(jumps.row_count) or shortcut(jumps))
+    sizes, shortcut = [], paths._shortcut
+
+    def recorded_shortcut(jumps):
+        sizes.append(jumps.row_count)
+        return shortcut(jumps)
+
+    monkeypatch.setattr(paths, "_shortcut", recorded_shortcut)
     edges = [*hub(200), ("below0", "c000"), *chain("c", 500)]
     seeds = spark.createDataFrame([("above0", "x")], "node string, label string")
     found = distances(frame(spark, edges), seeds).drop("label")

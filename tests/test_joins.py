@@ -17,7 +17,8 @@ def skewed(spark, name, count, seed):
     """A third of the rows have one key, many have none, and many are exact copies."""
     chance = random.Random(seed)
     keys = [chance.choice(["hot", None, str(chance.randrange(30))]) for _ in range(count)]
-    return spark.createDataFrame([(key, chance.randrange(5)) for key in keys], f"key string, {name} int")
+    rows = [(key, chance.randrange(5)) for key in keys]
+    return spark.createDataFrame(rows, f"key string, {name} int")
 
 
 def largest_task_share(rows):
@@ -56,7 +57,7 @@ def test_tiled_join_equals_plain_join(spark):
 
 @pytest.mark.usefixtures("as_if_large")
 def test_both_zeros_of_a_hot_floating_key_meet(spark):
-    left = spark.createDataFrame([(0.0, n) for n in range(50)] + [(-0.0, n) for n in range(50)], "key double, x int")
+    left = spark.createDataFrame(list(product([0.0, -0.0], range(50))), "key double, x int")
     right = spark.createDataFrame([(0.0, "zero")], "key double, y string")
     assert lookup_join(left, right, ["key"]).count() == 100
 
@@ -64,7 +65,8 @@ def test_both_zeros_of_a_hot_floating_key_meet(spark):
 @pytest.mark.usefixtures("shuffled_joins")
 @pytest.mark.parametrize("value", ["id", "0"], ids=["different rows", "copies"])
 def test_a_key_with_a_third_of_the_rows_is_spread(spark, value):
-    left = spark.range(1_500_000, numPartitions=24).selectExpr("if(id % 3 = 0, 0, id % 999) key", f"{value} x")
+    ids = spark.range(1_500_000, numPartitions=24)
+    left = ids.selectExpr("if(id % 3 = 0, 0, id % 999) key", f"{value} x")
     right = spark.range(999).withColumnRenamed("id", "key")
     assert largest_task_share(left.join(right, "key")) > 1 / 3
     assert largest_task_share(lookup_join(left, right, ["key"])) < 1 / 6

@@ -19,11 +19,13 @@ def columns_read(plan):
 def test_openings_read_two_columns_and_each_table_once(spark, sample, job):
     result = job(spark, sample("sf0.1"))
     assert executed_plan(result).count("FileScan") == 2
-    assert columns_read(executed_plan(result, "formatted")) == {"cnpj_basico", "data_de_inicio_atividade"}
+    read = columns_read(executed_plan(result, "formatted"))
+    assert read == {"cnpj_basico", "data_de_inicio_atividade"}
 
 
 def test_name_search_reaches_the_scan(spark, sample):
-    plan = executed_plan(partners.partners_name_prefix_suffix(spark, sample("sf0.001")), "formatted")
+    found = partners.partners_name_prefix_suffix(spark, sample("sf0.001"))
+    plan = executed_plan(found, "formatted")
     assert "StringStartsWith" in plan and "StringEndsWith" in plan
     assert columns_read(plan) == {"nome_do_socio_ou_razao_social"}
 
@@ -40,7 +42,8 @@ def test_top_rows_need_no_full_sort(spark, sample):
 
 
 def test_listings_do_not_shuffle(spark, sample):
-    assert "Exchange" not in executed_plan(companies.companies_named_restaurant(spark, sample("sf0.001")))
+    found = companies.companies_named_restaurant(spark, sample("sf0.001"))
+    assert "Exchange" not in executed_plan(found)
 
 
 def test_numbering_never_gathers_rows_in_one_task(spark, sample):

@@ -21,7 +21,8 @@ def edit_distance(a, b):
     return row[-1]
 
 
-def misspelled(chance, word):
+def misspelled(chance, words):
+    word = chance.choice(words)
     for _ in range(chance.randint(0, 3)):
         place = chance.randint(0, len(word))
         word = word[:place] + chance.choice(["", *"ABÉÃ🍕 "]) + word[place + chance.randint(0, 1) :]
@@ -29,11 +30,13 @@ def misspelled(chance, word):
 
 
 @pytest.mark.usefixtures("as_if_large")
-@pytest.mark.parametrize("stems", [["", "AB", "ABAB", "AAAAAA"], ["BAR DO ZÉ", "PADARIA SÃO JOÃO LTDA"]])
+@pytest.mark.parametrize(
+    "stems", [["", "AB", "ABAB", "AAAAAA"], ["BAR DO ZÉ", "PADARIA SÃO JOÃO LTDA"]]
+)
 def test_texts_within_two_edits(spark, stems):
     chance = random.Random(5)
     rows = [
-        (chance.choice("xxxy"), f"k{chance.randrange(300):03d}", misspelled(chance, chance.choice(stems)))
+        (chance.choice("xxxy"), f"k{chance.randrange(300):03d}", misspelled(chance, stems))
         for _ in range(260)
     ]
     found = defaultdict(list)
@@ -41,21 +44,25 @@ def test_texts_within_two_edits(spark, stems):
         if block == other_block and key != other_key and abs(len(text) - len(other)) <= 2:
             found[min(key, other_key), max(key, other_key)].append(edit_distance(text, other))
     expected = [(*pair, min(distances)) for pair, distances in found.items() if min(distances) <= 2]
-    table = spark.createDataFrame([*rows, ("x", None, "AB"), ("x", "k", None)], "b string, k string, t string")
+    incomplete = [("x", None, "AB"), ("x", "k", None)]
+    table = spark.createDataFrame(rows + incomplete, "b string, k string, t string")
     assert_same_rows(texts_within_two_edits(table, "b", "k", "t"), expected)
 
 
 def test_a_large_block_of_names_with_a_common_ending(spark):
     """Comparing all 40,000 names of this block would take 800 million edit distances."""
     stem = F.md5(F.least("id", F.lit(39_998)).cast("string")).substr(1, 16)
-    names = spark.range(40_000).select(F.lit("x").alias("b"), "id", F.concat(stem, F.lit(" COMERCIO E SERVICOS")).alias("t"))
+    name = F.concat(stem, F.lit(" COMERCIO E SERVICOS"))
+    names = spark.range(40_000).select(F.lit("x").alias("b"), "id", name.alias("t"))
     assert_same_rows(texts_within_two_edits(names, "b", "id", "t"), [(39_998, 39_999, 0)])
 
 
 @pytest.mark.usefixtures("as_if_large")
 def test_sets_sharing_two_members(spark):
     chance = random.Random(6)
-    rows = [(f"s{chance.randrange(70):02d}", f"m{int(chance.paretovariate(0.5))}") for _ in range(420)]
+    rows = [
+        (f"s{chance.randrange(70):02d}", f"m{int(chance.paretovariate(0.5))}") for _ in range(420)
+    ]
     sets = defaultdict(set)
     for key, member in rows:
         sets[key].add(member)

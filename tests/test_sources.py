@@ -13,18 +13,11 @@ from registrum.sources.delimited import name_columns, read_folder
 from registrum.sources.lines import LINE_SCHEMA, read_lines, unpack_lines
 from registrum.sources.records import multiline_records, validate
 from tests.crosscheck import assert_same_rows
-from tests.registers import line_table
+from tests.registers import line_table, write_files
 
 TRIPLES = Dataset("triples", ("a", "b", "c"))
 
 
-def write_files(folder, files, encoding="utf-8"):
-    folder.mkdir(exist_ok=True)
-    for name, lines in files.items():
-        (folder / name).write_bytes("".join(f"{line}\n" for line in lines).encode(encoding))
-    return str(folder)
-
-
 def padded(fields):
     return tuple(field or None for field in [*fields, "", "", ""][:3])
 
@@ -32,10 +25,11 @@ def padded(fields):
 def random_records(seed, count):
     """Well-formed records full of quotes, separators and line breaks, and their physical lines."""
     chance = random.Random(seed)
-    records = [
-        ["".join(chance.choices('ab é#\\";\n', k=chance.randint(0, 5))) for _ in range(chance.randint(2, 4))]
-        for _ in range(count)
-    ]
+
+    def field():
+        return "".join(chance.choices('ab é#\\";\n', k=chance.randint(0, 5)))
+
+    records = [[field() for _ in range(chance.randint(2, 4))] for _ in range(count)]
     buffer = io.StringIO()
     for record in records:
         quoting = chance.choice([csv.QUOTE_ALL, csv.QUOTE_MINIMAL])
@@ -47,7 +41,7 @@ def random_records(seed, count):
 def test_lenient_load(spark, tmp_path):
     files = {
         "one.csv": ['007;"ACME ""X""; \\";  ', "", "   ", "short", "1;2;3;4", '"";;""'],
-        "two.csv": ['1;"never closed;2', 'tail";"x";y'],
+        "two.csv": ['1;"never closed;2', 'tail";"x";y', '"O" BOM;2;"'],
         "two.csv.tmp": ["not;this;one"],
         "notes.txt": ["nor;this;one"],
     }
@@ -58,6 +52,7 @@ def test_lenient_load(spark, tmp_path):
         (None, None, None),
         ("1", "never closed;2", None),
         ('tail"', "x", "y"),
+        ('"O" BOM', "2", '"'),
     ]
     assert_same_rows(read_folder(spark, write_files(tmp_path, files), TRIPLES), expected)
 
@@ -72,7 +67,9 @@ def test_lenient_load_agrees_with_pythons_reader(spark, tmp_path):
 
 def test_other_encodings(spark, tmp_path):
     folder = write_files(tmp_path, {"old.csv": ["1;AÇAÍ;2"]}, encoding="latin-1")
-    assert_same_rows(read_folder(spark, folder, TRIPLES, encoding="ISO-8859-1"), [("1", "AÇAÍ", "2")])
+    rows = read_folder(spark, folder, TRIPLES, encoding="ISO-8859-1")
+    assert read_lines(spark, folder, "ISO-8859-1").first().texto == "1;AÇAÍ;2"
+    assert_same_rows(rows, [("1", "AÇAÍ", "2")])
 
 
 def test_missing_folder_is_an_error_but_an_empty_one_is_not(spark, tmp_path):
@@ -95,7 +92,8 @@ def test_naming_refuses_another_width(spark):
 
 def test_lines_keep_their_order_across_splits(spark, tmp_path, configure):
     configure("spark.sql.files.maxPartitionBytes", "1000")
-    files = {"a b+c.csv": [f"line {index}" if index % 9 else "" for index in range(900)], "b.csv": ["x"]}
+    many = [f"line {index}" if index % 9 else "" for index in range(900)]
+    files = {"a b+c.csv": many, "b.csv": ["x"]}
     lines = read_lines(spark, write_files(tmp_path, files)).orderBy("linha_id").collect()
     assert [(line.arquivo, line.texto) for line in lines] == [
         (name, text) for name, texts in files.items() for text in texts
@@ -106,7 +104,7 @@ def test_unpacked_lines_read_like_the_files(spark, tmp_path):
     files = {"x=1%41.csv": ["1;2;3", "", "4;5;6"], "y.csv": ["7"], "y.csv.tmp": ["8;8;8"]}
     folder = str(tmp_path / "unpacked")
     unpack_lines(spark.createDataFrame(line_table(files), LINE_SCHEMA), folder)
-    expected = [(name, text) for name, texts in files.items() if name[-4:] == ".csv" for text in texts]
+    expected = [(name, text) for name in files if name.endswith(".csv") for text in files[name]]
     assert_same_rows(read_lines(spark, folder).drop("linha_id"), expected)
 
 
@@ -133,7 +131,8 @@ def test_multiline_records_across_splits_and_chunks(spark, tmp_path, configure):
     configure("spark.sql.shuffle.partitions", "23")
     (first, first_lines), (second, second_lines) = random_records(2, 1500), random_records(3, 100)
     folder = write_files(tmp_path, {"a.csv": first_lines, "b.csv": second_lines})
-    assert_same_rows(multiline_records(read_lines(spark, folder), TRIPLES), map(padded, first + second))
+    records = multiline_records(read_lines(spark, folder), TRIPLES)
+    assert_same_rows(records, map(padded, first + second))
 
 
 @pytest.mark.usefixtures("as_if_large")
@@ -141,4 +140,5 @@ def test_an_unclosed_quote_ends_with_its_file(spark):
     filler = [f"x;{index}" for index in range(60)]
     files = {"a.csv": ["1;2;3", '4;"open', *filler], "b.csv": ["5;6;7"]}
     records = multiline_records(spark.createDataFrame(line_table(files), LINE_SCHEMA), TRIPLES)
-    assert_same_rows(records, [("1", "2", "3"), ("4", "\n".join(["open", *filler]), None), ("5", "6", "7")])
+    rest_of_file = "\n".join(["open", *filler])
+    assert_same_rows(records, [("1", "2", "3"), ("4", rest_of_file, None), ("5", "6", "7")])

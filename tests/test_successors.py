@@ -1,0 +1,56 @@
+"""Reopened companies. All people and addresses here are made up."""
+
+import random
+from datetime import date, timedelta
+
+import pytest
+
+from registrum.plans.matching import successors
+from registrum.plans.matching.successors import successor_companies
+from tests.crosscheck import assert_matches_job_sql, assert_same_rows
+from tests.registers import number, person
+
+
+def office(company, house, opened, closed=None):
+    """A head office, with its dates given in days."""
+
+    def raw(day):
+        return None if day is None else f"{date(2015, 1, 1) + timedelta(day):%Y%m%d}"
+
+    return {
+        "cnpj_basico": number(company),
+        "identificador_matriz_filial": "1",
+        "situacao_cadastral": "02" if closed is None else "08",
+        "data_situacao_cadastral": raw(closed),
+        "data_de_inicio_atividade": raw(opened),
+        "cep": "01000-000",
+        "logradouro": "DAS FLORES",
+        "numero": str(house),
+    }
+
+
+def test_the_gap_is_from_zero_to_a_year(spark, register_of):
+    gaps = {1: -1, 2: 0, 3: 365, 4: 366}
+    offices = [office(company, 1, opened=500 + gap) for company, gap in gaps.items()]
+    offices += [office(0, 1, opened=0, closed=500), office(5, 2, 501), office(6, 1, 501)]
+    partners = [person(company, "ANA") for company in range(6)] + [person(6, "BIA")]
+    found = successor_companies(spark, register_of(estabelecimentos=offices, socios=partners))
+    assert_same_rows(found, [(number(0), number(2), 0), (number(0), number(3), 365)])
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_companies_with_many_offices_and_many_people(spark, register_of, monkeypatch):
+    monkeypatch.setattr(successors, "SPRAWL", 4)
+    chance = random.Random(4)
+
+    def company():
+        return chance.randrange(chance.choice([4, 60]))
+
+    def day():
+        return chance.randrange(1500)
+
+    data_dir = register_of(
+        estabelecimentos=[office(company(), chance.randrange(9), day(), day()) for _ in range(200)],
+        socios=[person(company(), f"PERSON {chance.randrange(60)}") for _ in range(200)],
+    )
+    assert_matches_job_sql(successor_companies(spark, data_dir), data_dir, successor_companies)
