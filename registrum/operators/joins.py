@@ -107,6 +107,8 @@ def lookup_join(
         raise ValueError(f"A lookup join cannot keep unmatched right rows, as '{how}' would.")
     left, right = _frames_with_equal_key_types(rows, table, on)
     join = null_safe_join if nulls_match else DataFrame.join
+    if how == "left_anti" and isinstance(table, Stored) and not table.row_count:
+        return _keys_first(left, on)
     if fits_in_broadcast(table):
         return join(left, F.broadcast(right), list(on), how)
     hot = find_hot_keys(rows if skew_of is None else skew_of, on)
@@ -170,7 +172,11 @@ def null_safe_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: st
     aliases = {name: f"_right_{name}" for name in on}
     condition = [F.col(name).eqNullSafe(F.col(alias)) for name, alias in aliases.items()]
     joined = left.join(right.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
-    return joined.select(*on, *(name for name in joined.columns if name not in on))
+    return _keys_first(joined, on)
+
+
+def _keys_first(rows: DataFrame, on: Sequence[str]) -> DataFrame:
+    return rows.select(*on, *(name for name in rows.columns if name not in on))
 
 
 def _frame(table: Table) -> DataFrame:

@@ -44,11 +44,17 @@ class Classifier:
 
 
 def fit_on_categories(
-    examples: DataFrame, predictors: Sequence[str], label: str, *, fallback: object
+    examples: DataFrame,
+    predictors: Sequence[str],
+    label: str,
+    *,
+    fallback: object,
+    copies: str | None = None,
 ) -> Classifier:
     """Logistic regression on text predictors; a null predictor carries no evidence.
 
-    ``fallback`` is predicted if there are no examples.
+    ``fallback`` is predicted if there are no examples. A column of ``copies`` lets one row stand
+    for several examples.
     """
 
     def fit(counted: DataFrame, example_count: int) -> Model:
@@ -65,7 +71,8 @@ def fit_on_categories(
         regression.fit(hasher.transform(counted)).save(folder)
         return PipelineModel([hasher, LogisticRegressionModel.load(folder)])
 
-    return _fit(examples.select(*predictors, label), label, fit, fallback)
+    count = F.sum(copies or F.lit(1)).alias("count")
+    return _fit(examples.groupBy(*predictors, label).agg(count), label, fit, fallback)
 
 
 def fit_on_words(examples: DataFrame, words: str, label: str, *, fallback: object) -> Classifier:
@@ -89,18 +96,13 @@ def fit_on_words(examples: DataFrame, words: str, label: str, *, fallback: objec
         bayes = NaiveBayes(weightCol="count").fit(counter.transform(counted))
         return PipelineModel([counter, bayes])
 
-    return _fit(examples.select(words, label), label, fit, fallback)
+    return _fit(examples.groupBy(words, label).count(), label, fit, fallback)
 
 
 def _fit(
-    examples: DataFrame, label: str, fit: Callable[[DataFrame, int], Model], fallback: object
+    counts: DataFrame, label: str, fit: Callable[[DataFrame, int], Model], fallback: object
 ) -> Classifier:
-    counted = store(
-        examples.groupBy(examples.columns).count(),
-        "examples",
-        labels=F.collect_set(label),
-        examples=F.sum("count"),
-    )
+    counted = store(counts, "examples", labels=F.collect_set(label), examples=F.sum("count"))
     labels = sorted(counted.metrics["labels"]) or [fallback]
     if len(labels) == 1:
         return Classifier(labels, None)

@@ -16,17 +16,21 @@ SEGMENTS = 4
 DIRECT_COMPARISONS = 64
 
 
-def texts_within_two_edits(rows: DataFrame, block: str, key: str, text: str) -> DataFrame:
+def texts_within_two_edits(
+    rows: DataFrame, block: str, key: str, text: str, side: str | None = None
+) -> DataFrame:
     """Every two keys that have, in one block, texts at most two edits apart.
 
-    Returns ``key_a`` < ``key_b`` and their least ``distance``.
+    Returns ``key_a`` < ``key_b`` and their least ``distance``. With a ``side`` column, texts meet
+    only if their sides add up to zero: 0 meets 0, and 1 meets -1.
 
     In a large block each text is filed in a bucket by length, and probes the buckets of its own
     and the two next shorter lengths. Crowded buckets are split without losing a match: two edits
     touch at most two of four segments, so the other two must be equal. What is left of the texts
     is split again until no bucket is crowded, so a word that all names share does no harm.
     """
-    texts = store(rows.select(block, key, text).toDF("block", "key", "text").dropna(), "texts")
+    named = rows.select(block, key, text, side or F.lit(0)).toDF("block", "key", "text", "side")
+    texts = store(named.dropna(), "texts")
     sizes = texts.frame.groupBy("block").count()
     large = store(sizes.where(F.col("count") > DIRECT_COMPARISONS).select("block"), "large-blocks")
     candidates = _candidates_in_small_blocks(lookup_join(texts, large, ["block"], "left_anti"))
@@ -45,7 +49,8 @@ def texts_within_two_edits(rows: DataFrame, block: str, key: str, text: str) ->
 
 def _candidates_in_small_blocks(texts: DataFrame) -> DataFrame:
     others = texts.withColumnsRenamed({"key": "other_key", "text": "other_text"})
-    return texts.join(others, "block").where(F.col("key") < F.col("other_key")).drop("block")
+    met = texts.join(others.withColumn("side", -F.col("side")), ["block", "side"])
+    return met.where(F.col("key") < F.col("other_key")).drop("block", "side")
 
 
 def _candidates_in_buckets(texts: DataFrame) -> DataFrame:
@@ -78,8 +83,9 @@ def _first_buckets(texts: DataFrame) -> DataFrame:
     roles = [{"probes": False, "excess": 0}]
     roles += [{"probes": True, "excess": excess} for excess in range(MAX_EDITS + 1)]
     span = F.length("text") - F.col("excess")
+    filed_side = F.when(F.col("probes"), -F.col("side")).otherwise(F.col("side"))
     return texts.select("*", F.inline(_literal_rows(roles))).withColumns(
-        {"bucket": F.xxhash64("block", span), "span": span, "rest": F.col("text")}
+        {"bucket": F.xxhash64("block", filed_side, span), "span": span, "rest": F.col("text")}
     )
 
 

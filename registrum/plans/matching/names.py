@@ -14,11 +14,12 @@ from registrum.datasets import (
 )
 from registrum.functions.text import letters_only, postal_code, tidy_name
 from registrum.operators.combining import commonest
-from registrum.operators.joins import tiled_join
+from registrum.operators.joins import lookup_join, tiled_join
 from registrum.operators.similar_texts import texts_within_two_edits
 from registrum.plans.entities import individuals, is_head_office
+from registrum.plans.matching.circles import CIRCLE, circles, sprawling_companies
 from registrum.sources.register import Register
-from registrum.workspace import store
+from registrum.workspace import Stored, store
 
 
 def similar_company_names(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,13 +30,15 @@ def similar_company_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     register = Register(spark, data_dir)
     head_offices = register.establishments.where(is_head_office())
-    places = head_offices.select(COMPANY, postal_code(POSTAL_CODE).alias("place")).dropna()
-    names = register.companies.select(COMPANY, tidy_name(COMPANY_NAME).alias("name"))
-    distinct = side_by_side(
-        spark, lambda: store(places.distinct(), "places"), lambda: store(names.distinct(), "names")
+    codes = head_offices.select(COMPANY, postal_code(POSTAL_CODE).alias("place")).dropna()
+    spellings = register.companies.select(COMPANY, tidy_name(COMPANY_NAME).alias("name"))
+    places, names = side_by_side(
+        spark,
+        lambda: store(codes.distinct(), "places"),
+        lambda: store(spellings.distinct(), "names"),
     )
-    located = tiled_join(*distinct, [COMPANY])
-    pairs = texts_within_two_edits(located, block="place", key=COMPANY, text="name")
+    located = tiled_join(_meeting_places(places, names), names, [COMPANY])
+    pairs = texts_within_two_edits(located, block="place", key=COMPANY, text="name", side="side")
     return pairs.toDF("cnpj_a", "cnpj_b", "distance")
 
 
@@ -55,3 +58,14 @@ def partner_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         .where((F.col("spellings") > 1) & (F.col("name_key") != ""))
     )
+
+
+def _meeting_places(places: Stored, names: Stored) -> DataFrame:
+    """Where each company's names are compared: in its postal codes, and with a circle's centre."""
+    sprawling = sprawling_companies(places, names)
+    ordinary = lookup_join(places, sprawling, [COMPANY], "left_anti").withColumn("side", F.lit(0))
+    if not sprawling.row_count:
+        return ordinary
+    place = F.concat(F.lit("circle of "), CIRCLE)
+    side = F.when(F.col(CIRCLE) == F.col(COMPANY), 1).otherwise(-1)
+    return ordinary.union(circles(sprawling, places, "place").frame.select(COMPANY, place, side))

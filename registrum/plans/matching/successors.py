@@ -16,12 +16,10 @@ from registrum.plans.entities import (
     is_head_office,
     seats,
 )
+from registrum.plans.matching.circles import CIRCLE, circles, sprawling_companies
 from registrum.sources.register import Register
 from registrum.workspace import Stored, store
 
-# A company's offices are combined with its people unless it has more than this many of each.
-SPRAWL = 32
-
 _PAIR = ["closed_cnpj", "successor_cnpj"]
 
 
@@ -46,12 +44,13 @@ def successor_companies(
         lambda: _shared_between_companies(head_offices, ADDRESS),
         lambda: _shared_between_companies(seats(register.partners), ["person"]),
     )
-    sprawling = _sprawling_companies(offices.frame, people.frame)
+    sprawling = sprawling_companies(offices, people)
     compact_offices = lookup_join(offices, sprawling, [COMPANY], "left_anti")
     presence = store(tiled_join(compact_offices, people, [COMPANY]), "presence").frame
     found = _reopenings(presence, presence, [*ADDRESS, "person"], max_gap_days)
     if sprawling.row_count:
-        found = found.union(_reopenings_involving(sprawling, offices, people, max_gap_days))
+        members = tiled_join(offices, circles(sprawling, people, "person"), [COMPANY])
+        found = found.union(_reopenings_in_circles(store(members, "members").frame, max_gap_days))
     return found.groupBy(_PAIR).agg(F.min("gap_days").alias("gap_days"))
 
 
@@ -59,26 +58,8 @@ def _shared_between_companies(rows: DataFrame, trait: Sequence[str]) -> Stored:
     return store(candidate_groups(rows, trait, has_several_companies()).distinct(), "shared")
 
 
-def _sprawling_companies(offices: DataFrame, people: DataFrame) -> Stored:
-    def with_many(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(COMPANY).count().where(F.col("count") > SPRAWL).select(COMPANY)
-
-    return store(with_many(offices).join(with_many(people), COMPANY), "sprawling")
-
-
-def _reopenings_involving(
-    companies: Stored, offices: Stored, people: Stored, max_gap_days: int
-) -> DataFrame:
-    """Match each of some companies within its circle, the companies that share a person with it.
-
-    The circle takes the person's place in the join key, so offices and people never multiply.
-    """
-    own_people = lookup_join(people, companies, [COMPANY], "left_semi")
-    met = tiled_join(own_people.withColumnRenamed(COMPANY, "circle"), people, ["person"])
-    circles = store(met.select("circle", COMPANY).distinct(), "circles")
-    members = store(tiled_join(offices, circles, [COMPANY]), "circle-offices").frame
-    centres = members.where(F.col("circle") == F.col(COMPANY))
-    on = ["circle", *ADDRESS]
+def _reopenings_in_circles(members: DataFrame, max_gap_days: int) -> DataFrame:
+    centres, on = members.where(F.col(CIRCLE) == F.col(COMPANY)), [CIRCLE, *ADDRESS]
     as_closed = _reopenings(centres, members, on, max_gap_days)
     return as_closed.union(_reopenings(members, centres, on, max_gap_days))
 

@@ -17,9 +17,8 @@ from registrum.functions.conversions import in_or_after_year
 from registrum.functions.identifiers import division
 from registrum.operators.joins import tiled_join
 from registrum.operators.learning import fit_on_categories, fit_on_words
-from registrum.plans.entities import days_until_closing, is_head_office, keyed
+from registrum.plans.entities import count_pairs, days_until_closing, is_head_office, keyed
 from registrum.sources.register import Register
-from registrum.workspace import store
 
 # Micro, small and other companies; any other code means that the class was not stated.
 STATED_SIZE_CLASSES = ("01", "03", "05")
@@ -50,12 +49,15 @@ def predict_early_closure(
     )
     band = _capital_band(1).alias("band")
     traits = register.companies.select(COMPANY, LEGAL_FORM, SIZE_CLASS, band)
-    examples = store(tiled_join(outcomes, traits, [COMPANY]), "closure-examples").frame
+    training = count_pairs(
+        outcomes.where(~is_held_out()), traits, ["division", "closed_early"], traits.columns[1:]
+    )
+    predictors = [*traits.columns[1:], "division"]
+    model = fit_on_categories(training, predictors, "closed_early", fallback=False, copies="pairs")
 
-    training, predictors = examples.where(~is_held_out()), [*traits.columns[1:], "division"]
-    model = fit_on_categories(training, predictors, "closed_early", fallback=False)
+    held_out = tiled_join(outcomes.where(is_held_out()), traits.where(is_held_out()), [COMPANY])
+    scored = model.predict(held_out)
     probability = F.coalesce(F.try_element_at("chances", F.lit(True)), F.lit(0.0))
-    scored = model.predict(examples.where(is_held_out()))
     return scored.select(COMPANY, BRANCH, "closed_early", probability.alias("probability"))
 
 

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from registrum.datasets import COMPANY
+from registrum.operators.joins import find_hot_keys
 from registrum.plans.reports.companies import CAPITAL_SOUGHT
 from registrum.plans.reports.establishments import log_joined_schema
-from registrum.plans.reports.openings import FIRST_YEAR, OPENING_YEAR
+from registrum.plans.reports.openings import FIRST_YEAR, OPENING_YEAR, yearly_openings
 from registrum.sources.register import Register
 
 # The view names that users' SQL relies on.
@@ -15,6 +16,9 @@ OPENINGS_VIEW = "df_frequencia_view"
 
 PREVIEW_ROWS = 3
 
+# With more records of one company than this, the joined view is too large to count row by row.
+MANY_RECORDS = 500
+
 COMPANIES_PREVIEW = f"SELECT * FROM {COMPANIES_VIEW} LIMIT {PREVIEW_ROWS}"
 
 COMPANIES_WITH_CAPITAL = (
@@ -84,7 +88,7 @@ def sql_mean_capital_by_size_class(spark: SparkSession, data_dir: str) -> DataFr
 
 def sql_openings_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, in SQL over the joined view, the openings in each year since 2010."""
-    return _ask_about_openings(Register(spark, data_dir), YEARLY_OPENINGS)
+    return _ask_about_openings(Register(spark, data_dir), f"SELECT * FROM {OPENINGS_VIEW}")
 
 
 def sql_openings_with_total(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,6 +102,11 @@ def _ask_about_companies(register: Register, question: str) -> DataFrame:
 
 
 def _ask_about_openings(register: Register, question: str) -> DataFrame:
-    publish_joined_view(register.establishments, register.companies)
-    publish_openings_view(register.spark.sql(YEARLY_OPENINGS))
+    establishments, companies = register.establishments, register.companies
+    publish_joined_view(establishments, companies)
+    if find_hot_keys(companies, [COMPANY], MANY_RECORDS):
+        # In the joined view each record repeats all its company's branches, so multiply counts.
+        publish_openings_view(yearly_openings(establishments, companies))
+    else:
+        publish_openings_view(register.spark.sql(YEARLY_OPENINGS))
     return register.spark.sql(question)

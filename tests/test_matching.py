@@ -1,11 +1,12 @@
-"""Reopened companies. All people and addresses here are made up."""
+"""Reopened and doubly registered companies. All people, names and addresses here are made up."""
 
 import random
 from datetime import date, timedelta
 
 import pytest
 
-from registrum.plans.matching import successors
+from registrum.plans.matching import circles
+from registrum.plans.matching.names import similar_company_names
 from registrum.plans.matching.successors import successor_companies
 from tests.crosscheck import assert_matches_job_sql, assert_same_rows
 from tests.registers import number, person
@@ -40,7 +41,7 @@ def test_the_gap_is_from_zero_to_a_year(spark, register_of):
 
 @pytest.mark.usefixtures("as_if_large")
 def test_companies_with_many_offices_and_many_people(spark, register_of, monkeypatch):
-    monkeypatch.setattr(successors, "SPRAWL", 4)
+    monkeypatch.setattr(circles, "SPRAWL", 4)
     chance = random.Random(4)
 
     def company():
@@ -54,3 +55,26 @@ def test_companies_with_many_offices_and_many_people(spark, register_of, monkeyp
         socios=[person(company(), f"PERSON {chance.randrange(60)}") for _ in range(200)],
     )
     assert_matches_job_sql(successor_companies(spark, data_dir), data_dir, successor_companies)
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_companies_with_many_names_in_many_places(spark, register_of, monkeypatch):
+    monkeypatch.setattr(circles, "SPRAWL", 4)
+    chance = random.Random(5)
+
+    def company():
+        return {"cnpj_basico": number(chance.randrange(chance.choice([4, 90, 90])))}
+
+    def record():
+        name = "BAR " + "".join(chance.choices("ABCD", k=chance.randint(5, 7)))
+        return {**company(), "razao_social_nome_empresarial": name}
+
+    def head_office():
+        postal_code = number(chance.randrange(50))
+        return {**company(), "identificador_matriz_filial": "1", "cep": postal_code}
+
+    data_dir = register_of(
+        empresas=[record() for _ in range(200)],
+        estabelecimentos=[head_office() for _ in range(150)],
+    )
+    assert_matches_job_sql(similar_company_names(spark, data_dir), data_dir, similar_company_names)

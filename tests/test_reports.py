@@ -64,6 +64,13 @@ def test_views_stay_open_to_further_questions(spark, awkward_dir):
     assert yearly == rows_of(openings.openings_per_year(spark, awkward_dir))
 
 
+@pytest.mark.parametrize("job", [openings.openings_with_total, views.sql_openings_with_total])
+def test_a_key_that_is_hot_on_both_sides_is_multiplied_not_paired(spark, register_of, job):
+    branch = {"cnpj_basico": "1", "data_de_inicio_atividade": "20200101"}
+    data_dir = register_of(empresas=[branch] * 300_000, estabelecimentos=[branch] * 300_000)
+    assert rows_of(job(spark, data_dir)) == [("2020", 9 * 10**10), ("Total", 9 * 10**10)]
+
+
 def test_searches_take_other_values(spark, register_of):
     # These names are made up.
     data_dir = register_of(
