@@ -1,19 +1,21 @@
-"""Command line: list the jobs, or run one and show or save its result."""
+"""Command line: run a job or some SQL, and show or save the result."""
 
 import argparse
 import inspect
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from registrum.catalog import Job, all_jobs
+from registrum.plans.reports.views import publish_views
+from registrum.sources.register import Register
 from registrum.workspace import clear_scratch
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Entry point of ``python -m registrum``."""
-    jobs = all_jobs()
+    jobs = {"sql": _answer_sql, **all_jobs()}
     options = vars(_parser(jobs).parse_args(arguments))
     name, settings, rows_to_show, result_dir = map(options.pop, ("job", "conf", "show", "save"))
     logging.basicConfig(format="%(asctime)s %(message)s")
@@ -30,6 +32,12 @@ def main(arguments: Sequence[str] | None = None) -> None:
         clear_scratch(spark)
 
 
+def _answer_sql(spark: SparkSession, data_dir: str, *, query: str = "SHOW VIEWS") -> DataFrame:
+    """Answer your own SQL over the register's views, which are listed if there is no query."""
+    publish_views(Register(spark, data_dir))
+    return spark.sql(query)
+
+
 def _parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("registrum", description="Jobs on a company register.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")

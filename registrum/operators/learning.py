@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from registrum.workspace import scratch_folder, store
 
 HASHED_FEATURES = 2**12
+ITERATIONS = 20
 VOCABULARY_SIZE = 2**15
 MIN_WORD_COUNT = 3
 
@@ -44,17 +45,11 @@ class Classifier:
 
 
 def fit_on_categories(
-    examples: DataFrame,
-    predictors: Sequence[str],
-    label: str,
-    *,
-    fallback: object,
-    copies: str | None = None,
+    examples: DataFrame, predictors: Sequence[str], label: str, *, fallback: object
 ) -> Classifier:
     """Logistic regression on text predictors; a null predictor carries no evidence.
 
-    ``fallback`` is predicted if there are no examples. A column of ``copies`` lets one row stand
-    for several examples.
+    ``fallback`` is predicted if there are no examples.
     """
 
     def fit(counted: DataFrame, example_count: int) -> Model:
@@ -63,7 +58,7 @@ def fit_on_categories(
         )
         # The penalty is worth a couple of examples, so it only tames categories that are rare.
         regression = LogisticRegression(
-            weightCol="count", regParam=2 / example_count, standardization=False, tol=1e-4
+            weightCol="count", regParam=2 / example_count, standardization=False, maxIter=ITERATIONS
         )
         # Saved and loaded again, the model sheds its training summary, which holds the session
         # and so cannot always be sent to executors.
@@ -71,8 +66,7 @@ def fit_on_categories(
         regression.fit(hasher.transform(counted)).save(folder)
         return PipelineModel([hasher, LogisticRegressionModel.load(folder)])
 
-    count = F.sum(copies or F.lit(1)).alias("count")
-    return _fit(examples.groupBy(*predictors, label).agg(count), label, fit, fallback)
+    return _fit(examples.groupBy(*predictors, label).count(), label, fit, fallback)
 
 
 def fit_on_words(examples: DataFrame, words: str, label: str, *, fallback: object) -> Classifier:

@@ -17,7 +17,7 @@ from registrum.functions.conversions import in_or_after_year
 from registrum.functions.identifiers import division
 from registrum.operators.joins import tiled_join
 from registrum.operators.learning import fit_on_categories, fit_on_words
-from registrum.plans.entities import count_pairs, days_until_closing, is_head_office, keyed
+from registrum.plans.entities import days_until_closing, is_head_office, keyed
 from registrum.sources.register import Register
 
 # Micro, small and other companies; any other code means that the class was not stated.
@@ -31,6 +31,11 @@ def is_held_out() -> Column:
     return F.substring(COMPANY, -1, 1).isin("0", "1")
 
 
+def training_rows(rows: DataFrame, *columns: str) -> DataFrame:
+    """The given columns of the companies that are not held out. Copies of a row teach only once."""
+    return rows.where(~is_held_out()).select(COMPANY, *columns).distinct()
+
+
 def predict_early_closure(
     spark: SparkSession, data_dir: str, *, opened_before: int = 2022
 ) -> DataFrame:
@@ -49,11 +54,12 @@ def predict_early_closure(
     )
     band = _capital_band(1).alias("band")
     traits = register.companies.select(COMPANY, LEGAL_FORM, SIZE_CLASS, band)
-    training = count_pairs(
-        outcomes.where(~is_held_out()), traits, ["division", "closed_early"], traits.columns[1:]
-    )
     predictors = [*traits.columns[1:], "division"]
-    model = fit_on_categories(training, predictors, "closed_early", fallback=False, copies="pairs")
+    # A company has few distinct outcomes and few distinct traits, however many rows it has.
+    training = training_rows(outcomes, "division", "closed_early").join(
+        training_rows(traits, *traits.columns[1:]), COMPANY
+    )
+    model = fit_on_categories(training, predictors, "closed_early", fallback=False)
 
     held_out = tiled_join(outcomes.where(is_held_out()), traits.where(is_held_out()), [COMPANY])
     scored = model.predict(held_out)
@@ -74,11 +80,9 @@ def impute_size_class(spark: SparkSession, data_dir: str) -> DataFrame:
     }
     companies = keyed(Register(spark, data_dir).companies).withColumns(predictors)
     is_stated = F.coalesce(F.col(SIZE_CLASS).isin(*STATED_SIZE_CLASSES), F.lit(False))
-    is_example = is_stated & ~is_held_out()
-    model = fit_on_categories(
-        companies.where(is_example), list(predictors), SIZE_CLASS, fallback=STATED_SIZE_CLASSES[0]
-    )
-    return model.predict(companies.where(~is_example)).select(
+    training = training_rows(companies.where(is_stated), *predictors, SIZE_CLASS)
+    model = fit_on_categories(training, [*predictors], SIZE_CLASS, fallback=STATED_SIZE_CLASSES[0])
+    return model.predict(companies.where(~is_stated | is_held_out())).select(
         COMPANY,
         F.when(is_stated, "held_out").otherwise("missing").alias("subset"),
         SIZE_CLASS,
@@ -95,7 +99,8 @@ def classify_division_from_name(spark: SparkSession, data_dir: str) -> DataFrame
         .dropna()
         .withColumn("words", F.regexp_extract_all(F.upper(TRADE_NAME), F.lit(r"([\p{L}\p{M}]++)")))
     )
-    model = fit_on_words(examples.where(~is_held_out()), "words", "division", fallback="00")
+    training = training_rows(examples, "words", "division")
+    model = fit_on_words(training, "words", "division", fallback="00")
     scored = model.predict(examples.where(is_held_out()))
     predicted = F.col("predicted").alias("predicted_division")
     return scored.select(COMPANY, TRADE_NAME, "division", predicted)

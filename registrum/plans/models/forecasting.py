@@ -1,7 +1,7 @@
 """Forecast openings."""
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from registrum.datasets import START_DATE, STATE
@@ -15,6 +15,9 @@ YEARLY_DISCOUNT = 0.85
 # A trend is not trusted to more than double or halve the openings in a year.
 MAX_GROWTH = 2.0
 
+# Beyond this many times a state's usual month, openings are a one-off, such as a bulk entry.
+SURGE = 4
+
 
 def forecast_monthly_openings(
     spark: SparkSession, data_dir: str, *, first_year: int = FIRST_YEAR, year: int = 2024
@@ -28,7 +31,7 @@ def forecast_monthly_openings(
     calendar = (F.year(START_DATE).alias("year"), F.month(START_DATE).alias("month"))
     counts = establishments.groupBy(STATE, *calendar).count()
     monthly = store(counts.where(F.col("year").between(first_year, year)), "monthly-openings").frame
-    history = monthly.where(F.col("year") < year)
+    history = _without_surges(monthly.where(F.col("year") < year))
 
     national = np.zeros((year - first_year, 12))
     # One row per calendar month.
@@ -53,6 +56,13 @@ def forecast_monthly_openings(
     )
 
 
+def _without_surges(monthly: DataFrame) -> DataFrame:
+    """Level off months far above their year's sixth busiest; months without a row count as 0."""
+    counts = F.collect_list("count").over(Window.partitionBy(STATE, "year"))
+    usual = F.coalesce(F.get(F.sort_array(counts, asc=False), 5), F.lit(0))
+    return monthly.withColumn("count", F.least("count", SURGE * (usual + 1)))
+
+
 def _monthly_factors(national: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """Next year's openings in each month for one weighted opening of the past."""
     years_ago = np.arange(len(national), 0, -1)

@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from registrum.datasets import COMPANY
+from registrum.datasets import COMPANY, DATASETS
+from registrum.operators.cleaning import clean
 from registrum.operators.joins import find_hot_keys
 from registrum.plans.reports.companies import CAPITAL_SOUGHT
 from registrum.plans.reports.establishments import log_joined_schema
@@ -71,6 +72,15 @@ def publish_openings_view(yearly_counts: DataFrame) -> None:
     view.createOrReplaceTempView(OPENINGS_VIEW)
 
 
+def publish_views(register: Register) -> None:
+    """Offer all three views, and each cleaned dataset under its own name. Nothing is read yet."""
+    for dataset in DATASETS:
+        clean(register.raw(dataset), dataset).createOrReplaceTempView(dataset.name)
+    publish_company_view(register.companies)
+    publish_joined_view(register.establishments, register.companies)
+    publish_openings_view(register.spark.sql(YEARLY_OPENINGS))
+
+
 def sql_companies_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Offer the cleaned companies to SQL users and preview three rows."""
     return _ask_about_companies(Register(spark, data_dir), COMPANIES_PREVIEW)

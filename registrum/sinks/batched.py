@@ -36,8 +36,8 @@ class BatchedTable:
             raise ValueError(f"{self.folder} expects batch {expected}, not batch {batch_id}.")
         rows = rows.to(self.schema)
         if batch_id % self.period == 0:
-            rows = rows.union(self.entries(before=batch_id))
-        PARQUET.write(self.merge(rows), self._folder_of(batch_id))
+            rows = self.merge(rows.union(self.entries(before=batch_id)))
+        PARQUET.write(rows, self._folder_of(batch_id))
         filesystem.touch(self.spark, f"{self._folder_of(batch_id)}/{_MARKER}{batch_id}")
 
     def read(self) -> DataFrame:

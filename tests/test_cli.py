@@ -22,6 +22,16 @@ def test_a_job_takes_its_options_and_saves_its_result(spark, register_of, tmp_pa
     assert "2015" in capsys.readouterr().out
 
 
+def test_own_sql_sees_the_cleaned_tables(spark, register_of, tmp_path):
+    data_dir = register_of(
+        empresas=[{"cnpj_basico": "01", "capital_social_da_empresa": "1,25"}],
+        socios=[{"cnpj_basico": "01"}] * 2,
+    )
+    query = "SELECT sum(capital_social_da_empresa) FROM df_empresas_view NATURAL JOIN socios"
+    main(["sql", data_dir, "--query", query, f"--save={tmp_path}/out"])
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/out"), [(2.5,)])
+
+
 def test_a_job_that_publishes_needs_a_folder(empty_dir, capsys):
     with pytest.raises(SystemExit):
         main(["company_profile", empty_dir])

@@ -99,10 +99,15 @@ def test_names_mostly_give_the_right_division(spark, sample, scale, least):
     assert (scored.division == scored.predicted_division).mean() >= least
 
 
-def test_held_out_names_teach_nothing_and_spelling_does_not_matter(spark, register_of):
-    # These trade names are made up. Companies 10 and 11 are held out.
-    offices = [(2, "PADARIA SOL", "10"), (3, "OFICINA SOL", "45"), (11, "PADARIA", "99")] * 5
-    offices += [(10, "  padaria ", "99"), (10, "Oficina", "99")]
+def test_held_out_names_copies_and_spelling_do_not_sway_a_prediction(spark, register_of):
+    # These trade names are made up. Companies that end in 0 or 1 are held out.
+    names = [(2, "PADARIA SOL", "10"), (3, "OFICINA SOL", "45"), (1, "PADARIA", "99")]
+    offices = [
+        (10 * step + last_digit, name, division)
+        for step in range(5)
+        for last_digit, name, division in names
+    ]
+    offices += [(10, "  padaria ", "99"), (10, "Oficina", "99"), *[(4, "OFICINA", "77")] * 500]
     rows = [
         {
             "cnpj_basico": number(company),
@@ -173,3 +178,10 @@ def test_forecast_does_not_see_the_year_it_forecasts(spark, register_of):
 
     past = ["20210301", "20220301", "20220401", "20231231"]
     assert_same_rows(forecast(past + ["20240101", "20250101"] * 9), rows_of(forecast(past)))
+
+
+def test_a_bulk_entry_barely_moves_the_forecast(spark, register_of):
+    steady = [f"{year}{month:02d}01" for year in range(2010, 2024) for month in range(1, 13)] * 10
+    rows = [{"uf": "SP", "data_de_inicio_atividade": day} for day in steady + ["20190501"] * 900]
+    forecast = forecast_monthly_openings(spark, register_of(estabelecimentos=rows)).toPandas()
+    assert forecast.forecast.sum() == pytest.approx(120, rel=0.05)
