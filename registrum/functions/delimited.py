@@ -14,6 +14,9 @@ from registrum.functions.text import matches
 # Semicolons between fields, double quotes around them, and a doubled quote for a literal one.
 DIALECT = {"sep": ";", "quote": '"', "escape": '"'}
 
+# When it skips unused columns, Spark's parser can lose its place after an empty quoted field.
+CSV_OPTIONS = {**DIALECT, "columnPruning": "false"}
+
 _FIELD = '(?:"[^"]*+(?:""[^"]*+)*+"|[^";]*+)'
 
 

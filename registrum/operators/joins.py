@@ -46,11 +46,11 @@ class HotKeys:
     def scatter(self, rows: DataFrame, name: str, spread_by: Sequence[str] | None) -> DataFrame:
         """Put each row into one slice of its key.
 
-        The input partition separates exact copies. Neither it nor the values depend on row
-        order, so a task that is run again after a failure makes the same choices.
+        Exact copies are dealt out by their input partition. Neither it nor the values depend on
+        row order, so a task that is run again after a failure makes the same choices.
         """
         values = [column for column in rows.columns if spread_by is None or column in spread_by]
-        choice = F.xxhash64(F.spark_partition_id(), *values)
+        choice = F.hash(*values).cast("long") + F.spark_partition_id()
         return self._add(rows, name, F.pmod(choice, self._slice_count()))
 
     def replicate(self, rows: DataFrame, name: str) -> DataFrame:
@@ -76,7 +76,7 @@ def find_hot_keys(rows: Table, on: Sequence[str], slice_rows: int | None = None)
     wanted = F.ceil(F.col("count") / (SAMPLE_FRACTION * slice_rows))
     found = (
         frame.select(*on)
-        .sample(SAMPLE_FRACTION, seed=0)
+        .sample(fraction=SAMPLE_FRACTION, seed=0)
         .groupBy(F.xxhash64(*on).alias(_KEY_HASH))
         .count()
         .where(wanted > 1)

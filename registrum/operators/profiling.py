@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField
 
 from registrum.functions.text import if_matching, is_blank, matches
-from registrum.operators.combining import commonest, stacked
+from registrum.operators.combining import commonest, labelled, stacked
 from registrum.operators.sketches import for_sketching
 
 # A quartile is off by at most one position in this many.
@@ -114,6 +114,36 @@ def column_differences(before: DataFrame, after: DataFrame, key: Sequence[str])
     ).drop(_INDEX)
 
 
+def distribution_shifts(before: DataFrame, after: DataFrame) -> DataFrame:
+    """For each text column: how its mix of values, null included, differs between two tables.
+
+    ``shift`` is the share of rows that would have to change for the mixes to be equal (total
+    variation distance), null if a table is empty. ``new_values`` occur only ``after``.
+    """
+    is_new = F.col("version") == "new"
+    counts = (
+        labelled("version", {"old": _cells(before), "new": _cells(after.select(before.columns))})
+        .groupBy(_INDEX, "value")
+        .agg(F.count_if(~is_new).alias("old"), F.count_if(is_new).alias("new"))
+    )
+    totals = counts.groupBy(_INDEX).sum("old", "new").toDF(_INDEX, "all_old", "all_new")
+    gap = F.abs(F.try_divide("old", "all_old") - F.try_divide("new", "all_new"))
+    return _per_column(
+        # One total per column.
+        counts.join(F.broadcast(totals), _INDEX),
+        before.columns,
+        (F.sum(gap) / 2).alias("shift"),
+        F.count_if(F.col("old") == 0).alias("new_values"),
+    ).drop(_INDEX)
+
+
+def fingerprint(rows: DataFrame) -> tuple:
+    """The row count and a checksum, which depend on neither the order nor the files of the rows."""
+    # A hash passes over nulls, so their places are hashed too.
+    row_hash = F.xxhash64(*rows.columns, *map(F.isnull, rows.columns))
+    return tuple(rows.agg(F.count("*"), F.sum(row_hash.cast("decimal(28, 0)"))).first())
+
+
 def _type_rung(value: Column, is_digits: Column) -> Column:
     """The place in ``TYPE_LADDER`` of the narrowest type for a value, the common cases first."""
     rung = TYPE_LADDER.index

@@ -29,18 +29,23 @@ def register_batch_run(
     *,
     output_dir: str | None = None,
     single_files: bool = True,
+    verify: bool = False,
     preview_rows: int = 0,
 ) -> DataFrame:
     """Load and clean the three CSV folders, write thirteen outputs and produce every report.
 
     Exports go to ``<output_dir>/<dataset>/<layout>`` and reports to ``<output_dir>/reports``,
-    replacing those of an earlier run; ``preview_rows`` of each report are printed. Returns, for
-    each export, the number of rows found on reading it back beside the number that was loaded.
+    replacing those of an earlier run. With ``verify`` the exports' checksums must agree, and
+    ``preview_rows`` of each report are printed. Returns, for each export, the number of rows
+    found on reading it back beside the number that was loaded.
     """
     output_dir = output_dir or scratch_folder(spark, "batch")
 
     def publish(dataset: Dataset) -> Export:
-        return export_delivery(Delivery(spark, data_dir, dataset), output_dir, single_files)
+        published = export_delivery(Delivery(spark, data_dir, dataset), output_dir, single_files)
+        if verify:
+            published.verify()
+        return published
 
     exports = concurrently(spark, publish, DATASETS)
     reports = standard_reports(*(published.read() for published in exports))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from registrum.concurrency import concurrently
 from registrum.datasets import COMPANIES, DATASETS, ESTABLISHMENTS, PARTNERS, SIZE_CLASS, Dataset
 from registrum.operators.cleaning import clean
-from registrum.operators.profiling import with_inferred_types
+from registrum.operators.profiling import fingerprint, with_inferred_types
 from registrum.plans.quality.columns import register_row_counts
 from registrum.plans.reports.establishments import log_joined_schema
 from registrum.plans.reports.openings import add_total, yearly_openings
@@ -49,6 +49,13 @@ class Export:
         """The rows of one output."""
         return self.layouts[layout].read(self.spark, f"{self.folder}/{layout}", self.dataset.schema)
 
+    def verify(self) -> None:
+        """Read every output in full, and fail unless all of them hold the same rows."""
+        prints = concurrently(self.spark, lambda name: fingerprint(self.read(name)), self.layouts)
+        found = dict(zip(self.layouts, prints))
+        if differing := [name for name in found if found[name] != found[PARQUET_PARTS]]:
+            raise OSError(f"In {self.folder}, {PARQUET_PARTS} differs from {', '.join(differing)}.")
+
 
 def standard_layouts(dataset: Dataset, *, single_files: bool = True) -> dict[str, Layout]:
     """A dataset's outputs by folder name. Leave out the single files when the data is large."""

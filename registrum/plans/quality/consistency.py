@@ -1,10 +1,22 @@
-"""Contradictions between a company's establishments and its partners."""
+"""Contradictions between the register's companies, establishments and partners."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from registrum.datasets import BRANCH, COMPANY, ENTRY_DATE, START_DATE, STATUS_DATE
-from registrum.plans.entities import is_head_office, keyed
+from registrum.datasets import (
+    BRANCH,
+    COMPANY,
+    CORPORATE_PARTNER,
+    ENTRY_DATE,
+    PARTNER_DOCUMENT,
+    PARTNER_KIND,
+    START_DATE,
+    STATUS_DATE,
+)
+from registrum.functions.identifiers import company_of_number
+from registrum.operators.combining import stacked
+from registrum.operators.joins import lookup_join
+from registrum.plans.entities import is_active, is_head_office, keyed
 from registrum.sources.register import Register
 
 
@@ -30,3 +42,29 @@ def company_consistency_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         .where("applies")
         .drop("applies")
     )
+
+
+def ownership_link_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flag corporate partners that are malformed, the company itself, unknown or not trading.
+
+    These are the links at which a trace of ownership breaks off or deserves a second look. Each
+    is reported once, with the first ``issue`` that applies.
+    """
+    register = Register(spark, data_dir)
+    corporate = keyed(register.partners).where(F.col(PARTNER_KIND) == CORPORATE_PARTNER)
+    owner = company_of_number(PARTNER_DOCUMENT).alias("owner")
+    known = register.companies.select(COMPANY, F.lit(1).alias("known"))
+    trading = register.establishments.where(is_active()).select(COMPANY, F.lit(1).alias("trading"))
+    owners = stacked([known, trading]).groupBy(COMPANY).max().toDF("owner", "known", "trading")
+    issue = (
+        F.when(F.isnull("owner"), "malformed_number")
+        .when(F.col("owner") == F.col(COMPANY), "owns_itself")
+        .when(F.isnull("known"), "unknown_owner")
+        .when(F.isnull("trading"), "owner_not_trading")
+    )
+    return (
+        lookup_join(corporate.select(COMPANY, PARTNER_DOCUMENT, owner), owners, ["owner"], "left")
+        .select(COMPANY, PARTNER_DOCUMENT, issue.alias("issue"))
+        .dropna(subset=["issue"])
+        .distinct()
+    )

@@ -6,12 +6,12 @@ from typing import Literal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from registrum.functions.delimited import DIALECT
+from registrum.functions.delimited import CSV_OPTIONS
 
 # Spark's CSV writer trims values unless told otherwise.
 _FORMAT_OPTIONS = {
     "csv": {
-        **DIALECT,
+        **CSV_OPTIONS,
         "header": True,
         "lineSep": "\n",
         "ignoreLeadingWhiteSpace": False,

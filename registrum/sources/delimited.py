@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from registrum import filesystem
 from registrum.datasets import Dataset
-from registrum.functions.delimited import DIALECT
+from registrum.functions.delimited import CSV_OPTIONS
 from registrum.operators.combining import no_rows
 
 
@@ -20,7 +20,7 @@ def read_folder(spark: SparkSession, folder: str, dataset: Dataset, **options: s
     """
     if not has_csv_files(spark, folder):
         return no_rows(spark, dataset.raw_schema)
-    reader = spark.read.schema(dataset.raw_schema).options(**DIALECT, **options)
+    reader = spark.read.schema(dataset.raw_schema).options(**CSV_OPTIONS, **options)
     return reader.csv(csv_files(folder))
 
 
@@ -28,7 +28,7 @@ def watch_folder(
     spark: SparkSession, folder: str, dataset: Dataset, **options: str | int
 ) -> DataFrame:
     """The rows of ``read_folder`` as a stream that picks up files as they arrive."""
-    reader = spark.readStream.schema(dataset.raw_schema).options(**DIALECT, **options)
+    reader = spark.readStream.schema(dataset.raw_schema).options(**CSV_OPTIONS, **options)
     return reader.csv(csv_files(folder))
 
 

@@ -6,8 +6,8 @@ from contextlib import ExitStack, contextmanager
 import pytest
 from pyspark.sql import SparkSession
 
-from registrum.operators import joins, similar_texts
 from tests.registers import write_awkward_register, write_register
+from tests.scale import treat_as_large
 
 
 @pytest.fixture(scope="session")
@@ -74,14 +74,7 @@ def configure(spark):
 @pytest.fixture
 def as_if_large(monkeypatch, configure):
     """Send a few rows down the paths meant for many: salted, chunked and never broadcast."""
-    monkeypatch.setattr(joins, "SLICE_ROWS", 12)
-    monkeypatch.setattr(joins, "TILE_ROWS", 12)
-    monkeypatch.setattr(joins, "SAMPLE_FRACTION", 1.0)
-    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
-    monkeypatch.setattr(similar_texts, "DIRECT_COMPARISONS", 6)
-    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
-    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    configure("spark.sql.shuffle.partitions", "5")
+    treat_as_large(monkeypatch, configure)
 
 
 @pytest.fixture(params=["sample", "awkward", "empty"])

@@ -1,25 +1,41 @@
 """Every job that SQL can state gives DuckDB's answer, on ordinary, awkward and empty tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from registrum.catalog import all_jobs, cross_check_sql
-from tests.crosscheck import assert_matches_sql
+from tests.crosscheck import assert_matches_job_sql
+from tests.scale import treat_as_large
 
 JOBS = {name: job for name, job in all_jobs().items() if cross_check_sql(job)}
 
-pytestmark = pytest.mark.parametrize("job", JOBS.values(), ids=JOBS)
 
+@pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
+def comparisons(request, spark, sample, awkward_dir, empty_dir):
+    """The finished comparison of each selected job on one register.
 
-def test_sample_register(spark, sample, job):
-    data_dir = sample("sf0.001")
-    assert_matches_sql(job(spark, data_dir), data_dir, cross_check_sql(job))
+    On so few rows a job keeps about one core busy, so they run side by side, each in a session of
+    its own. The awkward register is treated as large, and read far from UTC.
+    """
+    folders = {"sample": sample("sf0.001"), "awkward": awkward_dir, "empty": empty_dir}
+    data_dir, settings = folders[request.param], {}
+    cases = (item.callspec.params for item in request.session.items if item.path == request.path)
+    selected = [case["job"] for case in cases if case["comparisons"] == request.param]
 
+    def compare(job):
+        session = spark.newSession()
+        for key, value in settings.items():
+            session.conf.set(key, value)
+        assert_matches_job_sql(job(session, data_dir), data_dir, job)
 
-@pytest.mark.usefixtures("as_if_large")
-def test_awkward_register(spark, awkward_dir, configure, job):
-    configure("spark.sql.session.timeZone", "America/Sao_Paulo")
-    assert_matches_sql(job(spark, awkward_dir), awkward_dir, cross_check_sql(job))
+    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(6) as pool:
+        if request.param == "awkward":
+            treat_as_large(patch, settings.setdefault)
+            settings["spark.sql.session.timeZone"] = "America/Sao_Paulo"
+        return {job: pool.submit(compare, job) for job in selected}
 
 
-def test_empty_register(spark, empty_dir, job):
-    assert_matches_sql(job(spark, empty_dir), empty_dir, cross_check_sql(job))
+@pytest.mark.parametrize("job", JOBS.values(), ids=JOBS)
+def test_job_gives_the_answer_of_its_sql(comparisons, job):
+    comparisons[job].result()

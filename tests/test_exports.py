@@ -63,6 +63,16 @@ def test_a_new_export_leaves_nothing_of_the_earlier_one(spark, tmp_path, configu
     }
 
 
+def test_verification_notices_a_value_in_the_wrong_column(spark, tmp_path):
+    rows = spark.createDataFrame([("1", "A", *[None] * 5)] * 2, COMPANIES.schema)
+    published = loading.export(rows, COMPANIES, str(tmp_path), {"copy": Layout("csv")})
+    published.verify()
+    slipped = spark.createDataFrame([("1", None, "A", *[None] * 4)] * 2, COMPANIES.schema)
+    Layout("csv").write(slipped, f"{tmp_path}/copy")
+    with pytest.raises(OSError, match="differs from copy"):
+        published.verify()
+
+
 def test_export_without_single_files_reports_its_count(spark, tmp_path, configure, caplog):
     configure(ENCODING_SETTING, "ISO-8859-1")
     write_files(tmp_path / "socios", {"a.csv": ["1;2;JOÃO"] * 1234}, encoding="latin-1")
@@ -77,7 +87,9 @@ def test_export_without_single_files_reports_its_count(spark, tmp_path, configur
 
 def test_batch_run_on_plain_files_writes_every_report(spark, sample, tmp_path, capsys):
     files = write_delivered_files(sample("sf0.01"), tmp_path / "in")
-    outputs = register_batch_run(spark, files, output_dir=f"{tmp_path}/out", preview_rows=3)
+    outputs = register_batch_run(
+        spark, files, output_dir=f"{tmp_path}/out", verify=True, preview_rows=3
+    )
     assert_matches_job_sql(outputs, sample("sf0.01"), register_batch_run)
 
     loading.register_initial_load(spark, files, output_dir=files)

@@ -3,6 +3,7 @@
 import csv
 import io
 import random
+from itertools import product
 
 import pytest
 
@@ -65,6 +66,13 @@ def test_lenient_load_agrees_with_pythons_reader(spark, tmp_path):
     assert_same_rows(read_folder(spark, str(tmp_path), TRIPLES), map(padded, records))
 
 
+def test_a_field_is_read_alike_whichever_columns_are_asked_for(spark, tmp_path):
+    endings = ("".join(each) for size in range(7) for each in product('a";', repeat=size))
+    lines = [f"{index};{ending}" for index, ending in enumerate(endings)]
+    rows = read_folder(spark, write_files(tmp_path, {"a.csv": lines}), TRIPLES)
+    assert_same_rows(rows.select("a", "c"), [(row.a, row.c) for row in rows.collect()])
+
+
 def test_other_encodings(spark, tmp_path):
     folder = write_files(tmp_path, {"old.csv": ["1;AÇAÍ;2"]}, encoding="latin-1")
     rows = read_folder(spark, folder, TRIPLES, encoding="ISO-8859-1")
