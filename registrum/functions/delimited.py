@@ -14,8 +14,13 @@ from registrum.functions.text import matches
 # Semicolons between fields, double quotes around them, and a doubled quote for a literal one.
 DIALECT = {"sep": ";", "quote": '"', "escape": '"'}
 
-# When it skips unused columns, Spark's parser can lose its place after an empty quoted field.
-CSV_OPTIONS = {**DIALECT, "columnPruning": "false"}
+CSV_OPTIONS = {
+    **DIALECT,
+    # When it skips unused columns, Spark's parser can lose its place after an empty quoted field.
+    "columnPruning": "false",
+    # A line with more fields than this fails the job instead of losing the extra ones.
+    "maxColumns": "1000000",
+}
 
 _FIELD = '(?:"[^"]*+(?:""[^"]*+)*+"|[^";]*+)'
 
@@ -64,4 +69,6 @@ def quote_effect(line: Column | str) -> QuoteEffect:
 
 def parse_record(text: Column | str, schema: StructType) -> Column:
     """The record's fields as a struct: extra ones dropped, missing and empty ones null."""
-    return F.from_csv(text, schema.simpleString(), DIALECT)
+    # from_csv ends a record at the non-character U+FFFF and would hand the rest to the next row.
+    one_record = F.replace(text, F.lit("\uffff"), F.lit("\N{REPLACEMENT CHARACTER}"))
+    return F.from_csv(one_record, schema.simpleString(), CSV_OPTIONS)

@@ -5,10 +5,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from registrum import filesystem
 from registrum.datasets import Dataset
 from registrum.functions.delimited import CSV_OPTIONS
-from registrum.operators.combining import no_rows
+
+# Unfinished uploads and notes may lie beside a delivery's data files.
+DATA_FILES = {"pathGlobFilter": "*.csv"}
 
 
 def read_folder(spark: SparkSession, folder: str, dataset: Dataset, **options: str) -> DataFrame:
@@ -18,18 +19,16 @@ def read_folder(spark: SparkSession, folder: str, dataset: Dataset, **options: s
     that is never closed ends with its line. Quotes that text follows, as in ``"O" BOM``, and a lone
     one in a line's last field are kept as text.
     """
-    if not has_csv_files(spark, folder):
-        return no_rows(spark, dataset.raw_schema)
-    reader = spark.read.schema(dataset.raw_schema).options(**CSV_OPTIONS, **options)
-    return reader.csv(csv_files(folder))
+    reader = spark.read.options(**CSV_OPTIONS, **DATA_FILES).options(**options)
+    return reader.csv(folder, dataset.raw_schema)
 
 
 def watch_folder(
     spark: SparkSession, folder: str, dataset: Dataset, **options: str | int
 ) -> DataFrame:
     """The rows of ``read_folder`` as a stream that picks up files as they arrive."""
-    reader = spark.readStream.schema(dataset.raw_schema).options(**CSV_OPTIONS, **options)
-    return reader.csv(csv_files(folder))
+    reader = spark.readStream.options(**CSV_OPTIONS, **DATA_FILES).options(**options)
+    return reader.csv(folder, dataset.raw_schema)
 
 
 def name_columns(rows: DataFrame, dataset: Dataset) -> DataFrame:
@@ -38,15 +37,3 @@ def name_columns(rows: DataFrame, dataset: Dataset) -> DataFrame:
         expected, found = len(dataset.columns), len(rows.columns)
         raise ValueError(f"{dataset.name} has {expected} columns, not {found}.")
     return rows.toDF(*dataset.columns)
-
-
-def csv_files(folder: str) -> str:
-    """The pattern of a delivery's data files; unfinished uploads and notes do not match."""
-    return f"{folder}/*.csv"
-
-
-def has_csv_files(spark: SparkSession, folder: str) -> bool:
-    """Whether a delivery holds data. A missing folder is an error, not an empty delivery."""
-    if not filesystem.exists(spark, folder):
-        raise FileNotFoundError(f"No such input folder: {folder}")
-    return filesystem.exists(spark, csv_files(folder))

@@ -12,29 +12,31 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructType
 
 from registrum import filesystem
-from registrum.operators.combining import no_rows
 from registrum.operators.ordering import numbered_by_chunk
-from registrum.sources.delimited import csv_files, has_csv_files
+from registrum.sources.delimited import DATA_FILES
 from registrum.workspace import unique_name
 
 LINE_ID, FILE, TEXT = "linha_id", "arquivo", "texto"
 LINE_SCHEMA = StructType().add(LINE_ID, LongType()).add(FILE, StringType()).add(TEXT, StringType())
 
 # How to read what ``unpack_lines`` writes.
-UNPACKED_OPTIONS = {"encoding": "UTF-8", "lineSep": "\n"}
+UNPACKED_OPTIONS = {
+    "encoding": "UTF-8",
+    "lineSep": "\n",
+    "recursiveFileLookup": "true",
+    "pathGlobFilter": "*",
+}
 
 _FOLDER_PREFIX = f"{FILE}="
 
 
 def read_lines(spark: SparkSession, folder: str, encoding: str = "UTF-8") -> DataFrame:
     """The line table of a folder's ``*.csv`` files. Large files are read in parallel."""
-    if not has_csv_files(spark, folder):
-        return no_rows(spark, LINE_SCHEMA)
     if encoding.upper() == "UTF-8":
         text = F.make_valid_utf8("value")
     else:
         text = F.decode(F.col("value").cast("binary"), encoding)
-    lines = spark.read.text(csv_files(folder)).select(
+    lines = spark.read.text(folder, **DATA_FILES).select(
         F.struct("_metadata.file_path", "_metadata.file_block_start").alias("split"),
         source_file_name().alias(FILE),
         text.alias(TEXT),
@@ -43,12 +45,12 @@ def read_lines(spark: SparkSession, folder: str, encoding: str = "UTF-8") -> Dat
 
 
 def unpack_lines(lines: DataFrame, folder: str) -> None:
-    """Write a line table to a new folder that the line-by-line CSV readers accept.
+    """Write a line table's ``*.csv`` files to a new folder, to be read with ``UNPACKED_OPTIONS``.
 
-    Each file becomes a subfolder ``arquivo=<name>`` of unordered parts, which ``*.csv`` matches
-    as it would the file. No file has to pass through one task, and nothing is shuffled.
+    Each file becomes a subfolder ``arquivo=<name>`` of unordered parts. No file has to pass
+    through one task, and nothing is shuffled.
     """
-    lines.select(FILE, TEXT).write.partitionBy(FILE).text(folder)
+    lines.where(is_csv_line()).select(FILE, TEXT).write.partitionBy(FILE).text(folder)
 
 
 def unpack_new_files(lines: DataFrame, inbox: str) -> None:

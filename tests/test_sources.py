@@ -6,12 +6,19 @@ import random
 from itertools import product
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from registrum.datasets import COMPANIES, Dataset
 from registrum.operators.cleaning import clean
 from registrum.operators.profiling import with_inferred_types
 from registrum.sources.delimited import name_columns, read_folder
-from registrum.sources.lines import LINE_SCHEMA, read_lines, unpack_lines
+from registrum.sources.lines import (
+    LINE_SCHEMA,
+    UNPACKED_OPTIONS,
+    read_lines,
+    source_file_name,
+    unpack_lines,
+)
 from registrum.sources.records import multiline_records, validate
 from tests.crosscheck import assert_same_rows
 from tests.registers import line_table, write_files
@@ -82,7 +89,8 @@ def test_other_encodings(spark, tmp_path):
 
 def test_missing_folder_is_an_error_but_an_empty_one_is_not(spark, tmp_path):
     assert read_folder(spark, str(tmp_path), TRIPLES).count() == 0
-    with pytest.raises(FileNotFoundError):
+    assert read_lines(spark, str(tmp_path)).count() == 0
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
         read_folder(spark, str(tmp_path / "absent"), TRIPLES)
 
 
@@ -112,8 +120,9 @@ def test_unpacked_lines_read_like_the_files(spark, tmp_path):
     files = {"x=1%41.csv": ["1;2;3", "", "4;5;6"], "y.csv": ["7"], "y.csv.tmp": ["8;8;8"]}
     folder = str(tmp_path / "unpacked")
     unpack_lines(spark.createDataFrame(line_table(files), LINE_SCHEMA), folder)
-    expected = [(name, text) for name in files if name.endswith(".csv") for text in files[name]]
-    assert_same_rows(read_lines(spark, folder).drop("linha_id"), expected)
+    rows = read_folder(spark, folder, TRIPLES, **UNPACKED_OPTIONS).select(source_file_name(), "*")
+    expected = [("x=1%41.csv", *"123"), ("x=1%41.csv", *"456"), ("y.csv", "7", None, None)]
+    assert_same_rows(rows, expected)
 
 
 def test_every_line_is_accepted_rejected_or_blank(spark):
@@ -133,6 +142,17 @@ def test_every_line_is_accepted_rejected_or_blank(spark):
     )
 
 
+def test_a_non_character_does_not_disturb_the_next_line(spark):
+    texts = line_table({"a.csv": ["1;a￿b;c", "2;d;e"]})
+    accepted = validate(spark.createDataFrame(texts, LINE_SCHEMA).coalesce(1), TRIPLES).accepted
+    assert_same_rows(accepted.drop("linha_id"), [("1", "a�b", "c"), ("2", "d", "e")])
+
+
+def test_a_great_many_extra_fields_are_dropped(spark, tmp_path):
+    folder = write_files(tmp_path, {"a.csv": ["1;2;3" + ";x" * 50_000]})
+    assert_same_rows(read_folder(spark, folder, TRIPLES), [("1", "2", "3")])
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_multiline_records_across_splits_and_chunks(spark, tmp_path, configure):
     configure("spark.sql.files.maxPartitionBytes", "2000")
