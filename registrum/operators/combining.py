@@ -1,6 +1,6 @@
-"""Stack tables, add total rows and choose one row per key."""
+"""Stack tables, add total rows and pick the commonest value."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Mapping
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -50,20 +50,6 @@ def with_grand_total(report: DataFrame, key: str, measure: str) -> DataFrame:
     )
 
 
-def greatest_per_key(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]
-) -> DataFrame:
-    """The row of each key that comes last in ``order``, nulls being least.
-
-    Ties go to the greater values in column order, so the choice is repeatable. As an aggregate
-    it keeps one row per key and task before the shuffle, however many copies there are.
-    """
-    others = [name for name in rows.columns if name not in keys]
-    ranked = F.struct(F.struct(*order).alias("_rank"), *others)
-    winners = rows.groupBy(*keys).agg(F.max(ranked).alias("_winner"))
-    return winners.select(*keys, "_winner.*").select(rows.columns)
-
-
 def commonest(value: str, count: str) -> Column:
     """Aggregate over counted values: the non-null one counted most, ties going to the least."""
     ranked = F.struct((-F.col(count)).alias("_negated_count"), value)

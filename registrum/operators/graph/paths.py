@@ -1,4 +1,4 @@
-"""Shortest distances and strongly connected components in directed graphs.
+"""Shortest distances in directed graphs, and other values that travel along paths.
 
 Values are passed along edges, and after each step the edges take a shortcut: an edge that leaves
 a node with one predecessor is made to leave that predecessor instead. Chains, trees and rings so
@@ -10,14 +10,10 @@ from pyspark.sql import functions as F
 
 from registrum.concurrency import side_by_side
 from registrum.operators.combining import stacked
-from registrum.operators.graph.components import describe_groups
-from registrum.operators.graph.edges import nodes_of, with_end_values
+from registrum.operators.graph.edges import nodes_of
 from registrum.operators.joins import lookup_join, tiled_join
 from registrum.workspace import Stored, store
 
-# Prefixes for the two copies of a node when a graph and its reverse are walked together.
-_FORWARD, _BACKWARD = ">", "<"
-
 
 def distances(edges: DataFrame, seeds: DataFrame) -> DataFrame:
     """For each ``node`` and ``label``, the least ``distance`` from a seed node with that label.
@@ -25,45 +21,17 @@ def distances(edges: DataFrame, seeds: DataFrame) -> DataFrame:
     ``seeds`` has the columns ``node`` and ``label``. Labels may be of any type, and null.
     """
     start = seeds.select("node", "label").distinct().withColumn("distance", F.lit(0).cast("long"))
-    return _spread(start, edges, passed_on=F.col("distance") + F.col("length"))
-
+    return spread(start, edges, passed_on=F.col("distance") + F.col("length"))
 
-def rings(edges: DataFrame) -> DataFrame:
-    """Each ``node`` that can reach itself, with the ``smallest`` node and ``size`` of its ring.
 
-    A ring is a strongly connected component. Its nodes all have the same first ancestor and the
-    same first descendant in a random order. Where these two are one node, its ring is complete;
-    an edge between nodes that disagree is on no ring. The rest is examined again.
-    """
-    edges = store(edges, "edges").frame
-    is_loop = F.col("src") == F.col("dst")
-    is_complete = F.col("first.ancestor") == F.col("first.descendant")
-    remaining, found = edges.where(~is_loop), []
-    while True:
-        core = _without_dead_ends(remaining)
-        firsts = _first_ancestor_and_descendant(core.frame, seed=len(found))
-        nodes = store(firsts, "firsts", undecided=F.count_if(~is_complete))
-        found.append(nodes.frame.where(is_complete).select("node", "first.ancestor"))
-        if not nodes.metrics["undecided"]:
-            break
-        undecided = with_end_values(core, nodes.where(~is_complete))
-        agreeing = undecided.where(F.col("src_value") == F.col("dst_value"))
-        remaining = store(agreeing.select("src", "dst"), "edges").frame
-
-    members = store(stacked(found).toDF("node", "group"), "rings")
-    large = describe_groups(members).where(F.col("size") > 1)
-    loops = edges.where(is_loop).select("src", "dst", F.lit(1).cast("long")).toDF(*large.columns)
-    return large.union(loops.join(large, "node", "left_anti"))
-
-
-def _spread(start: DataFrame, edges: DataFrame, passed_on: Column) -> DataFrame:
+def spread(start: DataFrame, edges: DataFrame, passed_on: Column) -> DataFrame:
     """Pass values along ever longer jumps until no least value improves.
 
     ``start`` has a ``node``, any further keys, and the value last. ``passed_on`` is what a jump
     of some ``length`` makes of the value. Rows are set aside once no jump touches their node.
     """
     spark = start.sparkSession
-    known, jumps = side_by_side(spark, lambda: store(start, "known"), lambda: _first_jumps(edges))
+    known, jumps = side_by_side(spark, lambda: store(start, "known"), lambda: first_jumps(edges))
     # Jumps that go around a ring improve nothing, and their lengths would double without end.
     is_useful = (F.col("src") != F.col("dst")) & (F.col("length") <= jumps.row_count)
 
@@ -71,7 +39,7 @@ def _spread(start: DataFrame, edges: DataFrame, passed_on: Column) -> DataFrame:
         return side_by_side(
             spark,
             lambda: _pass_on(known.select(*start.columns), jumps, passed_on),
-            lambda: store(_shortcut(jumps).where(is_useful), "jumps"),
+            lambda: store(shortcut(jumps).where(is_useful), "jumps"),
         )
 
     settled, improving = [], True
@@ -83,31 +51,12 @@ def _spread(start: DataFrame, edges: DataFrame, passed_on: Column) -> DataFrame:
     return stacked([*settled, known.frame]).select(start.columns)
 
 
-def _pass_on(known: Stored, jumps: Stored, passed_on: Column) -> Stored:
-    """The least of each key's known and arriving values, counting how many ``improved``."""
-    *keys, value = known.frame.columns
-    touched = nodes_of(jumps.frame).withColumn("touched", F.lit(True))
-    held = lookup_join(known, touched, ["node"], "left").withColumn("before", F.col(value))
-    arriving = tiled_join(known.renamed("src", *keys[1:], value), jumps, ["src"]).select(
-        F.col("dst").alias("node"), *keys[1:], passed_on.alias(value), F.lit(True).alias("touched")
-    )
-    least = (
-        stacked([held, arriving])
-        .groupBy(keys)
-        .agg(
-            F.min(value).alias(value),
-            (F.count("touched") > 0).alias("touched"),
-            (~F.min(value).eqNullSafe(F.min("before"))).alias("improved"),
-        )
-    )
-    return store(least, "known", improved=F.count_if("improved"))
-
-
-def _first_jumps(edges: DataFrame) -> Stored:
+def first_jumps(edges: DataFrame) -> Stored:
+    """The edges as jumps of ``length`` 1. A jump stands for a path of that many edges."""
     return store(edges.select("src", "dst", F.lit(1).cast("long").alias("length")), "jumps")
 
 
-def _shortcut(jumps: Stored) -> DataFrame:
+def shortcut(jumps: Stored) -> DataFrame:
     """The jumps still needed once every node has passed on its present value.
 
     A node without predecessor will have nothing new; one with a single predecessor is skipped.
@@ -122,42 +71,21 @@ def _shortcut(jumps: Stored) -> DataFrame:
     )
 
 
-def _without_dead_ends(edges: DataFrame) -> Stored:
-    """Drop nodes that no ring leads to, or that lead to none; only they run out of jumps."""
-    jumps = _first_jumps(_both_ways(edges))
-    shrinking = True
-    while shrinking and jumps.row_count:
-        longer = store(_shortcut(jumps).withColumn("length", F.lit(0)), "jumps")
-        jumps.discard()
-        jumps, shrinking = longer, longer.row_count < jumps.row_count
-    arrivals = jumps.frame.select(F.col("dst").alias("node"), F.lit(True).alias("value"))
-    alive = store(_by_direction(arrivals).dropna().select("node"), "alive")
-    leaving = lookup_join(edges, alive.renamed("src"), ["src"], "left_semi")
-    core = lookup_join(leaving, alive.renamed("dst"), ["dst"], "left_semi", skew_of=edges)
-    return store(core.select("src", "dst"), "edges")
-
-
-def _first_ancestor_and_descendant(edges: DataFrame, seed: int) -> DataFrame:
-    """Each ``node``'s ``first`` ancestor and descendant, itself included, in a random order."""
-    doubled = _both_ways(edges)
-    name = F.substr("node", F.lit(2))
-    itself = F.struct(F.xxhash64(F.lit(seed), name).alias("lot"), name.alias("name"))
-    firsts = _spread(nodes_of(doubled).withColumn("first", itself), doubled, F.col("first"))
-    both = _by_direction(firsts.select("node", F.col("first.name").alias("value")))
-    return both.select("node", F.struct("ancestor", "descendant").alias("first"))
-
-
-def _both_ways(edges: DataFrame) -> DataFrame:
-    def copy(prefix: str, *ends: str) -> DataFrame:
-        return edges.select([F.concat(F.lit(prefix), end) for end in ends]).toDF("src", "dst")
-
-    return copy(_FORWARD, "src", "dst").union(copy(_BACKWARD, "dst", "src"))
-
-
-def _by_direction(values: DataFrame) -> DataFrame:
-    """Put the ``value`` of a node's two copies side by side."""
-    node = F.col("node")
-    return values.groupBy(F.substr(node, F.lit(2)).alias("node")).agg(
-        F.min(F.when(node.startswith(_FORWARD), F.col("value"))).alias("ancestor"),
-        F.min(F.when(node.startswith(_BACKWARD), F.col("value"))).alias("descendant"),
+def _pass_on(known: Stored, jumps: Stored, passed_on: Column) -> Stored:
+    """The least of each key's known and arriving values, counting how many ``improved``."""
+    *keys, value = known.frame.columns
+    touched = nodes_of(jumps.frame).withColumn("touched", F.lit(True))
+    held = lookup_join(known, touched, ["node"], "left").withColumn("before", F.col(value))
+    arriving = tiled_join(known.renamed("src", *keys[1:], value), jumps, ["src"]).select(
+        F.col("dst").alias("node"), *keys[1:], passed_on.alias(value), F.lit(True).alias("touched")
+    )
+    least = (
+        stacked([held, arriving])
+        .groupBy(keys)
+        .agg(
+            F.min(value).alias(value),
+            (F.count("touched") > 0).alias("touched"),
+            (~F.min(value).eqNullSafe(F.min("before"))).alias("improved"),
+        )
     )
+    return store(least, "known", improved=F.count_if("improved"))

@@ -20,7 +20,8 @@ from registrum.datasets import (
     PARTNERS,
     PERSON,
 )
-from registrum.operators.combining import greatest_per_key, labelled
+from registrum.operators.combining import labelled
+from registrum.operators.deduplication import greatest_per_key
 from registrum.operators.joins import lookup_join, null_safe_join
 from registrum.sinks.layouts import PARQUET
 from registrum.sinks.register import publish_version

@@ -19,7 +19,8 @@ from registrum.datasets import (
     OPERATION,
     PUBLISHED_AT,
 )
-from registrum.operators.combining import greatest_per_key, stacked
+from registrum.operators.combining import stacked
+from registrum.operators.deduplication import greatest_per_key
 from registrum.operators.joins import lookup_join
 from registrum.sinks.batched import BatchedTable
 from registrum.sinks.register import publish_version

@@ -12,11 +12,12 @@ from registrum.datasets import (
     OPERATION,
     STATUS,
 )
+from registrum.operators.deduplication import greatest_per_key
 from registrum.operators.joins import find_hot_keys, lookup_join
 from registrum.operators.ordering import OrderedGroups
 from registrum.operators.profiling import column_differences
 from registrum.plans.changes.feed import latest_changes
-from registrum.plans.quality.keys import current_records
+from registrum.plans.quality.keys import record_age_order
 from registrum.sources.register import Register
 from registrum.workspace import store
 
@@ -64,8 +65,9 @@ def establishment_field_changes(spark: SparkSession, data_dir: str) -> DataFrame
     surviving = latest_changes(register.changes).where(F.col(OPERATION) != DELETE)
     after = store(surviving.select(*ESTABLISHMENTS.columns), "latest-changes")
     keys = after.select(*ESTABLISHMENT_KEY)
-    before = lookup_join(register.raw(ESTABLISHMENTS), keys, ESTABLISHMENT_KEY, "left_semi")
-    return column_differences(current_records(before), after.frame, ESTABLISHMENT_KEY)
+    records = lookup_join(register.raw(ESTABLISHMENTS), keys, ESTABLISHMENT_KEY, "left_semi")
+    before = greatest_per_key(records, ESTABLISHMENT_KEY, record_age_order())
+    return column_differences(before, after.frame, ESTABLISHMENT_KEY)
 
 
 def _period_starts(changes: DataFrame) -> OrderedGroups:

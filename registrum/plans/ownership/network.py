@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from registrum.datasets import COMPANY, FOREIGN_PARTNER, PARTNER_KIND, PERSON
 from registrum.operators.graph.edges import nodes_of
 from registrum.operators.graph.pagerank import pagerank
-from registrum.operators.graph.paths import distances, rings
+from registrum.operators.graph.paths import distances
+from registrum.operators.graph.rings import rings
 from registrum.operators.joins import lookup_join
 from registrum.plans.entities import individuals, keyed, ownership_links
 from registrum.sources.register import Register

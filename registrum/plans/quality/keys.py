@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from registrum.concurrency import side_by_side
@@ -20,7 +20,8 @@ from registrum.functions.conversions import to_day
 from registrum.functions.identifiers import check_digits, short_check_digits
 from registrum.functions.text import matches
 from registrum.operators.cleaning import clean, with_costly_column
-from registrum.operators.combining import greatest_per_key, labelled, stacked
+from registrum.operators.combining import labelled, stacked
+from registrum.operators.deduplication import without_rare_repeats
 from registrum.operators.joins import candidate_groups
 from registrum.sinks.layouts import PARQUET
 from registrum.sources.register import Register
@@ -48,10 +49,9 @@ def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     )
 
 
-def current_records(establishments: DataFrame) -> DataFrame:
-    """One raw row per complete key: the latest status date wins, then the greater text."""
-    complete = establishments.dropna(subset=list(ESTABLISHMENT_KEY))
-    return greatest_per_key(complete, ESTABLISHMENT_KEY, [to_day(STATUS_DATE)])
+def record_age_order() -> list[Column]:
+    """The order of an establishment's raw records from stale to current: by their status date."""
+    return [to_day(STATUS_DATE)]
 
 
 def repeated_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,6 +113,11 @@ def cnpj_check_digit_validation(spark: SparkSession, data_dir: str) -> DataFrame
 def establishments_deduplicate(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
-    """Publish one current record per establishment, chosen repeatably among copies and versions."""
-    current = clean(current_records(Register(spark, data_dir).raw(ESTABLISHMENTS)), ESTABLISHMENTS)
-    return PARQUET.publish(current, output_folder(spark, output_dir, "unique-establishments"))
+    """Publish one current record per establishment, chosen repeatably among copies and versions.
+
+    The latest status date wins, then the greater text. Rows without a complete key are left out.
+    """
+    records = Register(spark, data_dir).raw(ESTABLISHMENTS).dropna(subset=list(ESTABLISHMENT_KEY))
+    current = without_rare_repeats(records, ESTABLISHMENT_KEY, record_age_order())
+    folder = output_folder(spark, output_dir, "unique-establishments")
+    return PARQUET.publish(clean(current, ESTABLISHMENTS), folder)

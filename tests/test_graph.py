@@ -2,13 +2,15 @@
 
 import random
 from collections import defaultdict
+from unittest.mock import Mock
 
 import pytest
 
-from registrum.operators.graph import paths
+from registrum.operators.graph import components, paths
 from registrum.operators.graph.components import connected_components
 from registrum.operators.graph.pagerank import pagerank
-from registrum.operators.graph.paths import distances, rings
+from registrum.operators.graph.paths import distances
+from registrum.operators.graph.rings import rings
 from registrum.plans.entities import ownership_links
 from registrum.plans.ownership.network import holding_influence_rank
 from registrum.sources.register import Register
@@ -90,6 +92,17 @@ def test_components(spark, edges):
     assert_same_rows(connected_components(frame(spark, edges)), expected)
 
 
+def test_a_chain_that_no_task_sees_whole_contracts_in_few_steps(spark, monkeypatch, configure):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", "8")
+    monkeypatch.setattr(components, "BATCHES_AT_ONCE", 1)
+    monkeypatch.setattr(components, "_contract", step := Mock(wraps=components._contract))
+    edges = chain("c", 300)
+    random.Random(2).shuffle(edges)
+    found = connected_components(frame(spark, edges))
+    assert_same_rows(found, [(f"c{index:03d}", "c000", 300) for index in range(300)])
+    assert 2 < step.call_count <= 12
+
+
 def test_rings(spark, edges):
     below = {node: reach(edges, [dst for src, dst in edges if src == node]) for node, _ in edges}
     mutual = {
@@ -114,17 +127,12 @@ def test_distances(spark, edges):
 
 
 def test_long_chains_take_few_steps_and_hubs_add_no_edges(spark, monkeypatch):
-    sizes, shortcut = [], paths._shortcut
-
-    def recorded_shortcut(jumps):
-        sizes.append(jumps.row_count)
-        return shortcut(jumps)
-
-    monkeypatch.setattr(paths, "_shortcut", recorded_shortcut)
+    monkeypatch.setattr(paths, "shortcut", step := Mock(wraps=paths.shortcut))
     edges = [*hub(200), ("below0", "c000"), *chain("c", 500)]
     seeds = spark.createDataFrame([("above0", "x")], "node string, label string")
     found = distances(frame(spark, edges), seeds).drop("label")
     assert_same_rows(found, reach(edges, ["above0"]).items())
+    sizes = [call.args[0].row_count for call in step.call_args_list]
     assert len(sizes) <= 12 and max(sizes) <= len(edges)
 
 
