@@ -6,22 +6,21 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from registrum.operators.joins import lookup_join
-from registrum.workspace import store
-
-# The leading bits of a row's lot put it into one of 2**BUCKET_BITS equally likely buckets.
-BUCKET_BITS = 16
+from registrum.workspace import Stored, store
 
 
 def stratified_sample(
-    rows: DataFrame, key: str, stratum: str, share: Fraction, seed: int
+    population: Stored, key: str, stratum: str, share: Fraction, seed: int
 ) -> DataFrame:
     """Draw ``share`` of each stratum, rounded up, and add each drawn row's ``weight``.
 
     Each row gets a lot by hashing its unique ``key``, and the lowest lots are drawn. A histogram
     of the lots finds the bucket in which a stratum's quota runs out; only that one is sorted.
+    Histogram and bucket each hold about the square root of the number of rows.
     """
-    lot = F.xxhash64(F.lit(seed), key)
-    lots = rows.withColumn("_bucket", F.shiftright(lot, 64 - BUCKET_BITS))
+    rows, lot = population.frame, F.xxhash64(F.lit(seed), key)
+    leading_bits = max(1, population.row_count.bit_length() // 2)
+    lots = rows.withColumn("_bucket", F.shiftright(lot, 64 - leading_bits))
     bucket, count, size, quota, left = map(F.col, ("_bucket", "count", "_size", "_quota", "_left"))
 
     in_stratum = Window.partitionBy(stratum)

@@ -86,7 +86,11 @@ def seat_changes(stored: DataFrame, delivered: DataFrame) -> DataFrame:
 def companies_delivery_upsert(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
-    """Merge a later CSV delivery into the company table and store the result."""
+    """Merge a later CSV delivery into the company table and store the result.
+
+    A company's last delivered line replaces all its stored rows. ``origin`` says whether a row was
+    ``kept``, ``updated`` or ``inserted``.
+    """
     delivery = Delivery(spark, data_dir, COMPANIES)
     return _merge_and_store(delivery, partial(upsert, key=[COMPANY]), output_dir)
 
@@ -110,7 +114,10 @@ def partners_delivery_merge(
 
 
 def partners_delivery_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report who joined, left or changed role in the companies that a later delivery covers."""
+    """Report who joined, left or changed role in the companies that a later delivery covers.
+
+    Deliveries reissue whole partner lists without marking what changed; this recovers the changes.
+    """
     checked = validate(Delivery(spark, data_dir, PARTNERS).lines(), PARTNERS, require_key=True)
     return seat_changes(Register(spark, data_dir).partners, checked.accepted)
 

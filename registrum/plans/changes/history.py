@@ -34,7 +34,10 @@ def status_periods(changes: DataFrame) -> DataFrame:
 
 
 def establishment_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn the change feed into periods during which each establishment kept one status."""
+    """Turn the change feed into periods during which each establishment kept one status.
+
+    The periods follow on without gap or overlap, so the status at any instant is one look-up.
+    """
     return status_periods(Register(spark, data_dir).changes)
 
 

@@ -65,7 +65,11 @@ def profiles(companies: DataFrame, establishments: DataFrame, partners: DataFram
 def company_profile(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
-    """Publish one summary row per company from its record, its establishments and its partners."""
+    """Publish one summary row per company from its record, its establishments and its partners.
+
+    It answers the usual questions about a company with one look-up instead of three scans. Of
+    conflicting records the first name and the largest capital are shown; all counts are distinct.
+    """
     register = Register(spark, data_dir)
     rows = profiles(register.companies, register.establishments, register.partners)
     return PARQUET.publish(rows, output_folder(spark, output_dir, "company-profiles"))

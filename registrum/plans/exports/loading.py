@@ -129,7 +129,10 @@ def partners_load_and_export(
 
 
 def establishments_load_multiline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load establishment files whose quoted fields hold line breaks, keeping such records whole."""
+    """Load establishment files whose quoted fields hold line breaks, keeping such records whole.
+
+    The ordinary load takes each line for a row, and so makes two damaged rows of such a record.
+    """
     lines = Delivery(spark, data_dir, ESTABLISHMENTS).lines()
     return clean(multiline_records(lines, ESTABLISHMENTS), ESTABLISHMENTS)
 
@@ -160,7 +163,10 @@ def register_initial_load(
 
 
 def openings_report_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Go from the raw CSV folders to the yearly openings since 2010 with their total."""
+    """Go from the raw CSV folders to the yearly openings since 2010 with their total.
+
+    This gives the headline figure of a delivery without publishing any export first.
+    """
     deliveries = [Delivery(spark, data_dir, dataset) for dataset in (ESTABLISHMENTS, COMPANIES)]
     establishments, companies = concurrently(spark, Delivery.cleaned, deliveries)
     log_joined_schema(establishments, companies)

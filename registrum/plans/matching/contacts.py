@@ -11,7 +11,11 @@ from registrum.sources.register import Register
 
 
 def shared_addresses(spark: SparkSession, data_dir: str, *, min_companies: int = 5) -> DataFrame:
-    """Find addresses at which five or more different companies are registered."""
+    """Find addresses at which five or more different companies are registered.
+
+    These are office towers, accountants and letterbox addresses. An address is postal code, street
+    and number, whatever their case and outer spaces.
+    """
     return (
         at_valid_address(Register(spark, data_dir).establishments)
         .groupBy(*ADDRESS, COMPANY)

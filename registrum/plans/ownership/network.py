@@ -30,7 +30,11 @@ def ultimate_owners(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def foreign_ownership_distance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find every company with a foreign partner above it, by country and holding layers."""
+    """Find every company with a foreign partner above it, by country and holding layers.
+
+    Foreign capital often enters through domestic holdings. ``layers`` is the fewest ownership links
+    in between, 0 for a company's own partner; an unstated country counts as one country.
+    """
     partners = Register(spark, data_dir).partners
     foreign = keyed(partners).where(F.col(PARTNER_KIND) == FOREIGN_PARTNER)
     reached = distances(_downwards(partners), foreign.select(COMPANY, "pais").toDF("node", "label"))
@@ -49,7 +53,11 @@ def ownership_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
 def holding_influence_rank(
     spark: SparkSession, data_dir: str, *, iterations: int = 20, damping: float = 0.85
 ) -> DataFrame:
-    """Score companies by how much of the ownership network leads up to them (PageRank)."""
+    """Score companies by how much of the ownership network leads up to them (PageRank).
+
+    Each company passes its score on to its owners, so the tops of wide and deep structures stand
+    out. Self-ownership is ignored, and the scores add up to 1.
+    """
     links = ownership_links(Register(spark, data_dir).partners)
     upwards = links.where(F.col("owner") != F.col("owned")).select("owned", "owner")
     return pagerank(upwards.toDF("src", "dst"), iterations, damping).toDF(COMPANY, "score")

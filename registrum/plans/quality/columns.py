@@ -21,18 +21,28 @@ def register_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def infer_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Work out each column's type from its values, and count the leading zeros at stake."""
+    """Work out each column's type from its values, and count the leading zeros at stake.
+
+    A code that looks numeric would lose its ``leading_zero_values`` to such a type, and then no
+    longer match as text. That is why the loads keep codes as text.
+    """
     return _per_dataset(Register(spark, data_dir), lambda rows, _: inferred_types(rows))
 
 
 def register_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile every raw column: missing, blank and distinct values, longest and commonest value."""
+    """Profile every raw column: missing, blank and distinct values, longest and commonest value.
+
+    It is the first look at an unfamiliar extract, and shows up placeholders. All counts are exact.
+    """
     profiles = _per_dataset(Register(spark, data_dir), lambda rows, _: text_profile(rows))
     return profiles.drop("column_index")
 
 
 def conversion_loss_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which raw capitals and dates the cleaning turns into null, and how often."""
+    """Show which raw capitals and dates the cleaning turns into null, and how often.
+
+    Cleaning never fails on a bad value, so this is where such losses become visible.
+    """
     return _per_dataset(Register(spark, data_dir), conversion_losses)
 
 

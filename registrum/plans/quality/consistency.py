@@ -27,7 +27,8 @@ def company_consistency_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     register = Register(spark, data_dir)
     head_office = F.when(is_head_office(), F.col(BRANCH))
-    units = keyed(register.establishments).groupBy(COMPANY).agg(
+    by_company = keyed(register.establishments).groupBy(COMPANY)
+    units = by_company.agg(
         (F.count_if(is_head_office()) == 0).alias("no_head_office"),
         (F.min(head_office) != F.max(head_office)).alias("several_head_offices"),
         F.bool_or(F.col(STATUS_DATE) < F.col(START_DATE)).alias("status_before_start"),

@@ -55,7 +55,10 @@ def record_age_order() -> list[Column]:
 
 
 def repeated_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find keys that occur more than once, telling plain copies from conflicting records."""
+    """Find keys that occur more than once, telling plain copies from conflicting records.
+
+    A ``version_count`` of 1 means plain copies, which are safe to drop; more needs a choice.
+    """
     register = Register(spark, data_dir)
     establishments, companies = side_by_side(
         spark,
@@ -92,7 +95,10 @@ def join_coverage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cnpj_check_digit_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the establishments whose registration number is malformed or fails its check digits."""
+    """List the establishments whose registration number is malformed or fails its check digits.
+
+    Such a number was mistyped or damaged. ``expected_dv`` gives the digits that would fit it.
+    """
     is_well_formed = (
         matches(COMPANY, "[0-9]{8}")
         & matches(BRANCH, "[0-9]{4,}+")

@@ -19,7 +19,11 @@ _LISTED_CODE = r"(?:\A|,) *+([0-9]{7}) *+(?=,|\z)"
 def top_activities_per_municipality(
     spark: SparkSession, data_dir: str, *, top: int = 3
 ) -> DataFrame:
-    """Name the three commonest main activities of each municipality's active establishments."""
+    """Name the three commonest main activities of each municipality's active establishments.
+
+    ``local_share`` is the activity's part of the rows there that state one. Ties go to the lower
+    code, and a code that the lists lack keeps its row without a name.
+    """
     register = Register(spark, data_dir)
     active = register.establishments.where(is_active()).select(MUNICIPALITY, MAIN_ACTIVITY).dropna()
     rows = F.col("active_rows")
@@ -40,7 +44,11 @@ def top_activities_per_municipality(
 def restaurants_by_municipality(
     spark: SparkSession, data_dir: str, *, word: str = WORD_SOUGHT
 ) -> DataFrame:
-    """Count per municipality the active establishments of companies named as restaurants."""
+    """Count per municipality the active establishments of companies named as restaurants.
+
+    ``local_share`` sets them against all active establishments there, so that places of any size
+    can be compared.
+    """
     register = Register(spark, data_dir)
     found = keyed(register.companies).where(contains_word(COMPANY_NAME, word))
     restaurants = found.select(COMPANY).distinct().withColumn("restaurant", F.col(COMPANY))
@@ -62,8 +70,8 @@ def restaurants_by_municipality(
 def activity_pairs(spark: SparkSession, data_dir: str, *, min_together: int = 5) -> DataFrame:
     """Find which activities are registered together, and how much more often than by chance.
 
-    Pairs are formed only within one establishment's own list of codes, equal lists once, and
-    are summed before they are shuffled.
+    A ``lift`` of 1 is what chance would give. Pairs are formed only within one establishment's own
+    list of codes, equal lists once, and are summed before they are shuffled.
     """
     establishments = Register(spark, data_dir).establishments
     rows, codes = F.col("count"), F.col("codes")

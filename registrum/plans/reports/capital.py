@@ -18,7 +18,11 @@ QUANTILE_ACCURACY = 2_000
 
 
 def capital_rank_in_size_class(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Place every record's share capital among those of its size class, exactly."""
+    """Place every record's share capital among those of its size class, exactly.
+
+    A capital says little until it is set against its peers'. The largest has ``capital_rank`` 1,
+    equal capitals share a rank, and records without a readable capital are left out.
+    """
     companies = Register(spark, data_dir).companies
     capitals = companies.select(COMPANY, SIZE_CLASS, F.col(CAPITAL).alias("capital"))
     return ranked(capitals, SIZE_CLASS, "capital").withColumnRenamed("rank", "capital_rank")
@@ -49,7 +53,11 @@ def capital_concentration_by_division(spark: SparkSession, data_dir: str) -> Dat
 
 
 def approx_capital_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the median and upper quantiles of share capital per legal form and size class."""
+    """Estimate the median and upper quantiles of share capital per legal form and size class.
+
+    A few very large capitals dominate any mean; quantiles show what is typical. Each estimate is a
+    capital that occurs, within 0.05% of the group's rows from the true position.
+    """
     estimates = F.percentile_approx(CAPITAL, list(QUANTILES.values()), QUANTILE_ACCURACY)
     quantiles = [estimates[index].alias(name) for index, name in enumerate(QUANTILES)]
     return (

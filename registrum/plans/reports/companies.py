@@ -65,12 +65,18 @@ def companies_named_restaurant(
 
 
 def capital_by_size_class(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report mean share capital and number of companies for each size class."""
+    """Report mean share capital and number of companies for each size class.
+
+    The mean is over all readable capitals; ``frequencia`` counts the records that have a key.
+    """
     return size_class_means(Register(spark, data_dir).companies)
 
 
 def capital_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarise the share capital in eight statistics."""
+    """Summarise the share capital in eight statistics.
+
+    Count, mean, standard deviation and extremes are exact; the three quartiles are estimates.
+    """
     return capital_statistics(Register(spark, data_dir).companies)
 
 
@@ -83,4 +89,4 @@ def stratified_company_sample(
     """
     companies = keyed(Register(spark, data_dir).companies)
     classes = companies.groupBy(COMPANY).agg(F.min(SIZE_CLASS).alias(SIZE_CLASS))
-    return stratified_sample(store(classes, "population").frame, COMPANY, SIZE_CLASS, share, seed)
+    return stratified_sample(store(classes, "population"), COMPANY, SIZE_CLASS, share, seed)

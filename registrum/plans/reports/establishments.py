@@ -53,7 +53,11 @@ def establishments_start_year_month(spark: SparkSession, data_dir: str) -> DataF
 
 
 def establishments_join_companies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Attach its company's record to every establishment."""
+    """Attach its company's record to every establishment.
+
+    This is the wide table behind the reports. Establishments of unknown companies drop out, and a
+    company with several records repeats its establishments; ``join_coverage_audit`` counts both.
+    """
     register = Register(spark, data_dir)
     return with_companies(register.establishments, register.companies)
 

@@ -66,7 +66,10 @@ def partners_entry_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def partners_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the missing values in every column of the cleaned partner table."""
+    """Count the missing values in every column of the cleaned partner table.
+
+    Empty text and unreadable dates are missing too, so this is what the reports have to do without.
+    """
     return null_counts(Register(spark, data_dir).partners)
 
 
@@ -76,7 +79,10 @@ def partners_latest_top3(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def partners_sorted_by_entry(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Number the whole partner list for paging, latest entry year and oldest age band first."""
+    """Number the whole partner list for paging, latest entry year and oldest age band first.
+
+    ``list_position`` runs from 1 without gaps, so a page is a range of it. Ties are in any order.
+    """
     listing = entry_years(Register(spark, data_dir).partners)
     return numbered(listing, _latest_first(), "list_position")
 
@@ -112,7 +118,11 @@ def partner_age_by_size_class(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def partner_portfolios(spark: SparkSession, data_dir: str, *, min_companies: int = 3) -> DataFrame:
-    """List the people who are partners in three or more companies, with what those add up to."""
+    """List the people who are partners in three or more companies, with what those add up to.
+
+    It brings out serial founders and possible front partners. A company counts once, with its
+    largest capital, and is active if any of its establishments is.
+    """
     register = Register(spark, data_dir)
     holdings = keyed(individuals(register.partners)).select(*PERSON, COMPANY)
     portfolios = candidate_groups(holdings, PERSON, F.count("*") >= min_companies).distinct()

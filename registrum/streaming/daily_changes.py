@@ -59,7 +59,11 @@ def daily_counts(spark: SparkSession, folder: str) -> DataFrame:
 def stream_daily_changes(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
-    """Count register changes per day from a feed that resends some and publishes others late."""
+    """Count register changes per day from a feed that resends some and publishes others late.
+
+    Each change counts once, on the UTC day it happened. ``late_changes`` were published more than
+    24 hours after that.
+    """
     folder = output_folder(spark, output_dir, "daily-changes")
     catch_up(spark, keep_daily_counts(Register(spark, data_dir).change_stream(), folder))
     return daily_counts(spark, folder)

@@ -43,7 +43,10 @@ def keep_openings_report(
 def stream_openings_per_year(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
-    """Keep the yearly openings report current as establishment records stream in."""
+    """Keep the yearly openings report current as establishment records stream in.
+
+    Each run reads only the files added since the last, and gives what ``openings_per_year`` would.
+    """
     register = Register(spark, data_dir)
     folder = output_folder(spark, output_dir, "live-openings")
     writer = keep_openings_report(register.establishment_stream(), register.companies, folder)

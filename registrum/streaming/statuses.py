@@ -67,7 +67,10 @@ def keep_current_statuses(changes: DataFrame, folder: str) -> DataStreamWriter:
 def stream_current_status(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
-    """Keep a live count of changed establishments by state and current status."""
+    """Keep a live count of changed establishments by state and current status.
+
+    An establishment is counted where its last change puts it, and nowhere once it is deleted.
+    """
     folder = output_folder(spark, output_dir, "current-status")
     catch_up(spark, keep_current_statuses(Register(spark, data_dir).change_stream(), folder))
     return status_counts(spark, folder).read()

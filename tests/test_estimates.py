@@ -9,12 +9,13 @@ from fractions import Fraction
 import pytest
 from pyspark.sql import functions as F
 
-from registrum.operators import sampling
 from registrum.operators.profiling import numeric_summary
+from registrum.operators.sampling import stratified_sample
 from registrum.operators.sketches import frequent_items
 from registrum.plans.reports.capital import approx_capital_quantiles
 from registrum.plans.reports.companies import capital_summary, stratified_company_sample
 from registrum.plans.reports.partners import approx_distinct_partners_by_state
+from registrum.workspace import store
 from tests.crosscheck import assert_same_rows, rows_of, sql_rows
 
 CAPITALS = """
@@ -123,10 +124,10 @@ def test_sample_takes_a_twentieth_of_each_class_evenly(spark, any_register):
             assert 0.3 <= len(weights.keys() & set(members[: len(members) // 2])) / quota <= 0.7
 
 
-def test_sample_is_the_lowest_lots_however_the_rows_lie(spark, monkeypatch):
-    monkeypatch.setattr(sampling, "BUCKET_BITS", 3)
+def test_sample_is_the_lowest_lots_however_the_rows_lie(spark):
     rows = spark.range(900).selectExpr("id", "nullif(id % 3, 0) AS stratum")
     by_lot = rows_of(rows.orderBy(F.xxhash64(F.lit(7), "id")))
     strata = [[row for row in by_lot if row[1] == stratum] for stratum in (None, 1, 2)]
-    drawn = sampling.stratified_sample(rows.repartition(5), "id", "stratum", Fraction(1, 3), seed=7)
+    shuffled = store(rows.repartition(5), "population")
+    drawn = stratified_sample(shuffled, "id", "stratum", Fraction(1, 3), seed=7)
     assert_same_rows(drawn, [(*row, 3.0) for members in strata for row in members[:100]])
