@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from registrum.operators.combining import stacked
 from registrum.operators.graph.edges import nodes_of
-from registrum.operators.joins import fits_in_broadcast, lookup_join
+from registrum.operators.joins import HotKeys, find_hot_keys, fits_in_broadcast, lookup_join
 from registrum.workspace import Stored, store
 
 STEPS_PER_WRITE = 5
@@ -39,12 +39,13 @@ def _walk(edges: DataFrame, steps: int, damping: float) -> DataFrame:
     """The ``amount`` at each ``node`` after each ``step``, starting from one unit everywhere."""
     stored = store(edges, "edges")
     fractions = stored.frame.groupBy("src").agg((damping / F.count("*")).alias("share"))
-    shares = store(lookup_join(stored, fractions, ["src"]), "shares")
+    hubs = find_hot_keys(stored, ["src"])
+    shares = store(lookup_join(stored, fractions, ["src"], skew_of=hubs), "shares")
 
     current = nodes_of(stored.frame).withColumns({"amount": F.lit(1.0), "step": F.lit(0)})
     written, pending = [current], []
     for step in range(1, steps + 1):
-        current = _step(current, shares).withColumn("step", F.lit(step))
+        current = _step(current, shares, hubs).withColumn("step", F.lit(step))
         pending.append(current)
         if len(pending) < STEPS_PER_WRITE and step < steps:
             continue
@@ -61,12 +62,12 @@ def _walk(edges: DataFrame, steps: int, damping: float) -> DataFrame:
     return stacked(written)
 
 
-def _step(amounts: DataFrame, shares: Stored) -> DataFrame:
+def _step(amounts: DataFrame, shares: Stored, hubs: HotKeys) -> DataFrame:
     # The next step's join implies this filter. Stating it lets both uses share one shuffle.
     shares = shares.where(F.col("dst").isNotNull())
     leaving = amounts.select(F.col("node").alias("src"), "amount")
     return (
-        lookup_join(shares, leaving, ["src"])
+        lookup_join(shares, leaving, ["src"], skew_of=hubs)
         .groupBy(F.col("dst").alias("node"))
         .agg(F.sum(F.col("amount") * F.col("share")).alias("amount"))
     )

@@ -50,7 +50,7 @@ class HotKeys:
         row order, so a task that is run again after a failure makes the same choices.
         """
         values = [column for column in rows.columns if spread_by is None or column in spread_by]
-        choice = F.hash(*values).cast("long") + F.spark_partition_id()
+        choice = F.hash(*self.on, *values).cast("long") + F.spark_partition_id()
         return self._add(rows, name, F.pmod(choice, self._slice_count()))
 
     def replicate(self, rows: DataFrame, name: str) -> DataFrame:
@@ -95,13 +95,13 @@ def lookup_join(
     how: str = "inner",
     *,
     nulls_match: bool = False,
-    skew_of: Table | None = None,
+    skew_of: Table | HotKeys | None = None,
 ) -> DataFrame:
     """Join ``rows``, which may have hot keys, to a ``table`` with few rows per key.
 
     The table is broadcast if it is stored and was measured small; otherwise hot keys are salted.
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. If ``rows`` are costly to
-    compute, ``skew_of`` names a table with the same hot keys, which is sampled in their place.
+    compute, ``skew_of`` names a table to sample in their place, or hot keys found earlier.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A lookup join cannot keep unmatched right rows, as '{how}' would.")
@@ -111,7 +111,8 @@ def lookup_join(
         return _keys_first(left, on)
     if fits_in_broadcast(table):
         return join(left, F.broadcast(right), list(on), how)
-    hot = find_hot_keys(rows if skew_of is None else skew_of, on)
+    skew = rows if skew_of is None else skew_of
+    hot = skew if isinstance(skew, HotKeys) else find_hot_keys(skew, on)
     if not hot:
         return join(left, right, list(on), how)
     left, right = hot.scatter(left, _LEFT_SLICE, None), hot.replicate(right, _LEFT_SLICE)

@@ -50,9 +50,11 @@ def test_nulls_match_on_request(spark):
 
 
 @pytest.mark.usefixtures("as_if_large")
-def test_tiled_join_equals_plain_join(spark):
+@pytest.mark.parametrize("spread_by", [None, ["x"]], ids=["all columns", "a column of one side"])
+def test_tiled_join_equals_plain_join(spark, spread_by):
     left, right = skewed(spark, "x", 300, seed=3), skewed(spark, "y", 200, seed=4)
-    assert_same_rows(tiled_join(left, right, ["key"]), rows_of(left.join(right, "key")))
+    tiled = tiled_join(left, right, ["key"], spread_by=spread_by)
+    assert_same_rows(tiled, rows_of(left.join(right, "key")))
 
 
 @pytest.mark.usefixtures("as_if_large")
