@@ -1,3 +1,10 @@
 """Load, clean, publish and analyse a company register with Apache Spark."""
 
-__version__ = "0.1.0"
+import sys
+
+from pyspark import cloudpickle
+
+__version__ = "0.2.0"
+
+# Functions that run inside tasks travel with the job, so executors need not install the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

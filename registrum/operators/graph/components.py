@@ -1,6 +1,7 @@
 """Connected components by random contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
 
 from collections.abc import Iterator
+from functools import partial
 from itertools import islice
 
 import numpy as np
@@ -14,6 +15,7 @@ from registrum.workspace import Stored, store
 
 # A task connects this many Arrow batches of edges at a time: a million edges by default.
 BATCHES_AT_ONCE = 100
+EDGES_PER_TASK = 500_000
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -26,7 +28,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     remaining = store(_undirected(edges), "edges")
     merges = []
     while remaining.row_count or not merges:
-        merges.append(store(_choose_leaders(remaining.frame, seed=len(merges)), "leaders"))
+        merges.append(store(_choose_leaders(remaining, seed=len(merges)), "leaders"))
         contracted = store(_contract(remaining, merges[-1]), "edges")
         remaining.discard()
         remaining = contracted
@@ -45,47 +47,47 @@ def describe_groups(members: Stored) -> DataFrame:
     return lookup_join(members, groups, ["group"]).select("node", "smallest", "size")
 
 
+def lowest_connected(src: np.ndarray, dst: np.ndarray, node_count: int) -> np.ndarray:
+    """Union-find within a task: for nodes numbered from zero, the lowest that each is joined to."""
+    root = np.arange(node_count)
+    while (root[src] != root[dst]).any():
+        roots = root[src], root[dst]
+        np.minimum.at(root, np.maximum(*roots), np.minimum(*roots))
+        while (root[root] != root).any():
+            root = root[root]
+    return root
+
+
 def _undirected(edges: DataFrame) -> DataFrame:
     ends = (F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst"))
     return edges.where(F.col("src") != F.col("dst")).select(*ends).distinct()
 
 
-def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
+def _choose_leaders(edges: Stored, seed: int) -> DataFrame:
     lots = {f"{end}_lot": F.xxhash64(F.lit(seed), end) for end in ("src", "dst")}
-    offers = _first_connected_in_task(edges.withColumns(lots), BATCHES_AT_ONCE)
+    node_type = edges.frame.schema["src"].dataType.simpleString()
+    # The more edges a task sees together, the more it merges, so none is given just a few.
+    dealt = edges.frame.coalesce(edges.row_count // EDGES_PER_TASK + 1).withColumns(lots)
+    offers = dealt.mapInArrow(
+        partial(_offer_leaders, BATCHES_AT_ONCE), f"node {node_type}, group {node_type}"
+    )
     leader = F.min_by("group", F.xxhash64(F.lit(seed), "group"))
     return offers.groupBy("node").agg(leader.alias("group"))
 
 
-def _first_connected_in_task(edges: DataFrame, batches_at_once: int) -> DataFrame:
-    """A map-side combiner: offer each ``node`` the lowest lot that a stretch of edges joins it to.
-
-    The functions are local so that they are sent by value and executors need not import them.
-    """
-
-    def lowest_connected(src: np.ndarray, dst: np.ndarray, node_count: int) -> np.ndarray:
-        root = np.arange(node_count)
-        while (root[src] != root[dst]).any():
-            roots = root[src], root[dst]
-            np.minimum.at(root, np.maximum(*roots), np.minimum(*roots))
-            while (root[root] != root).any():
-                root = root[root]
-        return root
-
-    def connect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        while stretch := list(islice(batches, batches_at_once)):
-            ends = [(batch, end) for end in ("src", "dst") for batch in stretch]
-            by_lot = np.argsort(np.concatenate([batch[f"{end}_lot"] for batch, end in ends]))
-            names = pa.concat_arrays([batch[end] for batch, end in ends])
-            # Codes are given out in order of appearance, so they rise with the lot.
-            coded = names.take(by_lot).dictionary_encode()
-            codes = np.empty_like(by_lot)
-            codes[by_lot] = coded.indices
-            nodes = coded.dictionary
-            leaders = nodes.take(lowest_connected(*np.split(codes, 2), len(nodes)))
-            yield pa.record_batch({"node": nodes, "group": leaders})
-
-    return edges.mapInArrow(connect, "node string, group string")
+def _offer_leaders(at_once: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A map-side combiner: offer each node the lowest lot that a stretch of edges joins it to."""
+    while stretch := list(islice(batches, at_once)):
+        ends = [(batch, end) for end in ("src", "dst") for batch in stretch]
+        by_lot = np.argsort(np.concatenate([batch[f"{end}_lot"] for batch, end in ends]))
+        names = pa.concat_arrays([batch[end] for batch, end in ends])
+        # Codes are given out in order of appearance, so they rise with the lot.
+        coded = names.take(by_lot).dictionary_encode()
+        codes = np.empty_like(by_lot)
+        codes[by_lot] = coded.indices
+        nodes = coded.dictionary
+        leaders = nodes.take(lowest_connected(*np.split(codes, 2), len(nodes)))
+        yield pa.record_batch({"node": nodes, "group": leaders})
 
 
 def _contract(edges: Stored, leaders: Stored) -> DataFrame:

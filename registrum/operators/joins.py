@@ -6,6 +6,7 @@ the keys that need it; without a hot key they are plain joins. The sample decide
 meet, never which rows do, so the result is always that of the plain join.
 """
 
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -29,6 +30,7 @@ BROADCAST_BYTES = 32 * 1024**2
 
 _KEY_HASH, _GROUP_HASH, _SLICES = "_key_hash", "_group_hash", "_slices"
 _LEFT_SLICE, _RIGHT_SLICE = "_left_slice", "_right_slice"
+_UNHASHABLE = re.compile(r"\bmap<|\bvariant\b")
 
 Table = DataFrame | Stored
 
@@ -49,7 +51,8 @@ class HotKeys:
         Exact copies are dealt out by their input partition. Neither it nor the values depend on
         row order, so a task that is run again after a failure makes the same choices.
         """
-        values = [column for column in rows.columns if spread_by is None or column in spread_by]
+        hashable = [column for column, kind in rows.dtypes if not _UNHASHABLE.search(kind)]
+        values = [column for column in hashable if spread_by is None or column in spread_by]
         choice = F.hash(*self.on, *values).cast("long") + F.spark_partition_id()
         return self._add(rows, name, F.pmod(choice, self._slice_count()))
 

@@ -9,6 +9,8 @@ import shutil
 import tempfile
 import uuid
 from dataclasses import dataclass, replace
+from functools import cache
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -120,7 +122,12 @@ def _shared_folder(spark: SparkSession) -> str:
         return configured
     if not context.master.startswith("local"):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
+    return _local_folder()
+
+
+@cache
+def _local_folder() -> str:
+    """A temporary folder will do when Spark runs in this one process."""
     folder = tempfile.mkdtemp(prefix="registrum-")
     atexit.register(shutil.rmtree, folder, ignore_errors=True)
-    context.setCheckpointDir(folder)
-    return context.getCheckpointDir()
+    return Path(folder).as_uri()

@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pytest import MonkeyPatch
 
 from registrum.operators import joins, similar_texts
+from registrum.operators.graph import components
 
 
 def treat_as_large(patch: MonkeyPatch, configure: Callable[[str, str], None]) -> None:
@@ -13,6 +14,7 @@ def treat_as_large(patch: MonkeyPatch, configure: Callable[[str, str], None]) ->
     patch.setattr(joins, "TILE_ROWS", 12)
     patch.setattr(joins, "SAMPLE_FRACTION", 1.0)
     patch.setattr(joins, "BROADCAST_BYTES", 0)
+    patch.setattr(components, "EDGES_PER_TASK", 12)
     patch.setattr(similar_texts, "DIRECT_COMPARISONS", 6)
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
