@@ -23,7 +23,7 @@ from registrum.llm.support.suffix_array import STOP, SuffixArray
 from registrum.llm.support.tables import id_order, stage, text_of, unused_name, with_fields
 from registrum.llm.support.texts import chunks, split_words, text_chunks, word_alphabet
 
-SHARD_BYTES = 1 << 21
+SHARD_BYTES = 1 << 20
 BENCHMARK_BLOCK_BYTES = 1 << 23
 
 _ALPHANUMERIC = string.ascii_letters + string.digits
