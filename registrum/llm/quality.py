@@ -20,6 +20,7 @@ RULES = {
     "repeated_lines": "100 * n_dup_lines > 50 * n_lines",
     "symbol_noise": "100 * n_symbols > 50 * n_words",
     "few_letters": "100 * n_letters < 50 * word_chars",
+    "letterless_words": "100 * n_letterless_words > 30 * n_words",
     "shouting": "100 * n_capitals > 50 * n_letters",
     "odd_word_length": "word_chars NOT BETWEEN 2 * n_words AND 20 * n_words",
     "broken_encoding": "100 * n_replacements > word_chars",
@@ -54,6 +55,7 @@ STANDARD = Policy(
         "repeated_lines",
         "symbol_noise",
         "few_letters",
+        "letterless_words",
         "shouting",
         "odd_word_length",
         "broken_encoding",
@@ -127,8 +129,8 @@ def ablations(ledger: DataFrame, policies: Sequence[Policy] = (STANDARD,)) -> Da
 
 
 def _measurements(text: Column) -> Column:
-    def count(characters: str) -> Column:
-        return F.regexp_count(text, F.lit(characters))
+    def count(pattern: str) -> Column:
+        return F.regexp_count(text, F.lit(pattern))
 
     def measure(words: Column, lines: Column, word_chars: Column) -> Column:
         values = {
@@ -139,8 +141,9 @@ def _measurements(text: Column) -> Column:
             "n_repeat_words": _words_in_repeated_triples(words),
             "n_lines": F.size(lines),
             "n_letters": word_chars - count(r"[^\p{L}\x20\x09-\x0D\p{M}]"),
+            "n_letterless_words": count(r"(?<!\S)[^\s\p{L}]++(?!\S)"),
             "n_capitals": count(r"\p{Lu}"),
-            "n_replacements": count("�"),
+            "n_replacements": count("\N{REPLACEMENT CHARACTER}"),
         }
         return F.struct(*(value.cast("long").alias(name) for name, value in values.items()))
 
