@@ -62,7 +62,8 @@ def find_contamination(
     result = F.struct(
         found["n_words"].alias("n_words"),
         F.size(F.array_distinct(F.flatten(hit))).cast("long").alias("n_hit"),
-        *(F.sort_array(found[field]).alias(field) for field in ("hit_spans", "item_ids")),
+        F.sort_array(found["hit_spans"]).alias("hit_spans"),
+        F.sort_array(F.array_compact(found["item_ids"])).alias("item_ids"),
         found["longest_match"].alias("longest_match"),
     )
     return with_fields(marked, result).drop(name)

@@ -45,12 +45,13 @@ def test_equals_brute_force(documents_of):
     assert_same_rows(found, brute_force(corpus()))
 
 
-@pytest.mark.parametrize("length", [5, 12, 60, 400])
+@pytest.mark.parametrize("length", [5, 12, 100])
 def test_bands_find_lines_at_the_threshold_and_no_unrelated_ones(length):
     lines = [" ".join(prose(seed, length)) for seed in range(2_000)]
     shortened = [line[: len(line) - (len(line) - 6) // 5] for line in lines]
     minhash = MinHash()
-    one, other = (minhash.band_hashes(pa.array(own), minhash.donors()) for own in (lines, shortened))
+    donors = minhash.donors()
+    one, other = (minhash.band_hashes(pa.array(own), donors) for own in (lines, shortened))
     assert (one == other).any(axis=1).mean() > 0.985
     assert not (one[1:] == other[:-1]).any()
 

@@ -31,7 +31,7 @@ def corpus():
     chance = random.Random(5)
     shifts = [(one, other) for one in range(13) for other in range(one, 13)]
     texts = [
-        *(prose(f"{pair} {at}", pair[at]) + prose(f"{pair}", 20) for pair in shifts for at in (0, 1)),
+        *(prose(f"{two} {at}", two[at]) + prose(f"{two}", 20) for two in shifts for at in (0, 1)),
         *(prose(seed, seed) + prose("too short", 19) + prose(-seed, 1) for seed in range(1, 14)),
         *(prose(seed, seed % 17) + prose("licence", 55) for seed in range(100, 250)),
         *(edited(prose("long", 20_000), seed, 400) for seed in range(2)),
