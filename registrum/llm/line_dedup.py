@@ -5,7 +5,6 @@ the signature are verified by exact Jaccard similarity, linked lines are joined
 distributed union-find, and only the first occurrence of each component stays.
 """
 
-import string
 from dataclasses import dataclass
 
 import numpy as np
@@ -27,7 +26,7 @@ from registrum.llm.support.tables import (
     with_fields,
     with_lookup,
 )
-from registrum.llm.support.texts import characters, shingles
+from registrum.llm.support.texts import characters, shingles, text_chunks
 from registrum.operators.joins import HotKeys, lookup_join
 from registrum.workspace import Stored
 
@@ -49,7 +48,8 @@ class MinHash:
     rows: int = 5
 
     def sets_of(self, lines: pa.Array) -> Ragged:
-        return shingles(characters(lines), self.shingle_chars).as_sets()
+        parts = map(characters, text_chunks([lines], _CHUNK_BYTES))
+        return Ragged.stacked([shingles(part, self.shingle_chars).as_sets() for part in parts])
 
     def band_hashes(self, lines: pa.Array, donors: np.ndarray) -> np.ndarray:
         """A hash per line and band; no line may be empty."""
@@ -82,9 +82,10 @@ def dedup_lines(
     an id are ordered by a fingerprint of their text.
     """
     keyed = documents.select(id_order().alias("order"), document_key().alias("document"), "text")
+    # Most lines show by their first byte that they are not blank.
     lines = (
         keyed.select("order", "document", F.posexplode(_lines()).alias("line", "text"))
-        .where(F.btrim("text", F.lit(string.whitespace)) != "")
+        .where((F.col("text") >= "!") | F.col("text").rlike(r"\S"))
         .withColumn("key", F.xxhash64("text"))
     )
     places, texts = stage(lines.drop("text"), "lines"), lines.select("key", "text")

@@ -28,6 +28,11 @@ class Ragged:
         sizes = lists.value_lengths().fill_null(0).to_numpy()
         return cls.of_sizes(lists.flatten().to_numpy(), sizes)
 
+    @classmethod
+    def stacked(cls, parts: list["Ragged"]) -> "Ragged":
+        values, sizes = zip(*((part.values, part.sizes) for part in parts))
+        return cls.of_sizes(np.concatenate(values), np.concatenate(sizes))
+
     @property
     def sizes(self) -> np.ndarray:
         return self.offsets[1:] - self.offsets[:-1]

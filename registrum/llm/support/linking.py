@@ -34,7 +34,7 @@ TEXT_BYTES = 512
 CONSENSUS_SAMPLE = 24
 
 _BOTH_SIDES, _LEFT, _RIGHT = range(3)
-_MATRIX_CELLS = 1 << 22
+_MATRIX_CELLS = 1_000_000
 
 
 @dataclass(frozen=True)

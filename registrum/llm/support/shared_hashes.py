@@ -22,8 +22,9 @@ from registrum.llm.support.texts import CHUNK_BYTES, chunks
 
 Entries = dict[str, np.ndarray]
 
-SHARD_ENTRIES = 250_000
-PACKED_AT_ONCE = 1_000_000
+# Both keep arrays under 4 MB, from where NumPy would ask the system for fresh huge pages.
+SHARD_ENTRIES = 300_000
+PACKED_AT_ONCE = 380_000
 
 # A hash is frequent if one packing holds it more often than this; its count is then just MANY.
 FREQUENT = 8
