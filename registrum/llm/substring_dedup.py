@@ -34,6 +34,9 @@ from registrum.llm.support.tables import (
 from registrum.llm.support.texts import SPACED_WORDS, chunk_bounds, hash_windows, split_words
 from registrum.operators.joins import lookup_join
 
+# An estimate that only sizes the shards; no text has over three times as many words.
+_BYTES_PER_WORD = 6
+
 _CHECK_RADIX = 0xD6E8FEB86659FD93
 _PLACE = {"key": np.int64, "start": np.int32}
 _RESULT = (
@@ -77,12 +80,13 @@ def dedup_substrings(
     texts = documents.select(
         id_order().alias("order"), document_key().alias("key"), text_of().alias("text")
     )
-    counted = texts.select("key", F.arrow_udf(_count_words, "long")("text").alias("n_words"))
-    sizes = stage(counted, "word-counts", words=F.sum("n_words"))
+    measured = texts.select("key", F.octet_length("text").alias("bytes"))
+    sizes = stage(measured, "text-sizes", bytes=F.sum("bytes"))
     repeated_rows = hot_keys(sizes, "key")
     sizes.discard()
 
-    anchor_count = (sizes.metrics["words"] or 0) * len(cover.residues) // cover.period
+    word_count = (sizes.metrics["bytes"] or 0) // _BYTES_PER_WORD
+    anchor_count = word_count * len(cover.residues) // cover.period
     shared = _shared_anchors(texts, window - cover.period + 1, cover, anchor_count)
     suspects = stage(shared, "shared-anchors", windows=F.sum("covered"))
     to_extend = lookup_join(texts, suspects.frame.drop("covered"), ["key"], skew_of=repeated_rows)
@@ -95,11 +99,6 @@ def dedup_substrings(
     return with_fields(marked, cut).drop(name)
 
 
-def _count_words(texts: pa.Array) -> pa.Array:
-    counts = (split_words(texts[part], SPACED_WORDS).hashes.sizes for part in chunk_bounds(texts))
-    return pa.array(np.concatenate(list(counts)))
-
-
 def _window_starts(words: Ragged, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For every word its text and its place there, and whether ``width`` words start at it."""
     rows, places = words.rows(), words.places()

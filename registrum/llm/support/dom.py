@@ -71,7 +71,7 @@ class Page:
     def __init__(self, source: str):
         self.nodes, self.blocks = [Node(0, "", "")], []
         self._open, self._open_counts = [("", self.nodes[0])], dict.fromkeys(_BLOCKS, 0)
-        parts = _MARKUP.split(source.removeprefix("﻿"))
+        parts = _MARKUP.split(source.removeprefix("\N{BYTE ORDER MARK}"))
         texts, link_chars, in_link = [parts[0]], 0, False
         for slash, tag, attributes, text in zip(*(parts[group::5] for group in range(2, 6))):
             tag = tag and tag.lower()

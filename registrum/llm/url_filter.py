@@ -184,4 +184,5 @@ def _rules_by_host(hosts: Stored, rules: DataFrame) -> DataFrame:
 
     domains = F.array(*(F.substring_index("host", ".", -1 - depth) for depth in range(deepest)))
     parents = hosts.frame.select("host", F.explode(F.array_distinct(domains)).alias("domain"))
-    return parents.join(listed, "domain").groupBy("host").agg(F.collect_set("rule").alias("rules"))
+    fitting = lookup_join(parents, listed, ["domain"])
+    return fitting.groupBy("host").agg(F.collect_set("rule").alias("rules"))
