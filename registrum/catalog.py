@@ -5,6 +5,7 @@ import inspect
 import pkgutil
 from collections.abc import Callable
 from pathlib import Path
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -19,10 +20,15 @@ def all_jobs() -> dict[str, Job]:
     for package in (plans, streaming):
         for found in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
             module = importlib.import_module(found.name)
-            jobs.update(inspect.getmembers(module, _is_job))
+            jobs.update(jobs_in(module))
     return jobs
 
 
+def jobs_in(module: ModuleType) -> dict[str, Job]:
+    """A module's public functions of ``(spark, data_dir)``, by name."""
+    return dict(inspect.getmembers(module, _is_job))
+
+
 def cross_check_sql(job: Job) -> str | None:
     """DuckDB SQL for the job's result over tables named as in the register, if SQL can state it."""
     path = Path(inspect.getfile(job)).with_name(f"{job.__name__}.sql")

@@ -15,8 +15,16 @@ from registrum.workspace import clear_scratch
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Entry point of ``python -m registrum``."""
-    jobs = {"sql": _answer_sql, **all_jobs()}
-    options = vars(_parser(jobs).parse_args(arguments))
+    parser = argparse.ArgumentParser("registrum", description="Jobs on a company register.")
+    run_command(parser, {"sql": _answer_sql, **all_jobs()}, arguments)
+
+
+def run_command(
+    parser: argparse.ArgumentParser, jobs: dict[str, Job], arguments: Sequence[str] | None
+) -> None:
+    """Offer each job as a command of the ``parser``, and run the one that the arguments name."""
+    _add_commands(parser, jobs)
+    options = vars(parser.parse_args(arguments))
     name, settings, rows_to_show, result_dir = map(options.pop, ("job", "conf", "show", "save"))
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("registrum").setLevel(logging.INFO)
@@ -38,8 +46,7 @@ def _answer_sql(spark: SparkSession, data_dir: str, *, query: str = "SHOW VIEWS"
     return spark.sql(query)
 
 
-def _parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser("registrum", description="Jobs on a company register.")
+def _add_commands(parser: argparse.ArgumentParser, jobs: dict[str, Job]) -> None:
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in jobs.items():
         description = inspect.getdoc(job)
@@ -48,7 +55,6 @@ def _parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
         _add_common_options(command)
         for option, default in (job.__kwdefaults__ or {}).items():
             _add_job_option(command, option, default)
-    return parser
 
 
 def _add_common_options(command: argparse.ArgumentParser) -> None:
