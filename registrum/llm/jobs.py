@@ -17,8 +17,8 @@ from registrum.llm.support.tables import hot_keys, stage, with_lookup
 from registrum.workspace import output_folder
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,7 +33,7 @@ def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_verdicts(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
     """Store the ledger of quality rules, and judge every document by the standard policy."""
     path = output_folder(spark, output_dir, "quality_ledger")
@@ -101,9 +101,7 @@ def url_report(pages: DataFrame, rules: DataFrame, labelled: DataFrame) -> DataF
     return judged.select("page_id", "host", "path", "rule", "verdict", "block_chance")
 
 
-def token_round_trip(
-    spark: SparkSession, data_dir: str, ranks_file: str | None = None
-) -> DataFrame:
+def token_round_trip(spark: SparkSession, data_dir: str, *, ranks_file: str = "") -> DataFrame:
     """Encode every document, decode its ids again, and give digests of both."""
     vocabulary = byte_bpe.Vocabulary.read(ranks_file)
     coded = byte_bpe.round_trip(read_table(spark, data_dir, "documents"), vocabulary)
@@ -117,7 +115,7 @@ def token_round_trip(
 
 
 def archive_round_trip(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
     """Archive every page as WARC, read the archives back, and follow revisits to their payloads."""
     path = output_folder(spark, output_dir, "archives")

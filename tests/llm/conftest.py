@@ -1,8 +1,10 @@
 """Fixtures of the corpus operators' tests."""
 
 import pytest
+import tiktoken
 from pyspark.sql import functions as F
 
+from registrum.llm.byte_bpe import Vocabulary
 from registrum.llm.support import linking, shared_hashes, tables
 from tests.llm.corpora import DOCUMENTS
 
@@ -12,6 +14,17 @@ WORKING_NAMES = (
 )
 
 
+@pytest.fixture(scope="session")
+def vocabulary():
+    return Vocabulary.read()
+
+
+@pytest.fixture(scope="session")
+def library(vocabulary):
+    ranks, pattern = vocabulary.ranks, vocabulary.pattern
+    return tiktoken.Encoding("test", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+
+
 @pytest.fixture
 def documents_of(spark):
     return lambda rows: spark.createDataFrame(rows, DOCUMENTS)
