@@ -1,5 +1,7 @@
 """File operations on any file system that the Spark session can reach."""
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -37,6 +39,13 @@ def touch(spark: SparkSession, path: str) -> None:
     filesystem.createNewFile(location)
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create or replace a small text file."""
+    filesystem, location = hadoop_path(spark, path)
+    with closing(filesystem.create(location)) as stream:
+        stream.write(text.encode())
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Give a file or folder an unused path on the same file system."""
     filesystem, old = hadoop_path(spark, source)

@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 
 from registrum.concurrency import concurrently
 from registrum.datasets import DATASETS, Dataset
+from registrum.filesystem import write_text
 from registrum.operators.combining import stacked
 from registrum.operators.profiling import null_counts
-from registrum.plans.exports.loading import Export, export_delivery
+from registrum.plans.exports.loading import SUMMARY_FILE, Export, export_delivery
 from registrum.plans.reports import companies as company_reports
 from registrum.plans.reports import partners as partner_reports
 from registrum.plans.reports import views
-from registrum.plans.reports.establishments import start_months
+from registrum.plans.reports.establishments import describe_joined_schema, start_months
 from registrum.plans.reports.openings import OPENING_YEAR, add_total, yearly_openings
 from registrum.sinks.layouts import PARQUET
 from registrum.sources.delivery import Delivery
@@ -35,8 +36,9 @@ def register_batch_run(
     """Load and clean the three CSV folders, write thirteen outputs and produce every report.
 
     Exports go to ``<output_dir>/<dataset>/<layout>`` and reports to ``<output_dir>/reports``,
-    replacing those of an earlier run. With ``verify`` the exports' checksums must agree, and
-    ``preview_rows`` of each report are printed. Returns, for each export, the number of rows
+    replacing those of an earlier run; ``summary.txt`` has the loaded row counts and the joined
+    schema. With ``verify`` the exports' checksums must agree, and with ``preview_rows`` the summary
+    and that many rows of each report are printed. Returns, for each export, the number of rows
     found on reading it back beside the number that was loaded.
     """
     output_dir = output_dir or scratch_folder(spark, "batch")
@@ -48,11 +50,17 @@ def register_batch_run(
         return published
 
     exports = concurrently(spark, publish, DATASETS)
-    reports = standard_reports(*(published.read() for published in exports))
+    companies, establishments, partners = (published.read() for published in exports)
+    loads = (published.summary for published in exports)
+    summary = "\n".join([*loads, describe_joined_schema(establishments, companies)])
+    write_text(spark, f"{output_dir}/{SUMMARY_FILE}", summary)
+
+    reports = standard_reports(companies, establishments, partners)
     folder = f"{output_dir}/reports"
     concurrently(spark, lambda name: PARQUET.write(reports[name], f"{folder}/{name}"), reports)
     log.info("Wrote %d reports to %s", len(reports), folder)
     if preview_rows:
+        print(summary)
         for name, report in reports.items():
             print(name)
             report.show(preview_rows, truncate=False)
@@ -64,13 +72,13 @@ def standard_reports(
 ) -> dict[str, DataFrame]:
     """Every standard report on the cleaned datasets, by name. The SQL views are published too.
 
-    The join runs once, here; the four reports on openings all read its stored yearly counts.
+    The two DataFrame reports on openings share one join, which runs here. The two in SQL are
+    answered from the views, so that each pair checks the other.
     """
     spark = companies.sparkSession
-    views.publish_company_view(companies)
     views.publish_joined_view(establishments, companies)
     openings = store(yearly_openings(establishments, companies), "openings").frame
-    views.publish_openings_view(openings)
+    views.publish_openings_view(establishments, companies)
     return {
         "openings_per_year": openings.orderBy(OPENING_YEAR),
         "openings_with_total": add_total(openings),

@@ -14,7 +14,7 @@ from registrum.datasets import (
     STATE,
     TRADE_NAME,
 )
-from registrum.operators.joins import tiled_join
+from registrum.operators.joins import lookup_join, tiled_join
 from registrum.plans.entities import company_names, is_active
 from registrum.sources.register import Register
 from registrum.workspace import store
@@ -41,10 +41,15 @@ def with_companies(establishments: DataFrame, companies: DataFrame) -> DataFrame
     return tiled_join(establishments, companies, [COMPANY], spread_by=[BRANCH])
 
 
-def log_joined_schema(establishments: DataFrame, companies: DataFrame) -> None:
-    """Report the columns of the joined table without computing it."""
+def describe_joined_schema(establishments: DataFrame, companies: DataFrame) -> str:
+    """The columns and types of the joined table, as text, found without computing it."""
     schema = establishments.join(companies, COMPANY).schema
-    log.info("Establishments joined with companies:\n%s", schema.treeString())
+    return f"Establishments joined with companies:\n{schema.treeString()}"
+
+
+def log_joined_schema(establishments: DataFrame, companies: DataFrame) -> None:
+    """Put ``describe_joined_schema`` in the log."""
+    log.info("%s", describe_joined_schema(establishments, companies))
 
 
 def establishments_start_year_month(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,11 +78,11 @@ def largest_branch_networks(spark: SparkSession, data_dir: str, *, top: int = 10
     sizes = active.groupBy(COMPANY).agg(F.count_distinct(BRANCH).alias("establishments"))
     leaders = sizes.orderBy(*largest_first).limit(top)
     place = F.row_number().over(Window.orderBy(*largest_first))
-    ranking = F.broadcast(store(leaders.withColumn("place", place), "ranking").frame)
+    ranking = store(leaders.withColumn("place", place), "ranking")
 
-    names = company_names(register.companies.join(ranking, COMPANY, "left_semi"))
+    names = company_names(lookup_join(register.companies, ranking, [COMPANY], "left_semi"))
     return (
-        active.join(ranking, COMPANY)
+        lookup_join(active, ranking, [COMPANY])
         .groupBy("place", COMPANY, "establishments")
         .agg(
             F.count_distinct(STATE).alias("states"),

@@ -45,7 +45,7 @@ def openings_per_year(
 ) -> DataFrame:
     """Count the establishments of known companies opened in each year since 2010."""
     register = Register(spark, data_dir)
-    openings = yearly_openings(register.establishments, register.companies, first_year)
+    openings = yearly_openings(register.opened_since(first_year), register.companies, first_year)
     return openings.orderBy(OPENING_YEAR)
 
 
@@ -54,7 +54,8 @@ def openings_with_total(
 ) -> DataFrame:
     """Report the yearly openings since 2010 with a total row."""
     register = Register(spark, data_dir)
-    return add_total(yearly_openings(register.establishments, register.companies, first_year))
+    recent = register.opened_since(first_year)
+    return add_total(yearly_openings(recent, register.companies, first_year))
 
 
 def openings_by_state_and_size_with_totals(
@@ -65,7 +66,7 @@ def openings_by_state_and_size_with_totals(
     ``level`` tells a subtotal from a group whose code is null.
     """
     register = Register(spark, data_dir)
-    recent = opened_since(register.establishments, first_year)
+    recent = register.opened_since(first_year)
     start_year = F.year(START_DATE).alias("start_year")
     pairs = count_pairs(recent, register.companies, [start_year, STATE], [SIZE_CLASS])
     dimensions = ["start_year", STATE, SIZE_CLASS]
@@ -109,7 +110,7 @@ def cohort_survival(
     A horizon is reported only if the whole cohort has reached it by the end of ``last_year``.
     """
     register = Register(spark, data_dir)
-    recent = opened_since(register.establishments, first_year)
+    recent = register.opened_since(first_year)
     closing_year = F.ceil(days_until_closing() / DAYS_PER_YEAR).alias("closing_year")
     by_establishment = [F.year(START_DATE).alias("start_year"), closing_year]
     horizon, pairs = F.col("horizon_years"), F.col("pairs")

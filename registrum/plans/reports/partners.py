@@ -98,7 +98,7 @@ def partners_per_entry_year(
     spark: SparkSession, data_dir: str, *, first_year: int = FIRST_YEAR
 ) -> DataFrame:
     """Count the partners who joined a company in each year since 2010."""
-    return entries_per_year(Register(spark, data_dir).partners, first_year)
+    return entries_per_year(Register(spark, data_dir).joined_since(first_year), first_year)
 
 
 def partner_age_by_size_class(spark: SparkSession, data_dir: str) -> DataFrame:

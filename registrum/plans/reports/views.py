@@ -4,22 +4,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from registrum.datasets import COMPANY, DATASETS
 from registrum.operators.cleaning import clean
-from registrum.operators.joins import find_hot_keys
 from registrum.plans.reports.companies import CAPITAL_SOUGHT
 from registrum.plans.reports.establishments import log_joined_schema
-from registrum.plans.reports.openings import FIRST_YEAR, OPENING_YEAR, yearly_openings
+from registrum.plans.reports.openings import FIRST_YEAR
 from registrum.sources.register import Register
 
 # The view names that users' SQL relies on.
 COMPANIES_VIEW = "df_empresas_view"
+ESTABLISHMENTS_VIEW = "df_estabelecimentos_recentes_view"
 JOINED_VIEW = "df_estabelecimentos_join_empresas_view"
+JOINED_COUNTS_VIEW = "df_contagens_por_empresa_view"
 OPENINGS_VIEW = "df_frequencia_view"
 
 PREVIEW_ROWS = 3
 
-# With more records of one company than this, the joined view is too large to count row by row.
-MANY_RECORDS = 500
-
 COMPANIES_PREVIEW = f"SELECT * FROM {COMPANIES_VIEW} LIMIT {PREVIEW_ROWS}"
 
 COMPANIES_WITH_CAPITAL = (
@@ -31,9 +29,22 @@ MEAN_CAPITAL = (
     " GROUP BY ALL"
 )
 
+# The joined view in counted form: its number of rows for each company and opening date. Counting
+# both sides first keeps a chain with many branches and many records from ever being paired out.
+JOINED_COUNTS = f"""
+    WITH openings AS (
+        SELECT cnpj_basico, data_de_inicio_atividade, count(*) AS branches
+        FROM {ESTABLISHMENTS_VIEW}
+        GROUP BY ALL
+    ),
+    companies AS (SELECT cnpj_basico, count(*) AS records FROM {COMPANIES_VIEW} GROUP BY ALL)
+    SELECT cnpj_basico, data_de_inicio_atividade, branches * records AS pairs
+    FROM openings JOIN companies USING (cnpj_basico)
+"""
+
 YEARLY_OPENINGS = f"""
-    SELECT year(data_de_inicio_atividade) AS data_de_inicio, count(*) AS count
-    FROM {JOINED_VIEW}
+    SELECT year(data_de_inicio_atividade) AS data_de_inicio, sum(pairs) AS count
+    FROM {JOINED_COUNTS_VIEW}
     WHERE data_de_inicio_atividade >= DATE '{FIRST_YEAR}-01-01'
     GROUP BY data_de_inicio
     ORDER BY data_de_inicio
@@ -66,19 +77,23 @@ def publish_joined_view(establishments: DataFrame, companies: DataFrame) -> None
     establishments.join(companies, COMPANY).createOrReplaceTempView(JOINED_VIEW)
 
 
-def publish_openings_view(yearly_counts: DataFrame) -> None:
-    """Offer a table of (year, openings), in rising order, as ``OPENINGS_VIEW``."""
-    view = yearly_counts.toDF(OPENING_YEAR, "count").orderBy(OPENING_YEAR)
-    view.createOrReplaceTempView(OPENINGS_VIEW)
+def publish_openings_view(recent: DataFrame, companies: DataFrame) -> None:
+    """Define in SQL the openings per year, in rising order, as ``OPENINGS_VIEW``.
+
+    ``recent`` must hold at least the establishments opened since the first reported year.
+    """
+    publish_company_view(companies)
+    recent.createOrReplaceTempView(ESTABLISHMENTS_VIEW)
+    for view, definition in ((JOINED_COUNTS_VIEW, JOINED_COUNTS), (OPENINGS_VIEW, YEARLY_OPENINGS)):
+        recent.sparkSession.sql(definition).createOrReplaceTempView(view)
 
 
 def publish_views(register: Register) -> None:
-    """Offer all three views, and each cleaned dataset under its own name. Nothing is read yet."""
+    """Offer all views, and each cleaned dataset under its own name. Nothing is read yet."""
     for dataset in DATASETS:
         clean(register.raw(dataset), dataset).createOrReplaceTempView(dataset.name)
-    publish_company_view(register.companies)
     publish_joined_view(register.establishments, register.companies)
-    publish_openings_view(register.spark.sql(YEARLY_OPENINGS))
+    publish_openings_view(register.opened_since(FIRST_YEAR), register.companies)
 
 
 def sql_companies_preview(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,7 +112,7 @@ def sql_mean_capital_by_size_class(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def sql_openings_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count, in SQL over the joined view, the openings in each year since 2010."""
+    """Count, in SQL, the openings in each year since 2010."""
     return _ask_about_openings(Register(spark, data_dir), f"SELECT * FROM {OPENINGS_VIEW}")
 
 
@@ -112,11 +127,6 @@ def _ask_about_companies(register: Register, question: str) -> DataFrame:
 
 
 def _ask_about_openings(register: Register, question: str) -> DataFrame:
-    establishments, companies = register.establishments, register.companies
-    publish_joined_view(establishments, companies)
-    if find_hot_keys(companies, [COMPANY], MANY_RECORDS):
-        # In the joined view each record repeats all its company's branches, so multiply counts.
-        publish_openings_view(yearly_openings(establishments, companies))
-    else:
-        publish_openings_view(register.spark.sql(YEARLY_OPENINGS))
+    publish_joined_view(register.establishments, register.companies)
+    publish_openings_view(register.opened_since(FIRST_YEAR), register.companies)
     return register.spark.sql(question)

@@ -3,17 +3,20 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
 from registrum.datasets import (
     CHANGE_ID,
     CHANGED_AT,
     COMPANIES,
+    ENTRY_DATE,
     ESTABLISHMENTS,
     MAIN_ACTIVITY,
     OPERATION,
     PARTNERS,
     PUBLISHED_AT,
+    START_DATE,
     Dataset,
 )
 from registrum.operators.cleaning import clean
@@ -73,11 +76,27 @@ class Register:
         """Partners with the entry date converted."""
         return clean(self.raw(PARTNERS), PARTNERS)
 
+    def opened_since(self, year: int) -> DataFrame:
+        """The ``establishments`` with a valid opening date in or after a year."""
+        return self._since(ESTABLISHMENTS, START_DATE, year)
+
+    def joined_since(self, year: int) -> DataFrame:
+        """The ``partners`` with a valid entry date in or after a year."""
+        return self._since(PARTNERS, ENTRY_DATE, year)
+
     @property
     def changes(self) -> DataFrame:
         """The feed of inserts, updates and deletes of establishments."""
         return self._read(CHANGE_FEED, CHANGE_SCHEMA)
 
+    @property
+    def change_files(self) -> DataFrame:
+        """The ``path``, ``name``, ``length`` and time ``modified`` of each file of the feed."""
+        feed = table_file(CHANGE_FEED)
+        files = self.spark.read.format("binaryFile").load(f"{self.folder}/{feed}")
+        name = F.substring_index("path", feed, -1).alias("name")
+        return files.select("path", name, "length", F.col("modificationTime").alias("modified"))
+
     @property
     def municipalities(self) -> DataFrame:
         """The name of each municipality code."""
@@ -97,6 +116,11 @@ class Register:
         """``changes`` as a stream that picks up files added to the feed."""
         return self._watch(CHANGE_FEED, CHANGE_SCHEMA)
 
+    def _since(self, dataset: Dataset, day: str, year: int) -> DataFrame:
+        # Valid dates sort like their text, and only a test of the text itself reaches the scan.
+        candidates = self.raw(dataset).where(F.col(day) >= f"{year:04d}0101")
+        return clean(candidates, dataset).dropna(subset=[day])
+
     def _read(self, name: str, schema: StructType | str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(f"{self.folder}/{table_file(name)}")
 

@@ -1,18 +1,19 @@
 """Loading and publishing. All names and damaged lines here are made up for the tests."""
 
 import logging
+import re
 from datetime import date
 
 import pytest
 
 from registrum.catalog import all_jobs, cross_check_sql
-from registrum.datasets import COMPANIES
+from registrum.datasets import COMPANIES, DATASETS, ESTABLISHMENTS
 from registrum.plans.exports import loading
 from registrum.plans.exports.batch import register_batch_run
 from registrum.plans.exports.directory import active_directory_export
 from registrum.plans.quality.quarantine import csv_line_quarantine, delivery_file_manifest
 from registrum.sinks.layouts import Layout
-from registrum.sources.delivery import ENCODING_SETTING
+from registrum.sources.delivery import ENCODING_SETTING, Delivery
 from tests.crosscheck import assert_matches_job_sql, assert_same_rows
 from tests.registers import line_table, write_delivered_files, write_files
 
@@ -92,7 +93,14 @@ def test_batch_run_on_plain_files_writes_every_report(spark, sample, tmp_path, c
     )
     assert_matches_job_sql(outputs, sample("sf0.01"), register_batch_run)
 
-    loading.register_initial_load(spark, files, output_dir=files)
+    summary = (tmp_path / "out" / "summary.txt").read_text()
+    for output in outputs.collect():
+        assert f"Loaded {output.loaded_text} rows of {output.dataset}" in summary
+    assert re.findall(r"\|-- (\w+)", summary) == [*ESTABLISHMENTS.columns, *COMPANIES.columns[1:]]
+    assert "data_de_inicio_atividade: date" in summary
+
+    for dataset in DATASETS:
+        Delivery(spark, files, dataset).raw().write.parquet(f"{files}/{dataset.name}.parquet")
     reports, printed = subfolders(tmp_path / "out" / "reports"), capsys.readouterr().out
     assert len(reports) == 18 and all(name in printed for name in reports)
     for name in reports:

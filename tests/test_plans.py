@@ -36,6 +36,15 @@ def test_year_filter_reaches_stored_dates(spark, sample, tmp_path):
     assert "GreaterThanOrEqual(data_de_entrada_sociedade,2010-01-01)" in plan
 
 
+@pytest.mark.parametrize(
+    "job",
+    [openings.openings_per_year, views.sql_openings_per_year, partners.partners_per_entry_year],
+)
+def test_year_filter_reaches_the_text_of_the_register(spark, sample, job):
+    plan = executed_plan(job(spark, sample("sf0.001")), "formatted")
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(data_de_\w+,20100101\)", plan)
+
+
 def test_top_rows_need_no_full_sort(spark, sample):
     plan = executed_plan(partners.partners_latest_top3(spark, sample("sf0.001")))
     assert "TakeOrderedAndProject" in plan and "Exchange" not in plan

@@ -1,5 +1,6 @@
 """What a comparison of unordered rows cannot show: order, open ties, options and views."""
 
+import re
 from collections import Counter
 
 import pytest
@@ -9,6 +10,7 @@ from registrum.plans.reports import companies, openings, partners, views
 from registrum.plans.reports.establishments import establishments_join_companies
 from registrum.sources.register import Register
 from tests.crosscheck import assert_matches_job_sql, assert_same_rows, rows_of, sql_rows
+from tests.plans import executed_plan
 
 
 def partners_latest_first(data_dir):
@@ -71,6 +73,18 @@ def test_a_key_that_is_hot_on_both_sides_is_multiplied_not_paired(spark, registe
     assert rows_of(job(spark, data_dir)) == [("2020", 9 * 10**10), ("Total", 9 * 10**10)]
 
 
+def test_the_same_sql_answers_however_many_records_a_company_has(spark, register_of):
+    def plan(records):
+        branch = {"cnpj_basico": "1", "data_de_inicio_atividade": "20200101"}
+        data_dir = register_of(empresas=[branch] * records, estabelecimentos=[branch])
+        result = views.sql_openings_per_year(spark, data_dir)
+        assert rows_of(result) == [(2020, records)]
+        return re.findall(r"SubqueryAlias (\w+)", executed_plan(result, "extended"))
+
+    few = plan(100)
+    assert few == plan(3_000) and {views.OPENINGS_VIEW, views.JOINED_COUNTS_VIEW} <= set(few)
+
+
 def test_searches_take_other_values(spark, register_of):
     # These names are made up.
     data_dir = register_of(
