@@ -9,7 +9,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from registrum.functions.text import matches
+from registrum.functions.text import as_column, matches
 
 # Semicolons between fields, double quotes around them, and a doubled quote for a literal one.
 DIALECT = {"sep": ";", "quote": '"', "escape": '"'}
@@ -22,7 +22,8 @@ CSV_OPTIONS = {
     "maxColumns": "1000000",
 }
 
-_FIELD = '(?:"[^"]*+(?:""[^"]*+)*+"|[^";]*+)'
+_QUOTED_TEXT = '[^"]*+(?:""[^"]*+)*+'
+_FIELD = f'(?:"{_QUOTED_TEXT}"|[^";]*+)'
 
 
 class QuoteEffect(NamedTuple):
@@ -68,7 +69,40 @@ def quote_effect(line: Column | str) -> QuoteEffect:
 
 
 def parse_record(text: Column | str, schema: StructType) -> Column:
-    """The record's fields as a struct: extra ones dropped, missing and empty ones null."""
-    # from_csv ends a record at the non-character U+FFFF and would hand the rest to the next row.
-    one_record = F.replace(text, F.lit("\uffff"), F.lit("\N{REPLACEMENT CHARACTER}"))
-    return F.from_csv(one_record, schema.simpleString(), CSV_OPTIONS)
+    """The record's text fields as a struct: extra ones dropped, missing and empty ones null.
+
+    A quote that is never closed ends with the record. Quotes that text follows, as in ``"O" BOM``,
+    are kept as text.
+    """
+    quick = F.from_csv(text, schema.simpleString(), CSV_OPTIONS)
+    return F.when(_trips_up_spark(text), _split_by_pattern(text, schema)).otherwise(quick)
+
+
+def _trips_up_spark(text: Column | str) -> Column:
+    """Whether Spark's own, faster parser might misread the record.
+
+    It stops at U+FFFF, loses NULs and lines of control characters, and keeps a final lone quote.
+    """
+    record = as_column(text)
+    has_odd_character = record.contains("\uffff") | record.contains("\0") | (record < " ")
+    return has_odd_character | record.startswith(" ") | record.endswith(';"') | (record == '"')
+
+
+def _split_by_pattern(text: Column | str, schema: StructType) -> Column:
+    def value(field: Column) -> Column:
+        inner = F.regexp_extract(field, rf'\A"({_QUOTED_TEXT})', 1)
+        with_quotes = F.concat(F.lit('"'), _undoubled(F.substr(field, F.lit(2))))
+        quoted = F.when(matches(field, f'"{_QUOTED_TEXT}"?'), _undoubled(inner))
+        found = quoted.when(field.startswith('"'), with_quotes).otherwise(field)
+        return F.when(found != "", found)
+
+    def named(values: Column) -> Column:
+        return F.struct(*(F.get(values, at).alias(name) for at, name in enumerate(schema.names)))
+
+    pattern = F.lit(f';((?:"{_QUOTED_TEXT}"?+)?+[^;]*+)')
+    values = F.transform(F.regexp_extract_all(F.concat(F.lit(";"), text), pattern), value)
+    return F.transform(F.array(values), named)[0]
+
+
+def _undoubled(text: Column) -> Column:
+    return F.replace(text, F.lit('""'), F.lit('"'))

@@ -1,11 +1,10 @@
 """Merge and compare a later CSV delivery with the stored snapshot.
 
-Only well-formed lines that name a company count. A merge sets the others aside in the folder
+Only well-formed records that name a company count. A merge sets the others aside in the folder
 ``rejected-<dataset>`` and stores its result as a new version of the register's table.
 """
 
-from collections.abc import Callable, Sequence
-from functools import partial
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +18,7 @@ from registrum.datasets import (
     PARTNER_ROLE,
     PARTNERS,
     PERSON,
+    Dataset,
 )
 from registrum.operators.combining import labelled
 from registrum.operators.deduplication import greatest_per_key
@@ -26,8 +26,8 @@ from registrum.operators.joins import lookup_join, null_safe_join
 from registrum.sinks.layouts import PARQUET
 from registrum.sinks.register import publish_version
 from registrum.sources.delivery import Delivery
-from registrum.sources.lines import LINE_ID
-from registrum.sources.records import validate
+from registrum.sources.lines import LINE_ID, TEXT
+from registrum.sources.records import Validation, validate, whole_records
 from registrum.sources.register import Register
 from registrum.workspace import output_folder, store
 
@@ -46,15 +46,30 @@ def upsert(stored: DataFrame, delivered: DataFrame, key: Sequence[str]) -> DataF
     return kept.select(*stored.columns, F.lit("kept").alias("origin")).unionByName(merged)
 
 
-def replace_partner_lists(stored: DataFrame, delivered: DataFrame) -> DataFrame:
+def replace_partner_lists(stored: DataFrame, delivered: Validation) -> DataFrame:
     """The ``stored`` partners with the whole list of every delivered company replaced.
 
-    ``origin`` says whether a row was ``kept`` or ``delivered``.
+    ``origin`` says whether a row was ``kept`` or ``delivered``. If a line of a company was
+    rejected, its list may be incomplete: its stored partners that no accepted line names stay, as
+    ``unconfirmed``.
     """
-    new = store(delivered.select(*PARTNERS.columns), "delivered").frame
-    covered = store(new.select(COMPANY).distinct(), "covered")
-    kept = lookup_join(stored.select(new.columns), covered, [COMPANY], "left_anti")
-    return labelled("origin", {"kept": kept, "delivered": new}).select(*new.columns, "origin")
+    first_field = F.regexp_extract(TEXT, '^"?([^";]*)', 1).alias(COMPANY)
+    new, doubtful = side_by_side(
+        stored.sparkSession,
+        lambda: store(delivered.accepted.select(*PARTNERS.columns), "delivered").frame,
+        lambda: store(delivered.rejected.select(first_field).distinct(), "doubtful"),
+    )
+    covered = store(new.select(COMPANY).union(doubtful.frame).distinct(), "covered")
+    stored, seat = stored.select(new.columns), [COMPANY, *PERSON]
+    kept = lookup_join(stored, covered, [COMPANY], "left_anti")
+
+    confirmed = lookup_join(new.select(seat), doubtful, [COMPANY], "left_semi").distinct()
+    in_doubt = lookup_join(stored, doubtful, [COMPANY], "left_semi")
+    unconfirmed = lookup_join(
+        in_doubt, store(confirmed, "confirmed"), seat, "left_anti", nulls_match=True
+    )
+    origins = {"kept": kept, "unconfirmed": unconfirmed, "delivered": new}
+    return labelled("origin", origins).select(*new.columns, "origin")
 
 
 def seat_changes(stored: DataFrame, delivered: DataFrame) -> DataFrame:
@@ -91,8 +106,10 @@ def companies_delivery_upsert(
     A company's last delivered line replaces all its stored rows. ``origin`` says whether a row was
     ``kept``, ``updated`` or ``inserted``.
     """
-    delivery = Delivery(spark, data_dir, COMPANIES)
-    return _merge_and_store(delivery, partial(upsert, key=[COMPANY]), output_dir)
+    register = Register(spark, data_dir)
+    checked = validate(Delivery(spark, data_dir, COMPANIES).lines(), COMPANIES, require_key=True)
+    merged = upsert(register.raw(COMPANIES), checked.accepted, [COMPANY])
+    return _publish(merged, checked, COMPANIES, register, output_dir)
 
 
 def establishments_delivery_upsert(
@@ -100,17 +117,26 @@ def establishments_delivery_upsert(
 ) -> DataFrame:
     """Merge a later CSV delivery into the establishment table and store the result.
 
-    A delivery may reissue only part of a chain, so rows are replaced branch by branch.
+    A delivery may reissue only part of a chain, so rows are replaced branch by branch. A record
+    with line breaks in a quoted field is taken whole.
     """
-    delivery = Delivery(spark, data_dir, ESTABLISHMENTS)
-    return _merge_and_store(delivery, partial(upsert, key=ESTABLISHMENT_KEY), output_dir)
+    register = Register(spark, data_dir)
+    checked = _checked_records(Delivery(spark, data_dir, ESTABLISHMENTS))
+    merged = upsert(register.raw(ESTABLISHMENTS), checked.accepted, ESTABLISHMENT_KEY)
+    return _publish(merged, checked, ESTABLISHMENTS, register, output_dir)
 
 
 def partners_delivery_merge(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
-    """Give the companies that a later delivery covers their new partners, and store the result."""
-    return _merge_and_store(Delivery(spark, data_dir, PARTNERS), replace_partner_lists, output_dir)
+    """Give the companies that a later delivery covers their new partners, and store the result.
+
+    No partner is lost to a damaged line: the rest of such a company's list stays, ``unconfirmed``.
+    """
+    register = Register(spark, data_dir)
+    checked = _checked_records(Delivery(spark, data_dir, PARTNERS))
+    merged = replace_partner_lists(register.raw(PARTNERS), checked)
+    return _publish(merged, checked, PARTNERS, register, output_dir)
 
 
 def partners_delivery_diff(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,20 +148,17 @@ def partners_delivery_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     return seat_changes(Register(spark, data_dir).partners, checked.accepted)
 
 
-def _merge_and_store(
-    delivery: Delivery, merge: Callable[[DataFrame, DataFrame], DataFrame], output_dir: str | None
-) -> DataFrame:
-    spark, dataset = delivery.spark, delivery.dataset
-    register = Register(spark, delivery.data_dir)
-    checked = validate(delivery.lines(), dataset, require_key=True)
-
-    def store_merged() -> DataFrame:
-        rows = merge(register.raw(dataset), checked.accepted)
-        return publish_version(rows, dataset, register, output_dir)
+def _checked_records(delivery: Delivery) -> Validation:
+    return validate(whole_records(delivery.lines()), delivery.dataset, require_key=True)
 
-    def set_aside() -> None:
-        folder = output_folder(spark, output_dir, f"rejected-{dataset.name}")
-        PARQUET.write(checked.rejected, folder)
 
-    merged, _ = side_by_side(spark, store_merged, set_aside)
-    return merged
+def _publish(
+    merged: DataFrame, checked: Validation, dataset: Dataset, source: Register, output: str | None
+) -> DataFrame:
+    rejects = output_folder(source.spark, output, f"rejected-{dataset.name}")
+    version, _ = side_by_side(
+        source.spark,
+        lambda: publish_version(merged, dataset, source, output),
+        lambda: PARQUET.write(checked.rejected, rejects),
+    )
+    return version

@@ -1,11 +1,36 @@
 -- Merge a later CSV delivery into the establishment table and store the result.
-WITH fields AS (
+WITH lines AS (
+    SELECT *, row_number() OVER (PARTITION BY arquivo ORDER BY linha_id) AS line
+    FROM estabelecimentos_csv
+    WHERE arquivo LIKE '%.csv'
+),
+files AS (
+    SELECT arquivo, regexp_extract_all(
+        string_agg(chr(10) || texto, '' ORDER BY line),
+        '\n((?:"(?:[^"]|"")*"?)?[^;\n]*(?:;(?:"(?:[^"]|"")*"?)?[^;\n]*)*)', 1
+    ) AS found
+    FROM lines
+    GROUP BY arquivo
+),
+mended AS (
+    SELECT arquivo, record, len(string_split(record, chr(10))) AS size,
+        sum(size) OVER (PARTITION BY arquivo ORDER BY place) - size + 1 AS start
+    FROM (SELECT arquivo, unnest(found) AS record, generate_subscripts(found, 1) AS place FROM files)
+    QUALIFY size > 1 AND regexp_full_match(';' || record, '(;("([^"]|"")*"|[^";]*))+')
+),
+records AS (
+    SELECT lines.* REPLACE (coalesce(record, texto) AS texto)
+    FROM lines LEFT JOIN mended
+        ON lines.arquivo = mended.arquivo AND line >= start AND line < start + size
+    WHERE start IS NULL OR line = start
+),
+fields AS (
     SELECT *, [
         nullif(if(field[1] = '"', replace(regexp_extract(field, '^"((?:[^"]|"")*)', 1), '""', '"'), field), '')
         FOR field IN regexp_extract_all(';' || texto, ';("(?:[^"]|"")*"?|[^;]*)', 1)
     ] AS f
-    FROM estabelecimentos_csv
-    WHERE arquivo LIKE '%.csv' AND regexp_full_match(';' || texto, '(;("([^"]|"")*"|[^";]*))+')
+    FROM records
+    WHERE regexp_full_match(';' || texto, '(;("([^"]|"")*"|[^";]*))+')
 ),
 delivered AS (
     SELECT

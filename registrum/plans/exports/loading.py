@@ -9,14 +9,17 @@ from pyspark.sql import functions as F
 
 from registrum.concurrency import concurrently
 from registrum.datasets import COMPANIES, DATASETS, ESTABLISHMENTS, PARTNERS, SIZE_CLASS, Dataset
+from registrum.filesystem import write_text
 from registrum.operators.cleaning import clean
 from registrum.operators.profiling import fingerprint, with_inferred_types
 from registrum.plans.quality.columns import register_row_counts
 from registrum.plans.reports.establishments import log_joined_schema
 from registrum.plans.reports.openings import add_total, yearly_openings
 from registrum.sinks.layouts import PARQUET, Layout
+from registrum.sources.delimited import parse_lines
 from registrum.sources.delivery import Delivery
-from registrum.sources.records import multiline_records
+from registrum.sources.lines import TEXT
+from registrum.sources.records import multiline_records, whole_records
 from registrum.sources.register import table_file
 from registrum.workspace import output_folder, scratch_folder
 
@@ -28,6 +31,7 @@ CSV_SINGLE = "csv-unico"
 PARQUET_PARTS = "parquet-particionado"
 PARQUET_SINGLE = "parquet-unico"
 PARQUET_BY_SIZE_CLASS = "parquet-particionado-categoria"
+SUMMARY_FILE = "summary.txt"
 
 
 @dataclass(frozen=True)
@@ -45,6 +49,11 @@ class Export:
         """The number of loaded rows with points between thousands."""
         return format(self.loaded, "_").replace("_", ".")
 
+    @property
+    def summary(self) -> str:
+        """The line that reports the load."""
+        return f"Loaded {self.loaded_text} rows of {self.dataset.name}"
+
     def read(self, layout: str = PARQUET_PARTS) -> DataFrame:
         """The rows of one output."""
         return self.layouts[layout].read(self.spark, f"{self.folder}/{layout}", self.dataset.schema)
@@ -72,7 +81,8 @@ def export(rows: DataFrame, dataset: Dataset, folder: str, layouts: Mapping[str,
     """Publish cleaned rows, replacing each output whole, so a stopped run can simply be repeated.
 
     The rows are computed and counted once, on their way to ``PARQUET_PARTS``, which is always
-    written. The other layouts are then copied from there side by side.
+    written. The count is logged and put in ``summary.txt``, and the other layouts are copied from
+    there side by side.
     """
     spark = rows.sparkSession
     observation = Observation()
@@ -80,7 +90,8 @@ def export(rows: DataFrame, dataset: Dataset, folder: str, layouts: Mapping[str,
     landed = PARQUET.publish(counted, f"{folder}/{PARQUET_PARTS}")
     layouts = {**layouts, PARQUET_PARTS: PARQUET}
     result = Export(spark, dataset, folder, layouts, observation.get["rows"])
-    log.info("Loaded %s rows of %s", result.loaded_text, dataset.name)
+    log.info("%s", result.summary)
+    write_text(spark, f"{folder}/{SUMMARY_FILE}", f"{result.summary}\n")
 
     copies = [name for name in layouts if name != PARQUET_PARTS]
     concurrently(spark, lambda name: layouts[name].write(landed, f"{folder}/{name}"), copies)
@@ -142,7 +153,8 @@ def companies_load_inferring_types(spark: SparkSession, data_dir: str) -> DataFr
 
     This is for consumers who expect numeric codes: ``00000123`` becomes the number 123.
     """
-    return clean(with_inferred_types(Delivery(spark, data_dir, COMPANIES).raw()), COMPANIES)
+    delivered = Delivery(spark, data_dir, COMPANIES).raw_in_place()
+    return clean(with_inferred_types(delivered), COMPANIES)
 
 
 def register_initial_load(
@@ -150,12 +162,13 @@ def register_initial_load(
 ) -> DataFrame:
     """Turn the three CSV folders into the stored register that reports and audits read.
 
-    Fields are kept as they were delivered. Returns the number of rows in each new table.
+    Fields are kept as they were delivered, quoted line breaks included. Returns the number of rows
+    in each new table.
     """
     folder = output_dir or scratch_folder(spark, "register")
 
     def load(dataset: Dataset) -> None:
-        rows = Delivery(spark, data_dir, dataset).raw()
+        rows = parse_lines(whole_records(Delivery(spark, data_dir, dataset).lines()), TEXT, dataset)
         PARQUET.write(rows, f"{folder}/{table_file(dataset.name)}")
 
     concurrently(spark, load, DATASETS)

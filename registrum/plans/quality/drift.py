@@ -39,6 +39,7 @@ def delivery_drift_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def compare(dataset: Dataset) -> tuple[str, DataFrame]:
         stored = Register(spark, data_dir).raw(dataset).select(WATCHED_COLUMNS[dataset])
-        return dataset.name, distribution_shifts(stored, Delivery(spark, data_dir, dataset).raw())
+        delivered = Delivery(spark, data_dir, dataset).raw_in_place()
+        return dataset.name, distribution_shifts(stored, delivered)
 
     return labelled("dataset", dict(concurrently(spark, compare, WATCHED_COLUMNS)))

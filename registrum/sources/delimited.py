@@ -1,39 +1,48 @@
 """Read a folder of headerless, semicolon-separated ``*.csv`` files as one table.
 
-``options`` are those of Spark's CSV source, such as ``encoding``.
+``options`` are those of Spark's text source, such as ``lineSep``.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from registrum.datasets import Dataset
-from registrum.functions.delimited import CSV_OPTIONS
+from registrum.functions.delimited import parse_record
+from registrum.functions.text import is_blank
 
 # Unfinished uploads and notes may lie beside a delivery's data files.
 DATA_FILES = {"pathGlobFilter": "*.csv"}
 
 
-def read_folder(spark: SparkSession, folder: str, dataset: Dataset, **options: str) -> DataFrame:
-    """One text row per line that is not blank, in a single splittable scan.
+def read_folder(
+    spark: SparkSession, folder: str, dataset: Dataset, encoding: str = "UTF-8", **options: str
+) -> DataFrame:
+    """One text row per line that is not empty or all spaces, in a single splittable scan.
 
     The load is lenient: extra fields are dropped, missing or empty ones are null, and a quote
-    that is never closed ends with its line. Quotes that text follows, as in ``"O" BOM``, and a lone
-    one in a line's last field are kept as text.
+    that is never closed ends with its line.
     """
-    reader = spark.read.options(**CSV_OPTIONS, **DATA_FILES).options(**options)
-    return reader.csv(folder, dataset.raw_schema)
+    lines = spark.read.options(**DATA_FILES).options(**options).text(folder)
+    return parse_lines(lines.withColumn("value", decoded_line(encoding)), "value", dataset)
 
 
 def watch_folder(
-    spark: SparkSession, folder: str, dataset: Dataset, **options: str | int
+    spark: SparkSession, folder: str, dataset: Dataset, encoding: str = "UTF-8", **options: str
 ) -> DataFrame:
     """The rows of ``read_folder`` as a stream that picks up files as they arrive."""
-    reader = spark.readStream.options(**CSV_OPTIONS, **DATA_FILES).options(**options)
-    return reader.csv(folder, dataset.raw_schema)
+    lines = spark.readStream.options(**DATA_FILES).options(**options).text(folder)
+    return parse_lines(lines.withColumn("value", decoded_line(encoding)), "value", dataset)
+
+
+def parse_lines(lines: DataFrame, text: str, dataset: Dataset, *kept: str) -> DataFrame:
+    """The dataset's columns, named by position, from each ``text`` that is not blank."""
+    # No filter is pushed below a generator, so a line is parsed once however its fields are used.
+    fields = F.inline_outer(F.array(parse_record(text, dataset.raw_schema)))
+    return lines.where(~is_blank(text)).select(fields, *kept)
 
 
-def name_columns(rows: DataFrame, dataset: Dataset) -> DataFrame:
-    """Name by position the columns of a headerless table that was read some other way."""
-    if len(rows.columns) != len(dataset.columns):
-        expected, found = len(dataset.columns), len(rows.columns)
-        raise ValueError(f"{dataset.name} has {expected} columns, not {found}.")
-    return rows.toDF(*dataset.columns)
+def decoded_line(encoding: str) -> Column:
+    """The text source's ``value`` read in a character set."""
+    if encoding.upper() == "UTF-8":
+        return F.make_valid_utf8("value")
+    return F.decode(F.col("value").cast("binary"), encoding)

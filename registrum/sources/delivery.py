@@ -7,11 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from registrum import filesystem
 from registrum.datasets import Dataset
 from registrum.operators.cleaning import clean
-from registrum.sources.delimited import read_folder, watch_folder
+from registrum.sources.delimited import parse_lines, read_folder, watch_folder
 from registrum.sources.lines import (
     FILE,
     LINE_SCHEMA,
+    TEXT,
     UNPACKED_OPTIONS,
+    is_csv_line,
     read_lines,
     source_file_name,
     unpack_lines,
@@ -36,13 +38,19 @@ class Delivery:
     dataset: Dataset
 
     def raw(self) -> DataFrame:
-        """One text row per line that is not blank."""
+        """One text row per line that is not blank, read from the delivered or unpacked files."""
         if not self._is_archived():
             return read_folder(self.spark, self._folder, self.dataset, encoding=self._encoding)
         unpacked = scratch_folder(self.spark, self.dataset.name)
         unpack_lines(self.lines(), unpacked)
         return read_folder(self.spark, unpacked, self.dataset, **UNPACKED_OPTIONS)
 
+    def raw_in_place(self) -> DataFrame:
+        """The rows of ``raw``; an archive is parsed where it lies, without making files of it."""
+        if not self._is_archived():
+            return self.raw()
+        return parse_lines(self.lines().where(is_csv_line()), TEXT, self.dataset)
+
     def cleaned(self) -> DataFrame:
         """The rows of ``raw`` with amounts and dates converted."""
         return clean(self.raw(), self.dataset)
@@ -79,4 +87,7 @@ class Delivery:
         return self.spark.conf.get(ENCODING_SETTING, "UTF-8")
 
     def _is_archived(self) -> bool:
-        return filesystem.exists(self.spark, self._archive)
+        archived = filesystem.exists(self.spark, self._archive)
+        if archived and filesystem.exists(self.spark, f"{self._folder}/*.csv"):
+            raise ValueError(f"Both {self._folder} and {self._archive} hold a delivery; keep one.")
+        return archived

@@ -13,7 +13,7 @@ from pyspark.sql.types import LongType, StringType, StructType
 
 from registrum import filesystem
 from registrum.operators.ordering import numbered_by_chunk
-from registrum.sources.delimited import DATA_FILES
+from registrum.sources.delimited import DATA_FILES, decoded_line
 from registrum.workspace import unique_name
 
 LINE_ID, FILE, TEXT = "linha_id", "arquivo", "texto"
@@ -32,14 +32,10 @@ _FOLDER_PREFIX = f"{FILE}="
 
 def read_lines(spark: SparkSession, folder: str, encoding: str = "UTF-8") -> DataFrame:
     """The line table of a folder's ``*.csv`` files. Large files are read in parallel."""
-    if encoding.upper() == "UTF-8":
-        text = F.make_valid_utf8("value")
-    else:
-        text = F.decode(F.col("value").cast("binary"), encoding)
     lines = spark.read.text(folder, **DATA_FILES).select(
         F.struct("_metadata.file_path", "_metadata.file_block_start").alias("split"),
         source_file_name().alias(FILE),
-        text.alias(TEXT),
+        decoded_line(encoding).alias(TEXT),
     )
     return numbered_by_chunk(lines, "split", LINE_ID)
 

@@ -9,13 +9,14 @@ from registrum.datasets import Dataset
 from registrum.functions.delimited import (
     field_count,
     has_fields,
+    is_well_quoted,
     lacks_first_field,
-    parse_record,
     quote_effect,
 )
 from registrum.functions.text import is_blank
 from registrum.operators.joins import find_hot_keys, lookup_join
 from registrum.operators.ordering import OrderedGroups
+from registrum.sources.delimited import parse_lines
 from registrum.sources.lines import FILE, LINE_ID, TEXT, is_csv_line
 from registrum.workspace import Stored, store
 
@@ -48,7 +49,7 @@ def validate(lines: DataFrame, dataset: Dataset, *, require_key: bool = False) -
     )
     rejected = lines.where(~is_good).withColumn("field_count", field_count(TEXT))
     return Validation(
-        accepted=_parsed(lines.where(is_good), dataset, LINE_ID),
+        accepted=parse_lines(lines.where(is_good), TEXT, dataset, LINE_ID),
         rejected=rejected.select(LINE_ID, FILE, reason.alias("reason"), found, TEXT),
     )
 
@@ -58,8 +59,27 @@ def multiline_records(lines: DataFrame, dataset: Dataset) -> DataFrame:
 
     Spark's ``multiLine`` option reads each file in one task and makes rows of all-space lines.
     Here a file of any size is handled in parallel, and only the lines of one broken record are
-    ever brought together.
+    ever brought together. A quote that is never closed runs to the end of its file.
     """
+    unbroken, broken = _by_record(lines)
+    mended = broken.select(F.array_join(F.col("lines")[TEXT], "\n").alias(TEXT))
+    return parse_lines(unbroken.select(TEXT).union(mended), TEXT, dataset)
+
+
+def whole_records(lines: DataFrame) -> DataFrame:
+    """A line table in which each well-quoted record over several lines is one, the first of them.
+
+    Lines that do not add up to such a record stay apart, so a stray quote costs no other line.
+    """
+    unbroken, broken = _by_record(lines)
+    text = F.array_join(F.col("lines")[TEXT], "\n")
+    joined = F.array(F.col("lines")[0].withField(TEXT, text))
+    mended = broken.select(F.inline(F.when(is_well_quoted(text), joined).otherwise(F.col("lines"))))
+    return unbroken.unionByName(mended)
+
+
+def _by_record(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The lines that are a record each, and the ordered ``lines`` of every other record."""
     lines = lines.where(is_csv_line())
     closes, toggles = quote_effect(TEXT)
     effects = store(
@@ -67,18 +87,12 @@ def multiline_records(lines: DataFrame, dataset: Dataset) -> DataFrame:
         "quote-effects",
         toggling=F.count_if("toggles"),
     )
+    in_order = F.sort_array(F.collect_list(F.struct(LINE_ID, FILE, TEXT))).alias("lines")
     if not effects.metrics["toggling"]:
-        return _parsed(lines.where(~is_blank(TEXT)), dataset)
-
+        return lines, lines.agg(in_order).limit(0)
     pieces = store(_pieces_of_broken_records(effects), "record-pieces")
-    unbroken = lookup_join(lines, pieces, [LINE_ID], "left_anti").where(~is_blank(TEXT))
-    in_order = F.sort_array(F.collect_list(F.struct(LINE_ID, TEXT)))[TEXT]
-    mended = (
-        lookup_join(lines, pieces, [LINE_ID])
-        .groupBy("record")
-        .agg(F.array_join(in_order, "\n").alias(TEXT))
-    )
-    return _parsed(unbroken.select(TEXT).union(mended.select(TEXT)), dataset)
+    broken = lookup_join(lines, pieces, [LINE_ID]).groupBy("record").agg(in_order)
+    return lookup_join(lines, pieces, [LINE_ID], "left_anti"), broken
 
 
 def _pieces_of_broken_records(effects: Stored) -> DataFrame:
@@ -98,7 +112,3 @@ def _pieces_of_broken_records(effects: Stored) -> DataFrame:
         .last_before("last_start", F.when(~starts_inside, F.col(LINE_ID)))
         .rows.select(LINE_ID, first_line.alias("record"))
     )
-
-
-def _parsed(records: DataFrame, dataset: Dataset, *kept: str) -> DataFrame:
-    return records.withColumn("row", parse_record(TEXT, dataset.raw_schema)).select("row.*", *kept)

@@ -4,6 +4,7 @@ import csv
 import io
 import random
 from itertools import product
+from pathlib import Path
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -11,7 +12,8 @@ from pyspark.errors import AnalysisException
 from registrum.datasets import COMPANIES, Dataset
 from registrum.operators.cleaning import clean
 from registrum.operators.profiling import with_inferred_types
-from registrum.sources.delimited import name_columns, read_folder
+from registrum.sources.delimited import read_folder
+from registrum.sources.delivery import Delivery
 from registrum.sources.lines import (
     LINE_SCHEMA,
     UNPACKED_OPTIONS,
@@ -60,7 +62,7 @@ def test_lenient_load(spark, tmp_path):
         (None, None, None),
         ("1", "never closed;2", None),
         ('tail"', "x", "y"),
-        ('"O" BOM', "2", '"'),
+        ('"O" BOM', "2", None),
     ]
     assert_same_rows(read_folder(spark, write_files(tmp_path, files), TRIPLES), expected)
 
@@ -101,9 +103,22 @@ def test_inferred_types_lose_leading_zeros_and_can_still_be_cleaned(spark, tmp_p
     assert_same_rows(rows, [(123, "ACME", 2062, 49, 1000.5, 1, None)])
 
 
-def test_naming_refuses_another_width(spark):
-    with pytest.raises(ValueError, match="3 columns"):
-        name_columns(spark.range(1), TRIPLES)
+def test_odd_characters_and_lone_quotes_in_files_and_archives(spark, register_of, tmp_path):
+    lines = ["\t", " \x01", "a\uffffb;\0;c", '1;2;"', '"', '"a;";"b""";"c;"', " 1;2"]
+    expected = [["\t"], [" \x01"], ["a\uffffb", "\0", "c"], ["1", "2"], []]
+    expected += [["a;", 'b"', "c;"], [" 1", "2"]]
+    write_files(tmp_path / "empresas", {"a.csv": lines})
+    plain = Delivery(spark, str(tmp_path), COMPANIES)
+    archived = Delivery(spark, register_of(empresas_csv=line_table({"a.csv": lines})), COMPANIES)
+    for rows in (plain.raw(), archived.raw(), archived.raw_in_place()):
+        assert_same_rows(rows.select(rows.columns[:3]), map(padded, expected))
+
+
+def test_files_beside_an_archive_are_not_ignored(spark, register_of):
+    data_dir = register_of()
+    write_files(Path(data_dir, "empresas"), {"a.csv": ["1"]})
+    with pytest.raises(ValueError, match="keep one"):
+        Delivery(spark, data_dir, COMPANIES).raw()
 
 
 def test_lines_keep_their_order_across_splits(spark, tmp_path, configure):
@@ -143,9 +158,9 @@ def test_every_line_is_accepted_rejected_or_blank(spark):
 
 
 def test_a_non_character_does_not_disturb_the_next_line(spark):
-    texts = line_table({"a.csv": ["1;a￿b;c", "2;d;e"]})
+    texts = line_table({"a.csv": ["1;a\uffffb;c", "2;d;e"]})
     accepted = validate(spark.createDataFrame(texts, LINE_SCHEMA).coalesce(1), TRIPLES).accepted
-    assert_same_rows(accepted.drop("linha_id"), [("1", "a�b", "c"), ("2", "d", "e")])
+    assert_same_rows(accepted.drop("linha_id"), [("1", "a\uffffb", "c"), ("2", "d", "e")])
 
 
 def test_a_great_many_extra_fields_are_dropped(spark, tmp_path):
