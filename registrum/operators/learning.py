@@ -1,25 +1,30 @@
 """Classifiers for large tables.
 
-Equal examples are counted first and enter training once, with a weight, so the iterations run on
-far fewer rows than the table has. The models have a bounded size and score without a shuffle.
+Examples come with a ``weight``, the number of rows that each stands for. Equal ones are added up
+first, so training runs on far fewer rows than the table has.
 """
 
-from collections.abc import Callable, Sequence
+import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import Model, PipelineModel
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel, NaiveBayes
-from pyspark.ml.feature import CountVectorizerModel, FeatureHasher
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from registrum.workspace import scratch_folder, store
+from registrum.operators.joins import lookup_join
+from registrum.workspace import Stored, scratch_folder, store
 
 HASHED_FEATURES = 2**12
 ITERATIONS = 20
-VOCABULARY_SIZE = 2**15
-MIN_WORD_COUNT = 3
+
+# Each word is imagined to occur this many more times, spread over the labels as all examples are.
+SMOOTHING = 2.0
+# Taken off each count of a word with a label, as a single sighting is mostly chance.
+DISCOUNT = 0.9
 
 
 @dataclass(frozen=True)
@@ -44,62 +49,96 @@ class Classifier:
         )
 
 
-def fit_on_categories(
-    examples: DataFrame, predictors: Sequence[str], label: str, *, fallback: object
-) -> Classifier:
-    """Logistic regression on text predictors; a null predictor carries no evidence.
+@dataclass(frozen=True)
+class WordClassifier:
+    """Naive Bayes whose vocabulary, of any size, stays a table and is applied by a join."""
 
-    ``fallback`` is predicted if there are no examples.
-    """
+    words: str
+    priors: dict
+    evidence: Stored
 
-    def fit(counted: DataFrame, example_count: int) -> Model:
-        hasher = FeatureHasher(
-            inputCols=list(predictors), outputCol="features", numFeatures=HASHED_FEATURES
+    def predict(self, rows: DataFrame) -> DataFrame:
+        """Add the likeliest label as ``predicted``; without a known word, the commonest."""
+        phrases = store(rows.select(self.words).distinct(), "phrases")
+        single = phrases.frame.withColumn("word", F.explode_outer(self.words))
+        gathered = (
+            lookup_join(single, self.evidence, ["word"], "left")
+            .groupBy(self.words)
+            .agg(F.sort_array(F.flatten(F.collect_list("gains"))).alias("gains"))
         )
-        # The penalty is worth a couple of examples, so it only tames categories that are rare.
-        regression = LogisticRegression(
-            weightCol="count", regParam=2 / example_count, standardization=False, maxIter=ITERATIONS
+        return lookup_join(rows, gathered.select(self.words, self._likeliest()), [self.words])
+
+    def _likeliest(self) -> Column:
+        """Add up the ``gains``, which are sorted by label, in one pass and keep the best label."""
+        log_priors = F.map_from_arrays(
+            F.lit(list(self.priors)), F.lit([math.log(prior) for prior in self.priors.values()])
         )
-        # Saved and loaded again, the model sheds its training summary, which holds the session
-        # and so cannot always be sent to executors.
-        folder = scratch_folder(counted.sparkSession, "model")
-        regression.fit(hasher.transform(counted)).save(folder)
-        return PipelineModel([hasher, LogisticRegressionModel.load(folder)])
 
-    return _fit(examples.groupBy(*predictors, label).count(), label, fit, fallback)
+        def scored(score: Column, label: Column) -> Column:
+            return F.struct(score.alias("score"), label.alias("label"))
 
+        def state(best: Column, current: Column) -> Column:
+            return F.struct(best.alias("best"), current.alias("current"))
 
-def fit_on_words(examples: DataFrame, words: str, label: str, *, fallback: object) -> Classifier:
-    """Naive Bayes on an array of words, of which the commonest make up the vocabulary.
+        def add(so_far: Column, entry: Column) -> Column:
+            label, last = entry["label"], so_far["current"]
+            before = F.when(last["label"] == label, last["score"]).otherwise(log_priors[label])
+            current = scored(before + entry["gain"], label)
+            return state(F.greatest(so_far["best"], current), current)
 
-    ``fallback`` is predicted if there are no examples.
-    """
+        commonest = F.lit(max(sorted(self.priors), key=self.priors.get))
+        start = scored(log_priors[commonest], commonest)
+        return F.aggregate("gains", state(start, start), add)["best"]["label"].alias("predicted")
 
-    def fit(counted: DataFrame, _: int) -> Model:
-        vocabulary = (
-            counted.select(F.explode(words).alias("word"), "count")
-            .groupBy("word")
-            .agg(F.sum("count").alias("count"))
-            .orderBy(F.desc("count"), "word")
-            .limit(VOCABULARY_SIZE)
-            .where(F.col("count") >= MIN_WORD_COUNT)
-            .toArrow()["word"]
-            .to_pylist()
-        )
-        counter = CountVectorizerModel.from_vocabulary(vocabulary or [""], words, "features")
-        bayes = NaiveBayes(weightCol="count").fit(counter.transform(counted))
-        return PipelineModel([counter, bayes])
 
-    return _fit(examples.groupBy(words, label).count(), label, fit, fallback)
-
-
-def _fit(
-    counts: DataFrame, label: str, fit: Callable[[DataFrame, int], Model], fallback: object
+def fit_on_categories(
+    examples: DataFrame, predictors: Sequence[str], label: str, *, fallback: object
 ) -> Classifier:
-    counted = store(counts, "examples", labels=F.collect_set(label), examples=F.sum("count"))
+    """Logistic regression on text predictors; a null predictor carries no evidence.
+
+    ``fallback`` is predicted if there are no examples.
+    """
+    totals = examples.groupBy(*predictors, label).agg(F.sum("weight").alias("weight"))
+    counted = store(totals, "examples", labels=F.collect_set(label), examples=F.sum("weight"))
     labels = sorted(counted.metrics["labels"]) or [fallback]
     if len(labels) == 1:
         return Classifier(labels, None)
-    index = F.array_position(F.lit(labels), F.col(label)) - 1
-    model = fit(counted.frame.withColumn("label", index), counted.metrics["examples"])
-    return Classifier(labels, model)
+
+    hasher = FeatureHasher(
+        inputCols=list(predictors), outputCol="features", numFeatures=HASHED_FEATURES
+    )
+    # The penalty is worth a couple of examples, so it only tames categories that are rare.
+    penalty = 2 / counted.metrics["examples"]
+    regression = LogisticRegression(
+        weightCol="weight", regParam=penalty, standardization=False, maxIter=ITERATIONS
+    )
+    indexed = counted.frame.withColumn("label", F.array_position(F.lit(labels), F.col(label)) - 1)
+    # Saved and loaded again, the model sheds its training summary, which holds the session and so
+    # cannot always be sent to executors.
+    folder = scratch_folder(examples.sparkSession, "model")
+    regression.fit(hasher.transform(indexed)).save(folder)
+    return Classifier(labels, PipelineModel([hasher, LogisticRegressionModel.load(folder)]))
+
+
+def fit_on_words(
+    examples: DataFrame, words: str, label: str, *, fallback: object
+) -> WordClassifier:
+    """Naive Bayes on an array of words, with every word that occurs. Labels must be few.
+
+    ``fallback`` is predicted if there are no examples.
+    """
+    total = F.sum("weight").alias("weight")
+    counted = store(examples.groupBy(words, F.col(label).alias("label")).agg(total), "examples")
+    sizes = dict(counted.frame.groupBy("label").agg(total).collect()) or {fallback: 1}
+    priors = {name: size / sum(sizes.values()) for name, size in sizes.items()}
+
+    prior = F.map_from_arrays(F.lit(list(priors)), F.lit(list(priors.values())))[F.col("label")]
+    gain = F.log1p((F.col("weight") - DISCOUNT) / (SMOOTHING * prior))
+    evidence = (
+        counted.frame.withColumn("word", F.explode(words))
+        .groupBy("word", "label")
+        .agg(total)
+        .groupBy("word")
+        .agg(F.collect_list(F.struct("label", gain.alias("gain"))).alias("gains"))
+    )
+    return WordClassifier(words, priors, store(evidence, "word-evidence"))

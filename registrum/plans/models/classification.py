@@ -1,5 +1,7 @@
 """Predict early closure, a missing size class, and the economic division behind a name."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,13 +33,18 @@ def is_held_out() -> Column:
     return F.substring(COMPANY, -1, 1).isin("0", "1")
 
 
-def training_rows(rows: DataFrame, *columns: str) -> DataFrame:
-    """The given columns of the companies that are not held out. Copies of a row teach only once."""
-    return rows.where(~is_held_out()).select(COMPANY, *columns).distinct()
+def training_rows(rows: DataFrame, columns: Sequence[str], count_repeats: bool) -> DataFrame:
+    """The given columns of the companies that are not held out, with a ``weight``.
+
+    That is the number of the company's rows with these values, or 1 without ``count_repeats``,
+    which keeps a row that was copied very often from swaying a model.
+    """
+    weight = F.count("*") if count_repeats else F.lit(1)
+    return rows.where(~is_held_out()).groupBy(COMPANY, *columns).agg(weight.alias("weight"))
 
 
 def predict_early_closure(
-    spark: SparkSession, data_dir: str, *, opened_before: int = 2022
+    spark: SparkSession, data_dir: str, *, opened_before: int = 2022, count_repeats: bool = True
 ) -> DataFrame:
     """Learn which new companies are likely to close within three years.
 
@@ -56,9 +63,10 @@ def predict_early_closure(
     traits = register.companies.select(COMPANY, LEGAL_FORM, SIZE_CLASS, band)
     predictors = [*traits.columns[1:], "division"]
     # A company has few distinct outcomes and few distinct traits, however many rows it has.
-    training = training_rows(outcomes, "division", "closed_early").join(
-        training_rows(traits, *traits.columns[1:]), COMPANY
-    )
+    seen = training_rows(outcomes, ["division", "closed_early"], count_repeats)
+    records = training_rows(traits, traits.columns[1:], count_repeats)
+    pairs = seen.join(records.withColumnRenamed("weight", "records"), COMPANY)
+    training = pairs.withColumn("weight", F.col("weight").cast("double") * F.col("records"))
     model = fit_on_categories(training, predictors, "closed_early", fallback=False)
 
     held_out = tiled_join(outcomes.where(is_held_out()), traits.where(is_held_out()), [COMPANY])
@@ -67,7 +75,9 @@ def predict_early_closure(
     return scored.select(COMPANY, BRANCH, "closed_early", probability.alias("probability"))
 
 
-def impute_size_class(spark: SparkSession, data_dir: str) -> DataFrame:
+def impute_size_class(
+    spark: SparkSession, data_dir: str, *, count_repeats: bool = True
+) -> DataFrame:
     """Fill in missing size classes from legal form and share capital.
 
     Returns a prediction for each record without a class (subset ``missing``) and, to show how
@@ -80,7 +90,7 @@ def impute_size_class(spark: SparkSession, data_dir: str) -> DataFrame:
     }
     companies = keyed(Register(spark, data_dir).companies).withColumns(predictors)
     is_stated = F.coalesce(F.col(SIZE_CLASS).isin(*STATED_SIZE_CLASSES), F.lit(False))
-    training = training_rows(companies.where(is_stated), *predictors, SIZE_CLASS)
+    training = training_rows(companies.where(is_stated), [*predictors, SIZE_CLASS], count_repeats)
     model = fit_on_categories(training, [*predictors], SIZE_CLASS, fallback=STATED_SIZE_CLASSES[0])
     return model.predict(companies.where(~is_stated | is_held_out())).select(
         COMPANY,
@@ -90,7 +100,9 @@ def impute_size_class(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def classify_division_from_name(spark: SparkSession, data_dir: str) -> DataFrame:
+def classify_division_from_name(
+    spark: SparkSession, data_dir: str, *, count_repeats: bool = True
+) -> DataFrame:
     """Learn to suggest an economic division from the words of a head office's trade name."""
     examples = (
         Register(spark, data_dir)
@@ -99,7 +111,7 @@ def classify_division_from_name(spark: SparkSession, data_dir: str) -> DataFrame
         .dropna()
         .withColumn("words", F.regexp_extract_all(F.upper(TRADE_NAME), F.lit(r"([\p{L}\p{M}]++)")))
     )
-    training = training_rows(examples, "words", "division")
+    training = training_rows(examples, ["words", "division"], count_repeats)
     model = fit_on_words(training, "words", "division", fallback="00")
     scored = model.predict(examples.where(is_held_out()))
     predicted = F.col("predicted").alias("predicted_division")

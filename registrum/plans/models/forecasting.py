@@ -1,5 +1,8 @@
 """Forecast openings."""
 
+from collections import defaultdict
+from itertools import combinations
+
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -12,11 +15,14 @@ from registrum.workspace import store
 # Each year counts this much of the one after it.
 YEARLY_DISCOUNT = 0.85
 
-# A trend is not trusted to more than double or halve the openings in a year.
-MAX_GROWTH = 2.0
+# An average over the years leaves out this share of their weight at either extreme, so that a
+# one-off such as a bulk entry does not carry into the forecast.
+TRIMMED_SHARE = 0.2
+
+# The openings after which a state's own seasons count as much as those of the whole country.
+SEASON_EVIDENCE = 5_000
 
-# Beyond this many times a state's usual month, openings are a one-off, such as a bulk entry.
-SURGE = 4
+_WHOLE_YEAR = 0
 
 
 def forecast_monthly_openings(
@@ -24,56 +30,76 @@ def forecast_monthly_openings(
 ) -> DataFrame:
     """Forecast a year of monthly openings for each state and compare it with what happened.
 
-    Only earlier years are learned from. A single state's months are too noisy to show growth and
-    seasons, so these come from the whole country, and each state contributes its level.
+    Only earlier years are learned from, with their true counts. Growth comes from the whole
+    country. A state's level is a trimmed mean of its years, carried forward by that growth, and
+    its seasons are the country's, or its own as far as it has the openings to show them.
     """
-    establishments = Register(spark, data_dir).establishments.dropna(subset=[STATE])
+    establishments = Register(spark, data_dir).opened_since(first_year).dropna(subset=[STATE])
     calendar = (F.year(START_DATE).alias("year"), F.month(START_DATE).alias("month"))
     counts = establishments.groupBy(STATE, *calendar).count()
-    monthly = store(counts.where(F.col("year").between(first_year, year)), "monthly-openings").frame
-    history = _without_surges(monthly.where(F.col("year") < year))
-
-    national = np.zeros((year - first_year, 12))
-    # One row per calendar month.
-    for past_year, month, openings in history.groupBy("year", "month").sum("count").collect():
-        national[past_year - first_year, month - 1] = openings
-    weights = YEARLY_DISCOUNT ** np.arange(len(national))[::-1]
-
-    weight = F.lit(weights.tolist())[F.col("year") - first_year]
-    factors = F.lit(_monthly_factors(national, weights).tolist())
-    actuals = monthly.where(F.col("year") == year)
-    return (
-        history.groupBy(STATE)
-        .agg(F.sum(weight * F.col("count")).alias("level"))
-        .withColumn("month", F.explode(F.sequence(F.lit(1), F.lit(12))))
-        .join(actuals, [STATE, "month"], "left")
-        .select(
-            STATE,
-            F.col("month").alias(f"month_of_{year}"),
-            F.coalesce("count", F.lit(0)).alias("actual"),
-            (F.col("level") * F.element_at(factors, F.col("month"))).alias("forecast"),
-        )
+    monthly = store(counts.where(F.col("year") <= year), "monthly-openings").frame
+    history = monthly.where(F.col("year") < year)
+    growth = _yearly_growth(dict(history.groupBy("year").sum("count").collect()))
+
+    typical, state = F.col("typical"), Window.partitionBy(STATE)
+    usual = _typical_openings(history, year, growth)
+    level = F.max(F.when(F.col("month") == _WHOLE_YEAR, typical)).over(state)
+    months = usual.withColumn("level", level).where(F.col("month") != _WHOLE_YEAR)
+    national = F.element_at(F.lit(_national_seasons(history)), F.col("month"))
+    season = typical * F.col("years") + SEASON_EVIDENCE * national
+    return months.join(monthly.where(F.col("year") == year), [STATE, "month"], "left").select(
+        STATE,
+        F.col("month").alias(f"month_of_{year}"),
+        F.coalesce("count", F.lit(0)).alias("actual"),
+        (F.col("level") * season / F.sum(season).over(state)).alias("forecast"),
     )
 
 
-def _without_surges(monthly: DataFrame) -> DataFrame:
-    """Level off months far above their year's sixth busiest; months without a row count as 0."""
-    counts = F.collect_list("count").over(Window.partitionBy(STATE, "year"))
-    usual = F.coalesce(F.get(F.sort_array(counts, asc=False), 5), F.lit(0))
-    return monthly.withColumn("count", F.least("count", SURGE * (usual + 1)))
-
-
-def _monthly_factors(national: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """Next year's openings in each month for one weighted opening of the past."""
-    years_ago = np.arange(len(national), 0, -1)
-    totals = national.sum(axis=1)
-    seen = totals > 0
-    growth = 1.0
-    if seen.sum() > 1:
-        # The logarithm of a count n has a variance of about 1/n.
-        precision = np.sqrt(weights * totals)[seen]
-        slope, _ = np.polyfit(-years_ago[seen], np.log(totals[seen]), 1, w=precision)
-        growth = np.clip(np.exp(slope), 1 / MAX_GROWTH, MAX_GROWTH)
+def _yearly_growth(totals: dict[int, int]) -> float:
+    """The weighted median of the growth between any two years (Theil and Sen)."""
+    pairs = list(combinations(sorted(totals), 2))
+    if not pairs:
+        return 1.0
+    rates = [(totals[late] / totals[early]) ** (1 / (late - early)) for early, late in pairs]
+    weights = [(late - early) * YEARLY_DISCOUNT ** (max(totals) - early) for early, late in pairs]
+    return float(np.quantile(rates, 0.5, weights=weights, method="inverted_cdf"))
+
+
+def _national_seasons(history: DataFrame) -> list[float]:
+    """Each month's share of a year, as the median over the years."""
+    by_year = defaultdict(lambda: np.zeros(12))
+    for year, month, openings in history.groupBy("year", "month").sum("count").collect():
+        by_year[year][month - 1] = openings
     # One imagined opening per month keeps a thin history from ruling a month out.
-    seasons = weights @ national + 1
-    return seasons / seasons.sum() / (weights @ growth**-years_ago)
+    counts = np.array([*by_year.values()] or [np.zeros(12)]) + 1
+    shares = np.median(counts / counts.sum(axis=1, keepdims=True), axis=0)
+    return (shares / shares.sum()).tolist()
+
+
+def _typical_openings(history: DataFrame, year: int, growth: float) -> DataFrame:
+    """Per state, for each month and the whole year, the ``typical`` count at ``year``'s volume.
+
+    It averages the ``years`` since the state's first opening; months without a row count as 0.
+    """
+    in_both = F.explode(F.array("month", F.lit(_WHOLE_YEAR)))
+    counts = history.withColumn("month", in_both).groupBy(STATE, "year", "month").sum("count")
+    calendar = (
+        history.groupBy(STATE)
+        .agg(F.sequence(F.min("year"), F.lit(year - 1)).alias("year"))
+        .withColumn("year", F.explode("year"))
+        .withColumn("month", F.explode(F.sequence(F.lit(_WHOLE_YEAR), F.lit(12))))
+    )
+    age = year - F.col("year")
+    carried = F.coalesce("sum(count)", F.lit(0)) * F.pow(F.lit(growth), age)
+    weight, period = F.pow(F.lit(YEARLY_DISCOUNT / growth), age), Window.partitionBy(STATE, "month")
+    share = weight / F.sum(weight).over(period)
+    up_to = F.sum(weight).over(period.orderBy(carried, "year")) / F.sum(weight).over(period)
+    low, high = F.lit(TRIMMED_SHARE), F.lit(1 - TRIMMED_SHARE)
+    middle = F.least(up_to, high) - F.greatest(up_to - share, low)
+    part = carried * F.greatest(middle, F.lit(0.0)) / (high - low)
+    return (
+        calendar.join(counts, [STATE, "year", "month"], "left")
+        .withColumn("part", part)
+        .groupBy(STATE, "month")
+        .agg(F.sum("part").alias("typical"), F.count("*").alias("years"))
+    )

@@ -1,5 +1,8 @@
 """Models are judged on held-out rows, and must cope with awkward and empty tables."""
 
+import string
+from itertools import islice, product
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -55,6 +58,18 @@ MONTHLY_OPENINGS = f"""
 """
 
 
+def head_offices(offices):
+    return [
+        {
+            "cnpj_basico": number(company),
+            "identificador_matriz_filial": "1",
+            "nome_fantasia": name,
+            "cnae_fiscal_principal": f"{division}00000",
+        }
+        for company, name, division in offices
+    ]
+
+
 def area_under_curve(truth, score):
     positives, negatives = truth.sum(), (~truth).sum()
     return (score.rank()[truth].sum() - positives * (positives + 1) / 2) / (positives * negatives)
@@ -99,7 +114,10 @@ def test_names_mostly_give_the_right_division(spark, sample, scale, least):
     assert (scored.division == scored.predicted_division).mean() >= least
 
 
-def test_held_out_names_copies_and_spelling_do_not_sway_a_prediction(spark, register_of):
+@pytest.mark.parametrize(("count_repeats", "workshop"), [(True, "77"), (False, "45")])
+def test_copies_count_if_asked_to_but_spelling_and_held_out_names_never(
+    spark, register_of, count_repeats, workshop
+):
     # These trade names are made up. Companies that end in 0 or 1 are held out.
     names = [(2, "PADARIA SOL", "10"), (3, "OFICINA SOL", "45"), (1, "PADARIA", "99")]
     offices = [
@@ -108,18 +126,21 @@ def test_held_out_names_copies_and_spelling_do_not_sway_a_prediction(spark, regi
         for last_digit, name, division in names
     ]
     offices += [(10, "  padaria ", "99"), (10, "Oficina", "99"), *[(4, "OFICINA", "77")] * 500]
-    rows = [
-        {
-            "cnpj_basico": number(company),
-            "identificador_matriz_filial": "1",
-            "nome_fantasia": name,
-            "cnae_fiscal_principal": f"{division}00000",
-        }
-        for company, name, division in offices
-    ]
-    scored = classify_division_from_name(spark, register_of(estabelecimentos=rows))
+    data_dir = register_of(estabelecimentos=head_offices(offices))
+    scored = classify_division_from_name(spark, data_dir, count_repeats=count_repeats)
     predictions = {row.nome_fantasia: row.predicted_division for row in scored.collect()}
-    assert predictions == {"PADARIA": "10", "  padaria ": "10", "Oficina": "45"}
+    assert predictions == {"PADARIA": "10", "  padaria ": "10", "Oficina": workshop}
+
+
+def test_every_word_of_a_large_vocabulary_is_learned(spark, register_of):
+    words = map("".join, islice(product(string.ascii_uppercase, repeat=4), 60_000))
+    offices = [
+        (10 * index + last_digit, word, str(10 + index % 80))
+        for index, word in enumerate(words)
+        for last_digit in (1, 2, 3, 4)
+    ]
+    scored = classify_division_from_name(spark, register_of(estabelecimentos=head_offices(offices)))
+    assert scored.where("division = predicted_division").count() == 60_000
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "sf0.1", "awkward"])
@@ -185,3 +206,18 @@ def test_a_bulk_entry_barely_moves_the_forecast(spark, register_of):
     rows = [{"uf": "SP", "data_de_inicio_atividade": day} for day in steady + ["20190501"] * 900]
     forecast = forecast_monthly_openings(spark, register_of(estabelecimentos=rows)).toPandas()
     assert forecast.forecast.sum() == pytest.approx(120, rel=0.05)
+
+
+def test_a_state_that_is_busy_for_five_months_keeps_its_volume(spark, register_of):
+    days = [
+        f"{year}{month:02d}01"
+        for year in range(2010, 2025)
+        for month in range(1, 6)
+        for _ in range(round(500 * 1.06 ** (year - 2010)))
+    ]
+    data_dir = register_of(
+        estabelecimentos=[{"uf": "SP", "data_de_inicio_atividade": day} for day in days]
+    )
+    counts, rows = monthly_openings(data_dir), rows_of(forecast_monthly_openings(spark, data_dir))
+    naive = (abs(actual - counts.get((state, 2023, month), 0)) for state, month, actual, _ in rows)
+    assert sum(abs(actual - forecast) for *_, actual, forecast in rows) < sum(naive) / 4
