@@ -15,6 +15,8 @@ SEGMENTS = 4
 # A block, or a bucket on its smaller side, with at most this many texts is compared directly.
 DIRECT_COMPARISONS = 64
 
+_TEXT = ("block", "side", "text")
+
 
 def texts_within_two_edits(
     rows: DataFrame, block: str, key: str, text: str, side: str | None = None
@@ -24,53 +26,65 @@ def texts_within_two_edits(
     Returns ``key_a`` < ``key_b`` and their least ``distance``. With a ``side`` column, texts meet
     only if their sides add up to zero: 0 meets 0, and 1 meets -1.
 
-    In a large block each text is filed in a bucket by length, and probes the buckets of its own
-    and the two next shorter lengths. Crowded buckets are split without losing a match: two edits
-    touch at most two of four segments, so the other two must be equal. What is left of the texts
-    is split again until no bucket is crowded, so a word that all names share does no harm.
+    Only distinct texts are compared; their keys are joined back afterwards. In a large block each
+    text is filed in a bucket by length, and probes the buckets of its own and the two next shorter
+    lengths. Crowded buckets are split without losing a match: what all their texts start and end
+    with is set aside, and two edits touch at most two of four segments of the rest, so the other
+    two must be equal. That is repeated until no bucket is crowded.
     """
     named = rows.select(block, key, text, side or F.lit(0)).toDF("block", "key", "text", "side")
-    texts = store(named.dropna(), "texts")
-    sizes = texts.frame.groupBy("block").count()
+    members = store(named.dropna().distinct(), "named-keys")
+    is_shared = (F.count("*") > 1) | (F.col("side") > 0)
+    texts = members.frame.groupBy(*_TEXT).agg(is_shared.alias("is_shared"))
+    equal = texts.where("is_shared").select(*_TEXT, F.col("text").alias("other_text"), F.lit(0))
+    pairs = store(_unequal_pairs(texts.drop("is_shared")).union(equal), "text-pairs")
+
+    one_end = tiled_join(pairs, members, _TEXT).select(
+        "block", -F.col("side"), "other_text", "key", "distance"
+    )
+    halves = store(one_end.toDF(*_TEXT, "other_key", "distance"), "half-pairs")
+    key_a, key_b = F.least("key", "other_key"), F.greatest("key", "other_key")
+    return (
+        tiled_join(halves, members, _TEXT)
+        .where(key_a != key_b)
+        .groupBy(key_a.alias("key_a"), key_b.alias("key_b"))
+        .agg(F.min("distance").alias("distance"))
+    )
+
+
+def _unequal_pairs(texts: DataFrame) -> DataFrame:
+    """Each text with every ``other_text`` one or two edits from it, in one direction only."""
+    sizes = texts.groupBy("block").count()
     large = store(sizes.where(F.col("count") > DIRECT_COMPARISONS).select("block"), "large-blocks")
     candidates = _candidates_in_small_blocks(lookup_join(texts, large, ["block"], "left_anti"))
     if large.row_count:
         in_large_blocks = lookup_join(texts, large, ["block"], "left_semi")
         candidates = candidates.unionByName(_candidates_in_buckets(in_large_blocks))
-
-    key_a, key_b = F.least("key", "other_key"), F.greatest("key", "other_key")
     distance = F.levenshtein("text", "other_text", MAX_EDITS)
-    return (
-        candidates.where(distance >= 0)
-        .groupBy(key_a.alias("key_a"), key_b.alias("key_b"))
-        .agg(F.min(distance).alias("distance"))
-    )
+    found = candidates.where(distance >= 0).select(*_TEXT, "other_text", distance.alias("distance"))
+    return found.distinct()
 
 
 def _candidates_in_small_blocks(texts: DataFrame) -> DataFrame:
-    others = texts.withColumnsRenamed({"key": "other_key", "text": "other_text"})
-    met = texts.join(others.withColumn("side", -F.col("side")), ["block", "side"])
-    return met.where(F.col("key") < F.col("other_key")).drop("block", "side")
+    others = texts.withColumnRenamed("text", "other_text").withColumn("side", -F.col("side"))
+    return texts.join(others, ["block", "side"]).where(F.col("text") < F.col("other_text"))
 
 
 def _candidates_in_buckets(texts: DataFrame) -> DataFrame:
     entries = _uncrowded(store(_first_buckets(texts), "buckets"))
-    probes = entries.where("probes").select("bucket", "block", "key", "text", "excess")
-    filed = entries.where(~F.col("probes")).select(
-        "bucket", "block", F.col("key").alias("other_key"), F.col("text").alias("other_text")
-    )
-    key, other = F.col("key"), F.col("other_key")
+    probes = entries.where("probes").select("bucket", *_TEXT, "excess")
+    filed = entries.where("NOT probes").select("bucket", "block", F.col("text").alias("other_text"))
+    text, other = F.col("text"), F.col("other_text")
     # Texts of equal length probe each other; one direction is enough.
-    is_wanted = (key < other) | ((key > other) & (F.col("excess") > 0))
-    met = tiled_join(probes, filed, ["bucket", "block"])
-    return met.where(is_wanted).drop("bucket", "block", "excess")
+    is_wanted = (text < other) | (F.col("excess") > 0)
+    return tiled_join(probes, filed, ["bucket", "block"]).where(is_wanted).drop("bucket", "excess")
 
 
 def _uncrowded(entries: Stored) -> DataFrame:
     settled = []
     while (crowded := _crowded_buckets(entries.frame)).row_count:
         settled.append(lookup_join(entries, crowded, ["bucket"], "left_anti"))
-        finer = _split_buckets(lookup_join(entries, crowded, ["bucket"], "left_semi"))
+        finer = _split_buckets(_without_common_ends(lookup_join(entries, crowded, ["bucket"])))
         entries = store(finer, "buckets")
     return stacked([*settled, entries.frame])
 
@@ -90,10 +104,32 @@ def _first_buckets(texts: DataFrame) -> DataFrame:
 
 
 def _crowded_buckets(entries: DataFrame) -> Stored:
-    """The buckets worth splitting. In a span of ``MAX_EDITS`` characters, anything may match."""
-    smaller_side = F.least(F.count_if("probes"), F.count_if(~F.col("probes"))).alias("size")
-    sizes = entries.where(F.col("span") > MAX_EDITS).groupBy("bucket").agg(smaller_side)
-    return store(sizes.where(F.col("size") > DIRECT_COMPARISONS).select("bucket"), "crowded")
+    """The buckets worth splitting, with the ``head`` and ``tail`` that all their rests share.
+
+    Where no more than ``MAX_EDITS`` characters lie between the two, anything may match.
+    """
+
+    def common_start(text: Column) -> Column:
+        first, last = (F.split(extreme(text), "") for extreme in (F.min, F.max))
+        agrees = F.array_append(F.zip_with(first, last, lambda a, b: a.eqNullSafe(b)), False)
+        return F.array_position(agrees, False).cast("int") - 1
+
+    room = F.least(F.min("span"), F.min(F.length("rest")))
+    sizes = entries.groupBy("bucket").agg(
+        F.least(F.count_if("probes"), F.count_if(~F.col("probes"))).alias("size"),
+        room.alias("room"),
+        common_start(F.col("rest")).alias("head"),
+        common_start(F.reverse("rest")).alias("tail"),
+    )
+    varying = F.col("room") - F.col("head") - F.col("tail")
+    crowded = sizes.where((F.col("size") > DIRECT_COMPARISONS) & (varying > MAX_EDITS))
+    return store(crowded.select("bucket", "head", "tail"), "crowded")
+
+
+def _without_common_ends(entries: DataFrame) -> DataFrame:
+    ends = F.col("head") + F.col("tail")
+    middle = F.col("rest").substr(F.col("head") + 1, F.length("rest") - ends)
+    return entries.withColumns({"rest": middle, "span": F.col("span") - ends}).drop("head", "tail")
 
 
 def _split_buckets(entries: DataFrame) -> DataFrame:

@@ -7,8 +7,10 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
+from registrum.operators import similar_texts
 from registrum.operators.similar_sets import sets_sharing_two_members
 from registrum.operators.similar_texts import texts_within_two_edits
+from registrum.workspace import store
 from tests.crosscheck import assert_same_rows
 
 
@@ -57,6 +59,36 @@ def test_a_large_block_of_names_with_a_common_ending(spark):
     assert_same_rows(texts_within_two_edits(names, "b", "id", "t"), [(39_998, 39_999, 0)])
 
 
+@pytest.fixture
+def stored_sizes(monkeypatch):
+    """The row counts of the tables that the edit-distance join stores on its way."""
+    sizes = []
+
+    def measured(*arguments):
+        stored = store(*arguments)
+        sizes.append(stored.row_count)
+        return stored
+
+    monkeypatch.setattr(similar_texts, "store", measured)
+    return sizes
+
+
+def test_many_keys_with_one_long_name(spark, stored_sizes):
+    names = spark.range(300).select(F.lit("x").alias("b"), "id", F.lit("NOME " * 40).alias("t"))
+    expected = [(*pair, 0) for pair in combinations(range(300), 2)]
+    assert_same_rows(texts_within_two_edits(names, "b", "id", "t"), expected)
+    assert max(stored_sizes) <= 300
+
+
+def test_long_names_that_differ_in_a_serial_number(spark, stored_sizes):
+    serials = [str(7 * index**2) for index in range(300)]
+    rows = [("x", key, f"{'LOJA ' * 20}{own}{' LTDA' * 20}") for key, own in enumerate(serials)]
+    pairs = ((a, b, edit_distance(serials[a], serials[b])) for a, b in combinations(range(300), 2))
+    found = texts_within_two_edits(spark.createDataFrame(rows, ["b", "k", "t"]), "b", "k", "t")
+    assert_same_rows(found, [pair for pair in pairs if pair[2] <= 2])
+    assert max(stored_sizes) <= 300 * 100
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_sets_sharing_two_members(spark):
     chance = random.Random(6)
