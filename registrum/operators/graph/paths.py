@@ -3,17 +3,20 @@
 Values are passed along edges, and after each step the edges take a shortcut: an edge that leaves
 a node with one predecessor is made to leave that predecessor instead. Chains, trees and rings so
 need a logarithmic number of steps, and the edge table never grows, not even around a hub.
+Only values that have just improved are sent and written, so a step costs what its frontier holds.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from registrum.concurrency import side_by_side
-from registrum.operators.combining import stacked
-from registrum.operators.graph.edges import nodes_of
+from registrum.operators.combining import labelled
 from registrum.operators.joins import lookup_join, tiled_join
 from registrum.workspace import Stored, store
 
+# The tables of this many steps are merged into one, which keeps plans short.
+STEPS_PER_MERGE = 16
+
 
 def distances(edges: DataFrame, seeds: DataFrame) -> DataFrame:
     """For each ``node`` and ``label``, the least ``distance`` from a seed node with that label.
@@ -28,27 +31,33 @@ def spread(start: DataFrame, edges: DataFrame, passed_on: Column) -> DataFrame:
     """Pass values along ever longer jumps until no least value improves.
 
     ``start`` has a ``node``, any further keys, and the value last. ``passed_on`` is what a jump
-    of some ``length`` makes of the value. Rows are set aside once no jump touches their node.
+    of some ``length`` makes of the value.
+
+    A new jump replaces two old ones. The values that it has missed have already taken the first of
+    those, so the frontier takes the old jumps once more and nothing has to be sent again.
     """
-    spark = start.sparkSession
-    known, jumps = side_by_side(spark, lambda: store(start, "known"), lambda: first_jumps(edges))
+    spark, (*keys, value) = start.sparkSession, start.columns
+    frontier, jumps = side_by_side(spark, lambda: store(start, "known"), lambda: first_jumps(edges))
     # Jumps that go around a ring improve nothing, and their lengths would double without end.
     is_useful = (F.col("src") != F.col("dst")) & (F.col("length") <= jumps.row_count)
 
-    def step(known: Stored, jumps: Stored) -> list[Stored]:
+    def step(frontier: Stored, known: DataFrame, routes: Stored, jumps: Stored) -> list[Stored]:
         return side_by_side(
             spark,
-            lambda: _pass_on(known.select(*start.columns), jumps, passed_on),
+            lambda: _improvements(_sent(frontier, routes, passed_on), known),
             lambda: store(shortcut(jumps).where(is_useful), "jumps"),
         )
 
-    settled, improving = [], True
-    while improving and jumps.row_count:
-        least, longer = step(known, jumps)
-        jumps.discard()
-        settled.append(least.frame.where(~F.col("touched")))
-        known, jumps, improving = least.where("touched"), longer, least.metrics["improved"] > 0
-    return stacked([*settled, known.frame]).select(start.columns)
+    def least(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(keys).agg(F.min(value).alias(value))
+
+    known, routes, steps = frontier.frame, jumps, 0
+    while frontier.row_count and jumps.row_count:
+        frontier, longer = step(frontier, known, routes, jumps)
+        known, routes, jumps = known.union(frontier.frame), jumps.union(longer), longer
+        if (steps := steps + 1) % STEPS_PER_MERGE == 0:
+            known = store(least(known), "known").frame
+    return least(known)
 
 
 def first_jumps(edges: DataFrame) -> Stored:
@@ -71,21 +80,21 @@ def shortcut(jumps: Stored) -> DataFrame:
     )
 
 
-def _pass_on(known: Stored, jumps: Stored, passed_on: Column) -> Stored:
-    """The least of each key's known and arriving values, counting how many ``improved``."""
-    *keys, value = known.frame.columns
-    touched = nodes_of(jumps.frame).withColumn("touched", F.lit(True))
-    held = lookup_join(known, touched, ["node"], "left").withColumn("before", F.col(value))
-    arriving = tiled_join(known.renamed("src", *keys[1:], value), jumps, ["src"]).select(
-        F.col("dst").alias("node"), *keys[1:], passed_on.alias(value), F.lit(True).alias("touched")
-    )
-    least = (
-        stacked([held, arriving])
-        .groupBy(keys)
-        .agg(
-            F.min(value).alias(value),
-            (F.count("touched") > 0).alias("touched"),
-            (~F.min(value).eqNullSafe(F.min("before"))).alias("improved"),
-        )
-    )
-    return store(least, "known", improved=F.count_if("improved"))
+def _sent(frontier: Stored, routes: Stored, passed_on: Column) -> Stored:
+    """The least value that arrives for each key when the frontier takes its routes."""
+    _, *others, value = frontier.frame.columns
+    arriving = tiled_join(frontier.renamed("src", *others, value), routes, ["src"])
+    by_key = arriving.groupBy(F.col("dst").alias("node"), *others)
+    return store(by_key.agg(F.min(passed_on).alias(value)), "sent")
+
+
+def _improvements(sent: Stored, known: DataFrame) -> Stored:
+    """The sent values that are less than all known for their key; other keys are only scanned."""
+    *keys, value = sent.frame.columns
+    rivals = lookup_join(known, sent.select(*keys), keys, "left_semi", nulls_match=True)
+    before = F.min(F.when(F.col("source") == "known", F.col(value)))
+    contests = labelled("source", {"known": rivals, "sent": sent.frame}).groupBy(keys)
+    least = contests.agg(F.min(value).alias(value), before.alias("before"))
+    improved = store(least.where(~F.col(value).eqNullSafe(F.col("before"))).drop("before"), "known")
+    sent.discard()
+    return improved

@@ -54,6 +54,12 @@ class Stored:
         """A view with the columns named by position."""
         return replace(self, frame=self.frame.toDF(*names))
 
+    def union(self, other: "Stored") -> "Stored":
+        """A view of both tables' rows, repeats kept. Discarding it removes only this table."""
+        sizes = tuple(map(sum, zip(self.column_bytes, other.column_bytes)))
+        frame, row_count = self.frame.union(other.frame), self.row_count + other.row_count
+        return replace(self, frame=frame, row_count=row_count, column_bytes=sizes)
+
     def discard(self) -> None:
         """Remove the table's files once nothing will read them again."""
         _remove_own(self.frame.sparkSession, self._folder_name)

@@ -136,6 +136,15 @@ def test_long_chains_take_few_steps_and_hubs_add_no_edges(spark, monkeypatch):
     assert len(sizes) <= 12 and max(sizes) <= len(edges)
 
 
+def test_only_the_frontier_is_sent_through_a_deep_structure_with_two_owners(spark, monkeypatch):
+    monkeypatch.setattr(paths, "_sent", send := Mock(wraps=paths._sent))
+    edges = [(f"{a}{level}", f"{b}{level + 1}") for level in range(8) for a in "lr" for b in "lr"]
+    seeds = spark.createDataFrame([("l0", label) for label in range(50)], ["node", "label"])
+    found = distances(frame(spark, edges), seeds).drop("label")
+    assert_same_rows(found, [*reach(edges, ["l0"]).items()] * 50)
+    assert max(call.args[0].row_count for call in send.call_args_list) == 2 * 50
+
+
 def test_pagerank(spark, edges):
     assert_same_rows(pagerank(frame(spark, edges), 7, 0.6), power_iteration(edges, 7, 0.6).items())
 
