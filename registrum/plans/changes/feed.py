@@ -4,12 +4,14 @@ Changes may be resent and may arrive late. Every result here depends only on whi
 exist: an establishment's changes are ordered by when they happened, then by their number.
 """
 
+from dataclasses import dataclass
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from registrum import filesystem
 from registrum.datasets import (
     CHANGE_ID,
     CHANGED_AT,
@@ -19,15 +21,18 @@ from registrum.datasets import (
     OPERATION,
     PUBLISHED_AT,
 )
-from registrum.operators.combining import stacked
+from registrum.operators.combining import no_rows, stacked
 from registrum.operators.deduplication import greatest_per_key
 from registrum.operators.joins import lookup_join
 from registrum.sinks.batched import BatchedTable
-from registrum.sinks.register import publish_version
+from registrum.sinks.register import publish_version, refuse_to_overwrite
 from registrum.sources.register import CHANGE_SCHEMA, Register
 from registrum.workspace import output_folder, store
 
 BATCHES_PER_SNAPSHOT = 16
+LOG_FOLDER = "change-log"
+
+_FILE_SCHEMA = StructType().add("name", "string").add("length", "long").add("modified", "timestamp")
 
 
 def latest_changes(changes: DataFrame) -> DataFrame:
@@ -35,12 +40,51 @@ def latest_changes(changes: DataFrame) -> DataFrame:
     return greatest_per_key(changes, ESTABLISHMENT_KEY, [CHANGED_AT, CHANGE_ID])
 
 
-def change_log(spark: SparkSession, folder: str, schema: StructType) -> BatchedTable:
-    """The stored ``latest_changes`` of all batches so far.
+@dataclass(frozen=True)
+class ChangeLog:
+    """What a version of the register has taken from the feed: the changes, and their files.
 
     It remembers deletes, so a late older change revives nothing.
     """
-    return BatchedTable(spark, folder, schema, latest_changes, BATCHES_PER_SNAPSHOT)
+
+    spark: SparkSession
+    folder: str
+
+    @property
+    def is_empty(self) -> bool:
+        return not self._batches.next_batch_id()
+
+    def entries(self) -> DataFrame:
+        """All logged changes, among which is the last one of each changed establishment."""
+        return self._batches.entries(self._batches.next_batch_id())
+
+    def add(self, changes: DataFrame) -> None:
+        self._batches.add(changes, self._batches.next_batch_id())
+
+    def news(self, changes: DataFrame) -> DataFrame:
+        """The changes that are later than all that is logged for their establishment."""
+        if self.is_empty:
+            return changes
+        order = F.struct(CHANGED_AT, CHANGE_ID)
+        logged = self.entries().groupBy(*ESTABLISHMENT_KEY).agg(F.max(order).alias("logged"))
+        beside = lookup_join(changes, logged, ESTABLISHMENT_KEY, "left", nulls_match=True)
+        later = beside.where(F.col("logged").isNull() | (order > F.col("logged")))
+        return store(later.select(changes.columns), "new-changes").frame
+
+    def files(self) -> DataFrame:
+        """The feed's files whose changes have all been logged."""
+        if not filesystem.exists(self.spark, f"{self.folder}/files"):
+            return no_rows(self.spark, _FILE_SCHEMA)
+        return self.spark.read.schema(_FILE_SCHEMA).parquet(f"{self.folder}/files")
+
+    def add_files(self, files: DataFrame) -> None:
+        unlisted = files.select(_FILE_SCHEMA.names).subtract(self.files())
+        unlisted.write.parquet(f"{self.folder}/files", mode="append")
+
+    @property
+    def _batches(self) -> BatchedTable:
+        period = BATCHES_PER_SNAPSHOT
+        return BatchedTable(self.spark, self.folder, CHANGE_SCHEMA, latest_changes, period)
 
 
 def apply_changes(snapshot: DataFrame, changes: DataFrame) -> DataFrame:
@@ -69,12 +113,26 @@ def establishments_apply_changes(
 ) -> DataFrame:
     """Bring the stored establishment table up to date from the feed, batch by batch.
 
-    Each batch goes into the folder ``change-log``, which stays from run to run, so taking a batch
-    again after a stop changes nothing. The large table is written once per run, as a new version.
+    The folder ``change-log`` is published with each version and continued by the next run, so a
+    chain of runs gives what one run over the whole feed would. Only files that no earlier run has
+    taken are read, and taking one again, as after a stop, adds nothing. The large table is written
+    once per run.
     """
     register = Register(spark, data_dir)
-    log = change_log(spark, output_folder(spark, output_dir, "change-log"), CHANGE_SCHEMA)
-    for batch in publication_batches(register.changes, batches):
-        log.add(batch, log.next_batch_id())
-    current = apply_changes(register.raw(ESTABLISHMENTS), log.entries(log.next_batch_id()))
+    refuse_to_overwrite(register, output_dir)
+    earlier = ChangeLog(spark, f"{data_dir}/{LOG_FOLDER}")
+    log = ChangeLog(spark, output_folder(spark, output_dir, LOG_FOLDER))
+    if not earlier.is_empty:
+        log.add(log.news(earlier.entries()))
+        log.add_files(earlier.files())
+
+    files = register.change_files
+    # These are no more paths than Spark lists in any case to plan a scan of the feed.
+    fresh = files.join(log.files(), _FILE_SCHEMA.names, "left_anti").select("path").collect()
+    if fresh:
+        arrived = spark.read.schema(CHANGE_SCHEMA).parquet(*(file.path for file in fresh))
+        for batch in publication_batches(log.news(arrived), batches):
+            log.add(batch)
+        log.add_files(files)
+    current = apply_changes(register.raw(ESTABLISHMENTS), log.entries())
     return publish_version(current, ESTABLISHMENTS, register, output_dir)

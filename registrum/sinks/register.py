@@ -18,7 +18,12 @@ def publish_version(
     The folder can then serve as the register of any job, the next update included. The ``source``
     is never written over, so an update that fails can be run again.
     """
-    if output_dir and filesystem.is_same(source.spark, output_dir, source.folder):
-        raise ValueError(f"{output_dir} is being read; the new version needs another folder.")
+    refuse_to_overwrite(source, output_dir)
     folder = output_folder(source.spark, output_dir, table_file(dataset.name))
     return clean(PARQUET.publish(rows, folder), dataset)
+
+
+def refuse_to_overwrite(source: Register, output_dir: str | None) -> None:
+    """Fail if a new version would be written into the folder that it is made from."""
+    if output_dir and filesystem.is_same(source.spark, output_dir, source.folder):
+        raise ValueError(f"{output_dir} is being read; the new version needs another folder.")

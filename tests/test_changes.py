@@ -1,16 +1,22 @@
 """Updates can be repeated, cut into batches and chained. All rows here are made up."""
 
 import shutil
+from pathlib import Path
 
 import pytest
 
 from registrum.datasets import COMPANIES, PARTNERS
-from registrum.plans.changes.deliveries import companies_delivery_upsert, partners_delivery_merge
-from registrum.plans.changes.feed import establishments_apply_changes
+from registrum.plans.changes.deliveries import (
+    companies_delivery_upsert,
+    establishments_delivery_upsert,
+    partners_delivery_merge,
+)
+from registrum.plans.changes.feed import ChangeLog, establishments_apply_changes
+from registrum.plans.exports.loading import register_initial_load
 from registrum.plans.reports.companies import companies_capital_listing
 from registrum.sinks.batched import BatchedTable, running_totals
 from tests.crosscheck import assert_matches_job_sql, assert_same_rows, rows_of
-from tests.registers import change, line_table, number
+from tests.registers import change, line_table, number, person, write_table
 
 
 @pytest.mark.parametrize(
@@ -62,6 +68,59 @@ def test_a_late_change_in_a_later_run_neither_overwrites_nor_revives(spark, regi
     assert_same_rows(table.select("cnpj_basico", "uf", "last_change_id"), expected)
 
 
+def test_a_chain_of_versions_equals_one_run_over_the_whole_feed(spark, register_of, tmp_path):
+    first = [change(1, "D", 1, hour=5), change(2, "U", 2, hour=5, uf="SP")]
+    late = [change(3 + n, "U", n, hour=4, delay=90, uf="RJ") for n in (1, 2, 3)]
+    establishments_apply_changes(spark, register_of(alteracoes=first), output_dir=f"{tmp_path}/b")
+    write_table(tmp_path / "b" / "alteracoes.parquet", "alteracoes", late)
+    chained = establishments_apply_changes(spark, f"{tmp_path}/b", output_dir=f"{tmp_path}/c")
+    at_once = establishments_apply_changes(spark, register_of(alteracoes=first + late))
+    assert_same_rows(chained, rows_of(at_once))
+    assert_same_rows(chained.select("uf", "last_change_id"), [("SP", 2), ("RJ", 6)])
+
+
+def test_a_rerun_reads_only_new_files_and_logs_only_new_changes(spark, register_of, tmp_path):
+    changes = [change(n, "U", n, hour=n) for n in range(9)]
+    data_dir, log = register_of(alteracoes=changes), ChangeLog(spark, f"{tmp_path}/change-log")
+
+    def logged_after_a_run():
+        establishments_apply_changes(spark, data_dir, output_dir=str(tmp_path))
+        return log.entries().count(), log.files().count()
+
+    assert logged_after_a_run() == logged_after_a_run() == (9, 3)
+    resent = [*changes, change(9, "D", 0, hour=9)]
+    write_table(Path(data_dir, "alteracoes.parquet", "later.parquet"), "alteracoes", resent)
+    assert logged_after_a_run() == (10, 4)
+
+
+def test_a_rejected_line_costs_its_company_no_partner(spark, register_of):
+    stored = [person(company, name) for company in (1, 2, 3) for name in ("ANA", "BIA")]
+    lines = [f"{number(company)};2;ANA;***123456**;;;;;;;" for company in (1, 2)]
+    delivery = line_table({"a.csv": [*lines, f'"{number(1)}";2;BIA']})
+    merged = partners_delivery_merge(spark, register_of(socios=stored, socios_csv=delivery))
+    assert_same_rows(
+        merged.select("cnpj_basico", "nome_do_socio_ou_razao_social", "origin"),
+        [
+            (number(1), "ANA", "delivered"),
+            (number(1), "BIA", "unconfirmed"),
+            (number(2), "ANA", "delivered"),
+            (number(3), "ANA", "kept"),
+            (number(3), "BIA", "kept"),
+        ],
+    )
+
+
+def test_records_over_several_lines_are_taken_whole(spark, register_of, tmp_path):
+    rest = ";" * 25
+    lines = ['1;0001;;;"TWO', f'LINES"{rest}', '2;0001;;;"STRAY', f"3;0001;;;AFTER{rest}"]
+    data_dir = register_of(estabelecimentos_csv=line_table({"a.csv": lines}))
+    merged = establishments_delivery_upsert(spark, data_dir).select("nome_fantasia")
+    assert_same_rows(merged, [("TWO\nLINES",), ("AFTER",)])
+    register_initial_load(spark, data_dir, output_dir=str(tmp_path))
+    loaded = spark.read.parquet(f"{tmp_path}/estabelecimentos.parquet").select("nome_fantasia")
+    assert_same_rows(loaded, [("TWO\nLINES",), ("STRAY",), ("AFTER",)])
+
+
 def test_batched_table_survives_replays_in_bounded_space(spark, tmp_path):
     table = BatchedTable(spark, str(tmp_path), spark.range(0).schema, lambda rows: rows, period=3)
     for batch_id in (0, 0, 1, 2, 3, 3, 4, 5, 5, 6, 7):
