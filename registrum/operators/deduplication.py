@@ -1,14 +1,16 @@
 """Choose one row per key."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from registrum.operators.joins import fits_in_broadcast, lookup_join
 from registrum.workspace import store
 
-_KEY_HASH = "_hashed_key"
+_KEY_HASH, _PLACE = "_hashed_key", "_place"
 
 
 def greatest_per_key(
@@ -40,3 +42,20 @@ def without_rare_repeats(
     alone = lookup_join(hashed, repeated, [_KEY_HASH], "left_anti").drop(_KEY_HASH)
     contested = lookup_join(hashed, repeated, [_KEY_HASH], "left_semi").drop(_KEY_HASH)
     return alone.union(greatest_per_key(contested, keys, order))
+
+
+def thinned(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Within each batch of a task, only the row of each key that comes last in ``order``.
+
+    Stateful stream operators have no map-side step. This one spares their tasks most of a hot key.
+    """
+    keys, sorting = list(keys), [(name, "ascending") for name in order]
+
+    def last_of_each_key(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rising = batch.sort_by(sorting, null_placement="at_start")
+            places = pa.table(rising.select(keys)).append_column(_PLACE, [np.arange(len(rising))])
+            last = places.group_by(keys, use_threads=False).aggregate([(_PLACE, "max")])
+            yield rising.take(last[f"{_PLACE}_max"].to_numpy())
+
+    return rows.mapInArrow(last_of_each_key, rows.schema)

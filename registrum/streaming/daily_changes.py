@@ -7,6 +7,7 @@ from pyspark.sql.types import BooleanType, DateType, LongType, StringType, Struc
 
 from registrum.datasets import CHANGE_ID, CHANGED_AT, OPERATION, PUBLISHED_AT
 from registrum.functions.conversions import utc_day
+from registrum.operators.deduplication import thinned
 from registrum.sinks.batched import BatchedTable, running_totals
 from registrum.sources.register import Register
 from registrum.streaming.running import catch_up, for_each_batch
@@ -27,26 +28,21 @@ def keep_daily_counts(changes: DataFrame, folder: str) -> DataStreamWriter:
     """Count each change once, on the UTC day it happened, however late or often it arrives.
 
     A resend may come at any time, so the state store keeps every change number and there is no
-    watermark. The state is an aggregate rather than ``dropDuplicates``, which lets copies merge
-    before the shuffle: a change is new if its first and last micro-batch are the same.
+    watermark. Each micro-batch adds the changes that are new to the state.
     """
     delay = F.unix_micros(PUBLISHED_AT) - F.unix_micros(CHANGED_AT)
-    sightings = (
-        changes.withColumn("batch_time", F.current_timestamp())
-        .groupBy(
-            CHANGE_ID,
-            utc_day(CHANGED_AT).alias("change_day"),
-            OPERATION,
-            (delay > LATE_AFTER_MICROSECONDS).alias("is_late"),
-        )
-        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+    sightings = changes.select(
+        CHANGE_ID,
+        utc_day(CHANGED_AT).alias("change_day"),
+        OPERATION,
+        (delay > LATE_AFTER_MICROSECONDS).alias("is_late"),
     )
+    new = thinned(sightings, [CHANGE_ID], [CHANGE_ID]).dropDuplicates([CHANGE_ID])
 
     def add_batch(batch: DataFrame, batch_id: int) -> None:
-        new = batch.where("is_new").withColumn("changes", F.lit(1))
-        _totals(batch.sparkSession, folder).add(new, batch_id)
+        _totals(batch.sparkSession, folder).add(batch.withColumn("changes", F.lit(1)), batch_id)
 
-    return for_each_batch(sightings, folder, add_batch)
+    return for_each_batch(new, folder, add_batch)
 
 
 def daily_counts(spark: SparkSession, folder: str) -> DataFrame:

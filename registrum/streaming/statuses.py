@@ -1,11 +1,14 @@
 """The current status of changed establishments, and live counts by state and status."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import LongType, StructField, StructType
 
-from registrum.concurrency import side_by_side
 from registrum.datasets import (
     CHANGE_ID,
     CHANGED_AT,
@@ -15,26 +18,26 @@ from registrum.datasets import (
     STATE,
     STATUS,
 )
-from registrum.operators.combining import labelled
-from registrum.operators.joins import lookup_join
-from registrum.plans.changes.feed import change_log, latest_changes
+from registrum.operators.deduplication import thinned
 from registrum.sinks.batched import BatchedTable, running_totals
 from registrum.sources.register import CHANGE_SCHEMA, Register
 from registrum.streaming.running import catch_up, for_each_batch
-from registrum.workspace import output_folder, store
-
-# What is remembered of a change; the first two columns put an establishment's changes in order.
-_REMEMBERED = (CHANGED_AT, CHANGE_ID, OPERATION, STATE, STATUS)
+from registrum.workspace import output_folder
 
-STATUS_SCHEMA = StructType([CHANGE_SCHEMA[name] for name in (*ESTABLISHMENT_KEY, *_REMEMBERED)])
 COUNT_SCHEMA = StructType(
     [CHANGE_SCHEMA[STATE], CHANGE_SCHEMA[STATUS], StructField("establishments", LongType())]
 )
 
+# What is remembered of a change. As text it starts with its time and number, padded to one width,
+# so an establishment's last change is simply the greatest string.
+_REMEMBERED = StructType([CHANGE_SCHEMA[name] for name in (CHANGE_ID, OPERATION, STATE, STATUS)])
+_NUMBER_WIDTH = 20
+
 
-def latest_statuses(spark: SparkSession, folder: str) -> BatchedTable:
-    """The last change of each changed establishment, deletes included."""
-    return change_log(spark, f"{folder}/statuses", STATUS_SCHEMA)
+def latest_statuses(spark: SparkSession, folder: str) -> DataFrame:
+    """The last change of each changed establishment, deletes included, from the state store."""
+    state = spark.read.format("statestore").load(f"{folder}/checkpoint")
+    return state.select("key.*", F.inline(F.array(_unpacked("value.groupState.change"))))
 
 
 def status_counts(spark: SparkSession, folder: str) -> BatchedTable:
@@ -45,23 +48,27 @@ def status_counts(spark: SparkSession, folder: str) -> BatchedTable:
 def keep_current_statuses(changes: DataFrame, folder: str) -> DataStreamWriter:
     """Maintain ``latest_statuses`` and ``status_counts``.
 
-    Each establishment that a micro-batch touches leaves the group it was counted in and enters
-    the one it is in now; for a stale or resent change these are the same.
+    The state store holds each establishment's last change, so a micro-batch reads and writes only
+    those that it touches. One whose change is newer leaves its old group and enters the new one.
     """
+    packed = changes.select(*ESTABLISHMENT_KEY, _packed().alias("change"))
+    by_establishment = thinned(packed, ESTABLISHMENT_KEY, ["change"]).groupBy(*ESTABLISHMENT_KEY)
+    moves = by_establishment.applyInPandasWithState(
+        _advance,
+        outputStructType="left string, entered string",
+        stateStructType="change string",
+        outputMode="update",
+        timeoutConf=GroupStateTimeout.NoTimeout,
+    )
 
-    def move_batch(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        statuses = latest_statuses(spark, folder)
-        arrived = store(latest_changes(batch), "arrived")
-        known = lookup_join(statuses.entries(batch_id), arrived, ESTABLISHMENT_KEY, "left_semi")
-        side_by_side(
-            spark,
-            lambda: status_counts(spark, folder).add(_moves(known, arrived.frame), batch_id),
-            lambda: statuses.add(arrived.frame, batch_id),
-        )
-        arrived.discard()
+    def count_moves(batch: DataFrame, batch_id: int) -> None:
+        step = F.when(F.col("move") == "left", -1).otherwise(1).alias("establishments")
+        single = batch.unpivot([], ["left", "entered"], "move", "change").dropna()
+        groups = single.select(F.inline(F.array(_unpacked("change"))), step)
+        counted = groups.where(F.col(OPERATION) != DELETE)
+        status_counts(batch.sparkSession, folder).add(counted, batch_id)
 
-    return for_each_batch(changes.select(STATUS_SCHEMA.names), folder, move_batch)
+    return for_each_batch(moves, folder, count_moves)
 
 
 def stream_current_status(
@@ -76,15 +83,24 @@ def stream_current_status(
     return status_counts(spark, folder).read()
 
 
-def _moves(known: DataFrame, arrived: DataFrame) -> DataFrame:
-    change = F.struct(*_REMEMBERED)
-    before = F.max(F.when(F.col("source") == "known", change))
-    step = F.when(F.col("moment") == "before", -1).otherwise(1)
-    return (
-        labelled("source", {"known": known, "arrived": arrived})
-        .groupBy(*ESTABLISHMENT_KEY)
-        .agg(before.alias("before"), F.max(change).alias("after"))
-        .unpivot([], ["before", "after"], "moment", "change")
-        .select("change.*", step.alias("establishments"))
-        .where(F.col(OPERATION) != DELETE)
-    )
+def _advance(
+    _: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState
+) -> Iterator[pd.DataFrame]:
+    (known,) = state.getOption or (None,)
+    latest = max(max(rows["change"].values) for rows in arrivals)
+    if known is None or latest > known:
+        state.update((latest,))
+        yield pd.DataFrame([(known, latest)], columns=["left", "entered"], dtype=object)
+
+
+def _packed() -> Column:
+    def padded(number: Column) -> Column:
+        unsigned = number.cast("decimal(20)") - F.lit(-(2**63))
+        return F.lpad(F.nvl(unsigned.cast("string"), F.lit("")), _NUMBER_WIDTH, "0")
+
+    order = padded(F.unix_micros(CHANGED_AT)), padded(F.col(CHANGE_ID))
+    return F.concat(*order, F.to_json(F.struct(*_REMEMBERED.names)))
+
+
+def _unpacked(change: str) -> Column:
+    return F.from_json(F.substr(change, F.lit(2 * _NUMBER_WIDTH + 1)), _REMEMBERED)

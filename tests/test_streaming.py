@@ -8,12 +8,16 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from registrum.sinks.batched import BatchedTable
-from registrum.sources.register import BATCH_BYTES_SETTING
+from registrum.sources.register import BATCH_BYTES_SETTING, Register
 from registrum.streaming.daily_changes import stream_daily_changes
 from registrum.streaming.landing import stream_partner_files_landing
 from registrum.streaming.openings import stream_openings_per_year
-from registrum.streaming.running import STATE_SETTINGS
-from registrum.streaming.statuses import stream_current_status
+from registrum.streaming.running import STATE_SETTINGS, start
+from registrum.streaming.statuses import (
+    keep_current_statuses,
+    latest_statuses,
+    stream_current_status,
+)
 from tests.crosscheck import assert_matches_job_sql, assert_same_rows
 from tests.registers import change, line_table, write_files, write_table
 
@@ -67,6 +71,21 @@ def test_establishments_move_between_groups_as_changes_arrive(spark, tmp_path):
     assert_same_rows(after("moved", moved, deleted), [("RJ", None, 1)])
     stale = change(5, "U", 2, hour=4, delay=99, uf="MG")
     assert_same_rows(after("stale", stale, *opened), [("RJ", None, 1)])
+    stored = latest_statuses(spark, f"{tmp_path}/out/current-status")
+    assert_same_rows(stored.select("alteracao_id", "operacao"), [(3, "U"), (4, "D")])
+
+
+def test_a_small_batch_touches_only_its_own_statuses(spark, tmp_path):
+    def updated_and_stored(name, changes):
+        write_table(tmp_path / "alteracoes.parquet" / f"{name}.parquet", "alteracoes", changes)
+        arrivals = Register(spark, str(tmp_path)).change_stream()
+        writer = keep_current_statuses(arrivals, f"{tmp_path}/out").trigger(availableNow=True)
+        (query := start(spark, writer)).awaitTermination()
+        (state,) = query.lastProgress.stateOperators
+        return state.numRowsUpdated, state.numRowsTotal
+
+    assert updated_and_stored("many", [change(n, "I", n, hour=1) for n in range(500)]) == (500, 500)
+    assert updated_and_stored("one", [change(500, "D", 7, hour=2)] * 900) == (1, 500)
 
 
 @pytest.mark.parametrize("archived", [False, True], ids=["plain", "archived"])
@@ -85,4 +104,4 @@ def test_each_file_lands_once(spark, tmp_path, configure, archived):
     first = [("01", "a b.csv"), ("01", "a b.csv"), ("02", "b.csv")]
     assert_same_rows(after({"a b.csv": ["01", "", "01"], "b.csv": ["02"]}), first)
     assert_same_rows(after({"c.csv.tmp": ["03"]}), first)
-    assert_same_rows(after({"c.csv": ["03"]}), [*first, ("03", "c.csv")])
+    assert_same_rows(after({"c.csv": ["03", "\t"]}), [*first, ("03", "c.csv"), ("\t", "c.csv")])
