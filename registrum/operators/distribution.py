@@ -47,7 +47,6 @@ def _levels(rows: DataFrame, group: str, value: str) -> DataFrame:
     count = F.col("count")
     return (
         OrderedGroups.of(rows.groupBy(group, value).count(), [group], value)
-        .sum_before("below", count)
-        .sum_after("above", count)
+        .sums_around("below", "above", count)
         .rows.withColumn("size", F.col("below") + count + F.col("above"))
     )

@@ -9,7 +9,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from registrum.operators.joins import lookup_join, null_safe_join
@@ -49,6 +49,21 @@ def numbered_by_chunk(rows: DataFrame, chunk: str, name: str) -> DataFrame:
     return lookup_join(chunks, offsets, [chunk]).select(number, *rows.columns).drop(chunk)
 
 
+@dataclass(frozen=True)
+class _Running:
+    """A running value: how rows fold, how a chunk is summed up, and how the two are merged."""
+
+    value: Column
+    direction: Direction
+    fold: Callable[[Column], Column]
+    summary: Column
+    merge: Callable[..., Column]
+
+    def over(self, value: Column, keys: Sequence[str], order: str) -> Column:
+        window = Window.partitionBy(*keys).orderBy(self.direction(order))
+        return self.fold(value).over(window.rowsBetween(Window.unboundedPreceding, -1))
+
+
 @dataclass(frozen=True)
 class OrderedGroups:
     """Rows grouped by ``keys``, with a column ``order`` that is unique and not null in a group."""
@@ -79,11 +94,11 @@ class OrderedGroups:
 
     def sum_before(self, name: str, value: Column) -> "OrderedGroups":
         """Add the sum of ``value`` over the group's earlier rows, 0 if there are none."""
-        return self._sum(name, value, F.asc)
+        return self._scan({name: _running_sum(value, F.asc)})
 
-    def sum_after(self, name: str, value: Column) -> "OrderedGroups":
-        """Add the sum of ``value`` over the group's later rows, 0 if there are none."""
-        return self._sum(name, value, F.desc)
+    def sums_around(self, before: str, after: str, value: Column) -> "OrderedGroups":
+        """Add, in one pass, the sums of ``value`` over the group's earlier and its later rows."""
+        return self._scan({before: _running_sum(value, F.asc), after: _running_sum(value, F.desc)})
 
     def last_before(self, name: str, value: Column) -> "OrderedGroups":
         """Add the nearest non-null ``value`` among the group's earlier rows."""
@@ -93,47 +108,41 @@ class OrderedGroups:
         """Add the nearest non-null ``value`` among the group's later rows."""
         return self._nearest(name, value, F.desc, F.min_by)
 
-    def _sum(self, name: str, value: Column, direction: Direction) -> "OrderedGroups":
-        def add(*parts: Column) -> Column:
-            return sum(F.coalesce(part, F.lit(0)) for part in parts)
-
-        return self._scan(name, value, direction, fold=F.sum, summary=F.sum(value), merge=add)
-
     def _nearest(
         self, name: str, value: Column, direction: Direction, pick: Callable[..., Column]
     ) -> "OrderedGroups":
         summary = pick(value, F.when(value.isNotNull(), F.col(self.order)))
         fold = partial(F.last, ignorenulls=True)
-        return self._scan(name, value, direction, fold=fold, summary=summary, merge=F.coalesce)
-
-    def _scan(
-        self,
-        name: str,
-        value: Column,
-        direction: Direction,
-        *,
-        fold: Callable[[Column], Column],
-        summary: Column,
-        merge: Callable[..., Column],
-    ) -> "OrderedGroups":
+        return self._scan({name: _Running(value, direction, fold, summary, F.coalesce)})
+
+    def _scan(self, wanted: dict[str, _Running]) -> "OrderedGroups":
         """Fold the rows passed in this chunk, then the summaries of chunks passed, and merge."""
         if not self.split:
-            passed = fold(value).over(_passed(self.keys, direction(self.order)))
-            return replace(self, _chunks=self._chunks.withColumn(name, merge(passed)))
+            results = {
+                name: own.merge(own.over(own.value, self.keys, self.order))
+                for name, own in wanted.items()
+            }
+            return replace(self, _chunks=self._chunks.withColumns(results))
         pieces = [_CHUNK, *self.keys]
-        earlier_chunks = _passed(self.keys, direction(_CHUNK))
-        # Only one group can cross each border, so fewer rows are carried than there are chunks.
+        carries = {f"{_CARRIED}_{name}": own for name, own in wanted.items()}
+        earlier = {name: own.over(F.col(name), self.keys, _CHUNK) for name, own in carries.items()}
+        # Only one group can cross each border, so about as many rows are carried as chunks exist.
         carried = (
             self._chunks.groupBy(*pieces)
-            .agg(summary.alias(_CARRIED))
-            .withColumn(_CARRIED, fold(F.col(_CARRIED)).over(earlier_chunks))
-            .dropna(subset=[_CARRIED])
+            .agg(*(own.summary.alias(name) for name, own in carries.items()))
+            .withColumns(earlier)
+            .dropna(how="all", subset=list(carries))
+        )
+        results = (
+            own.merge(own.over(own.value, pieces, self.order), F.col(carry)).alias(name)
+            for name, (carry, own) in zip(wanted, carries.items())
         )
-        passed = fold(value).over(_passed(pieces, direction(self.order)))
         joined = null_safe_join(self._chunks, F.broadcast(carried), pieces, "left")
-        result = merge(passed, F.col(_CARRIED)).alias(name)
-        return replace(self, _chunks=joined.select(*self._chunks.columns, result))
+        return replace(self, _chunks=joined.select(*self._chunks.columns, *results))
+
 
+def _running_sum(value: Column, direction: Direction) -> _Running:
+    def add(*parts: Column) -> Column:
+        return sum(F.coalesce(part, F.lit(0)) for part in parts)
 
-def _passed(keys: Sequence[str], order: Column) -> WindowSpec:
-    return Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    return _Running(value, direction, F.sum, F.sum(value), add)

@@ -26,10 +26,13 @@ def test_running_values_cross_chunk_borders(spark, configure, split):
 
     table = spark.createDataFrame(rows, "key string, place int, value int")
     groups = OrderedGroups.of(table, ["key"], "place", split=split)
-    scans = (groups.sum_before, groups.sum_after, groups.last_before, groups.first_after)
-    for index, scan in enumerate(scans):
-        found = scan("found", F.col("value")).rows
+    value = F.col("value")
+    scans = {0: groups.sum_before, 2: groups.last_before, 3: groups.first_after}
+    for index, scan in scans.items():
+        found = scan("found", value).rows
         assert_same_rows(found, [(*row, expected(*row[:2])[index]) for row in rows])
+    around = groups.sums_around("before", "after", value).rows
+    assert_same_rows(around, [(*row, *expected(*row[:2])[:2]) for row in rows])
 
 
 @pytest.mark.usefixtures("as_if_large")
