@@ -63,7 +63,7 @@ def find_contamination(
         found["n_words"].alias("n_words"),
         F.size(F.array_distinct(F.flatten(hit))).cast("long").alias("n_hit"),
         F.sort_array(found["hit_spans"]).alias("hit_spans"),
-        F.sort_array(F.array_compact(found["item_ids"])).alias("item_ids"),
+        F.sort_array(F.array_distinct(F.array_compact(found["item_ids"]))).alias("item_ids"),
         found["longest_match"].alias("longest_match"),
     )
     return with_fields(marked, result).drop(name)

@@ -64,7 +64,7 @@ def test_the_longest_fitting_rule_decides(spark, untaught, with_clutter):
     judged = judge_urls(pages, spark.createDataFrame(rules, RULES), untaught)
     assert_same_rows(judged.select("url", "host", "path", "rule", "verdict"), cases)
     first = judged.first()
-    assert all(first[name] == f"own {name}" for name in WORKING_NAMES if name != "host")
+    assert all(first[name] == f"own {name}" for name in {*WORKING_NAMES} - {"host", "verdict"})
 
 
 def test_features(spark):
