@@ -170,11 +170,13 @@ def _shared(shard: int, entries: Entries, fields: list[str]) -> Shared:
     sizes = np.bincount(bucket[distinct])
     sizes[bucket[state != _PLAIN]] = MANY
     kept = distinct & (sizes[bucket] > 1)
-    chosen, starts = chosen[kept], starts[kept]
+    chosen, starts, sizes = chosen[kept], starts[kept], sizes[bucket[kept]]
+    # The entries of a frequent hash lie in many shards, so the shard is no part of its name.
+    home = np.where(sizes == MANY, 0, shard + 1).view(np.uint64)
     return Shared(
         fields={name: entries[name][chosen] for name in fields},
-        bucket=mix(entries["low"][chosen].astype(np.uint64) | shard << 32).view(np.int64),
-        bucket_size=sizes[bucket[kept]],
+        bucket=mix(home << 32 | entries["low"][chosen]).view(np.int64),
+        bucket_size=sizes,
         bucket_start=np.flatnonzero(starts)[np.cumsum(starts) - 1],
         is_first=starts & (state[kept] != _KNOWN_REPEAT),
     )

@@ -3,14 +3,13 @@
 import random
 from collections import Counter
 from fractions import Fraction
-from unittest.mock import Mock
 
 import numpy as np
 import pytest
 
 from registrum.llm import jaccard_join
 from registrum.llm.jaccard_join import PartEnum, drop_near_duplicates, jaccard_components
-from registrum.llm.support import linking
+from registrum.llm.support import linking, shared_hashes
 from registrum.llm.support.arrays import Ragged
 from tests.crosscheck import assert_same_rows
 from tests.llm.corpora import (
@@ -79,11 +78,18 @@ def test_sets_at_the_threshold_share_more_than_either_spares(monkeypatch, per_di
 
 def test_close_variants_of_one_text_are_never_compared_in_pairs(documents_of, monkeypatch):
     monkeypatch.setattr(linking, "BLOCK_BYTES", 20_000)
-    monkeypatch.setattr(linking, "_compared", compared := Mock(wraps=linking._compared))
+    seats, compared = [], linking._compared
+
+    def counted(tiles, rule):
+        seats.append(tiles.count())
+        return compared(tiles, rule)
+
+    monkeypatch.setattr(linking, "_compared", counted)
+    monkeypatch.setattr(shared_hashes, "SHARD_ENTRIES", 20_000)
     rows = numbered([[*prose("form letter", 100), f"name{number}"] for number in range(2_000)])
     found = jaccard_components(documents_of(rows)).select("component_id", "n_links").distinct()
     assert_same_rows(found, [(min(rows)[0], 1_999)])
-    assert sum(call.args[0].count() for call in compared.call_args_list) < 100
+    assert sum(seats) < 100
 
 
 def test_one_row_of_each_group_stays_with_all_its_columns(documents_of, with_clutter):

@@ -15,7 +15,7 @@ def lines(words, per_line):
 
 
 def table(spark, texts):
-    rows = [(doc_id, text, "en", None, text and len(text)) for doc_id, text in texts]
+    rows = [(own, text, "en", None, None if text is None else len(text)) for own, text in texts]
     return spark.createDataFrame(rows, DOCUMENTS)
 
 
