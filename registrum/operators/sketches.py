@@ -1,19 +1,20 @@
 """Summaries built on mergeable sketches of bounded size, so that no rows are shuffled."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from registrum.operators.joins import lookup_join
 from registrum.workspace import store
 
 MAX_SKETCHES = 8_192
+MERGE_GROUPS = 1_024
 
 # A frequent-items sketch with m counters is off by at most 3.5 / m of the rows.
 COUNTERS_PER_ITEM = 20
 
 
 def for_sketching(rows: DataFrame) -> DataFrame:
-    """Bound the number of partitions, without a shuffle.
+    """Bound the number of partitions, without a shuffle, for sketches that merge only once.
 
     Each partition makes a sketch per group, and one task merges all those of a group. A large
     table has about a million partitions, whose sketches would be a large table themselves.
@@ -21,6 +22,11 @@ def for_sketching(rows: DataFrame) -> DataFrame:
     return rows.coalesce(MAX_SKETCHES)
 
 
+def merge_group() -> Column:
+    """An extra key by which the partitions' sketches are first merged in many tasks."""
+    return (F.spark_partition_id() % MERGE_GROUPS).alias("merge_group")
+
+
 def frequent_items(rows: DataFrame, group: str, item: str, one_in: int) -> DataFrame:
     """The values of ``item`` in at least one of every ``one_in`` rows of a group, with ``count``.
 

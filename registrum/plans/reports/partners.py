@@ -20,7 +20,7 @@ from registrum.operators.combining import stacked, with_placeholder
 from registrum.operators.joins import candidate_groups, lookup_join
 from registrum.operators.ordering import numbered
 from registrum.operators.profiling import null_counts
-from registrum.operators.sketches import for_sketching
+from registrum.operators.sketches import merge_group
 from registrum.plans.entities import count_pairs, individuals, is_active, keyed, seats
 from registrum.plans.reports.openings import FIRST_YEAR
 from registrum.sources.register import Register
@@ -153,9 +153,12 @@ def approx_distinct_partners_by_state(spark: SparkSession, data_dir: str) -> Dat
     presence = register.establishments.select(COMPANY, STATE).dropna().distinct()
     people = seats(register.partners).withColumn("person", F.xxhash64("person"))
     sketches = (
-        for_sketching(lookup_join(people, presence, [COMPANY]))
-        .groupBy(STATE)
+        lookup_join(people, presence, [COMPANY])
+        .select(STATE, "person", merge_group())
+        .groupBy(STATE, "merge_group")
         .agg(F.hll_sketch_agg("person", SKETCH_BITS).alias("sketch"))
+        .groupBy(STATE)
+        .agg(F.hll_union_agg("sketch").alias("sketch"))
         .withColumn("level", F.explode(F.lit(["state", "total"])))
     )
     return (
