@@ -10,8 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from registrum.concurrency import side_by_side
-from registrum.operators.combining import labelled
-from registrum.operators.joins import lookup_join, tiled_join
+from registrum.operators.joins import fits_in_broadcast, lookup_join, tiled_join
 from registrum.workspace import Stored, store
 
 # The tables of this many steps are merged into one, which keeps plans short.
@@ -41,22 +40,22 @@ def spread(start: DataFrame, edges: DataFrame, passed_on: Column) -> DataFrame:
     # Jumps that go around a ring improve nothing, and their lengths would double without end.
     is_useful = (F.col("src") != F.col("dst")) & (F.col("length") <= jumps.row_count)
 
-    def step(frontier: Stored, known: DataFrame, routes: Stored, jumps: Stored) -> list[Stored]:
+    def step(frontier: Stored, known: Stored, routes: Stored, jumps: Stored) -> list[Stored]:
         return side_by_side(
             spark,
             lambda: _improvements(_sent(frontier, routes, passed_on), known),
             lambda: store(shortcut(jumps).where(is_useful), "jumps"),
         )
 
-    def least(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(keys).agg(F.min(value).alias(value))
+    def least(values: Stored) -> DataFrame:
+        return values.frame.groupBy(keys).agg(F.min(value).alias(value))
 
-    known, routes, steps = frontier.frame, jumps, 0
+    known, routes, steps = frontier, jumps, 0
     while frontier.row_count and jumps.row_count:
         frontier, longer = step(frontier, known, routes, jumps)
-        known, routes, jumps = known.union(frontier.frame), jumps.union(longer), longer
+        known, routes, jumps = known.union(frontier), jumps.union(longer), longer
         if (steps := steps + 1) % STEPS_PER_MERGE == 0:
-            known = store(least(known), "known").frame
+            known = store(least(known), "known")
     return least(known)
 
 
@@ -80,21 +79,26 @@ def shortcut(jumps: Stored) -> DataFrame:
     )
 
 
-def _sent(frontier: Stored, routes: Stored, passed_on: Column) -> Stored:
+def _sent(frontier: Stored, routes: Stored, passed_on: Column) -> DataFrame:
     """The least value that arrives for each key when the frontier takes its routes."""
     _, *others, value = frontier.frame.columns
     arriving = tiled_join(frontier.renamed("src", *others, value), routes, ["src"])
-    by_key = arriving.groupBy(F.col("dst").alias("node"), *others)
-    return store(by_key.agg(F.min(passed_on).alias(value)), "sent")
-
-
-def _improvements(sent: Stored, known: DataFrame) -> Stored:
-    """The sent values that are less than all known for their key; other keys are only scanned."""
-    *keys, value = sent.frame.columns
-    rivals = lookup_join(known, sent.select(*keys), keys, "left_semi", nulls_match=True)
-    before = F.min(F.when(F.col("source") == "known", F.col(value)))
-    contests = labelled("source", {"known": rivals, "sent": sent.frame}).groupBy(keys)
-    least = contests.agg(F.min(value).alias(value), before.alias("before"))
-    improved = store(least.where(~F.col(value).eqNullSafe(F.col("before"))).drop("before"), "known")
-    sent.discard()
-    return improved
+    return arriving.groupBy(F.col("dst").alias("node"), *others).agg(F.min(passed_on).alias(value))
+
+
+def _improvements(sent: DataFrame, known: Stored) -> Stored:
+    """The sent values that are less than all known for their key.
+
+    The known values are never shuffled whole: they are broadcast, or narrowed to the sent keys.
+    """
+    *keys, value = sent.columns
+    if fits_in_broadcast(known):
+        rivals = F.broadcast(known.frame)
+    else:
+        stored = store(sent, "sent")
+        sent = stored.frame
+        rivals = lookup_join(known, stored.select(*keys), keys, "left_semi", nulls_match=True)
+    rivals = rivals.toDF(*(f"known_{name}" for name in sent.columns))
+    same_key = [F.col(name).eqNullSafe(F.col(f"known_{name}")) for name in keys]
+    is_beaten = [*same_key, F.col(f"known_{value}") <= F.col(value)]
+    return store(sent.join(rivals, is_beaten, "left_anti"), "known")
