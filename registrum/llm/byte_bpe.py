@@ -30,6 +30,8 @@ DEFAULT_RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 BYTES_AT_ONCE = 1 << 18
 TOKENS_AT_ONCE = 1 << 16
 
+_REPLACEMENT = "\N{REPLACEMENT CHARACTER}".encode()
+
 
 @dataclass(frozen=True)
 class Vocabulary:
@@ -41,6 +43,8 @@ class Vocabulary:
     def __post_init__(self):
         if any(bytes([byte]) not in self.ranks for byte in range(256)):
             raise ValueError("A byte-level vocabulary needs a token for each of the 256 bytes.")
+        if regex.match(self.pattern, "") or regex.compile(self.pattern).groups:
+            raise ValueError("A split pattern must neither capture groups nor match nothing.")
 
     @classmethod
     def read(cls, path: str | None = None, pattern: str = SPLIT_PATTERN) -> "Vocabulary":
@@ -98,9 +102,8 @@ class _Codec:
         self.transducer = BpeTransducer(ranks)
         by_id = {rank: token for token, rank in ranks.items()}
         self.unknown = max(by_id) + 1
-        self.tokens = np.array(
-            [by_id.get(rank, "�".encode()) for rank in range(self.unknown + 1)], object
-        )
+        tokens = [by_id.get(rank, _REPLACEMENT) for rank in range(self.unknown + 1)]
+        self.tokens = np.array(tokens, object)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         split = list(map(self.split, as_strings(texts)))

@@ -1,15 +1,16 @@
 """State machines between bytes and tokens: BPE encoding, and UTF-8 decoding of a token stream."""
 
+import marshal
 from array import array
 
 import numpy as np
 
 from registrum.llm.support.arrays import Ragged, offsets_of, ranges
 
-# The machine forgets its transitions when it has more than this, and builds them again as needed.
-MAX_TRANSITIONS = 300_000
+# The machine forgets its states when it has more than this, and builds them again as needed.
+MAX_STATES = 220_000
 
-_END, _SYMBOL_BITS, _CACHE_BITS, _FEW_PIECES = 256, 9, 20, 32
+_END, _SYMBOL_BITS, _TABLE_BITS, _FEW_PIECES = 256, 9, 21, 16
 
 Ids = tuple[int, ...]
 
@@ -33,31 +34,33 @@ class BpeTransducer:
         self._tokens = {rank: token for token, rank in ranks.items()}
         self._prefixes = {token[:end] for token in ranks for end in range(2, len(token) + 1)}
         self._halves: dict[bytes, tuple[bytes, bytes]] = {}
+        self._keys, self._moves = np.zeros((1 << _TABLE_BITS, 2), np.int64).T
         self._forget()
 
     def encode(self, pieces: Ragged) -> Ragged:
-        """The token ids of each piece of bytes. All pieces advance together, a byte at a step."""
-        if len(self._moves) > MAX_TRANSITIONS:
+        """The token ids of each piece, none being empty. All advance together, a byte at a step."""
+        if len(self._states) > MAX_STATES or len(self._outputs) > 16 * MAX_STATES:
             self._forget()
-        symbols = np.insert(pieces.values.astype(np.int16), pieces.offsets[1:], _END)
-        bounds = pieces.offsets + np.arange(len(pieces.offsets))
+        # The output on a piece's first byte is always empty, so its place takes that of the end.
+        starts, symbols = pieces.offsets[:-1], np.append(pieces.values, np.int16(_END))
         outputs = np.zeros(len(symbols), np.int32)
-        places, states = bounds[:-1], np.zeros(len(bounds) - 1, np.int64)
+        places, states = starts + 1, self._moves_for(symbols[starts].astype(np.int64)) >> 32
+        symbols[starts] = _END
         while len(places) > _FEW_PIECES:
             moves = self._moves_for(states << _SYMBOL_BITS | symbols[places])
             outputs[places], states = moves.astype(np.int32), moves >> 32
-            unfinished = states.nonzero()
+            unfinished = (states > 0).nonzero()
             places, states = places[unfinished] + 1, states[unfinished]
-        for place, state in zip(places.tolist(), states.tolist()):
-            for place, symbol in enumerate(symbols.data[place:], place):
+        for start, state in zip(places.tolist(), states.tolist()):
+            for place, symbol in enumerate(symbols.data[start:], start):
                 state, outputs[place] = divmod(self._move(state << _SYMBOL_BITS | symbol), 1 << 32)
                 if not state:
                     break
 
-        emitting, pool = np.flatnonzero(outputs), np.frombuffer(self._outputs, np.int32)
+        emitting, pool = np.flatnonzero(outputs > 0), np.frombuffer(self._outputs, np.int32)
         counts = pool[outputs[emitting]]
         ids = pool[ranges(outputs[emitting] + 1, counts)]
-        return Ragged(ids, offsets_of(counts)[np.searchsorted(emitting, bounds)])
+        return Ragged(ids, offsets_of(counts)[np.cumsum(outputs > 0)[pieces.offsets]])
 
     @property
     def lookahead(self) -> int:
@@ -66,35 +69,38 @@ class BpeTransducer:
 
     def _forget(self) -> None:
         """Keep only the start state, number zero, and the empty output."""
-        self._states: list[tuple[bytes, tuple[Reading, ...], Ids]] = [(b"", (), ())]
+        # A state is its bytes, readings and ending. Serialised, it takes far less memory.
+        self._states = [marshal.dumps((b"", (), ()))]
         self._numbers: dict[bytes, int] = {}
-        # A move is its target state and, in the lower half, the place of its output in this pool.
-        self._moves: dict[int, int] = {}
         self._outputs = array("i", [0])
-        self._cached_keys, self._cached_moves = np.full((2, 1 << _CACHE_BITS), -1)
+        # A table of fixed size caches each move: its target and, in the lower half, the place in
+        # the outputs where its number of tokens is followed by their ids.
+        self._keys.fill(-1)
 
     def _moves_for(self, keys: np.ndarray) -> np.ndarray:
-        """Look many transitions up at once, in a table that caches the dictionary of them all."""
-        slots = (keys * 0x9E3779B1 >> 32 - _CACHE_BITS) & (1 << _CACHE_BITS) - 1
-        moves, missed = self._cached_moves[slots], np.flatnonzero(self._cached_keys[slots] != keys)
-        if len(missed):
-            wanted, which = np.unique(keys[missed], return_inverse=True)
-            moves[missed] = np.array([self._move(key) for key in wanted.tolist()])[which]
-            self._cached_keys[slots[missed]] = keys[missed]
-            self._cached_moves[slots[missed]] = moves[missed]
+        """The moves for many pairs of state and symbol at once."""
+        slots = _slot_of(keys)
+        slots += self._keys[slots] != keys
+        moves, missed = self._moves[slots], np.flatnonzero(self._keys[slots] != keys)
+        moves[missed] = [self._move(key) for key in keys[missed].tolist()]
         return moves
 
     def _move(self, key: int) -> int:
-        if key not in self._moves:
+        slot = _slot_of(key)
+        if self._keys.item(slot + 1) == key:
+            slot += 1
+        elif self._keys.item(slot) != key:
+            self._keys[slot + 1], self._moves[slot + 1] = self._keys[slot], self._moves[slot]
             target, emitted = self._determinise(*divmod(key, 1 << _SYMBOL_BITS))
-            self._moves[key] = target << 32 | (len(self._outputs) if emitted else 0)
+            self._keys[slot] = key
+            self._moves[slot] = target << 32 | (len(self._outputs) if emitted else 0)
             if emitted:
                 self._outputs.extend((len(emitted), *emitted))
-        return self._moves[key]
+        return self._moves.item(slot)
 
     def _determinise(self, state: int, symbol: int) -> tuple[int, Ids]:
         """Advance all readings of a state, and emit the tokens that the survivors agree on."""
-        held, readings, ending = self._states[state]
+        held, readings, ending = marshal.loads(self._states[state])
         if symbol == _END:
             return 0, ending
         text = held + bytes([symbol])
@@ -117,7 +123,7 @@ class BpeTransducer:
             before = self._tokens[finished[-1]] if finished else b""
             if last in self.ranks and self._may_follow(before, last):
                 break
-        self._states.append((held, readings, (*finished, self.ranks[last])))
+        self._states.append(marshal.dumps((held, readings, (*finished, self.ranks[last]))))
         return self._numbers.setdefault(held, len(self._states) - 1)
 
     def _may_follow(self, left: bytes, right: bytes) -> bool:
@@ -149,6 +155,11 @@ class BpeTransducer:
         return self._halves[token]
 
 
+def _slot_of(key: int | np.ndarray) -> int | np.ndarray:
+    """The first of the two neighbouring slots in which a key's move may be cached."""
+    return (key * 0x9E3779B1 >> (32 - _TABLE_BITS)) & ((1 << _TABLE_BITS) - 2)
+
+
 class Utf8Stream:
     """Turn bytes into text as they arrive, holding a character back until it is complete.
 

@@ -5,7 +5,6 @@ import random
 
 import numpy as np
 import pytest
-import tiktoken
 
 from registrum.llm import byte_bpe
 from registrum.llm.byte_bpe import Vocabulary, decode, encode, round_trip
@@ -17,17 +16,6 @@ from tests.llm.conftest import WORKING_NAMES
 from tests.llm.corpora import numbered, prose
 
 
-@pytest.fixture(scope="module")
-def vocabulary():
-    return Vocabulary.read()
-
-
-@pytest.fixture(scope="module")
-def library(vocabulary):
-    ranks, pattern = vocabulary.ranks, vocabulary.pattern
-    return tiktoken.Encoding("test", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
-
-
 def texts(vocabulary):
     chance = random.Random(1)
     tokens = [token.decode(errors="ignore") for token in vocabulary.ranks]
@@ -48,7 +36,7 @@ def test_ids_equal_the_librarys_and_decode_to_the_text(documents_of, vocabulary,
 
 
 def test_separate_steps_with_little_memory(documents_of, vocabulary, with_clutter, monkeypatch):
-    monkeypatch.setattr(transducer, "MAX_TRANSITIONS", 50)
+    monkeypatch.setattr(transducer, "MAX_STATES", 50)
     monkeypatch.setattr(byte_bpe, "BYTES_AT_ONCE", 2_000)
     monkeypatch.setattr(byte_bpe, "TOKENS_AT_ONCE", 1)
     rows = with_clutter(documents_of(numbered(texts(vocabulary)[350:450])).coalesce(1))
