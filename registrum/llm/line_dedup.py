@@ -20,6 +20,7 @@ from registrum.llm.support.tables import (
     hot_keys,
     id_order,
     let,
+    per_document,
     stage,
     text_of,
     unused_name,
@@ -98,7 +99,7 @@ def dedup_lines(
     linked.discard()
 
     name = unused_name(documents, "removals")
-    marked = with_lookup(documents, name, document_key(), removals.frame, repeated_rows)
+    marked = with_lookup(documents, name, document_key(), per_document(removals), repeated_rows)
     removed = F.coalesce(F.col(name).lines, F.array().cast("array<int>"))
     return with_fields(marked, let(_lines(), lambda own: _without(own, removed))).drop(name)
 

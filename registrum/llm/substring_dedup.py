@@ -25,6 +25,7 @@ from registrum.llm.support.tables import (
     document_key,
     hot_keys,
     id_order,
+    per_document,
     stage,
     text_of,
     unused_name,
@@ -89,12 +90,12 @@ def dedup_substrings(
     anchor_count = word_count * len(cover.residues) // cover.period
     shared = _shared_anchors(texts, window - cover.period + 1, cover, anchor_count)
     suspects = stage(shared, "shared-anchors", windows=F.sum("covered"))
-    to_extend = lookup_join(texts, suspects.frame.drop("covered"), ["key"], skew_of=repeated_rows)
+    to_extend = lookup_join(texts, per_document(suspects), ["key"], skew_of=repeated_rows)
     repeats = stage(_repeats(to_extend, window, suspects.metrics["windows"] or 0), "repeats")
     suspects.discard()
 
     name = unused_name(documents, "repeats")
-    marked = with_lookup(documents, name, document_key(), repeats.frame, repeated_rows)
+    marked = with_lookup(documents, name, document_key(), per_document(repeats), repeated_rows)
     cut = F.arrow_udf(_cut, _RESULT)(text_of(), F.col(name).starts, F.col(name).ends)
     return with_fields(marked, cut).drop(name)
 

@@ -78,6 +78,14 @@ def stage(rows: DataFrame, label: str, **metrics: Column) -> Stored:
         settings.set(_SHUFFLE_CLEANUP, before)
 
 
+def per_document(table: Stored) -> DataFrame:
+    """A table that grows with the corpus, marked to be joined by sorting at every size.
+
+    Spark would judge it by its Parquet bytes, which say little about lists of positions in memory.
+    """
+    return table.frame.hint("merge")
+
+
 def hot_keys(rows: Stored | DataFrame, key: str, row_count: int | None = None) -> HotKeys:
     """The values of ``key`` that would fill more than an average shuffle partition on their own."""
     frame, row_count = (rows.frame, rows.row_count) if row_count is None else (rows, row_count)
