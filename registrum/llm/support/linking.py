@@ -21,7 +21,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from registrum.llm.support.arrays import Ragged, run_starts
-from registrum.llm.support.tables import hot_keys, stage
+from registrum.llm.support.bloom import likely_matches
+from registrum.llm.support.tables import hot_keys, per_document, stage
 from registrum.llm.support.texts import chunk_bounds, chunks
 from registrum.operators.graph.components import connected_components, lowest_connected
 from registrum.operators.joins import HotKeys, lookup_join
@@ -103,17 +104,19 @@ def _members(candidates: DataFrame, texts: DataFrame, hot: HotKeys) -> Stored:
         .where("size > 1")
     )
     seats = lookup_join(buckets, cell_of, ["leader"], skew_of=hot_keys(buckets, "leader"))
-    cells = seats.groupBy("key").agg(F.sort_array(F.collect_set("cell")).alias("cells"))
+    own_cells = F.sort_array(F.collect_set("cell")).alias("cells")
+    cells = stage(seats.groupBy("key").agg(own_cells), "cells")
+    buckets.discard()
 
     same_for_all = (F.any_value(name).alias(name) for name in ("text", "cells"))
     members = (
-        lookup_join(texts, cells, ["key"], skew_of=hot)
+        lookup_join(likely_matches(texts, cells, "key"), per_document(cells), ["key"], skew_of=hot)
         .groupBy("key")
         .agg(*same_for_all, F.count("*").alias("copies"))
         .withColumn("weight", F.least(F.octet_length("text") + TEXT_BYTES, F.lit(BLOCK_BYTES)))
     )
     stored = stage(members, "candidate-texts")
-    buckets.discard()
+    cells.discard()
     return stored
 
 
