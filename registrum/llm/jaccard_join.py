@@ -63,7 +63,8 @@ def jaccard_components(
     Every row stands for itself: repeated rows are linked like any copies, and rows that share an
     id are each judged by their own text. A null id names no component. Other columns are ignored.
     """
-    rows = _grouped_rows(documents, PartEnum(shingle_words, as_threshold(threshold)))
+    scheme = PartEnum(shingle_words, as_threshold(threshold))
+    rows = _grouped_rows(documents, scheme, count_links=True)
     return rows.select("doc_id", "n_shingles", "component_id", "n_links")
 
 
@@ -75,7 +76,8 @@ def drop_near_duplicates(
     Of rows that tie for that place exactly one stays, and null ids come last. Rows without words
     are linked with nothing, so all of them stay.
     """
-    rows = _grouped_rows(documents, PartEnum(shingle_words, as_threshold(threshold)))
+    scheme = PartEnum(shingle_words, as_threshold(threshold))
+    rows = _grouped_rows(documents, scheme, count_links=False)
     document = F.xxhash64(id_order(), "key").alias("document")
     linked = stage(rows.where("n_links > 0").select(document, "stays"), "near-duplicates")
     verdicts = linked.frame.groupBy("document", "stays").agg((F.count("*") > 1).alias("repeated"))
@@ -166,7 +168,7 @@ def _enumerate_subsets(contents: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return subsets, np.minimum(filled_parts, 2)
 
 
-def _grouped_rows(documents: DataFrame, scheme: PartEnum) -> DataFrame:
+def _grouped_rows(documents: DataFrame, scheme: PartEnum, *, count_links: bool) -> DataFrame:
     """The result of ``jaccard_components``, with each text's ``key`` and whether it ``stays``."""
     texts = documents.select(
         F.col("doc_id").cast("long"), F.xxhash64(text_of()).alias("key"), text_of().alias("text")
@@ -174,7 +176,8 @@ def _grouped_rows(documents: DataFrame, scheme: PartEnum) -> DataFrame:
     profile = stage(_profile(texts, scheme), "shingle-sets", signatures=F.sum("n_signatures"))
     hot, texts = hot_keys(profile, "key"), texts.drop("doc_id")
     rule = Jaccard(scheme.sets_of, scheme.threshold)
-    linked = link_texts(_candidates(texts, profile, scheme), texts, hot, rule)
+    candidates = _candidates(texts, profile, scheme)
+    linked = link_texts(candidates, texts, hot, rule, count_links=count_links)
 
     sizes = profile.frame.select("doc_id", "key", "n_shingles")
     labelled = lookup_join(sizes, linked.frame, ["key"], "left", skew_of=hot)

@@ -92,7 +92,8 @@ def dedup_lines(
     places, texts = stage(lines.drop("text"), "lines"), lines.select("key", "text")
     hot = hot_keys(places, "key")
     rule = Jaccard(minhash.sets_of, as_threshold(threshold))
-    linked = link_texts(_candidates(texts, places.row_count, minhash), texts, hot, rule)
+    candidates = _candidates(texts, places.row_count, minhash)
+    linked = link_texts(candidates, texts, hot, rule, count_links=False)
     removals = _removals(places, linked, hot)
     repeated_rows = hot_keys(places, "document")
     places.discard()

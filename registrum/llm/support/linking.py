@@ -5,9 +5,10 @@ its few cells, and a task compares a cell as a matrix product. A pair that meets
 counts in the first of them.
 
 A cell too large for one task is cut into blocks that meet in tiles. Such a cell is usually one
-text with very many variants. Jaccard distance obeys the triangle inequality, so the variants within
-half the allowed distance of the cell's consensus, its core, are all linked with each other. They
-are never compared among themselves, and the work on them stays linear.
+text with very many variants. Most of them form a core whose members are never compared among
+themselves, so the work on them stays linear. Where links are counted, the core is the variants
+within half the allowed distance of the cell's consensus, which the triangle inequality links with
+each other. Where only components matter, it is all variants that a few pivots tie together.
 """
 
 from collections.abc import Callable, Iterator
@@ -32,7 +33,8 @@ from registrum.workspace import Stored
 BLOCK_BYTES = 1 << 19
 TEXT_BYTES = 512
 
-CONSENSUS_SAMPLE = 24
+# About this many texts of a large cell find its core. They decide the cost, never the result.
+CORE_SAMPLE = 24
 
 _BOTH_SIDES, _LEFT, _RIGHT = range(3)
 _MATRIX_CELLS = 1_000_000
@@ -56,38 +58,48 @@ def as_threshold(similarity: float) -> Fraction:
     return Fraction(similarity).limit_denominator(10_000)
 
 
-def link_texts(candidates: DataFrame, texts: DataFrame, hot: HotKeys, rule: Jaccard) -> Stored:
+def link_texts(
+    candidates: DataFrame, texts: DataFrame, hot: HotKeys, rule: Jaccard, *, count_links: bool
+) -> Stored:
     """Each ``key`` that is linked to another, with its ``component`` and its ``n_links``.
 
     ``candidates`` has a row for each ``key`` in each bucket, which is known by its ``leader``.
     ``texts`` has the ``text`` of each key, once per copy, and ``hot`` lists the keys with many
-    copies. ``n_links`` counts all copies of the linked texts.
+    copies. ``n_links`` counts all copies of the linked texts. Without ``count_links`` it is just
+    some positive number; the components are the same, and a crowd of variants costs far less.
     """
     members = _members(candidates, texts, hot)
     seats = members.frame.select("*", F.posexplode("cells").alias("place", "cell")).select(
         "cell", "key", "text", "copies", "weight", F.slice("cells", 1, "place").alias("earlier")
     )
     sizes = seats.groupBy("cell").agg(F.sum("weight").alias("weight"), F.count("*").alias("seats"))
-    large = stage(sizes.where(F.col("weight") > 2 * BLOCK_BYTES).drop("weight"), "large-cells")
+    blocks = F.ceil(F.col("weight") / BLOCK_BYTES).alias("blocks")
+    large = stage(sizes.select("cell", "seats", blocks).where("blocks > 2"), "large-cells")
 
     small = lookup_join(seats, large, ["cell"], "left_anti")
     tiles = small.withColumns({"tile": F.col("cell"), "side": F.lit(_BOTH_SIDES)})
     found, scratch = _compared(tiles, rule), [members, large]
     if large.row_count:
-        crowded = stage(_with_core(lookup_join(seats, large, ["cell"]), rule), "crowded-seats")
+        with_core = _with_close_core if count_links else _with_connected_core
+        marked = with_core(lookup_join(seats, large, ["cell"]), rule)
+        crowded = stage(marked.drop("seats", "blocks"), "crowded-seats")
         found = found.unionByName(_linked_in_large_cells(crowded, rule))
         scratch.append(crowded)
     links = stage(found, "links")
 
-    components = connected_components(links.frame.select("key", "root").toDF("src", "dst"))
     totals = links.frame.groupBy("key").agg(F.sum("n_links").alias("n_links"))
-    named = components.select(F.col("node").alias("key"), F.col("smallest").alias("component"))
-    result = stage(totals.join(named, "key"), "linked-texts")
+    result = stage(totals.join(_components(links.frame), "key"), "linked-texts")
     for table in (*scratch, links):
         table.discard()
     return result
 
 
+def _components(links: DataFrame) -> DataFrame:
+    """The ``component`` of each ``key``, from rows that join a key to a ``root``."""
+    components = connected_components(links.select("key", "root").toDF("src", "dst"))
+    return components.select(F.col("node").alias("key"), F.col("smallest").alias("component"))
+
+
 def _members(candidates: DataFrame, texts: DataFrame, hot: HotKeys) -> Stored:
     """Each candidate with its text and its sorted ``cells``.
 
@@ -120,7 +132,34 @@ def _members(candidates: DataFrame, texts: DataFrame, hot: HotKeys) -> Stored:
     return stored
 
 
-def _with_core(seats: DataFrame, rule: Jaccard) -> DataFrame:
+def _is_sampled() -> Column:
+    return F.pmod(F.xxhash64("cell", "key"), "seats") < CORE_SAMPLE
+
+
+def _with_connected_core(seats: DataFrame, rule: Jaccard) -> DataFrame:
+    """Say which seats are ``in_core``: a cell's largest group that links to pivots hold together.
+
+    Every block of a cell is compared with the cell's pivots, and with nothing else.
+    """
+    every_block = F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)
+    own_block = F.array(F.pmod(F.xxhash64("key"), "blocks"))
+    blocks_met = F.when(_is_sampled(), every_block).otherwise(own_block)
+    tiles = (
+        seats.withColumn("block", F.explode(blocks_met))
+        .withColumn("tile", F.xxhash64("cell", "block"))
+        .withColumn("side", F.when(_is_sampled(), _LEFT).otherwise(_RIGHT))
+        .withColumn("earlier", F.slice("earlier", 1, 0))
+    )
+    grouped = seats.join(_components(_compared(tiles, rule)), "key", "left")
+    sizes = grouped.dropna(subset="component").groupBy("cell", "component").count()
+    largest = F.max(F.struct("count", "component"))["component"].alias("core")
+    cores = stage(sizes.groupBy("cell").agg(largest), "cores")
+    in_core = F.coalesce(F.col("component") == F.col("core"), F.lit(False))
+    beside_core = lookup_join(grouped, cores, ["cell"], "left", skew_of=seats)
+    return beside_core.withColumn("in_core", in_core).drop("component", "core")
+
+
+def _with_close_core(seats: DataFrame, rule: Jaccard) -> DataFrame:
     """Say which seats are ``in_core``: close to the elements that most of a small sample has.
 
     A text can be in the core of its first cell only, where all its pairs in that cell count.
@@ -146,12 +185,11 @@ def _with_core(seats: DataFrame, rule: Jaccard) -> DataFrame:
                 verdicts.append(close.reached(common, len(own) + len(centre)))
         return pa.array(verdicts, pa.bool_())
 
-    sampled = seats.where(F.pmod(F.xxhash64("cell", "key"), "seats") < CONSENSUS_SAMPLE)
-    samples = sampled.groupBy("cell").agg(F.collect_list("text").alias("sample"))
+    samples = seats.where(_is_sampled()).groupBy("cell").agg(F.collect_list("text").alias("sample"))
     centres = stage(samples.select("cell", consensus("sample").alias("centre")), "centres")
     in_core = (F.size("earlier") == 0) & is_close("text", "centre")
     beside_centre = lookup_join(seats, centres, ["cell"], "left")
-    return beside_centre.withColumn("in_core", in_core).drop("centre", "seats")
+    return beside_centre.withColumn("in_core", in_core).drop("centre")
 
 
 def _linked_in_large_cells(seats: Stored, rule: Jaccard) -> DataFrame:

@@ -54,6 +54,13 @@ def test_equals_brute_force(documents_of):
     assert_same_rows(jaccard_components(documents_of(corpus())), brute_force(corpus()))
 
 
+@pytest.mark.usefixtures("any_scale")
+def test_the_first_of_each_brute_force_group_stays(documents_of):
+    rows = list(enumerate(text for _, text in corpus()))
+    firsts = [(own,) for own, _, component, _ in brute_force(rows) if own == component]
+    assert_same_rows(drop_near_duplicates(documents_of(rows)).select("doc_id"), firsts)
+
+
 def test_other_settings(documents_of):
     found = jaccard_components(documents_of(corpus()), shingle_words=2, threshold=0.4)
     assert_same_rows(found, brute_force(corpus(), 2, 40))

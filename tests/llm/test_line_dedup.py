@@ -6,6 +6,7 @@ import pyarrow as pa
 import pytest
 
 from registrum.llm.line_dedup import MinHash, dedup_lines
+from registrum.llm.support import linking
 from tests.crosscheck import assert_same_rows
 from tests.llm.conftest import WORKING_NAMES
 from tests.llm.corpora import edited, groups_of, numbered, prose, shingle_set, similar_pairs
@@ -45,6 +46,24 @@ def test_equals_brute_force(documents_of):
     assert_same_rows(found, brute_force(corpus()))
 
 
+def test_a_crowd_of_loose_variants_is_not_compared_pair_by_pair(documents_of, monkeypatch):
+    """Lines with one of eight endings are linked by way of each other, but far from their mean."""
+    notice = " ".join(prose("notice", 60))[:200]
+    endings = [" ".join(prose(f"ending {number}", 20))[:24] for number in range(8)]
+    lines = [f"{notice} {endings[n % 8]} {endings[n // 8 % 8]} {n}" for n in range(600)]
+    rows = numbered([*lines, f"{notice} {' '.join(prose('stranger', 40))[:70]}"])
+    compare, outside = linking._linked_in_large_cells, []
+
+    def watched(seats, rule):
+        outside.append(seats.frame.where("NOT in_core").count() / seats.row_count)
+        return compare(seats, rule)
+
+    monkeypatch.setattr(linking, "BLOCK_BYTES", 60_000)
+    monkeypatch.setattr(linking, "_linked_in_large_cells", watched)
+    assert_same_rows(dedup_lines(documents_of(rows)).select("doc_id", "text"), brute_force(rows))
+    assert outside[0] < 0.1
+
+
 @pytest.mark.parametrize("length", [5, 12, 100])
 def test_bands_find_lines_at_the_threshold_and_no_unrelated_ones(length):
     lines = [" ".join(prose(seed, length)) for seed in range(2_000)]
