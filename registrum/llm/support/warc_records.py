@@ -4,6 +4,7 @@ import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
+VERSION = b"WARC/1."
 BLANK_LINE = b"\r\n\r\n"
 HTTP_HEAD = (
     b"HTTP/1.1 200 OK\r\n"
@@ -11,7 +12,6 @@ HTTP_HEAD = (
     b"Transfer-Encoding: chunked\r\n\r\n"
 )
 
-_VERSION = b"WARC/1."
 _CHUNK_SIZE = re.compile(rb"([0-9A-Fa-f]+)[ \t]*(?:;[^\r\n]*)?\r\n")
 
 
@@ -45,7 +45,7 @@ def serialise(fields: dict[str, object], block: bytes) -> bytes:
 
 
 def parse(stretches: Iterable[bytes]) -> Iterator[Record]:
-    """The records of a file that arrives in stretches, each ending with a blank line.
+    """The records of a file that arrives in stretches, which may end anywhere.
 
     After a damaged record, which is reported, reading resumes at the next version line.
     """
@@ -56,12 +56,20 @@ def parse(stretches: Iterable[bytes]) -> Iterator[Record]:
             buffer.extend(stretch)
         return len(buffer) >= length
 
-    while fill(1):
-        start = buffer.find(_VERSION)
-        del buffer[: start if start >= 0 else len(buffer)]
+    def end_of_head() -> int:
+        searched = 0
+        while (end := buffer.find(BLANK_LINE, searched)) < 0:
+            searched = len(buffer) - len(BLANK_LINE)
+            if not fill(len(buffer) + 1):
+                return len(buffer)
+        return end
+
+    while fill(len(VERSION)):
+        start = buffer.find(VERSION)
+        del buffer[: start if start >= 0 else 1 - len(VERSION)]
         if start < 0:
             continue
-        head = bytes(buffer[: buffer.find(BLANK_LINE)])
+        head = bytes(buffer[: end_of_head()])
         del buffer[: len(head) + len(BLANK_LINE)]
         length = number_in(fields_of(head), "content-length")
         if length is None or length < 0:

@@ -1,7 +1,7 @@
 """Write pages to WARC archives and read archives back, reassembling segmented records.
 
 Archives go through Spark's own text source and sink, so they can lie on any file system that the
-session reaches, a failed task leaves no partial file, and a compressed file is never held whole.
+session reaches, a failed task leaves no partial file, and no file is ever held whole.
 """
 
 import base64
@@ -27,7 +27,7 @@ from registrum.filesystem import matching, move
 from registrum.llm.support import warc_records
 from registrum.llm.support.tables import hot_keys, id_order, stage, text_of
 from registrum.llm.support.texts import CHUNK_BYTES, as_bytes, chunk_bounds
-from registrum.llm.support.warc_records import BLANK_LINE, Record, fields_of, number_in
+from registrum.llm.support.warc_records import BLANK_LINE, VERSION, Record, fields_of, number_in
 from registrum.operators.joins import lookup_join
 
 RECORDS_PER_FILE = 100_000
@@ -101,24 +101,37 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
     """One row for each logical record in the ``.warc.gz`` and ``.warc`` files of a folder.
 
     Segments, which may lie in any files and order, are grouped by their origin's id, put in order
-    and checked against the total length; only they are shuffled. Copies of a continuation count
-    once. The ``payload`` of an HTTP message is freed of chunked framing and checked against its
-    digest. A revisit has none, but ``refers_to`` the record that has.
+    and checked against the total length. Copies of a continuation count once. The ``payload`` of an
+    HTTP message is freed of chunked framing and checked against its digest. A revisit has none, but
+    ``refers_to`` the record that has.
 
     A record that fails a check comes back with a null payload and the reason in ``problem``.
     """
-    # Spark splits neither kind, so the rows of a file reach one task in their order.
-    packed = spark.read.text(path, lineSep=BLANK_LINE.decode(), pathGlobFilter="*.warc.gz")
-    plain = spark.read.text(path, wholetext=True, pathGlobFilter="*.warc")
-    columns = F.xxhash64("_metadata.file_path").alias("file"), F.col("value").cast("binary")
-    stretches = packed.select(*columns).union(plain.select(*columns))
-
+    stretches = _stretches(spark, path)
     whole = stretches.mapInArrow(_whole_records, from_arrow_schema(_RECORDS))
     segments = stretches.mapInArrow(_segments, from_arrow_schema(_SEGMENTS))
     ordered = segments.repartition("origin").sortWithinPartitions("origin", "number")
     return whole.union(ordered.mapInArrow(_reassembled, from_arrow_schema(_RECORDS)))
 
 
+def _stretches(spark: SparkSession, path: str) -> DataFrame:
+    """The bytes of each ``file`` as short rows, which reach one task in their order.
+
+    Spark never splits a compressed file. It does split a plain one, whose rows are therefore put
+    back in order; they are cut at a mark that cannot overlap itself, so that all splits agree.
+    """
+    file = F.xxhash64("_metadata.file_path").alias("file")
+    value = F.col("value").cast("binary")
+    packed = spark.read.text(path, lineSep=BLANK_LINE.decode(), pathGlobFilter="*.warc.gz")
+    packed = packed.select(file, F.concat(value, F.lit(BLANK_LINE)).alias("value"))
+
+    place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place")
+    plain = spark.read.text(path, lineSep=VERSION.decode(), pathGlobFilter="*.warc")
+    plain = plain.select(file, F.concat(F.lit(VERSION), value).alias("value"), place)
+    ordered = plain.repartition("file").sortWithinPartitions("file", "place")
+    return packed.union(ordered.drop("place"))
+
+
 def _gzip_members(
     framing: Framing, date: str, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
@@ -181,7 +194,7 @@ def _parsed(batches: Iterator[pa.RecordBatch]) -> Iterator[Record]:
         for row in zip(batch["file"][part].to_numpy(), as_bytes(batch["value"][part]))
     )
     for _, own in groupby(rows, itemgetter(0)):
-        yield from warc_records.parse(stretch + BLANK_LINE for _, stretch in own)
+        yield from warc_records.parse(stretch for _, stretch in own)
 
 
 def _is_segment(record: Record) -> bool:

@@ -5,7 +5,7 @@ import random
 
 import pytest
 
-from registrum.llm.support.warc_records import HTTP_HEAD, serialise
+from registrum.llm.support.warc_records import HTTP_HEAD, parse, serialise
 from registrum.llm.warc import Framing, read_warc, write_warc
 from tests.crosscheck import assert_same_rows
 
@@ -80,6 +80,24 @@ def test_segments_are_gathered_from_any_files_and_damage_is_reported(spark, tmp_
     )
 
 
+def test_a_plain_archive_is_read_in_splits(spark, tmp_path, configure):
+    chance, parts = random.Random(2), [b"\r\n", b"WARC/1.1\r\n", b"WARC/", b"\xff", b"text"]
+    bodies = {f"WARC/1.{n}": b"".join(chance.choices(parts, k=n)) for n in range(150)}
+    records = (response(name, b"HTTP/1.0 200\r\n\r\n" + body) for name, body in bodies.items())
+    (tmp_path / "a.warc").write_bytes(b"".join(records))
+    configure("spark.sql.files.maxPartitionBytes", "701")
+    found = read_warc(spark, str(tmp_path)).select("record_id", "payload", "problem")
+    assert_same_rows(found, [(name, body, None) for name, body in bodies.items()])
+
+
+@pytest.mark.parametrize("size", [1, 2, 5, 64])
+def test_records_are_found_wherever_the_stretches_end(size):
+    data = b"junk".join([b"", *segments("one"), b"WARC/1.1\r\nWARC-Type: cut short"])
+    records = list(parse(data[at : at + size] for at in range(0, len(data), size)))
+    assert records == list(parse([data]))
+    assert [record.problem for record in records] == [None, None, None, "no content length"]
+
+
 def test_a_url_cannot_add_header_lines(spark, tmp_path):
     write_warc(spark.createDataFrame([(1, "a\r\nWARC-Type: x", "")], PAGES), f"{tmp_path}/out")
     record = read_warc(spark, f"{tmp_path}/out").first()
