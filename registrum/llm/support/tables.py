@@ -9,7 +9,10 @@ from pyspark.sql import functions as F
 from registrum.operators.joins import HotKeys, find_hot_keys, lookup_join
 from registrum.workspace import Stored, store
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_STAGE_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "2m",
+}
 _LAST_ID = 2**63 - 1
 
 # A sample cannot tell hot keys from others below this many rows.
@@ -68,14 +71,19 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 
 def stage(rows: DataFrame, label: str, **metrics: Column) -> Stored:
-    """``store`` a table, and have Spark free the shuffle files that went into it at once."""
+    """``store`` a table, and have Spark free the shuffle files that went into it at once.
+
+    Texts go to Python in small batches, as each is copied several times outside the JVM's heap.
+    """
     settings = rows.sparkSession.conf
-    before = settings.get(_SHUFFLE_CLEANUP)
-    settings.set(_SHUFFLE_CLEANUP, "true")
+    before = {key: settings.get(key) for key in _STAGE_SETTINGS}
     try:
+        for key, value in _STAGE_SETTINGS.items():
+            settings.set(key, value)
         return store(rows, label, **metrics)
     finally:
-        settings.set(_SHUFFLE_CLEANUP, before)
+        for key, value in before.items():
+            settings.set(key, value)
 
 
 def per_document(table: Stored) -> DataFrame:
