@@ -1,6 +1,7 @@
 """File operations on any file system that the Spark session can reach."""
 
 from contextlib import closing
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -33,6 +34,13 @@ def is_same(spark: SparkSession, one: str, other: str) -> bool:
     return qualified(one) == qualified(other)
 
 
+def mounted_path(spark: SparkSession, path: str) -> Path | None:
+    """The operating system's name for a path, unless it lies in a store that only Spark reaches."""
+    filesystem, location = hadoop_path(spark, path)
+    uri = filesystem.makeQualified(location).toUri()
+    return Path(uri.getPath()) if uri.getScheme() == "file" else None
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file, and its folder, unless it exists."""
     filesystem, location = hadoop_path(spark, path)

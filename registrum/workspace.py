@@ -8,6 +8,8 @@ import atexit
 import shutil
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from functools import cache
 from pathlib import Path
@@ -86,6 +88,16 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{_run_folder(spark)}/{unique_name(label)}"
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, label: str) -> Iterator[str]:
+    """An unused path in this run's scratch space, which is removed when the block ends."""
+    name = unique_name(label)
+    try:
+        yield f"{_run_folder(spark)}/{name}"
+    finally:
+        _remove_own(spark, name)
+
+
 def output_folder(spark: SparkSession, output_dir: str | None, name: str) -> str:
     """Where a job publishes ``name``: below ``output_dir``, or in scratch space without one."""
     return f"{output_dir}/{name}" if output_dir else scratch_folder(spark, name)
