@@ -15,6 +15,7 @@ from registrum.plans.quality.quarantine import csv_line_quarantine, delivery_fil
 from registrum.sinks.layouts import Layout
 from registrum.sources.delivery import ENCODING_SETTING, Delivery
 from tests.crosscheck import assert_matches_job_sql, assert_same_rows
+from tests.exports import assert_single_files_shared_out
 from tests.registers import line_table, write_delivered_files, write_files
 
 LAYOUTS = loading.standard_layouts(COMPANIES)
@@ -111,6 +112,16 @@ def test_batch_run_on_plain_files_writes_every_report(spark, sample, tmp_path, c
             assert report.count() == job(spark, files).count()
 
 
+def test_batch_run_shares_out_the_single_files_of_every_dataset(spark, tmp_path, configure):
+    configure("spark.sql.files.maxPartitionBytes", "1m")
+    for dataset in DATASETS:
+        write_files(tmp_path / dataset.name, {f"{n}.csv": [f"{n};1"] * 5 for n in range(4)})
+    outputs = register_batch_run(spark, str(tmp_path), output_dir=f"{tmp_path}/out")
+    assert [output.row_count for output in outputs.collect()] == [20] * 13
+    for dataset in DATASETS:
+        assert_single_files_shared_out(tmp_path / "out" / dataset.name, 20)
+
+
 @pytest.mark.parametrize(
     "job",
     [loading.establishments_load_multiline, delivery_file_manifest],
