@@ -5,6 +5,8 @@ from pathlib import Path
 
 from pyspark.sql import SparkSession
 
+_BUFFER_BYTES = 4096
+
 
 def hadoop_path(spark: SparkSession, path: str):
     """The Hadoop ``FileSystem`` and ``Path`` objects for a path or URI."""
@@ -24,6 +26,13 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().getName() for status in filesystem.globStatus(location) or ()]
 
 
+def file_sizes(spark: SparkSession, folder: str, prefix: str) -> dict[str, int]:
+    """The size of each file in a folder whose name starts with ``prefix``, in order of path."""
+    filesystem, location = hadoop_path(spark, folder)
+    sizes = {file.getPath().getName(): file.getLen() for file in filesystem.listStatus(location)}
+    return {f"{folder}/{name}": sizes[name] for name in sorted(sizes) if name.startswith(prefix)}
+
+
 def is_same(spark: SparkSession, one: str, other: str) -> bool:
     """Whether two paths name the same place once scheme and working folder are filled in."""
 
@@ -47,11 +56,24 @@ def touch(spark: SparkSession, path: str) -> None:
     filesystem.createNewFile(location)
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create or replace a small text file."""
+def read_bytes(spark: SparkSession, path: str, start: int, length: int) -> bytes:
+    """A small range of a file."""
+    filesystem, location = hadoop_path(spark, path)
+    with closing(filesystem.open(location)) as stream:
+        stream.seek(start)
+        return bytes(stream.readNBytes(length))
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create or replace a small file."""
     filesystem, location = hadoop_path(spark, path)
     with closing(filesystem.create(location)) as stream:
-        stream.write(text.encode())
+        stream.write(content)
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create or replace a small text file."""
+    write_bytes(spark, path, text.encode())
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:
@@ -60,3 +82,25 @@ def move(spark: SparkSession, source: str, target: str) -> None:
     _, new = hadoop_path(spark, target)
     if filesystem.exists(new) or not filesystem.rename(old, new):
         raise OSError(f"Could not move {source} to {target}.")
+
+
+def can_concatenate(spark: SparkSession, one: str, other: str) -> bool:
+    """Whether both paths lie in one store that joins files by itself, as HDFS does."""
+    filesystem, location = hadoop_path(spark, one)
+    in_one_store = filesystem.getUri().equals(hadoop_path(spark, other)[0].getUri())
+    return in_one_store and filesystem.hasPathCapability(location, "fs.capability.paths.concat")
+
+
+def concatenate(spark: SparkSession, sources: list[str], target: str) -> None:
+    """Have the store join files of one folder into a new file there, which may use them up."""
+    filesystem, location = hadoop_path(spark, target)
+    path_type = spark._jvm.org.apache.hadoop.fs.Path
+    # HDFS refuses a source that is empty or has a larger block size than the target.
+    found = [filesystem.getFileStatus(path_type(source)) for source in sources]
+    filled = [file.getPath() for file in found if file.getLen()]
+    block_size = max(file.getBlockSize() for file in found)
+    filesystem.create(location, False, _BUFFER_BYTES, found[0].getReplication(), block_size).close()
+    if filled:
+        paths = spark.sparkContext._gateway.new_array(path_type, len(filled))
+        paths[:] = filled
+        filesystem.concat(location, paths)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from registrum.functions.delimited import CSV_OPTIONS
-from registrum.sinks.single_file import can_write_in_parallel, write_in_parallel
+from registrum.sinks.single_file import can_write_in_parallel, write_concatenated, write_in_parallel
 
 # Spark's CSV writer trims values unless told otherwise.
 _FORMAT_OPTIONS = {
@@ -26,9 +26,10 @@ _FORMAT_OPTIONS = {
 class Layout:
     """A file format and a way of dividing rows among files.
 
-    On a mounted file system, many tasks share the writing of a ``single_file``. Elsewhere it has
-    one writer, and is for hand-overs that need it, not for bulk storage. CSV fields and folder
-    names cannot tell empty text from null; both read back as null.
+    On a mounted file system, and in a store that joins files as HDFS does, many tasks share the
+    writing of a ``single_file``. Elsewhere it has one writer, and is for hand-overs that need it,
+    not for bulk storage. CSV fields and folder names cannot tell empty text from null; both read
+    back as null.
     """
 
     format: Literal["csv", "parquet"] = "parquet"
@@ -37,14 +38,17 @@ class Layout:
 
     def write(self, rows: DataFrame, folder: str) -> None:
         """Replace the whole folder with ``rows``, leftovers of unfinished writes included."""
+        options = _FORMAT_OPTIONS[self.format]
         one_in_all = self.single_file and not self.partition_by
         if one_in_all and can_write_in_parallel(rows.sparkSession, folder):
-            write_in_parallel(rows, folder, self.format, **_FORMAT_OPTIONS[self.format])
+            write_in_parallel(rows, folder, self.format, **options)
+            return
+        if one_in_all and write_concatenated(rows, folder, self.format, **options):
             return
         writer = self._arranged(rows).write.format(self.format).mode("overwrite")
         if self.partition_by:
             writer = writer.partitionBy(self.partition_by)
-        writer.options(partitionOverwriteMode="static", **_FORMAT_OPTIONS[self.format]).save(folder)
+        writer.options(partitionOverwriteMode="static", **options).save(folder)
 
     def read(
         self, spark: SparkSession, folder: str, schema: StructType, **options: str | bool

@@ -1,18 +1,26 @@
 """Write one CSV or Parquet file with many tasks.
 
 Spark encodes the rows as ordinary part files in scratch space. Their sizes say where each belongs
-in the one file, and every task then copies one stretch of it. No row is shuffled, and the driver
-sees only sizes and Parquet footers.
+in the one file. On a mounted file system every task then copies one stretch of it; a store such as
+HDFS joins the parts by itself. No row is shuffled, and the driver sees only sizes and Parquet
+footers.
 """
 
+import logging
 import os
 from collections import defaultdict
+from collections.abc import Callable
+from functools import partial
 from pathlib import Path
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from registrum import filesystem
-from registrum.workspace import scratch_folder, temporary_folder
+from registrum.workspace import has_scratch, scratch_folder, temporary_folder
+
+log = logging.getLogger(__name__)
 
 # What one task copies. Stretches start at multiples of this, so no two tasks share a disk block.
 STRETCH_BYTES = 32 * 1024**2
@@ -59,6 +67,37 @@ def write_in_parallel(rows: DataFrame, folder: str, format: str, **options: str
     filesystem.touch(spark, f"{folder}/_SUCCESS")
 
 
+def write_concatenated(rows: DataFrame, folder: str, format: str, **options: str | bool) -> bool:
+    """Like ``write_in_parallel``, in a store that joins files and also holds the scratch space.
+
+    Returns whether the file was written. If not, the folder is still to be replaced.
+    """
+    spark = rows.sparkSession
+    if not has_scratch(spark):
+        return False
+    if not filesystem.can_concatenate(spark, folder, scratch_folder(spark, "parts")):
+        return False
+    with temporary_folder(spark, "parts") as scratch:
+        rows.write.save(scratch, format, **{**options, "header": False})
+
+        rows.limit(0).write.save(folder, format, "overwrite", **options, **_UNFINISHED)
+        ((file, head_size),) = filesystem.file_sizes(spark, folder, "part-").items()
+        head, tail, whole = (f"{scratch}/{name}" for name in ("head", "tail", "whole"))
+        try:
+            filesystem.move(spark, file, head)
+            parts = {head: head_size, **filesystem.file_sizes(spark, scratch, "part-")}
+            ending = _end_after(spark, parts) if format == "parquet" else b""
+            filesystem.write_bytes(spark, tail, ending)
+            filesystem.concatenate(spark, [*parts, tail], whole)
+            filesystem.move(spark, whole, file)
+        except (OSError, Py4JJavaError, PySparkException) as refusal:
+            # HDFS neither joins files in an encryption zone nor moves them into one.
+            log.warning("The store did not join the parts of %s: %s", folder, refusal)
+            return False
+    filesystem.touch(spark, f"{folder}/_SUCCESS")
+    return True
+
+
 def _fill(spark: SparkSession, file: Path, head: int, pieces: list[Piece], tail: bytes) -> None:
     """Keep the file's first ``head`` bytes, and put the ``pieces`` and the ``tail`` after them.
 
@@ -98,27 +137,50 @@ def _read(part: Path, start: int, length: int) -> bytes:
 
 def _row_groups(spark: SparkSession, parts: list[Path]) -> tuple[list[Piece], bytes]:
     """The row groups of Parquet parts, and the end of a file that holds them one after another."""
-    jvm = spark._jvm
-    footers, stream_of = jvm.org.apache.parquet.format.Util, jvm.java.io.ByteArrayInputStream
-    pieces, groups, position, row_count = [], [], len(_PARQUET_MAGIC), 0
+    pieces, footers, position = [], [], len(_PARQUET_MAGIC)
     for part in parts:
-        # A file ends with its footer, four bytes for the footer's length, and the magic.
-        end = part.stat().st_size - 4 - len(_PARQUET_MAGIC)
-        size = int.from_bytes(_read(part, end, 4), "little")
-        footer = footers.readFileMetaData(stream_of(_read(part, end - size, size)))
-        row_count += footer.getNum_rows()
-        for group in map(footer.getRow_groups().get, range(footer.getRow_groupsSize())):
+        footers.append(_footer(spark, partial(_read, part), part.stat().st_size))
+        for group in _groups(footers[-1]):
             start, length = group.getFile_offset(), group.getTotal_compressed_size()
             _move(group, position - start)
             pieces.append((part, start, length))
-            groups.append(group)
             position += length
+    return pieces, _file_end(spark, footers)
+
+
+def _end_after(spark: SparkSession, parts: dict[str, int]) -> bytes:
+    """The end of a file that holds whole Parquet parts. Readers pass over their own footers."""
+    footers, position = [], 0
+    for part, size in parts.items():
+        footers.append(_footer(spark, partial(filesystem.read_bytes, spark, part), size))
+        for group in _groups(footers[-1]):
+            _move(group, position)
+        position += size
+    return _file_end(spark, footers)
+
+
+def _footer(spark: SparkSession, read: Callable[[int, int], bytes], file_size: int):
+    # A file ends with its footer, four bytes for the footer's length, and the magic.
+    end = file_size - 4 - len(_PARQUET_MAGIC)
+    size = int.from_bytes(read(end, 4), "little")
+    stream = spark._jvm.java.io.ByteArrayInputStream(read(end - size, size))
+    return spark._jvm.org.apache.parquet.format.Util.readFileMetaData(stream)
+
+
+def _groups(footer) -> list:
+    return list(map(footer.getRow_groups().get, range(footer.getRow_groupsSize())))
+
+
+def _file_end(spark: SparkSession, footers: list) -> bytes:
+    groups = [group for footer in footers for group in _groups(footer)]
+    row_count = sum(footer.getNum_rows() for footer in footers)
 
     # All parts have one schema, so the last one's footer can describe the whole.
-    stream = jvm.java.io.ByteArrayOutputStream()
-    footers.writeFileMetaData(footer.setRow_groups(groups).setNum_rows(row_count), stream)
+    whole = footers[-1].setRow_groups(groups).setNum_rows(row_count)
+    stream = spark._jvm.java.io.ByteArrayOutputStream()
+    spark._jvm.org.apache.parquet.format.Util.writeFileMetaData(whole, stream)
     written = bytes(stream.toByteArray())
-    return pieces, written + len(written).to_bytes(4, "little") + _PARQUET_MAGIC
+    return written + len(written).to_bytes(4, "little") + _PARQUET_MAGIC
 
 
 def _move(group, distance: int) -> None:

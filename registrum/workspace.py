@@ -83,6 +83,14 @@ def store(rows: DataFrame, label: str, **metrics: Column) -> Stored:
     return Stored(spark.read.schema(rows.schema).parquet(folder), row_count, sizes, measured, name)
 
 
+def has_scratch(spark: SparkSession) -> bool:
+    """Whether there is scratch space; a cluster without ``spark.checkpoint.dir`` has none."""
+    try:
+        return bool(_shared_folder(spark))
+    except RuntimeError:
+        return False
+
+
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """An unused path in this run's scratch space."""
     return f"{_run_folder(spark)}/{unique_name(label)}"

@@ -6,6 +6,7 @@ from contextlib import ExitStack, contextmanager
 import pytest
 from pyspark.sql import SparkSession
 
+from registrum import filesystem
 from tests.registers import write_awkward_register, write_register
 from tests.scale import treat_as_large
 
@@ -77,6 +78,14 @@ def as_if_large(monkeypatch, configure):
     treat_as_large(monkeypatch, configure)
 
 
+@pytest.fixture
+def joining_store(monkeypatch, configure):
+    """Make local folders behave as a store that is not mounted and joins files by itself."""
+    configure("fs.file.impl", "org.apache.hadoop.fs.RawLocalFileSystem")
+    configure("fs.file.impl.disable.cache", "true")
+    monkeypatch.setattr(filesystem, "mounted_path", lambda *_: None)
+
+
 @pytest.fixture(params=["sample", "awkward", "empty"])
 def any_register(request, sample):
     """Each kind of register in turn; the awkward one is treated as if it were large."""

@@ -122,6 +122,18 @@ def test_batch_run_shares_out_the_single_files_of_every_dataset(spark, tmp_path,
         assert_single_files_shared_out(tmp_path / "out" / dataset.name, 20)
 
 
+def test_batch_run_shares_out_its_single_files_in_a_store(
+    spark, tmp_path, configure, joining_store
+):
+    configure("spark.sql.files.maxPartitionBytes", "1m")
+    for dataset in DATASETS:
+        write_files(tmp_path / dataset.name, {f"{n}.csv": [f"{n};1"] * 5 for n in range(4)})
+    outputs = register_batch_run(spark, str(tmp_path), output_dir=f"{tmp_path}/out", verify=True)
+    assert [output.row_count for output in outputs.collect()] == [20] * 13
+    for dataset in DATASETS:
+        assert_single_files_shared_out(tmp_path / "out" / dataset.name, 20)
+
+
 @pytest.mark.parametrize(
     "job",
     [loading.establishments_load_multiline, delivery_file_manifest],

@@ -108,3 +108,45 @@ def test_a_store_that_is_not_mounted_gets_one_file_too(tmp_path, layout, table,
     configure(f"fs.viewfs.mounttable.{store}.link./out", tmp_path.as_uri())
     assert_same_rows(layout.publish(table, f"viewfs://{store}/out/table"), table.collect())
     assert len(list(tmp_path.glob("table/part-*"))) == 1
+
+
+def test_joined_csv_has_the_bytes_that_one_writer_gives(tmp_path, table, joining_store, caplog):
+    Layout("csv", single_file=True).write(table, f"{tmp_path}/many [1] 50%")
+    Layout("csv").write(table.coalesce(1), f"{tmp_path}/one")
+    (expected,) = tmp_path.glob("one/part-*")
+    assert only_file(tmp_path / "many [1] 50%").read_bytes() == expected.read_bytes()
+    assert "did not join" not in caplog.text
+
+
+def test_joined_parquet_can_be_split_filtered_and_read_by_other_programs(
+    tmp_path, table, configure, joining_store
+):
+    configure("parquet.bloom.filter.enabled#id", "true")
+    configure("parquet.bloom.filter.expected.ndv#id", "250")
+    configure("spark.sql.files.maxPartitionBytes", "16k")
+    written, rows = Layout(single_file=True).publish(table, str(tmp_path)), table.collect()
+    assert_same_rows(written, rows)
+    assert_same_rows(written.where("id = 1111"), [row for row in rows if row.id == 1111])
+
+    file = only_file(tmp_path)
+    footer = pq.read_metadata(file)
+    assert (footer.num_rows, footer.num_row_groups) == (len(rows), 4)
+    assert pq.read_table(file).to_pylist() == [row.asDict() for row in rows]
+    assert duckdb.read_parquet(str(file)).fetchall() == rows
+
+
+def test_an_empty_table_replaces_a_joined_one(tmp_path, layout, table, joining_store, caplog):
+    layout.write(table, str(tmp_path))
+    assert layout.publish(table.where("id < 0"), str(tmp_path)).collect() == []
+    assert only_file(tmp_path).stat().st_size and "did not join" not in caplog.text
+
+
+def test_a_store_that_refuses_to_join_gets_one_file_too(
+    tmp_path, layout, table, joining_store, monkeypatch, caplog
+):
+    def refuse(*_):
+        raise PermissionError("not in this zone")
+
+    monkeypatch.setattr(filesystem, "concatenate", refuse)
+    assert_same_rows(layout.publish(table, str(tmp_path)), table.collect())
+    assert only_file(tmp_path) and "not in this zone" in caplog.text
