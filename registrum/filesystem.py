@@ -1,7 +1,7 @@
 """File operations on any file system that the Spark session can reach."""
 
 from contextlib import closing
-from pathlib import Path
+from pathlib import Path, PurePosixPath
 
 from pyspark.sql import SparkSession
 
@@ -43,9 +43,30 @@ def is_same(spark: SparkSession, one: str, other: str) -> bool:
     return qualified(one) == qualified(other)
 
 
+def resolved(spark: SparkSession, path: str) -> str:
+    """A path's name in the store that holds it, if it lies below a link of a ``viewfs:`` table.
+
+    The path need not exist. A link itself, or a path kept in several stores, stays as given.
+    """
+    filesystem, location = hadoop_path(spark, path)
+    uri = filesystem.makeQualified(location).toUri()
+    if uri.getScheme() != "viewfs":
+        return path
+    name = PurePosixPath(uri.getPath())
+    links = {
+        PurePosixPath(link.getMountedOnPath().toString()): link.getTargetFileSystemURIs()
+        for link in filesystem.getMountPoints()
+    }
+    innermost = next((folder for folder in name.parents if folder in links), None)
+    if name in links or not innermost or len(links[innermost]) != 1:
+        return path
+    target = spark._jvm.org.apache.hadoop.fs.Path(links[innermost][0]).toString()
+    return f"{target.rstrip('/')}/{name.relative_to(innermost)}"
+
+
 def mounted_path(spark: SparkSession, path: str) -> Path | None:
     """The operating system's name for a path, unless it lies in a store that only Spark reaches."""
-    filesystem, location = hadoop_path(spark, path)
+    filesystem, location = hadoop_path(spark, resolved(spark, path))
     uri = filesystem.makeQualified(location).toUri()
     return Path(uri.getPath()) if uri.getScheme() == "file" else None
 
@@ -86,6 +107,7 @@ def move(spark: SparkSession, source: str, target: str) -> None:
 
 def can_concatenate(spark: SparkSession, one: str, other: str) -> bool:
     """Whether both paths lie in one store that joins files by itself, as HDFS does."""
+    one, other = resolved(spark, one), resolved(spark, other)
     filesystem, location = hadoop_path(spark, one)
     in_one_store = filesystem.getUri().equals(hadoop_path(spark, other)[0].getUri())
     return in_one_store and filesystem.hasPathCapability(location, "fs.capability.paths.concat")

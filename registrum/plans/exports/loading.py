@@ -33,6 +33,9 @@ PARQUET_SINGLE = "parquet-unico"
 PARQUET_BY_SIZE_CLASS = "parquet-particionado-categoria"
 SUMMARY_FILE = "summary.txt"
 
+# A class with a twentieth of the rows fills a file of useful size from every split that is read.
+SIZE_CLASS_LAYOUT = Layout("parquet", partition_by=SIZE_CLASS, common_share=0.05)
+
 
 @dataclass(frozen=True)
 class Export:
@@ -73,7 +76,7 @@ def standard_layouts(dataset: Dataset, *, single_files: bool = True) -> dict[str
         layouts[CSV_SINGLE] = Layout("csv", single_file=True)
         layouts[PARQUET_SINGLE] = Layout("parquet", single_file=True)
     if dataset == COMPANIES:
-        layouts[PARQUET_BY_SIZE_CLASS] = Layout("parquet", partition_by=SIZE_CLASS)
+        layouts[PARQUET_BY_SIZE_CLASS] = SIZE_CLASS_LAYOUT
     return layouts
 
 

@@ -3,7 +3,8 @@
 from dataclasses import dataclass
 from typing import Literal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from registrum.functions.delimited import CSV_OPTIONS
@@ -30,11 +31,16 @@ class Layout:
     writing of a ``single_file``. Elsewhere it has one writer, and is for hand-overs that need it,
     not for bulk storage. CSV fields and folder names cannot tell empty text from null; both read
     back as null.
+
+    The categories of ``partition_by`` are gathered into few files. With ``common_share``, those
+    that hold at least this share of the rows are instead written by the tasks that read them. The
+    rows are then read several times, so they must come from a stored table.
     """
 
     format: Literal["csv", "parquet"] = "parquet"
     single_file: bool = False
     partition_by: str | None = None
+    common_share: float | None = None
 
     def write(self, rows: DataFrame, folder: str) -> None:
         """Replace the whole folder with ``rows``, leftovers of unfinished writes included."""
@@ -69,10 +75,23 @@ class Layout:
         if self.single_file:
             # Unlike coalesce, this leaves the work that produces the rows parallel.
             return rows.repartition(1)
+        if self.partition_by and self.common_share:
+            common = _is_common(rows, self.partition_by, self.common_share)
+            rare = rows.where(~common).hint("rebalance", self.partition_by)
+            return rows.where(common).union(rare)
         if self.partition_by:
             # Gathers small categories into few files and splits large ones among many tasks.
             return rows.hint("rebalance", self.partition_by)
         return rows
 
 
+def _is_common(rows: DataFrame, category: str, share: float) -> Column:
+    """Whether a row's category, null included, is one of the few with ``share`` of the rows."""
+    counts = rows.groupBy(F.col(category).alias("value")).count()
+    common = F.lit(False)
+    for value, _ in counts.where(F.col("count") >= share * rows.count()).collect():
+        common |= F.col(category).eqNullSafe(value)
+    return common
+
+
 PARQUET = Layout("parquet")

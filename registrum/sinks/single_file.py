@@ -48,6 +48,7 @@ def can_write_in_parallel(spark: SparkSession, folder: str) -> bool:
 def write_in_parallel(rows: DataFrame, folder: str, format: str, **options: str | bool) -> None:
     """Replace the whole folder with one file of ``rows``, hidden from readers until it is full."""
     spark = rows.sparkSession
+    folder = filesystem.resolved(spark, folder)
     with temporary_folder(spark, "parts") as scratch:
         rows.write.save(scratch, format, **{**options, "header": False})
         parts = sorted(filesystem.mounted_path(spark, scratch).glob("part-*"))
@@ -78,6 +79,8 @@ def write_concatenated(rows: DataFrame, folder: str, format: str, **options: str
     if not filesystem.can_concatenate(spark, folder, scratch_folder(spark, "parts")):
         return False
     with temporary_folder(spark, "parts") as scratch:
+        # A mount table neither joins files nor moves them from one link to another.
+        folder, scratch = (filesystem.resolved(spark, path) for path in (folder, scratch))
         rows.write.save(scratch, format, **{**options, "header": False})
 
         rows.limit(0).write.save(folder, format, "overwrite", **options, **_UNFINISHED)

@@ -6,7 +6,7 @@ from contextlib import ExitStack, contextmanager
 import pytest
 from pyspark.sql import SparkSession
 
-from registrum import filesystem
+from registrum import filesystem, workspace
 from tests.registers import write_awkward_register, write_register
 from tests.scale import treat_as_large
 
@@ -86,6 +86,15 @@ def joining_store(monkeypatch, configure):
     monkeypatch.setattr(filesystem, "mounted_path", lambda *_: None)
 
 
+@pytest.fixture
+def linked_folder(monkeypatch, configure, tmp_path):
+    """The name of ``tmp_path`` in a mount table, behind which the scratch space lies too."""
+    name = workspace.unique_name("cluster")
+    configure(f"fs.viewfs.mounttable.{name}.link./data", tmp_path.as_uri())
+    monkeypatch.setattr(workspace, "_shared_folder", lambda _: f"viewfs://{name}/data/shared")
+    return f"viewfs://{name}/data"
+
+
 @pytest.fixture(params=["sample", "awkward", "empty"])
 def any_register(request, sample):
     """Each kind of register in turn; the awkward one is treated as if it were large."""

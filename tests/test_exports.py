@@ -46,6 +46,27 @@ def test_every_csv_part_has_a_header(spark, tmp_path):
     assert [part.read_text().splitlines()[0] for part in tmp_path.glob("*.csv")] == ["id;one"] * 3
 
 
+@pytest.mark.parametrize("common, rare", [("01", None), (None, "01"), ("", "1"), ("01", "1")])
+def test_only_rare_size_classes_are_gathered(spark, tmp_path, configure, common, rare):
+    configure("spark.sql.files.maxPartitionBytes", "1m")
+    rows = [(str(n), common if n else rare) for n in range(50)] * 4
+    schema = "name string, porte_da_empresa string"
+    table = spark.createDataFrame(spark.sparkContext.parallelize(rows, 4), schema)
+    stored = Layout().publish(table, f"{tmp_path}/stored")
+    written = LAYOUTS[loading.PARQUET_BY_SIZE_CLASS].publish(stored, f"{tmp_path}/out")
+    assert_same_rows(written, [(name, size_class or None) for name, size_class in rows])
+    for size_class, files in [(common, 4), (rare, 1)]:
+        folder = tmp_path / f"out/porte_da_empresa={size_class or '__HIVE_DEFAULT_PARTITION__'}"
+        assert len(list(folder.glob("part-*"))) == files
+
+
+def test_all_size_classes_are_gathered_if_none_is_common(spark, tmp_path):
+    table = spark.range(100, numPartitions=4).selectExpr("id", "string(id % 25) porte_da_empresa")
+    written = LAYOUTS[loading.PARQUET_BY_SIZE_CLASS].publish(table, str(tmp_path))
+    assert_same_rows(written, table.collect())
+    assert len(list(tmp_path.rglob("part-*"))) == 25
+
+
 def test_a_new_export_leaves_nothing_of_the_earlier_one(spark, tmp_path, configure):
     configure("spark.sql.sources.partitionOverwriteMode", "dynamic")
     by_class = tmp_path / "out" / "empresas" / loading.PARQUET_BY_SIZE_CLASS

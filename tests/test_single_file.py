@@ -150,3 +150,30 @@ def test_a_store_that_refuses_to_join_gets_one_file_too(
     monkeypatch.setattr(filesystem, "concatenate", refuse)
     assert_same_rows(layout.publish(table, str(tmp_path)), table.collect())
     assert only_file(tmp_path) and "not in this zone" in caplog.text
+
+
+def test_a_store_behind_a_mount_table_joins_the_parts(
+    tmp_path, table, joining_store, linked_folder
+):
+    written = Layout(single_file=True).publish(table, f"{linked_folder}/50% off")
+    assert_same_rows(written, table.collect())
+    assert pq.read_metadata(only_file(tmp_path / "50% off")).num_row_groups == 4
+    assert not list(tmp_path.rglob("parts-*"))
+
+
+def test_only_the_innermost_link_is_followed_and_only_to_one_place(spark, tmp_path, configure):
+    name, root = unique_name("cluster"), f"file:{tmp_path}"
+    configure(f"fs.viewfs.mounttable.{name}.link./a", f"{root}/outer")
+    configure(f"fs.viewfs.mounttable.{name}.link./a/b", f"{root}/inner")
+    configure(f"fs.viewfs.mounttable.{name}.linkNfly.minReplication=2./two", f"{root}/x,{root}/y")
+    assert filesystem.resolved(spark, f"viewfs://{name}/a/b/c d") == f"{root}/inner/c d"
+    assert filesystem.resolved(spark, f"viewfs://{name}/a/bc/d") == f"{root}/outer/bc/d"
+    for path in (root, *(f"viewfs://{name}/{rest}" for rest in ("a/b", "two/c", "unknown/c"))):
+        assert filesystem.resolved(spark, path) == path
+
+
+def test_a_store_that_cannot_join_gets_one_file_too(tmp_path, layout, table, monkeypatch):
+    monkeypatch.setattr(filesystem, "mounted_path", lambda *_: None)
+    monkeypatch.setattr(filesystem, "can_concatenate", lambda *_: False)
+    assert_same_rows(layout.publish(table, str(tmp_path)), table.collect())
+    assert len(list(tmp_path.glob("part-*"))) == 1
