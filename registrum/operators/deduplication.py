Keep stream_current_status state in a JVM aggregate

Symptom: stream_current_status spent nearly all its CPU in Python, where applyInPandasWithState builds several pandas objects for each establishment.
Evidence: on 153,659 changes it took 11,748 CPU seconds a GB (JVM 488, Python 11,221, GC 24), and the stateful stage held 119 of 121 task seconds.
Fix: reduce each micro-batch to one change per establishment, and let a streaming aggregate keep the last change and its runner-up, which names the group that is left. A batch still touches only its own keys. Existing checkpoints cannot be resumed, so start once in a new output folder.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1203 -> 352 s, shuffle 0.06 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 0.04 -> 0.04 GB, longest task 11 -> 6 s, peak JVM execution memory of a task 68 -> 34 MB; at 6 GB of input CPU 6268 -> 612 s, shuffle 0.35 -> 0.68 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 39 -> 10 s, peak JVM execution memory of a task 68 -> 38 MB; with hot keys, at 1 GB of input CPU 1314 -> 413 s, shuffle 0.06 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 0.04 -> 0.04 GB, longest task 11 -> 7 s, peak JVM execution memory of a task 68 -> 34 MB.

@@ -4,12 +4,19 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from registrum.operators.joins import fits_in_broadcast, lookup_join
 from registrum.workspace import store
 
+BATCH_ID = "batch_id"
+
+# Python gets a shuffle partition in about this many pieces, and holds one at a time.
+SHARDS_PER_PARTITION = 16
+
 _KEY_HASH, _PLACE = "_hashed_key", "_place"
 
 
@@ -49,13 +56,34 @@ def thinned(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataF
 
     Stateful stream operators have no map-side step. This one spares their tasks most of a hot key.
     """
-    keys, sorting = list(keys), [(name, "ascending") for name in order]
 
-    def last_of_each_key(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rising = batch.sort_by(sorting, null_placement="at_start")
-            places = pa.table(rising.select(keys)).append_column(_PLACE, [np.arange(len(rising))])
-            last = places.group_by(keys, use_threads=False).aggregate([(_PLACE, "max")])
-            yield rising.take(last[f"{_PLACE}_max"].to_numpy())
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_last_of_each_key(batch, keys, order) for batch in batches)
+
+    return rows.mapInArrow(thin, rows.schema)
+
+
+def last_per_micro_batch(stream: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Of each micro-batch, the row of each key that comes last in ``order``, with its ``BATCH_ID``.
+
+    Unlike an aggregate this keeps no state, so the stream may still be aggregated afterwards.
+    """
+    partitions = int(stream.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shard = F.pmod(F.xxhash64(*keys), F.lit(partitions * SHARDS_PER_PARTITION))
+
+    def last_in_shard(rows: pa.Table) -> pa.Table:
+        batch_id = int(TaskContext.get().getLocalProperty("streaming.sql.batchId"))
+        last = _last_of_each_key(rows, keys, order)
+        return last.append_column(BATCH_ID, pa.repeat(batch_id, len(last)))
+
+    schema = StructType([*stream.schema, StructField(BATCH_ID, LongType())])
+    return stream.groupBy(shard).applyInArrow(last_in_shard, schema)
+
 
-    return rows.mapInArrow(last_of_each_key, rows.schema)
+def _last_of_each_key(
+    rows: pa.RecordBatch | pa.Table, keys: Sequence[str], order: Sequence[str]
+) -> pa.RecordBatch | pa.Table:
+    rising = rows.sort_by([(name, "ascending") for name in order], null_placement="at_start")
+    places = pa.table(rising.select(list(keys))).append_column(_PLACE, [np.arange(len(rising))])
+    last = places.group_by(list(keys), use_threads=False).aggregate([(_PLACE, "max")])
+    return rising.take(last[f"{_PLACE}_max"].to_numpy())

@@ -1,12 +1,9 @@
 """The current status of changed establishments, and live counts by state and status."""
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.internal import InternalFunction
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import LongType, StructField, StructType
 
 from registrum.datasets import (
@@ -18,7 +15,7 @@ from registrum.datasets import (
     STATE,
     STATUS,
 )
-from registrum.operators.deduplication import thinned
+from registrum.operators.deduplication import BATCH_ID, last_per_micro_batch, thinned
 from registrum.sinks.batched import BatchedTable, running_totals
 from registrum.sources.register import CHANGE_SCHEMA, Register
 from registrum.streaming.running import catch_up, for_each_batch
@@ -37,7 +34,7 @@ _NUMBER_WIDTH = 20
 def latest_statuses(spark: SparkSession, folder: str) -> DataFrame:
     """The last change of each changed establishment, deletes included, from the state store."""
     state = spark.read.format("statestore").load(f"{folder}/checkpoint")
-    return state.select("key.*", F.inline(F.array(_unpacked("value.groupState.change"))))
+    return state.select("key.*", F.inline(F.array(_unpacked("value.max.change"))))
 
 
 def status_counts(spark: SparkSession, folder: str) -> BatchedTable:
@@ -50,25 +47,26 @@ def keep_current_statuses(changes: DataFrame, folder: str) -> DataStreamWriter:
 
     The state store holds each establishment's last change, so a micro-batch reads and writes only
     those that it touches. One whose change is newer leaves its old group and enters the new one.
+    A micro-batch offers the state one change per establishment, so if that one takes the lead,
+    the runner-up is the change by which the establishment was counted until then.
     """
     packed = changes.select(*ESTABLISHMENT_KEY, _packed().alias("change"))
-    by_establishment = thinned(packed, ESTABLISHMENT_KEY, ["change"]).groupBy(*ESTABLISHMENT_KEY)
-    moves = by_establishment.applyInPandasWithState(
-        _advance,
-        outputStructType="left string, entered string",
-        stateStructType="change string",
-        outputMode="update",
-        timeoutConf=GroupStateTimeout.NoTimeout,
+    fewer = thinned(packed, ESTABLISHMENT_KEY, ["change"])
+    offered = last_per_micro_batch(fewer, ESTABLISHMENT_KEY, ["change"])
+    touched = offered.groupBy(*ESTABLISHMENT_KEY).agg(
+        F.max(F.struct("change", BATCH_ID)).alias("last"), _runner_up("change").alias("left")
     )
 
     def count_moves(batch: DataFrame, batch_id: int) -> None:
+        last = F.col("last")
+        moves = batch.where(last[BATCH_ID] == batch_id).withColumn("entered", last["change"])
         step = F.when(F.col("move") == "left", -1).otherwise(1).alias("establishments")
-        single = batch.unpivot([], ["left", "entered"], "move", "change").dropna()
+        single = moves.unpivot([], ["left", "entered"], "move", "change").dropna()
         groups = single.select(F.inline(F.array(_unpacked("change"))), step)
         counted = groups.where(F.col(OPERATION) != DELETE)
         status_counts(batch.sparkSession, folder).add(counted, batch_id)
 
-    return for_each_batch(moves, folder, count_moves)
+    return for_each_batch(touched, folder, count_moves)
 
 
 def stream_current_status(
@@ -83,14 +81,10 @@ def stream_current_status(
     return status_counts(spark, folder).read()
 
 
-def _advance(
-    _: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    (known,) = state.getOption or (None,)
-    latest = max(max(rows["change"].values) for rows in arrivals)
-    if known is None or latest > known:
-        state.update((latest,))
-        yield pd.DataFrame([(known, latest)], columns=["left", "entered"], dtype=object)
+def _runner_up(column: str) -> Column:
+    """Aggregate: the second greatest value, repeats included; null if there is only one."""
+    # Unlike the public collect_list, this keeps two values per key, however long its history.
+    return F.get(InternalFunction.collect_top_k(F.col(column), 2, reverse=False), 1)
 
 
 def _packed() -> Column:

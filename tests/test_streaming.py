@@ -16,6 +16,7 @@ from registrum.streaming.running import STATE_SETTINGS, start
 from registrum.streaming.statuses import (
     keep_current_statuses,
     latest_statuses,
+    status_counts,
     stream_current_status,
 )
 from tests.crosscheck import assert_matches_job_sql, assert_same_rows
@@ -88,6 +89,51 @@ def test_a_small_batch_touches_only_its_own_statuses(spark, tmp_path):
     assert updated_and_stored("one", [change(500, "D", 7, hour=2)] * 900) == (1, 500)
 
 
+def statuses_after(spark, folder, name, changes):
+    """Add a file to the feed in ``folder``, and return the status stream that has worked it off."""
+    write_table(folder / "alteracoes.parquet" / f"{name}.parquet", "alteracoes", changes)
+    arrivals = Register(spark, str(folder)).change_stream()
+    writer = keep_current_statuses(arrivals, f"{folder}/out").trigger(availableNow=True)
+    (query := start(spark, writer)).awaitTermination()
+    return query
+
+
+def test_statuses_are_kept_without_a_python_call_per_establishment(spark, tmp_path, capsys):
+    statuses_after(spark, tmp_path, "one", [change(1, "I", 1, hour=1)]).explain()
+    plan = capsys.readouterr().out
+    assert "StateStoreSave" in plan and "Pandas" not in plan
+
+
+def test_odd_changes_spread_over_the_files_of_a_batch(spark, tmp_path, configure):
+    configure("spark.sql.shuffle.partitions", "2")
+
+    def after(name, *changes):
+        for index, row in enumerate(changes[1:]):
+            file = tmp_path / "alteracoes.parquet" / f"{name}-{index}.parquet"
+            write_table(file, "alteracoes", [row])
+        statuses_after(spark, tmp_path, name, changes[:1])
+        return status_counts(spark, f"{tmp_path}/out").read()
+
+    keyless = {"cnpj_basico": None, "cnpj_ordem": None}
+    opened = [
+        change(1, "I", 1, hour=1, uf="SP"),
+        change(2, "I", 2, hour=1, uf="SP", **keyless),
+        change(3, "I", 3, hour=1, uf="SP", alterado_em=None),
+        change(4, "I", 4, hour=1, uf=""),
+    ]
+    assert_same_rows(after("opened", *opened), [("SP", None, 3), ("", None, 1)])
+
+    restless = [change(10 + n, "U", 1, hour=2, uf=uf) for n, uf in enumerate(["RS", "RJ", "MG"])]
+    one_number = [change(20, "U", 2, hour=2, uf=uf, **keyless) for uf in ("AC", "BA")]
+    dated = change(0, "U", 3, hour=0)
+    moved = [("MG", None, 1), ("BA", None, 1), (None, None, 1), ("", None, 1)]
+    assert_same_rows(after("moved", *restless, *one_number, dated), moved)
+    assert_same_rows(after("resent", *opened, *restless, *one_number), moved)
+    assert_same_rows(after("empty"), moved)
+    gone = change(30, "D", 1, hour=3), change(31, None, 2, hour=3, **keyless)
+    assert_same_rows(after("gone", *gone), moved[2:])
+
+
 @pytest.mark.parametrize("archived", [False, True], ids=["plain", "archived"])
 def test_each_file_lands_once(spark, tmp_path, configure, archived):
     configure(BATCH_BYTES_SETTING, "1")
