@@ -123,17 +123,25 @@ def lookup_join(
 
 
 def tiled_join(
-    left: Table, right: Table, on: Sequence[str], *, spread_by: Sequence[str] | None = None
+    left: Table,
+    right: Table,
+    on: Sequence[str],
+    *,
+    spread_by: Sequence[str] | None = None,
+    most_rows: int | None = None,
 ) -> DataFrame:
     """Inner join in which a key may be hot on both sides; its matches are cut into tiles.
 
     ``spread_by`` names the columns that tell a hot key's rows apart. The default is all of them,
-    which keeps the optimizer from pruning any.
+    which keeps the optimizer from pruning any. A caller that knows the ``most_rows`` of one key on
+    either side spares both sides their sample, unless that many could be hot.
     """
     frames = _frames_with_equal_key_types(left, right, on)
-    hot_left, hot_right = concurrently(
-        frames[0].sparkSession, lambda side: find_hot_keys(side, on, TILE_ROWS), (left, right)
-    )
+    hot_left = hot_right = HotKeys(on, None)
+    if most_rows is None or most_rows > TILE_ROWS:
+        hot_left, hot_right = concurrently(
+            frames[0].sparkSession, lambda side: find_hot_keys(side, on, TILE_ROWS), (left, right)
+        )
     left, right = (side.dropna(subset=list(on)) for side in frames)
     slices = []
     if hot_left:

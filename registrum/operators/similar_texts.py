@@ -12,7 +12,7 @@ from registrum.workspace import Stored, store
 MAX_EDITS = 2
 SEGMENTS = 4
 
-# A block, or a bucket on its smaller side, with at most this many texts is compared directly.
+# A block, or a bucket on its smaller side, with at most this many rows is compared directly.
 DIRECT_COMPARISONS = 64
 
 _TEXT = ("block", "side", "text")
@@ -26,67 +26,83 @@ def texts_within_two_edits(
     Returns ``key_a`` < ``key_b`` and their least ``distance``. With a ``side`` column, texts meet
     only if their sides add up to zero: 0 meets 0, and 1 meets -1.
 
-    Only distinct texts are compared; their keys are joined back afterwards. In a large block each
-    text is filed in a bucket by length, and probes the buckets of its own and the two next shorter
-    lengths. Crowded buckets are split without losing a match: what all their texts start and end
-    with is set aside, and two edits touch at most two of four segments of the rest, so the other
-    two must be equal. That is repeated until no bucket is crowded.
+    The rows of a small block are compared directly. In a large block only distinct texts are
+    compared, and their keys are joined back afterwards. Each text is filed in a bucket by length,
+    and probes the buckets of its own and the two next shorter lengths. Crowded buckets are split
+    without losing a match: what all their texts start and end with is set aside, and two edits
+    touch at most two of four segments of the rest, so the other two must be equal. That is
+    repeated until no bucket is crowded.
     """
     named = rows.select(block, key, text, side or F.lit(0)).toDF("block", "key", "text", "side")
     members = store(named.dropna().distinct(), "named-keys")
+    sizes = members.frame.groupBy("block").count()
+    large_sizes = store(sizes.where(F.col("count") > DIRECT_COMPARISONS), "large-blocks")
+    large = large_sizes.select("block")
+
+    in_small_blocks = lookup_join(members, large, ["block"], "left_anti")
+    pairs = _within_reach(_candidates_in_small_blocks(in_small_blocks), "key_a", "key_b")
+    if large.row_count:
+        in_large_blocks = store(lookup_join(members, large, ["block"], "left_semi"), "named-keys")
+        (largest,) = large_sizes.frame.agg(F.max("count")).first()
+        pairs = pairs.unionByName(_pairs_in_large_blocks(in_large_blocks, largest))
+    return pairs.groupBy("key_a", "key_b").agg(F.min("distance").alias("distance"))
+
+
+def _pairs_in_large_blocks(members: Stored, largest: int) -> DataFrame:
+    """Every join here stays within a block, so the size of the ``largest`` limits its skew."""
     is_shared = (F.count("*") > 1) | (F.col("side") > 0)
-    texts = members.frame.groupBy(*_TEXT).agg(is_shared.alias("is_shared"))
+    texts = store(members.frame.groupBy(*_TEXT).agg(is_shared.alias("is_shared")), "texts").frame
     equal = texts.where("is_shared").select(*_TEXT, F.col("text").alias("other_text"), F.lit(0))
-    pairs = store(_unequal_pairs(texts.drop("is_shared")).union(equal), "text-pairs")
+    pairs = store(_unequal_pairs(texts.drop("is_shared"), largest).union(equal), "text-pairs")
 
-    one_end = tiled_join(pairs, members, _TEXT).select(
+    one_end = tiled_join(pairs, members, _TEXT, most_rows=largest).select(
         "block", -F.col("side"), "other_text", "key", "distance"
     )
     halves = store(one_end.toDF(*_TEXT, "other_key", "distance"), "half-pairs")
     key_a, key_b = F.least("key", "other_key"), F.greatest("key", "other_key")
     return (
-        tiled_join(halves, members, _TEXT)
+        tiled_join(halves, members, _TEXT, most_rows=largest)
         .where(key_a != key_b)
-        .groupBy(key_a.alias("key_a"), key_b.alias("key_b"))
-        .agg(F.min("distance").alias("distance"))
+        .select(key_a.alias("key_a"), key_b.alias("key_b"), "distance")
     )
 
 
-def _unequal_pairs(texts: DataFrame) -> DataFrame:
+def _unequal_pairs(texts: DataFrame, largest: int) -> DataFrame:
     """Each text with every ``other_text`` one or two edits from it, in one direction only."""
-    sizes = texts.groupBy("block").count()
-    large = store(sizes.where(F.col("count") > DIRECT_COMPARISONS).select("block"), "large-blocks")
-    candidates = _candidates_in_small_blocks(lookup_join(texts, large, ["block"], "left_anti"))
-    if large.row_count:
-        in_large_blocks = lookup_join(texts, large, ["block"], "left_semi")
-        candidates = candidates.unionByName(_candidates_in_buckets(in_large_blocks))
+    return _within_reach(_candidates_in_buckets(texts, largest), *_TEXT, "other_text").distinct()
+
+
+def _within_reach(candidates: DataFrame, *kept: str) -> DataFrame:
     distance = F.levenshtein("text", "other_text", MAX_EDITS)
-    found = candidates.where(distance >= 0).select(*_TEXT, "other_text", distance.alias("distance"))
-    return found.distinct()
+    return candidates.where(distance >= 0).select(*kept, distance.alias("distance"))
 
 
-def _candidates_in_small_blocks(texts: DataFrame) -> DataFrame:
-    others = texts.withColumnRenamed("text", "other_text").withColumn("side", -F.col("side"))
-    return texts.join(others, ["block", "side"]).where(F.col("text") < F.col("other_text"))
+def _candidates_in_small_blocks(members: DataFrame) -> DataFrame:
+    # With the block as the only join key, both sides share one scan and one shuffle.
+    met = members.alias("a").join(members.alias("b"), "block")
+    return met.where("a.key < b.key AND a.side + b.side = 0").selectExpr(
+        "a.key AS key_a", "b.key AS key_b", "a.text", "b.text AS other_text"
+    )
 
 
-def _candidates_in_buckets(texts: DataFrame) -> DataFrame:
-    entries = _uncrowded(store(_first_buckets(texts), "buckets"))
+def _candidates_in_buckets(texts: DataFrame, largest: int) -> DataFrame:
+    entries = _uncrowded(_first_buckets(texts))
     probes = entries.where("probes").select("bucket", *_TEXT, "excess")
     filed = entries.where("NOT probes").select("bucket", "block", F.col("text").alias("other_text"))
     text, other = F.col("text"), F.col("other_text")
     # Texts of equal length probe each other; one direction is enough.
     is_wanted = (text < other) | (F.col("excess") > 0)
-    return tiled_join(probes, filed, ["bucket", "block"]).where(is_wanted).drop("bucket", "excess")
+    met = tiled_join(probes, filed, ["bucket", "block"], most_rows=largest)
+    return met.where(is_wanted).drop("bucket", "excess")
 
 
-def _uncrowded(entries: Stored) -> DataFrame:
+def _uncrowded(entries: DataFrame) -> DataFrame:
     settled = []
-    while (crowded := _crowded_buckets(entries.frame)).row_count:
+    while (crowded := _crowded_buckets(entries)).row_count:
         settled.append(lookup_join(entries, crowded, ["bucket"], "left_anti"))
         finer = _split_buckets(_without_common_ends(lookup_join(entries, crowded, ["bucket"])))
-        entries = store(finer, "buckets")
-    return stacked([*settled, entries.frame])
+        entries = store(finer, "buckets").frame
+    return stacked([*settled, entries])
 
 
 def _first_buckets(texts: DataFrame) -> DataFrame:
@@ -94,11 +110,12 @@ def _first_buckets(texts: DataFrame) -> DataFrame:
 
     A probe's rest is longer than that by ``excess``.
     """
-    roles = [{"probes": False, "excess": 0}]
-    roles += [{"probes": True, "excess": excess} for excess in range(MAX_EDITS + 1)]
+    # As a union, so that a join side that wants one kind of entry does not derive the other.
+    filed = texts.withColumns({"probes": F.lit(False), "excess": F.lit(0)})
+    probes = texts.select("*", F.lit(True), F.explode(F.lit(list(range(MAX_EDITS + 1)))))
     span = F.length("text") - F.col("excess")
     filed_side = F.when(F.col("probes"), -F.col("side")).otherwise(F.col("side"))
-    return texts.select("*", F.inline(_literal_rows(roles))).withColumns(
+    return filed.union(probes).withColumns(
         {"bucket": F.xxhash64("block", filed_side, span), "span": span, "rest": F.col("text")}
     )
 

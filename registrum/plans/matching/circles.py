@@ -5,6 +5,8 @@ both, a sprawling company, is instead matched on the second trait within its cir
 that share the first trait with it.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,12 +21,20 @@ CIRCLE = "circle"
 
 
 def sprawling_companies(trait: Stored, other_trait: Stored) -> Stored:
-    """The companies with many rows in both tables."""
+    """The companies with many rows in both tables.
+
+    No company, sprawling or not, has more rows in either table than the metric ``most_rows``.
+    """
 
-    def with_many(rows: Stored) -> DataFrame:
-        return rows.frame.groupBy(COMPANY).count().where(F.col("count") > SPRAWL).select(COMPANY)
+    def with_many(rows: Stored, name: str) -> DataFrame:
+        counts = rows.frame.groupBy(COMPANY).agg(F.count("*").alias(name))
+        return counts.where(F.col(name) > SPRAWL)
 
-    return store(with_many(trait).join(with_many(other_trait), COMPANY), "sprawling")
+    in_either = with_many(trait, "first").join(with_many(other_trait, "second"), COMPANY, "outer")
+    in_both = F.col("first").isNotNull() & F.col("second").isNotNull()
+    most_rows = F.greatest(F.max("first"), F.max("second"), F.lit(SPRAWL))
+    found = store(in_either, "sprawling", in_both=F.count_if(in_both), most_rows=most_rows)
+    return replace(found.where(in_both).select(COMPANY), row_count=found.metrics["in_both"])
 
 
 def circles(centres: Stored, rows: Stored, trait: str) -> Stored:

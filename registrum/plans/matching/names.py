@@ -37,7 +37,10 @@ def similar_company_names(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda: store(codes.distinct(), "places"),
         lambda: store(spellings.distinct(), "names"),
     )
-    located = tiled_join(_meeting_places(places, names), names, [COMPANY])
+    sprawling = sprawling_companies(places, names)
+    # Beside its own places, a company may be in every circle.
+    most_rows = sprawling.metrics["most_rows"] + sprawling.row_count
+    located = tiled_join(_meeting_places(places, sprawling), names, [COMPANY], most_rows=most_rows)
     pairs = texts_within_two_edits(located, block="place", key=COMPANY, text="name", side="side")
     return pairs.toDF("cnpj_a", "cnpj_b", "distance")
 
@@ -60,9 +63,8 @@ def partner_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _meeting_places(places: Stored, names: Stored) -> DataFrame:
+def _meeting_places(places: Stored, sprawling: Stored) -> DataFrame:
     """Where each company's names are compared: in its postal codes, and with a circle's centre."""
-    sprawling = sprawling_companies(places, names)
     ordinary = lookup_join(places, sprawling, [COMPANY], "left_anti").withColumn("side", F.lit(0))
     if not sprawling.row_count:
         return ordinary

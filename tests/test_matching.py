@@ -2,9 +2,11 @@
 
 import random
 from datetime import date, timedelta
+from unittest.mock import Mock
 
 import pytest
 
+from registrum.operators import joins
 from registrum.plans.matching import circles
 from registrum.plans.matching.names import similar_company_names
 from registrum.plans.matching.successors import successor_companies
@@ -78,3 +80,22 @@ def test_companies_with_many_names_in_many_places(spark, register_of, monkeypatc
         estabelecimentos=[head_office() for _ in range(150)],
     )
     assert_matches_job_sql(similar_company_names(spark, data_dir), data_dir, similar_company_names)
+
+
+@pytest.mark.parametrize("tile_rows, samples", [(40, 0), (39, 2)])
+def test_names_and_places_are_sampled_only_if_a_company_may_be_hot(
+    spark, register_of, monkeypatch, tile_rows, samples
+):
+    sampler = Mock(wraps=joins.find_hot_keys)
+    monkeypatch.setattr(joins, "find_hot_keys", sampler)
+    monkeypatch.setattr(joins, "TILE_ROWS", tile_rows)
+    names = [("1", "Bar  A"), ("2", "BAR B"), ("3", None), ("4", " "), (None, "BAR A")]
+    places = [(key, 0) for key, _ in names] + [("1", code) for code in range(40)]
+    records = [{"cnpj_basico": key, "razao_social_nome_empresarial": name} for key, name in names]
+    offices = [
+        {"cnpj_basico": key, "identificador_matriz_filial": "1", "cep": number(code)}
+        for key, code in places
+    ]
+    data_dir = register_of(empresas=records * 2, estabelecimentos=offices)
+    assert_same_rows(similar_company_names(spark, data_dir), [("1", "2", 1)])
+    assert sampler.call_count == samples

@@ -12,6 +12,7 @@ from registrum.operators.similar_sets import sets_sharing_two_members
 from registrum.operators.similar_texts import texts_within_two_edits
 from registrum.workspace import store
 from tests.crosscheck import assert_same_rows
+from tests.plans import executed_plan
 
 
 def edit_distance(a, b):
@@ -89,6 +90,27 @@ def test_long_names_that_differ_in_a_serial_number(spark, stored_sizes):
     assert max(stored_sizes) <= 300 * 100
 
 
+def test_small_blocks_are_paired_in_one_scan(spark, stored_sizes, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    rows = [(key // 2, key, f"BAR {key % 2}") for key in range(200)]
+    found = texts_within_two_edits(spark.createDataFrame(rows, ["b", "k", "t"]), "b", "k", "t")
+    assert executed_plan(found).count("FileScan") == 1
+    assert sum(stored_sizes) == len(rows)
+    assert_same_rows(found, [(key, key + 1, 1) for key in range(0, 200, 2)])
+
+
+@pytest.mark.parametrize("direct", [2, 64], ids=["large", "small"])
+def test_sides_copies_and_nulls_in_blocks_of_either_size(spark, monkeypatch, direct):
+    monkeypatch.setattr(similar_texts, "DIRECT_COMPARISONS", direct)
+    plain = [("x", 1, "AB", 0), ("x", 1, "ABC", 0), ("x", 2, "ABC", 0), ("x", 3, "", 0)]
+    sided = [("x", 4, "AB", -1), ("x", 5, "AB", 1), ("x", 6, "ABCD", -1), ("x", 7, "AB", -1)]
+    incomplete = [(None, 8, "A", 0), (None, 9, "A", 0), ("x", None, "A", 0), ("x", 8, None, 0)]
+    rows = [*plain, *sided, *incomplete, ("x", 9, "AB", None)] * 2
+    table = spark.createDataFrame(rows, "b string, k int, t string, s int")
+    found = texts_within_two_edits(table, "b", "k", "t", "s")
+    assert_same_rows(found, [(1, 2, 0), (1, 3, 2), (4, 5, 0), (5, 6, 2), (5, 7, 0)])
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_sets_sharing_two_members(spark):
     chance = random.Random(6)
