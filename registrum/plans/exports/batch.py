@@ -72,18 +72,19 @@ def standard_reports(
 ) -> dict[str, DataFrame]:
     """Every standard report on the cleaned datasets, by name. The SQL views are published too.
 
-    The two DataFrame reports on openings share one join, which runs here. The two in SQL are
-    answered from the views, so that each pair checks the other.
+    The two DataFrame reports on openings share one join, which runs here. The two in SQL share
+    another, that of the views, so that each pair checks the other.
     """
     spark = companies.sparkSession
     views.publish_joined_view(establishments, companies)
     openings = store(yearly_openings(establishments, companies), "openings").frame
     views.publish_openings_view(establishments, companies)
+    sql_openings, sql_openings_with_total = views.openings_reports(spark)
     return {
         "openings_per_year": openings.orderBy(OPENING_YEAR),
         "openings_with_total": add_total(openings),
-        "sql_openings_per_year": spark.table(views.OPENINGS_VIEW),
-        "sql_openings_with_total": spark.sql(views.OPENINGS_WITH_TOTAL),
+        "sql_openings_per_year": sql_openings,
+        "sql_openings_with_total": sql_openings_with_total,
         "companies_capital_listing": company_reports.capital_listing(companies),
         "companies_capital_equal_50": company_reports.with_capital(companies),
         "companies_named_restaurant": company_reports.named_with(companies),

@@ -85,7 +85,7 @@ def export(rows: DataFrame, dataset: Dataset, folder: str, layouts: Mapping[str,
 
     The rows are computed and counted once, on their way to ``PARQUET_PARTS``, which is always
     written. The count is logged and put in ``summary.txt``, and the other layouts are copied from
-    there side by side.
+    there side by side. Single files come last, to reuse the parts written in their format.
     """
     spark = rows.sparkSession
     observation = Observation()
@@ -96,8 +96,16 @@ def export(rows: DataFrame, dataset: Dataset, folder: str, layouts: Mapping[str,
     log.info("%s", result.summary)
     write_text(spark, f"{folder}/{SUMMARY_FILE}", f"{result.summary}\n")
 
-    copies = [name for name in layouts if name != PARQUET_PARTS]
+    folders = {layout: f"{folder}/{name}" for name, layout in layouts.items()}
+
+    def write_single_file(name: str) -> None:
+        encoded_in = folders.get(Layout(layouts[name].format))
+        layouts[name].write(landed, f"{folder}/{name}", encoded_in)
+
+    singles = [name for name in layouts if layouts[name].single_file]
+    copies = [name for name in layouts if name not in (PARQUET_PARTS, *singles)]
     concurrently(spark, lambda name: layouts[name].write(landed, f"{folder}/{name}"), copies)
+    concurrently(spark, write_single_file, singles)
     return result
 
 

@@ -6,8 +6,9 @@ from registrum.datasets import COMPANY, DATASETS
 from registrum.operators.cleaning import clean
 from registrum.plans.reports.companies import CAPITAL_SOUGHT
 from registrum.plans.reports.establishments import log_joined_schema
-from registrum.plans.reports.openings import FIRST_YEAR
+from registrum.plans.reports.openings import FIRST_YEAR, OPENING_YEAR
 from registrum.sources.register import Register
+from registrum.workspace import store
 
 # The view names that users' SQL relies on.
 COMPANIES_VIEW = "df_empresas_view"
@@ -88,6 +89,14 @@ def publish_openings_view(recent: DataFrame, companies: DataFrame) -> None:
         recent.sparkSession.sql(definition).createOrReplaceTempView(view)
 
 
+def openings_reports(spark: SparkSession) -> tuple[DataFrame, DataFrame]:
+    """The rows of ``OPENINGS_VIEW`` and of ``OPENINGS_WITH_TOTAL``, from one run of the view."""
+    yearly = store(spark.table(OPENINGS_VIEW), "sql-openings").frame
+    # The stored rows stand in for the view in this query only; the published view stays as it is.
+    with_total = f"WITH {OPENINGS_VIEW} AS (SELECT * FROM {{yearly}}) {OPENINGS_WITH_TOTAL}"
+    return yearly.orderBy(OPENING_YEAR), spark.sql(with_total, yearly=yearly)
+
+
 def publish_views(register: Register) -> None:
     """Offer all views, and each cleaned dataset under its own name. Nothing is read yet."""
     for dataset in DATASETS:

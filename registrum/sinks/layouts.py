@@ -1,6 +1,7 @@
 """The file layouts in which tables are published. Each reads back as the rows that were written."""
 
 from dataclasses import dataclass
+from math import ceil
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -42,12 +43,16 @@ class Layout:
     partition_by: str | None = None
     common_share: float | None = None
 
-    def write(self, rows: DataFrame, folder: str) -> None:
-        """Replace the whole folder with ``rows``, leftovers of unfinished writes included."""
+    def write(self, rows: DataFrame, folder: str, encoded_in: str | None = None) -> None:
+        """Replace the whole folder with ``rows``, leftovers of unfinished writes included.
+
+        ``encoded_in`` is a many-file output of the same rows and format. On a mounted file system
+        a single file is put together from its parts.
+        """
         options = _FORMAT_OPTIONS[self.format]
         one_in_all = self.single_file and not self.partition_by
         if one_in_all and can_write_in_parallel(rows.sparkSession, folder):
-            write_in_parallel(rows, folder, self.format, **options)
+            write_in_parallel(rows, folder, self.format, encoded_in, **options)
             return
         if one_in_all and write_concatenated(rows, folder, self.format, **options):
             return
@@ -87,10 +92,14 @@ class Layout:
 
 def _is_common(rows: DataFrame, category: str, share: float) -> Column:
     """Whether a row's category, null included, is one of the few with ``share`` of the rows."""
-    counts = rows.groupBy(F.col(category).alias("value")).count()
+    values = rows.select(F.col(category).alias("value"))
+    counts = values.rollup("value").agg(F.count("*").alias("size"), F.grouping("value"))
+    # The total comes first, and no more than 1 / share categories can be common.
+    largest = counts.orderBy(F.desc("size")).take(1 + ceil(1 / share))
     common = F.lit(False)
-    for value, _ in counts.where(F.col("count") >= share * rows.count()).collect():
-        common |= F.col(category).eqNullSafe(value)
+    for value, size, is_total in largest:
+        if not is_total and size >= share * largest[0].size:
+            common |= F.col(category).eqNullSafe(value)
     return common
 
 

@@ -1,8 +1,8 @@
 """Write one CSV or Parquet file with many tasks.
 
-Spark encodes the rows as ordinary part files in scratch space. Their sizes say where each belongs
-in the one file. On a mounted file system every task then copies one stretch of it; a store such as
-HDFS joins the parts by itself. No row is shuffled, and the driver sees only sizes and Parquet
+Spark encodes the rows as ordinary part files. Their sizes say where each belongs in the one file.
+On a mounted file system every task then copies one stretch of it; a store such as HDFS joins the
+parts by itself, which uses them up. No row is shuffled, and the driver sees only sizes and Parquet
 footers.
 """
 
@@ -45,13 +45,21 @@ def can_write_in_parallel(spark: SparkSession, folder: str) -> bool:
     )
 
 
-def write_in_parallel(rows: DataFrame, folder: str, format: str, **options: str | bool) -> None:
-    """Replace the whole folder with one file of ``rows``, hidden from readers until it is full."""
+def write_in_parallel(
+    rows: DataFrame, folder: str, format: str, encoded_in: str | None = None, **options: str | bool
+) -> None:
+    """Replace the whole folder with one file of ``rows``, hidden from readers until it is full.
+
+    ``encoded_in`` is a folder to which the rows were just written with the same format and options.
+    Its parts are copied, and stay as they are, instead of reading and encoding the rows again.
+    """
     spark = rows.sparkSession
     folder = filesystem.resolved(spark, folder)
     with temporary_folder(spark, "parts") as scratch:
-        rows.write.save(scratch, format, **{**options, "header": False})
-        parts = sorted(filesystem.mounted_path(spark, scratch).glob("part-*"))
+        parts = reused = _reusable_parts(spark, encoded_in, format)
+        if not reused:
+            rows.write.save(scratch, format, **{**options, "header": False})
+            parts = sorted(filesystem.mounted_path(spark, scratch).glob("part-*"))
 
         # Spark replaces the folder and starts the file, which for CSV is its header line.
         rows.limit(0).write.save(folder, format, "overwrite", **options, **_UNFINISHED)
@@ -62,7 +70,8 @@ def write_in_parallel(rows: DataFrame, folder: str, format: str, **options: str
             head, (pieces, tail) = len(_PARQUET_MAGIC), _row_groups(spark, parts)
         else:
             head, tail = unfinished.stat().st_size, b""
-            pieces = [(part, 0, part.stat().st_size) for part in parts]
+            own_header = head if reused else 0
+            pieces = [(part, own_header, part.stat().st_size - own_header) for part in parts]
         _fill(spark, unfinished, head, pieces, tail)
         unfinished.rename(file)
     filesystem.touch(spark, f"{folder}/_SUCCESS")
@@ -101,6 +110,13 @@ def write_concatenated(rows: DataFrame, folder: str, format: str, **options: str
     return True
 
 
+def _reusable_parts(spark: SparkSession, folder: str | None, format: str) -> list[Path]:
+    """The parts of a mounted folder; none if they are compressed as a whole, header included."""
+    mounted = folder and filesystem.mounted_path(spark, folder)
+    parts = sorted(mounted.glob("part-*")) if mounted else []
+    return parts if all(part.suffix == f".{format}" for part in parts) else []
+
+
 def _fill(spark: SparkSession, file: Path, head: int, pieces: list[Piece], tail: bytes) -> None:
     """Keep the file's first ``head`` bytes, and put the ``pieces`` and the ``tail`` after them.
 

@@ -5,17 +5,20 @@ import re
 from datetime import date
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from registrum.catalog import all_jobs, cross_check_sql
 from registrum.datasets import COMPANIES, DATASETS, ESTABLISHMENTS
 from registrum.plans.exports import loading
-from registrum.plans.exports.batch import register_batch_run
+from registrum.plans.exports.batch import register_batch_run, standard_reports
 from registrum.plans.exports.directory import active_directory_export
 from registrum.plans.quality.quarantine import csv_line_quarantine, delivery_file_manifest
 from registrum.sinks.layouts import Layout
 from registrum.sources.delivery import ENCODING_SETTING, Delivery
+from registrum.sources.register import Register
 from tests.crosscheck import assert_matches_job_sql, assert_same_rows
 from tests.exports import assert_single_files_shared_out
+from tests.plans import executed_plan
 from tests.registers import line_table, write_delivered_files, write_files
 
 LAYOUTS = loading.standard_layouts(COMPANIES)
@@ -133,6 +136,35 @@ def test_batch_run_on_plain_files_writes_every_report(spark, sample, tmp_path, c
             assert report.count() == job(spark, files).count()
 
 
+@pytest.mark.parametrize("copies", [0, 2])
+def test_single_files_are_made_of_the_parts_already_written(spark, tmp_path, monkeypatch, copies):
+    saved, save = [], DataFrameWriter.save
+
+    def note_and_save(writer, path, *arguments, **options):
+        saved.append(path.rpartition("/")[2])
+        save(writer, path, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "save", note_and_save)
+    rows = [(key, text, *[None] * 5) for key in ("01", None) for text in TEXTS] * copies
+    table = spark.createDataFrame(rows, COMPANIES.schema)
+    with_empty_part = spark.createDataFrame([], COMPANIES.schema).union(table)
+    published = loading.export(with_empty_part, COMPANIES, str(tmp_path), LAYOUTS)
+    assert sorted(saved) == sorted(LAYOUTS)
+    for name in LAYOUTS:
+        assert_same_rows(published.read(name), rows)
+    (single,) = (tmp_path / loading.CSV_SINGLE).glob("part-*")
+    assert len(single.read_bytes().splitlines()) == 1 + len(rows)
+
+
+def test_the_sql_reports_on_openings_share_one_run_of_their_view(spark, awkward_dir):
+    register = Register(spark, awkward_dir)
+    reports = standard_reports(register.companies, register.establishments, register.partners)
+    for name in ("sql_openings_per_year", "sql_openings_with_total"):
+        assert "Join" not in executed_plan(reports[name])
+        assert_matches_job_sql(reports[name], awkward_dir, all_jobs()[name])
+    assert "Join" in executed_plan(spark.table("df_frequencia_view"))
+
+
 def test_batch_run_shares_out_the_single_files_of_every_dataset(spark, tmp_path, configure):
     configure("spark.sql.files.maxPartitionBytes", "1m")
     for dataset in DATASETS:
